@@ -5,10 +5,14 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections import deque
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# A long run keeps this many of the versions that it wrote, so that readers of a recent one can finish.
+KEPT_VERSIONS = 12
+
 
 def literal_glob(path: str) -> str:
     """A glob pattern that matches just ``path``."""
@@ -72,7 +76,8 @@ class Folder:
         """Give a finished draft its final name, which must be free."""
         if self.has(name) or not self._system.rename(self._entry(draft), self._entry(name)):
             raise FileExistsError(f"cannot publish {self / name}; is another job writing there?")
-        self._own.discard(draft)
+        if draft in self._own:
+            self._own ^= {draft, name}
 
     def new_name(self, prefix: str) -> str:
         """An unused name. Only what is written under such a name can be removed again."""
@@ -92,6 +97,7 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Folder(spark, path)
+        self._recent: deque[str] = deque(maxlen=KEPT_VERSIONS)
 
     def _last_name(self) -> str | None:
         return self.folder.last_name("[0-9]*.json")
@@ -107,4 +113,6 @@ class Journal:
         number = int((self._last_name() or "0").removesuffix(".json")) + 1
         draft = self.folder.new_name("_draft")
         self.folder.write_json(draft, record)
-        self.folder.reveal(draft, f"{number:012d}.json")
+        self._recent.append(f"{number:012d}.json")
+        self.folder.reveal(draft, self._recent[-1])
+        self.folder.remove_own(but=set(self._recent))

@@ -8,7 +8,7 @@ high-water mark), so rows and progress cannot disagree. A table has one writer a
 
 from __future__ import annotations
 
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date
@@ -20,10 +20,10 @@ from pyspark.sql.types import StructType
 from wattloom.operators.reshape import union_all
 from wattloom.session import scratch_folder
 from wattloom.sources import csv_files
-from wattloom.sources.files import Folder, Journal, literal_glob
+from wattloom.sources.files import KEPT_VERSIONS, Folder, Journal, literal_glob
 
-# A long run keeps this many of its own versions, so that readers of a recent one can finish.
-KEPT_VERSIONS = 12
+# A day that appends have scattered over this many folders is merged into one.
+MAX_FOLDERS_PER_DAY = 32
 _DAY = "utc_day"
 
 
@@ -114,7 +114,10 @@ class Table:
 
     def append(self, rows: DataFrame, day: Column | None = None, **progress) -> DataFrame:
         """Add rows and return the whole table."""
-        return self._extend(self.draft(rows, day), set(), progress)
+        stored = self._extend(self.draft(rows, day), set(), progress)
+        folders_per_day = Counter(map(_day_of, self._recent[-1].folders))
+        scattered = [name for name, folders in folders_per_day.items() if name and folders >= MAX_FOLDERS_PER_DAY]
+        return self.replace_days(self.read(scattered), day) if scattered else stored
 
     def replace_days(self, rows: DataFrame, day: Column, **progress) -> DataFrame:
         """Replace the days that occur in ``rows``, keep the others, and return the whole table."""

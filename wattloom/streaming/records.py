@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.domain import NETWORK
+from wattloom.functions import times
 from wattloom.jobs import job
 from wattloom.plans.market import market_timeline
 from wattloom.sources.inputs import Inputs
@@ -61,6 +62,7 @@ def stream_market_enrichment(
         if not holds_batch(store[ENRICHED], batch_id):
             records = messages.timed(messages.decode(batch))
             events = records.select("arrival_no", "facility_code", "network_region", "event_time")
-            store[ENRICHED].append(with_market_at_event(events, inputs.market()), batch_id=batch_id)
+            enriched = with_market_at_event(events, inputs.market())
+            store[ENRICHED].append(enriched, times.utc_date("event_time"), batch_id=batch_id)
 
     return for_each_batch(inputs.delivery_stream(pace.files_per_batch), step, store, ENRICHED, pace)
