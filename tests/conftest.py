@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import SourceFolder, settings
+from tests.support import LARGE_DATA_SETTINGS, SourceFolder, settings
 from wattloom.session import build_session
 
 
@@ -40,13 +40,5 @@ def target(tmp_path) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small data take the paths of large data: many partitions and no broadcasts."""
-    with settings(
-        spark,
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.wattloom.broadcastLimitBytes": "-1",
-        },
-    ):
+    with settings(spark, LARGE_DATA_SETTINGS):
         yield

@@ -5,18 +5,24 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import timedelta
+from io import StringIO
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wattloom import schemas
 from wattloom.domain import utc
+from wattloom.session import small_table
+from wattloom.sources.files import Journal
 from wattloom.sql_twins import sql_for
 
 INPUT_SCHEMAS = {
@@ -31,6 +37,15 @@ INPUT_SCHEMAS = {
     "annual_reports": schemas.ANNUAL_REPORT,
 }
 
+# These make small data take the paths of large data: several partitions and no broadcasts.
+LARGE_DATA_SETTINGS = {
+    "spark.sql.shuffle.partitions": "5",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.wattloom.broadcastLimitBytes": "-1",
+    "spark.wattloom.maxRowsPerWindow": "10",
+}
+
 
 class SourceFolder(str):
     """The path of an input folder, to whose tables a test adds files."""
@@ -119,8 +134,8 @@ def records(rows: DataFrame | pa.Table) -> list[dict]:
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
-    """Some columns as sorted tuples, nulls first."""
-    found = [tuple(row.values()) for row in records(rows.select(*columns or "*"))]
+    """Some columns or SQL expressions as sorted tuples, nulls first."""
+    found = [tuple(row.values()) for row in records(rows.selectExpr(*columns or "*"))]
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
@@ -162,3 +177,28 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for own, other in zip(_in_order(actual), _in_order(expected)):
         assert own == other or all(map(_is_close, own.values(), other.values())), f"\n{own} is not\n{other}"
+
+
+def table(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
+    """Literal rows, spread over a few partitions."""
+    return small_table(spark, rows, schema).repartition(3)
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain("formatted")
+    return plan.getvalue()
+
+
+@contextmanager
+def stopping_before(folder_name: str, nth: int = 1) -> Iterator[None]:
+    """Expect the enclosed job to be cut off just before it publishes to this table for the nth time."""
+    add, calls = Journal.add, count(1)
+
+    def add_or_stop(journal: Journal, record: dict) -> None:
+        if folder_name in journal.folder.path.split("/") and next(calls) == nth:
+            raise RuntimeError("stopped by the test")
+        add(journal, record)
+
+    with patch.object(Journal, "add", add_or_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield

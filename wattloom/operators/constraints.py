@@ -17,6 +17,7 @@ from pyspark.sql.types import TimestampType
 
 from wattloom.domain import TimeWindow
 from wattloom.functions import times
+from wattloom.functions.columns import all_of
 from wattloom.operators.reshape import union_all
 from wattloom.session import small_table
 
@@ -82,7 +83,7 @@ def _columns_of(target: str) -> list[str]:
 
 def _value(target: str) -> Column:
     columns = _columns_of(target)
-    return F.col(columns[0]) if len(columns) == 1 else F.struct(*columns)
+    return F.col(columns[0]) if len(columns) == 1 else F.when(all_of(map(F.isnotnull, columns)), F.struct(*columns))
 
 
 def _as_text(rows: DataFrame, target: str) -> Column:

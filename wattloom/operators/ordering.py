@@ -19,7 +19,8 @@ from wattloom.functions.numbers import or_zero
 from wattloom.operators.lookup import lookup_side
 from wattloom.session import pin
 
-MAX_ROWS_PER_WINDOW = 2_000_000
+WINDOW_LIMIT_SETTING = "spark.wattloom.maxRowsPerWindow"
+_DEFAULT_WINDOW_LIMIT = 2_000_000
 
 _RANGE, _PLACE = "_range", "_place_in_range"
 # The low 33 bits of monotonically_increasing_id count the rows of a partition.
@@ -82,19 +83,14 @@ def running_sums(rows: DataFrame, order: Sequence[ColumnLike], **amounts: Column
     return ranges.join(F.broadcast(one_per_range), _RANGE).withColumns(sums).drop(_RANGE, _PLACE, "_before")
 
 
-def with_previous(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    columns: Sequence[str],
-    max_rows_per_window: int = MAX_ROWS_PER_WINDOW,
-) -> DataFrame:
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Add ``previous``: a struct of ``columns`` from the key's preceding row, null for its first row.
 
     One window per key is used only if a count shows that every key fits a task.
     """
     values = F.struct(*columns)
-    if rows.groupBy(*keys).count().where(F.col("count") > max_rows_per_window).isEmpty():
+    limit = int(rows.sparkSession.conf.get(WINDOW_LIMIT_SETTING, str(_DEFAULT_WINDOW_LIMIT)))
+    if rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty():
         return rows.withColumn("previous", F.lag(values).over(Window.partitionBy(*keys).orderBy(*order)))
 
     ranges = _sorted_ranges(rows, [*keys, *order])
