@@ -14,7 +14,7 @@ from random import Random
 from tests.support import SourceFolder
 from wattloom.domain import utc
 
-CODES = ["HOT"] * 7 + ["A", "a", " A", "B", "C", "D", "E", "Ünï", "\U0001f50b", "￮", "STRAY", "", None, None]
+CODES = ["HOT"] * 7 + ["A", "a", " A", "B", "C", "7", "true", "Ünï", "\U0001f50b", "￮", "STRAY", "", None, None]
 UNITS = ["U1", "U2", "U3", "U4", "U5", "U6", "U_7", "u1", "", None]
 NAMES = ["Big FARM", 'Quote "x", farm', "Line\nbreak", "cr\r\nlf", "lone\rcr", " pad ", "back\\slash\\", "", None]
 REGIONS = ["NSW1", "NSW1", "QLD1", "VIC1", "SA1", "TAS1", "WEM", "nsw1", "", None]

@@ -1,5 +1,7 @@
 """Column expressions, value by value."""
 
+import re
+from contextlib import suppress
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -30,6 +32,19 @@ def test_only_strict_iso_times_are_instants(check):
     check(times.parse_instant, "string", dict.fromkeys(valid, noon) | dict.fromkeys(invalid) | fractions)
 
 
+def test_every_one_character_change_of_a_time_is_judged_like_python_does(check):
+    valid = "2026-05-12T10:00:00+10:00"
+    texts = {valid[:place] + new + valid[place + cut :] for place in range(26) for new in "10 -+:.TZé" for cut in (0, 1)}
+    texts |= {"02026-5-12T10:00:00Z", "2026-05-12T1:00:000Z", "2026-05-12T10:00:0Z", "2026-05-12T10:00:0 ", valid[:19]}
+
+    def strictly(text):
+        if re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?", text):
+            with suppress(ValueError):
+                return utc(text)
+
+    check(times.parse_instant, "string", {text: strictly(text) for text in texts})
+
+
 def test_only_finite_decimals_are_numbers(check):
     invalid = ["NaN", "Infinity", "-inf", "1e999", "12,5", "1d", "1f", "0x10", "0x1p3", "\t1", "1 2", "e", ".", "", None]
     check(numbers.parse_number, "string", {" -1.5 ": -1.5, "+.5": 0.5, "2.": 2.0, "1E-2": 0.01} | dict.fromkeys(invalid))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
@@ -22,6 +22,11 @@ def named(**columns: ColumnLike) -> list[Column]:
     return [as_column(column).alias(name) for name, column in columns.items()]
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, evaluating a costly value once however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)
 

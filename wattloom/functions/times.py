@@ -12,11 +12,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wattloom.domain import DAY, HOUR, LOCAL_ZONE, NIGHT_LENGTH, NIGHT_START, TimeWindow
-from wattloom.functions.columns import ColumnLike, as_column
+from wattloom.functions.columns import ColumnLike, all_of, as_column, look_up
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _ISO_CLOCK = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?+"
 _ISO_OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
+_ISO_PUNCTUATION = {5: b"-", 8: b"-", 11: b"T", 14: b":", 17: b":"}
+# UTC, and the clocks of the market's states in winter and summer.
+_USUAL_OFFSET_MINUTES = {"+10:00": 600, "+00:00": 0, "Z": 0, "": 0, "+11:00": 660, "+09:30": 570, "+10:30": 630}
 
 
 def micros(length: timedelta) -> int:
@@ -28,15 +31,30 @@ def instant(moment: datetime) -> Column:
     return F.timestamp_micros(F.lit(micros(moment - _EPOCH)))
 
 
-def parse_instant(text: ColumnLike) -> Column:
-    """Strict ISO-8601 date and time, UTC unless it has an offset; anything else is null."""
-    text = as_column(text)
+def _parse_any_instant(text: Column) -> Column:
     with_offset = F.when(text.rlike(rf"{_ISO_CLOCK}{_ISO_OFFSET}\z"), text).when(
         text.rlike(rf"{_ISO_CLOCK}\z"), F.concat(text, F.lit("Z"))
     )
     return with_offset.try_cast("timestamp")
 
 
+def _parse_usual_instant(text: Column) -> Column:
+    """Whole seconds in a usual offset, read without a regular expression or a zone lookup; else null.
+
+    The cast checks the digits and the calendar, but would also take fields of other widths.
+    """
+    raw = text.cast("binary")
+    is_aligned = all_of(raw.substr(place, 1) == mark for place, mark in _ISO_PUNCTUATION.items())
+    seconds = F.unix_timestamp(raw.substr(1, 19).cast("string").try_cast("timestamp_ntz"))
+    offset = look_up(raw.substr(20, 7).cast("string"), _USUAL_OFFSET_MINUTES)
+    return F.when(is_aligned & raw.substr(19, 1).between(b"0", b"9"), F.timestamp_seconds(seconds - 60 * offset))
+
+
+def parse_instant(text: ColumnLike) -> Column:
+    """Strict ISO-8601 date and time, UTC unless it has an offset; anything else is null."""
+    return F.coalesce(_parse_usual_instant(as_column(text)), _parse_any_instant(as_column(text)))
+
+
 def within(time: ColumnLike, window: TimeWindow) -> Column:
     time = as_column(time)
     return (time >= instant(window.start)) & (time < instant(window.end))

@@ -1,9 +1,9 @@
 """Declared data tests over any set of tables.
 
-A whole suite costs one scan per table and one shuffle. Each table emits the values that its checks
-must look at; these are counted per check and value, first inside each task. A foreign key is tested
-by letting the parent's keys meet the child's counts in that same aggregation, so no join is needed
-and a hot key is harmless.
+After a cheap screening of integer keys, a whole suite costs one scan per table and one shuffle. Each
+table emits the values that its checks must look at; these are counted per check and value, first
+inside each task. A foreign key is tested by letting the parent's keys meet the child's counts in that
+same aggregation, so no join is needed and a hot key is harmless.
 """
 
 from __future__ import annotations
@@ -13,16 +13,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import IntegralType, TimestampType
 
 from wattloom.domain import TimeWindow
 from wattloom.functions import times
 from wattloom.functions.columns import all_of
 from wattloom.operators.reshape import union_all
+from wattloom.schemas import INT, TEXT, record
 from wattloom.session import small_table
 
 # These tests count each offending value once; the others count rows.
 _COUNTED_BY_VALUE = ("unique", "accepted_values")
+_EVIDENCE = record(check_no=INT, offending_value=TEXT, weight=INT)
 
 
 @dataclass(frozen=True)
@@ -97,20 +99,38 @@ def _as_text(rows: DataFrame, target: str) -> Column:
     return F.expr(f"concat({escaped})")
 
 
+def _proven_unique(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> set[Check]:
+    """The unique checks on integers that hold, found without shuffling every value.
+
+    Each value sets one bit of a 64-bit word; a word with fewer bits than rows has seen a repeat. For
+    surrogate keys, which are dense, this shuffles one row in 64.
+    """
+    words = {}
+    for number, check in enumerate(checks):
+        rows, (first, *others) = tables[_table_of(check.target)], _columns_of(check.target)
+        if check.test == "unique" and isinstance(rows.schema[first].dataType, IntegralType):
+            # Words that collide in the hash can only raise a false alarm, which the full count then clears.
+            word = f"xxhash64({', '.join([f'shiftright({first}, 6)', *others])}) AS word"
+            words[number] = rows.selectExpr(f"{number} AS check_no", word, f"shiftleft(1L, int({first} & 63)) AS bit")
+    if not words:
+        return set()
+    repeats = union_all(words.values()).groupBy("check_no", "word").agg(F.expr("count(bit) - bit_count(bit_or(bit)) AS n"))
+    in_doubt = {number for (number,) in repeats.where("n > 0").select("check_no").distinct().collect()}
+    return {checks[number] for number in words.keys() - in_doubt}
+
+
 def _evidence(name: str, rows: DataFrame, checks: Sequence[Check]) -> DataFrame | None:
     """Per row and check that concerns it: the check's number, the value, and 1 (suspect) or 0 (parent)."""
-    items = []
+    cells = []
     for number, check in enumerate(checks):
         if _table_of(check.target) == name:
-            suspect = F.when(check.is_suspect(_value(check.target)), number)
-            items.append((suspect, _as_text(rows, check.target), 1))
+            is_suspect = check.is_suspect(_value(check.target))
+            cells += [F.when(is_suspect, number), F.when(is_suspect, _as_text(rows, check.target)), F.lit(1)]
         if check.parent and _table_of(check.parent) == name:
-            items.append((F.lit(number), _as_text(rows, check.parent), 0))
-    if not items:
+            cells += [F.lit(number), _as_text(rows, check.parent), F.lit(0)]
+    if not cells:
         return None
-    cells = [cell for number, text, weight in items for cell in (number, F.nvl2(number, text, F.lit(None)), F.lit(weight))]
-    stacked = rows.select(F.stack(F.lit(len(items)), *cells).alias("check_no", "offending_value", "weight"))
-    return stacked.where("check_no IS NOT NULL")
+    return rows.select(F.stack(F.lit(len(cells) // 3), *cells).alias(*_EVIDENCE.names)).where("check_no IS NOT NULL")
 
 
 def offending_values(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
@@ -118,14 +138,16 @@ def offending_values(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -
     unknown = {_table_of(target) for check in checks for target in (check.target, check.parent) if target} - set(tables)
     if unknown:
         raise KeyError(f"checks name unknown tables: {sorted(unknown)}")
-    evidence = [_evidence(name, rows, checks) for name, rows in tables.items()]
+    spark, passed = next(iter(tables.values())).sparkSession, _proven_unique(tables, checks)
+    checks = [check for check in checks if check not in passed]
+    evidence = [small_table(spark, [], _EVIDENCE), *[_evidence(name, rows, checks) for name, rows in tables.items()]]
     counted = (
         union_all(rows for rows in evidence if rows is not None)
         .groupBy("check_no", "offending_value")
         .agg(F.sum("weight").alias("n_rows"), F.min("weight").alias("lacks_parent"))
     )
     declared = small_table(
-        counted.sparkSession,
+        spark,
         [(number, check.test, check.target) for number, check in enumerate(checks)],
         "check_no int, test string, target string",
     )

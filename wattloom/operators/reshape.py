@@ -1,4 +1,4 @@
-"""Unions, unpivoting and parsing."""
+"""Unions, unpivoting and other changes of shape."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 from wattloom.functions.columns import named
 from wattloom.functions.numbers import or_zero
@@ -42,25 +41,3 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     Spark copies a column's expression into every filter on it, but never across a generator.
     """
     return rows.select("*", F.inline_outer(F.array(F.struct(*named(**columns)))))
-
-
-def parse_json(rows: DataFrame, text: str, schema: StructType, into: str) -> DataFrame:
-    """Add ``text`` parsed under ``schema``; null unless it is exactly one complete JSON object.
-
-    Spark ignores whatever follows the first JSON value, so the text is parsed inside a frame that
-    only closes if nothing follows. Spark also drops a whole list when one element has the wrong
-    shape, so just those texts are parsed again as variants, which nulls only that element.
-    """
-    frame = StructType([StructField("items", ArrayType(schema)), StructField("closed", BooleanType())])
-    framed = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flaw"}
-
-    def only_item(parsed: Column) -> Column:
-        return F.when(parsed["closed"] & (F.size(parsed["items"]) == 1), F.get(parsed["items"], 0))
-
-    typed = F.from_json(framed, StructType([*frame, StructField("flaw", StringType())]), options)
-    flawed = F.isnotnull("_typed.flaw")
-    tolerant = F.when(flawed, F.try_parse_json(framed).try_cast(frame))
-    both = computed_once(computed_once(rows, _typed=typed), _tolerant=tolerant)
-    document = F.when(flawed, only_item(F.col("_tolerant"))).otherwise(only_item(F.col("_typed")))
-    return both.withColumn(into, document).drop("_typed", "_tolerant")

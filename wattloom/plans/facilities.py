@@ -19,7 +19,7 @@ from wattloom.operators.reshape import union_all
 from wattloom.plans.catalogue import facility_attributes
 from wattloom.plans.models import market_facilities
 from wattloom.plans.readings import back_fill, first_readings, market_readings
-from wattloom.session import pin
+from wattloom.session import pin, small_table
 from wattloom.sources.inputs import Inputs
 
 SIZE_MEASURES = ("capacity_registered_mw", "avg_power_mw", "energy_mwh", "emissions_tco2e")
@@ -115,26 +115,28 @@ def explore(
     )
 
 
-def leaderboard(rows: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
-    """The largest facilities in ``market_readings`` by energy and by emissions, and the first five's share."""
+def leaderboard(readings: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
+    """The largest market facilities by energy and by emissions, and the share of the first five.
+
+    Names and technologies are not carried through the shuffle, but fetched for the winners afterwards.
+    """
     metrics = {name: F.sum(name) for name in ("energy_mwh", "emissions_tco2e")}
-    described = rows.select("facility_code", "line_no", "facility_name", "fueltech_id", *metrics)
-    facilities = pin(first_per_key(described, ["facility_code"], "line_no", **metrics))
+    facilities = pin(market_readings(readings).groupBy("facility_code").agg(*named(line_no=F.min("line_no"), **metrics)))
 
     def board(metric: str) -> DataFrame:
         top = top_rows(facilities.where(F.col(metric) > 0), [F.desc(metric), "facility_code"], size)
         first_five = F.sum(F.when(F.col("position") <= 5, F.col(metric))).over(Window.partitionBy())
+        share = 100 * F.try_divide("first_five", facilities.agg(F.sum(metric)).scalar())
         return top.withColumn("first_five", first_five).select(
-            F.lit(metric).alias("metric"),
-            "position",
-            "facility_code",
-            "facility_name",
-            "fueltech_id",
-            F.col(metric).alias("value"),
-            (100 * F.try_divide("first_five", facilities.agg(F.sum(metric)).scalar())).alias("top_five_pct"),
+            "line_no", "position", *named(metric=F.lit(metric), value=metric, top_five_pct=share)
         )
 
-    return union_all(map(board, metrics))
+    boards = union_all(map(board, metrics))
+    winners = boards.collect()
+    first_rows = readings.where(F.col("line_no").isin([winner.line_no for winner in winners]))
+    return first_rows.join(F.broadcast(small_table(readings.sparkSession, winners, boards.schema)), "line_no").select(
+        "metric", "position", "facility_code", "facility_name", "fueltech_id", "value", "top_five_pct"
+    )
 
 
 def concentration(rows: DataFrame) -> DataFrame:
@@ -243,7 +245,7 @@ def facility_explorer(
 @job
 def facility_leaderboard(spark: SparkSession, source: str, size: int = LEADERBOARD_SIZE) -> DataFrame:
     """Rank the largest facilities by energy and by emissions, with the share held by the first five."""
-    return leaderboard(market_readings(Inputs(spark, source).readings()), size)
+    return leaderboard(Inputs(spark, source).readings(), size)
 
 
 @job

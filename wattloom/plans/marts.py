@@ -21,7 +21,7 @@ from wattloom.plans.catalogue import dimensions, facility_attributes
 from wattloom.plans.market import stage_market
 from wattloom.plans.quality import DataQualityError
 from wattloom.plans.readings import first_readings
-from wattloom.plans.warehouse import FACTS, WAREHOUSE_KEYS, fact_rows, open_warehouse
+from wattloom.plans.warehouse import FACTS, WAREHOUSE_KEYS, archive_star, open_warehouse
 from wattloom.session import concurrently, small_table
 from wattloom.sources.inputs import Inputs
 from wattloom.sources.store import MissingTableError, Store
@@ -171,10 +171,9 @@ def mart_dim_facility(spark: SparkSession, source: str, target: str | None = Non
 @job
 def mart_facility_interval(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the fact mart: every facility interval with local time, energy, intensity and attributes."""
-    inputs = Inputs(spark, source)
-    dims = dimensions(facility_attributes(inputs.catalogue()))
-    facts = models.stage_facts(fact_rows(first_readings(inputs.readings()), dims.facility))
-    return _store_fact_mart(Store(spark, target), facts, models.dim_facility(models.stage_facilities(*dims)))
+    star = archive_star(Inputs(spark, source))
+    dimension = models.dim_facility(models.stage_facilities(star["facility"], star["fuel_type"]))
+    return _store_fact_mart(Store(spark, target), models.stage_facts(star[FACTS]), dimension)
 
 
 @job
@@ -234,5 +233,5 @@ def marts_adhoc_sql(
     """
     store = Store(spark, target)
     if target is None:
-        build_marts(store, open_warehouse(Inputs(spark, source), store))
+        build_marts(store, archive_star(Inputs(spark, source)))
     return query_marts(store, statement)

@@ -13,11 +13,12 @@ from wattloom.defaults import BACKFILL_WINDOW
 from wattloom.domain import TimeWindow
 from wattloom.functions import times
 from wattloom.functions.columns import first_text, named
+from wattloom.functions.json_text import parse_object, parse_object_tolerantly
 from wattloom.functions.numbers import parse_number
 from wattloom.jobs import job
 from wattloom.operators.lookup import lookup_side
 from wattloom.operators.ordering import number_rows
-from wattloom.operators.reshape import parse_json
+from wattloom.operators.reshape import computed_once
 from wattloom.plans.catalogue import facility_units, first_listings, operating_codes
 from wattloom.session import concurrently, pin
 from wattloom.sources.inputs import Inputs
@@ -47,7 +48,8 @@ def response_series(files: DataFrame) -> DataFrame:
 
     ``readable`` is false for a body that is not complete JSON. ``points`` are still a list.
     """
-    parsed = parse_json(files, "body", schemas.RESPONSE_BODY, "response")
+    attempts = [parse("body", schemas.RESPONSE_BODY) for parse in (parse_object, parse_object_tolerantly)]
+    parsed = computed_once(files, response=F.coalesce(*attempts))
     blocks = parsed.selectExpr("file_name", "response IS NOT NULL AS readable", "explode_outer(response.data) AS block")
     series = blocks.selectExpr(
         "file_name", "readable", "block.metric", "block.unit AS value_unit", "explode_outer(block.results) AS series"

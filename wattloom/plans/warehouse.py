@@ -81,10 +81,14 @@ def store_warehouse(store: Store, tables: Mapping[str, DataFrame]) -> dict[str,
     return written
 
 
-def load_archive(inputs: Inputs, store: Store) -> dict[str, DataFrame]:
-    """Rebuild the warehouse from the archive of readings."""
+def archive_star(inputs: Inputs) -> dict[str, DataFrame]:
+    """The warehouse tables as the archive of readings makes them, before they are stored."""
     dims = dimensions(facility_attributes(inputs.catalogue()))
-    return store_warehouse(store, star_schema(first_readings(inputs.readings()), dims, inputs.market()))
+    return star_schema(first_readings(inputs.readings()), dims, inputs.market())
+
+
+def load_archive(inputs: Inputs, store: Store) -> dict[str, DataFrame]:
+    return store_warehouse(store, archive_star(inputs))
 
 
 def open_warehouse(inputs: Inputs, store: Store) -> dict[str, DataFrame]:

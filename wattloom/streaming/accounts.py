@@ -40,8 +40,7 @@ UNREADABLE_FILES = "unreadable_files"
 
 def first_arrivals(deliveries: DataFrame, *columns: str) -> DataFrame:
     """Per facility and instant (``interval_ts``) in a batch, some fields of the message that came first."""
-    records = messages.timed(messages.decode(deliveries))
-    rows = records.selectExpr("event_time AS interval_ts", "facility_code", "arrival_no", *columns)
+    rows = messages.timed_records(deliveries, *columns).withColumnRenamed("event_time", "interval_ts")
     return first_per_key(rows, schemas.WIDE_KEY, "arrival_no")
 
 

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
+from pyspark.sql.types import StructType, VariantType
 
 from wattloom import schemas
 from wattloom.domain import NETWORK
 from wattloom.functions import times
-from wattloom.functions.columns import first_match
+from wattloom.functions.columns import first_match, let, named
+from wattloom.functions.json_text import parse_object
 from wattloom.functions.numbers import finite_or_null, parse_number
-from wattloom.operators.reshape import computed_once, parse_json
+from wattloom.operators.reshape import computed_once
 
 ACCEPTED, NO_FACILITY, DECODE_ERROR = "accepted", "no_facility", "decode_error"
 INTERVAL_LABEL = "5m"
@@ -22,8 +25,8 @@ NUMBER_FIELDS = tuple(field.name for field in schemas.MESSAGE if field.dataType
 FACILITY_FIELDS = ("facility_name", "network_region", "fueltech_id", *NUMBER_FIELDS)
 RECORD_FIELDS = ("event_time", "facility_code", "network_id", *FACILITY_FIELDS, "published_at")
 
-# Fields arrive as text, so that a bad one spoils no other. The code keeps its JSON type: 7 is no code.
-_ON_THE_WIRE = schemas.record(**dict.fromkeys(RECORD_FIELDS, schemas.TEXT) | {"facility_code": VariantType()})
+# Read as text, a JSON number, boolean, list or object begins like this.
+_MAY_NOT_BE_TEXT = r'^(?:[-\d\[{"]|true|false)'
 
 
 def encoded() -> Column:
@@ -38,27 +41,52 @@ def encoded() -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
+def _message(fields: Sequence[str]) -> Column:
+    """The payload's facility code and the fields asked for, with times still in text.
+
+    Nearly every payload fits the declared schema. The others are parsed again with all fields as text,
+    so that a bad one spoils no other, and with the code's JSON type at hand, since 7 is not a code.
+    """
+    declared = StructType([schemas.MESSAGE[name] for name in ("facility_code", *fields)])
+    as_text = schemas.record(facility_code=VariantType(), **dict.fromkeys(fields, schemas.TEXT))
+
+    def from_texts(texts: Column) -> Column:
+        code = F.when(F.schema_of_variant(texts["facility_code"]) == "STRING", texts["facility_code"].cast("string"))
+        values = {name: parse_number(texts[name]) if name in NUMBER_FIELDS else texts[name] for name in fields}
+        return F.when(texts.isNotNull(), F.struct(*named(facility_code=code, **values)))
+
+    def checked(message: Column) -> Column:
+        in_doubt = message.isNull() | message["facility_code"].rlike(_MAY_NOT_BE_TEXT)
+        return F.when(in_doubt, let(parse_object("payload", as_text), from_texts)).otherwise(message)
+
+    return let(parse_object("payload", declared), checked)
+
+
 def _typed(name: str) -> Column:
-    text = F.col(f"message.{name}")
+    field = F.col(f"message.{name}")
     if name in TIME_FIELDS:
-        return times.parse_instant(text)
-    return parse_number(text) if name in NUMBER_FIELDS else text.cast("string")
+        return times.parse_instant(field)
+    return finite_or_null(field) if name in NUMBER_FIELDS else field
+
 
+def decode(deliveries: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
+    """Add to each delivery its ``status`` and, if it is accepted, its ``facility_code`` and typed ``fields``.
 
-def decode(deliveries: DataFrame) -> DataFrame:
-    """Add to each delivery its ``status`` and, if it is accepted, the typed fields of its payload."""
-    has_code = F.expr("schema_of_variant(message.facility_code) = 'STRING' AND string(message.facility_code) <> ''")
+    Parsing is the main cost of every live job, and fields that are not asked for are skipped.
+    """
+    fields = [name for name in dict.fromkeys(fields) if name != "facility_code"]
+    has_code = F.col("message.facility_code") != ""
     status = first_match({DECODE_ERROR: F.isnull("message"), ACCEPTED: has_code}, NO_FACILITY)
-    judged = computed_once(parse_json(deliveries, "payload", _ON_THE_WIRE, "message"), status=status)
-    is_accepted = F.col("status") == ACCEPTED
-    fields = [F.when(is_accepted, _typed(name)).alias(name) for name in RECORD_FIELDS]
-    return judged.select(*deliveries.columns, "status", *fields)
+    typed = {name: F.when(has_code, _typed(name)) for name in ("facility_code", *fields)}
+    parsed = computed_once(deliveries, message=_message(fields))
+    return parsed.select(*deliveries.columns, *named(status=status, **typed))
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("status") == ACCEPTED)
 
 
-def timed(decoded: DataFrame) -> DataFrame:
-    """The accepted messages that have a valid event time."""
-    return decoded.where("event_time IS NOT NULL")
+def timed_records(deliveries: DataFrame, *fields: str) -> DataFrame:
+    """The accepted messages with a valid event time: arrival, code, the fields asked for, and that time."""
+    columns = ("facility_code", *fields, "event_time")
+    return decode(deliveries, columns).where("event_time IS NOT NULL").select("arrival_no", *columns)

@@ -52,7 +52,8 @@ def stream_delivery_lag(spark: SparkSession, source: str, target: str | None = N
     """
     store = Store(spark, target)
     table = store[DELIVERY_LAG]
-    changed_hours = hourly_lag(messages.decode(Inputs(spark, source).delivery_stream(pace.files_per_batch)))
+    deliveries = Inputs(spark, source).delivery_stream(pace.files_per_batch)
+    changed_hours = hourly_lag(messages.decode(deliveries, ["published_at"]))
 
     def step(hours: DataFrame, _: int) -> None:
         # An hour's count only grows, so the fuller row is the newer one and a replay changes nothing.

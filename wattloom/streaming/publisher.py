@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattloom import schemas
 from wattloom.defaults import FIRST_PUBLISH_MARK
@@ -129,10 +130,10 @@ def run_change_publisher(inputs: Inputs, store: Store, pace: Pace = DRAIN) -> To
     return topic
 
 
-def sent_messages(topic: Topic) -> DataFrame:
-    """The topic's messages with their ``seq`` and ``line_no``, field by field as they were written."""
-    parsed = topic.read().select("seq", "line_no", F.from_json("payload", schemas.MESSAGE).alias("message"))
-    return parsed.select("seq", "line_no", "message.*")
+def sent_messages(topic: Topic, *fields: str) -> DataFrame:
+    """The topic's messages with their ``seq`` and ``line_no``, and some fields as they were written."""
+    message = F.from_json("payload", StructType([schemas.MESSAGE[name] for name in fields]))
+    return topic.read().withColumn("message", message).select("seq", "line_no", "message.*")
 
 
 def feed_statistics(readings: DataFrame) -> DataFrame:
@@ -163,14 +164,15 @@ def publish_new_readings(
     if first_mark and marks.is_empty() and not topic.receipt()["segment"]:
         marks.add({"last_event_ts": first_mark.isoformat(), "segment": 0})
     log.info("published %d messages", publish_after_mark(Inputs(spark, source).readings(), topic, marks, limit))
-    return sent_messages(topic).select("seq", "event_time", "facility_code", "network_id", *messages.FACILITY_FIELDS)
+    return sent_messages(topic, "event_time", "facility_code", "network_id", *messages.FACILITY_FIELDS).drop("line_no")
 
 
 @job
 def publish_change_feed(spark: SparkSession, source: str, target: str | None = None, pace: Pace = DRAIN) -> DataFrame:
     """Publish only the readings whose power or emissions changed; return them as read back from the topic."""
-    sent = sent_messages(run_change_publisher(Inputs(spark, source), Store(spark, target), pace))
-    return sent.select("line_no", F.col("event_time").cast("timestamp").alias("interval_ts"), "facility_code", *MEASURES)
+    topic = run_change_publisher(Inputs(spark, source), Store(spark, target), pace)
+    sent = sent_messages(topic, "event_time", "facility_code", *MEASURES)
+    return sent.select("line_no", times.parse_instant("event_time").alias("interval_ts"), "facility_code", *MEASURES)
 
 
 @job

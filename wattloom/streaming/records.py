@@ -60,9 +60,7 @@ def stream_market_enrichment(
 
     def step(batch: DataFrame, batch_id: int) -> None:
         if not holds_batch(store[ENRICHED], batch_id):
-            records = messages.timed(messages.decode(batch))
-            events = records.select("arrival_no", "facility_code", "network_region", "event_time")
-            enriched = with_market_at_event(events, inputs.market())
+            enriched = with_market_at_event(messages.timed_records(batch, "network_region"), inputs.market())
             store[ENRICHED].append(enriched, times.utc_date("event_time"), batch_id=batch_id)
 
     return for_each_batch(inputs.delivery_stream(pace.files_per_batch), step, store, ENRICHED, pace)

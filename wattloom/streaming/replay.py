@@ -43,12 +43,12 @@ def regular_series(records: DataFrame, max_silence: timedelta = MAX_SILENCE) ->
 @job
 def change_feed_fill(spark: SparkSession, source: str) -> DataFrame:
     """Rebuild regular five-minute series from change-only messages by carrying last values forward."""
-    return regular_series(messages.timed(messages.decode(Inputs(spark, source).deliveries())))
+    return regular_series(messages.timed_records(Inputs(spark, source).deliveries(), *MEASURES))
 
 
 @job
 def trailing_market_window(spark: SparkSession, source: str, hours: float = 6.0) -> DataFrame:
     """Summarise for every live message the network's price and demand over the hours up to its event time."""
     inputs = Inputs(spark, source)
-    events = messages.timed(messages.decode(inputs.deliveries())).select("arrival_no", "facility_code", "event_time")
+    events = messages.timed_records(inputs.deliveries())
     return with_trailing_market(events, inputs.market(), "event_time", timedelta(hours=hours))

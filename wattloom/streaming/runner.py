@@ -55,8 +55,11 @@ def for_each_batch(
 
 
 def holds_batch(table: Table, batch_id: int) -> bool:
+    """Whether this batch is a replay of the last one that the table took in."""
     last = table.progress().get("batch_id")
-    return last is not None and last >= batch_id
+    if last is not None and last > batch_id:
+        raise RuntimeError(f"{table.folder.path} is ahead of its stream, whose checkpoint must have been lost")
+    return last == batch_id
 
 
 @contextmanager

@@ -27,15 +27,17 @@ from wattloom.streaming import messages
 from wattloom.streaming.runner import DRAIN, Pace, cached, for_each_batch, holds_batch
 
 HISTORY_INTERVALS = DAY // INTERVAL
+_HISTORY_FIELDS = ("network_region", "fueltech_id", *MEASURES)
 
 View = Callable[[], DataFrame]
 
 
 @dataclass(frozen=True)
 class State:
-    """A state table: how decoded messages become rows, and how old and new rows fold into the next state."""
+    """A state table: the fields it needs, how messages become rows, and how old and new rows are folded."""
 
     table: str
+    fields: tuple[str, ...]
     rows_of: Callable[[DataFrame], DataFrame]
     fold: Callable[[DataFrame], DataFrame]
 
@@ -51,8 +53,8 @@ def _fold_latest(rows: DataFrame) -> DataFrame:
 
 
 def _history_rows(decoded: DataFrame) -> DataFrame:
-    return messages.timed(decoded).selectExpr(
-        "event_time AS interval_ts", "facility_code", "arrival_no", "network_region", "fueltech_id", *MEASURES
+    return decoded.where("event_time IS NOT NULL").selectExpr(
+        "event_time AS interval_ts", "facility_code", "arrival_no", *_HISTORY_FIELDS
     )
 
 
@@ -93,9 +95,9 @@ def _fold_counters(rows: DataFrame) -> DataFrame:
     )
 
 
-LATEST = State("latest_by_facility", _latest_rows, _fold_latest)
-HISTORY = State("recent_history", _history_rows, _fold_history)
-COUNTERS = State("subscriber_counters", _counter_rows, _fold_counters)
+LATEST = State("latest_by_facility", ("event_time", *messages.FACILITY_FIELDS), _latest_rows, _fold_latest)
+HISTORY = State("recent_history", ("event_time", *_HISTORY_FIELDS), _history_rows, _fold_history)
+COUNTERS = State("subscriber_counters", ("event_time",), _counter_rows, _fold_counters)
 
 
 def subscribe(
@@ -121,7 +123,7 @@ def subscribe(
         refreshed = True
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        decoded = messages.decode(batch).drop("payload")
+        decoded = messages.decode(batch, [field for state in states for field in state.fields]).drop("payload")
         with cached(decoded) if len(states) > 1 else nullcontext():
             concurrently(store.spark, *[partial(advance, state, decoded, batch_id) for state in states])
         refresh()
