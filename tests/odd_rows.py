@@ -124,7 +124,8 @@ def write_odd_rows(folder: SourceFolder, seed: int = 1) -> SourceFolder:
     random = Random(seed)
     pick = random.choice
     metrics = ["power", "POWER_MW", "emissions", "Co2_Emissions", " power", "energy", None]
-    windows = ["20260417_20260424.json", "20260508_20260512.json", "20260420_20260427.json", "20260417_20260424.json.tmp"]
+    windows = ["20260417_20260424.json", "20260508_20260512.json"]
+    windows += ["20260420_20260427.json", "20260417_20260424.json.tmp"]
     unit_columns = [{name: code} for code in [*UNITS, "LOST"] for name in ("unit_code", "unit")] + [None] * 4
     region_columns = [{"network_region": "NSW1"}, {"network_region": "", "region": "SA1"}, {}, None]
     station_names = ["Alpha", " ALPHA ", "Béta", "Beta", 'G, "am"\nma', "Solo", "  ", "", None]

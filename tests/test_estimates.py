@@ -80,12 +80,14 @@ def test_power_quantiles_are_within_one_percent_of_their_rank(spark, folder):
     found = {row["facility_code"]: row for row in records(approx_power_quantiles(spark, folder))}
     assert found.keys() == powers.keys()
     for code, values in powers.items():
-        assert [found[code][name] for name in ("n_values", "min_mw", "max_mw")] == [len(values), min(values), max(values)]
+        exact = [found[code][name] for name in ("n_values", "min_mw", "max_mw")]
+        assert exact == [len(values), min(values), max(values)]
         assert all(is_near_quantile(found[code][name], values, share) for name, share in POWER_QUANTILES.items())
 
 
 def test_delivery_lags_add_up_across_batches(spark, folder):
-    found = {row["hour_start"]: row for row in records(stream_delivery_lag(spark, folder, pace=Pace(files_per_batch=1)))}
+    hours = stream_delivery_lag(spark, folder, pace=Pace(files_per_batch=1))
+    found = {row["hour_start"]: row for row in records(hours)}
     expected = {row["hour_start"]: row["lags"] for row in records(run_sql(folder, "delivery_lags"))}
     assert found.keys() == expected.keys()
     for hour, lags in expected.items():
@@ -132,7 +134,8 @@ def test_the_emissions_forecast_beats_no_change_without_seeing_the_future(spark,
 
 
 def test_following_the_load_shift_signal_wins_most_of_what_hindsight_could(spark, sample):
-    signal = {(row["network_region"], row["interval_ts"]): row for row in records(forecasts.load_shift_signal(spark, sample))}
+    advice = records(forecasts.load_shift_signal(spark, sample))
+    signal = {(row["network_region"], row["interval_ts"]): row for row in advice}
     costs = {
         key: row["price"] + forecasts.CARBON_PRICE_AUD_T * row["intensity"]
         for key, row in signal.items()

@@ -3,6 +3,7 @@
 import re
 from contextlib import suppress
 from datetime import date, datetime, timedelta
+from itertools import product
 
 import pytest
 
@@ -27,14 +28,16 @@ def test_only_strict_iso_times_are_instants(check):
     noon = utc("2026-05-12T12:00")
     valid = ["2026-05-12T12:00:00", "2026-05-12T12:00:00Z", "2026-05-12T21:30:00+09:30", "2026-05-12T09:00:00.0-03:00"]
     invalid = ["2026-05-12", "2026-05-12 12:00:00", "2026-02-30T00:00:00Z", "2026-05-12T24:00:00Z", "now", "", None]
-    invalid += ["2026-05-12T12:00:60Z", "2026-05-12T12:00:00+1000", "2026-05-12T12:00:00Z\n", "2026-05-12T12:00:00+10:60"]
+    invalid += ["2026-05-12T12:00:60Z", "2026-05-12T12:00:00Z\n"]
+    invalid += ["2026-05-12T12:00:00+1000", "2026-05-12T12:00:00+10:60"]
     fractions = {"2026-05-12T22:00:00.25+10:00": noon + timedelta(seconds=0.25), "2026-05-12T12:00:00.0000001": noon}
     check(times.parse_instant, "string", dict.fromkeys(valid, noon) | dict.fromkeys(invalid) | fractions)
 
 
 def test_every_one_character_change_of_a_time_is_judged_like_python_does(check):
     valid = "2026-05-12T10:00:00+10:00"
-    texts = {valid[:place] + new + valid[place + cut :] for place in range(26) for new in "10 -+:.TZé" for cut in (0, 1)}
+    edits = product(range(26), "10 -+:.TZé", (0, 1))
+    texts = {valid[:place] + new + valid[place + cut :] for place, new, cut in edits}
     texts |= {"02026-5-12T10:00:00Z", "2026-05-12T1:00:000Z", "2026-05-12T10:00:0Z", "2026-05-12T10:00:0 ", valid[:19]}
 
     def strictly(text):
@@ -46,8 +49,10 @@ def test_every_one_character_change_of_a_time_is_judged_like_python_does(check):
 
 
 def test_only_finite_decimals_are_numbers(check):
-    invalid = ["NaN", "Infinity", "-inf", "1e999", "12,5", "1d", "1f", "0x10", "0x1p3", "\t1", "1 2", "e", ".", "", None]
-    check(numbers.parse_number, "string", {" -1.5 ": -1.5, "+.5": 0.5, "2.": 2.0, "1E-2": 0.01} | dict.fromkeys(invalid))
+    invalid = ["NaN", "Infinity", "-inf", "1e999", "12,5", "1d", "1f", "0x10", "0x1p3"]
+    invalid += ["\t1", "1 2", "e", ".", "", None]
+    valid = {" -1.5 ": -1.5, "+.5": 0.5, "2.": 2.0, "1E-2": 0.01}
+    check(numbers.parse_number, "string", valid | dict.fromkeys(invalid))
 
 
 def test_the_local_clock_repeats_when_daylight_saving_ends(check):
@@ -57,7 +62,8 @@ def test_the_local_clock_repeats_when_daylight_saving_ends(check):
 
 
 def test_dates_are_utc_even_before_the_epoch(check):
-    check(times.utc_date, "timestamp", {utc("2026-04-01"): date(2026, 4, 1), utc("1969-12-31T23:59"): date(1969, 12, 31)})
+    dates = {utc("2026-04-01"): date(2026, 4, 1), utc("1969-12-31T23:59"): date(1969, 12, 31)}
+    check(times.utc_date, "timestamp", dates)
 
 
 def test_nights_run_from_seven_to_half_past_six(check):
@@ -75,7 +81,8 @@ def test_categories_ignore_case_but_groups_and_the_flag_do_not(check):
     names = ["coal_black", "GAS_OCGT", "Wind", "pumps", "battery", "hydro_x", None]
     categories = ["Fossil", "Fossil", "Renewable", "Renewable", "Storage", "Other", None]
     check(fuels.fuel_category, "string", dict(zip(names, categories)))
-    check(fuels.fuel_group, "string", dict(zip(names, ["Coal", "Other", "Other", "Storage", "Storage", "Other", "Other"])))
+    groups = ["Coal", "Other", "Other", "Storage", "Storage", "Other", "Other"]
+    check(fuels.fuel_group, "string", dict(zip(names, groups)))
     check(fuels.is_renewable, "string", {"wind": True, "Wind": False, "pumps": True, None: None})
 
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.odd_rows import write_odd_rows
-from tests.support import assert_same_rows, entry, reading, records, response, run_sql, stopping_before, tuples, unit
+from tests.support import assert_same_rows, entry, reading, response, run_sql, stopping_before, tuples, unit
 from wattloom import cli
 from wattloom.defaults import ARCHIVE_WINDOW
 from wattloom.domain import utc
@@ -36,7 +36,8 @@ def cache(source):
 @pytest.fixture
 def archive(source):
     source.add("facility_catalogue", [entry(1, "A", unit("A1")), entry(2, "B", unit("B1"))])
-    return source.add("facility_readings", [reading(1), reading(2, "B"), reading(3, minutes=1440), reading(4, power=0.0)])
+    readings = [reading(1), reading(2, "B"), reading(3, minutes=1440), reading(4, power=0.0)]
+    return source.add("facility_readings", readings)
 
 
 def files_in(folder: str) -> set[Path]:
@@ -54,7 +55,8 @@ def test_units_are_summed_and_dropped_rows_are_kept_unchanged(spark, cache, targ
     cache.add("unit_observations", [dict(zip(fields, row), facility_code="A") for row in rows])
     wide = consolidate_observations(spark, cache, target)
     assert tuples(wide) == [(utc("2026-05-12"), "A", "A Farm", "NSW1", "coal_black", 1000.0, -33.0, 151.0, 250.0, 80.0)]
-    assert tuples(observation_drop_audit(spark, cache, target)) == [("A", "kept", 3, 0.75), ("A", "outside_window", 1, 0.25)]
+    audit = observation_drop_audit(spark, cache, target)
+    assert tuples(audit) == [("A", "kept", 3, 0.75), ("A", "outside_window", 1, 0.25)]
     assert tuples(Store(spark, target)["dropped_observations"].read(), *fields) == rows[3:]
 
 
@@ -104,7 +106,8 @@ def test_the_gate_passes_clean_rows_and_reports_missing_columns(spark, source, t
     assert tuples(quality.quality_gate(spark, source, strict=True), "count(*)", "every(gate_ok)") == [(9, True)]
 
     narrow = type(source)(tmp_path).add("facility_readings", pa.Table.from_pylist([reading(1)]).drop(["fueltech_id"]))
-    assert tuples(quality.quality_gate(spark, narrow).where("NOT passed"), "detail") == [("1 missing columns fueltech_id",)]
+    failed = quality.quality_gate(spark, narrow).where("NOT passed")
+    assert tuples(failed, "detail") == [("1 missing columns fueltech_id",)]
     with pytest.raises(DataQualityError, match="schema_columns_present"):
         quality.quality_gate(spark, narrow, strict=True)
 

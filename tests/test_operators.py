@@ -128,7 +128,8 @@ def test_nearest_points_and_counts_are_exact_in_a_crowd(spark):
     )
     for probe, (_, count, name, distance) in zip(probes, tuples(found, "no", "n_candidates", "name", "distance_km")):
         near = sorted((km(probe[1:], place), label) for label, *place in targets if km(probe[1:], place) <= 2)
-        assert (count, distance, name) == (len(near), *((pytest.approx(near[0][0]), near[0][1]) if near else (None, None)))
+        nearest = (pytest.approx(near[0][0]), near[0][1]) if near else (None, None)
+        assert (count, distance, name) == (len(near), *nearest)
 
 
 def test_chain_clusters_are_exact_in_a_crowd(spark):

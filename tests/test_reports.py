@@ -30,7 +30,8 @@ def test_the_explorer_treats_an_empty_choice_as_no_filter(spark, fleet):
 
 
 def test_the_capacity_factor_may_count_the_last_interval(spark, fleet):
-    factors = [dict(tuples(facilities.facility_kpis(spark, fleet, last), "facility_code", "capacity_factor")) for last in (False, True)]
+    reports = [facilities.facility_kpis(spark, fleet, count_last_interval=last) for last in (False, True)]
+    factors = [dict(tuples(report, "facility_code", "capacity_factor")) for report in reports]
     assert [factor["A"] for factor in factors] == pytest.approx([2 / (4 * 115 / 60), 2 / (4 * 2)])
 
 
@@ -55,10 +56,12 @@ def test_reports_read_only_the_columns_they_need_and_do_not_sort_the_readings(sp
 
 def test_prices_are_attached_by_hash_joins(spark, data_dir):
     plan = plan_of(valuation.facility_market_value(spark, str(data_dir / "sf0.001")))
-    assert "BroadcastHashJoin" in plan and not any(join in plan for join in ("NestedLoop", "Cartesian", "SortMergeJoin"))
+    assert "BroadcastHashJoin" in plan
+    assert not any(join in plan for join in ("NestedLoop", "Cartesian", "SortMergeJoin"))
 
 
 def test_the_command_line_passes_options_to_the_job(spark, fleet, capsys):
-    assert cli.main(["facility_explorer", fleet, "--search", "", "--regions", "--fuel-groups", "Solar", "--no-include-idle"]) == 0
+    options = ["--search", "", "--regions", "--fuel-groups", "Solar", "--no-include-idle"]
+    assert cli.main(["facility_explorer", fleet, *options]) == 0
     printed = capsys.readouterr().out
     assert "Sun (east)" in printed and "A Farm" not in printed

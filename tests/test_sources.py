@@ -35,7 +35,11 @@ def test_the_catalogue_may_be_a_json_document(spark, source):
 
 @pytest.mark.parametrize(
     "job, cache",
-    [(payload_observations, "series_payloads"), (fetch_gap_plan, "series_payloads"), (market_ingest, "market_payloads")],
+    [
+        (payload_observations, "series_payloads"),
+        (fetch_gap_plan, "series_payloads"),
+        (market_ingest, "market_payloads"),
+    ],
 )
 def test_a_cache_may_be_a_folder_of_json_files(spark, data_dir, source, job, cache):
     packed = data_dir / "sf0.01"
@@ -57,7 +61,8 @@ def test_nothing_is_left_to_fetch_once_the_planned_files_exist(spark, source):
 def test_the_market_may_be_absent_or_a_csv_without_demand(spark, source):
     assert market_staging(spark, source).isEmpty()
     lines = ["network_region,price,interval_ts", "NEM,2,2026-04-02 10:05:00+10:00", "NEM,,2026-04-02T00:00:00Z"]
-    source.write("market_series.csv", "\r\n".join([*lines, "NEM,NaN,2026-04-02T00:00:00Z", "NEM,-1,2026-04-02T00:00:00"]))
+    lines += ["NEM,NaN,2026-04-02T00:00:00Z", "NEM,-1,2026-04-02T00:00:00"]
+    source.write("market_series.csv", "\r\n".join(lines))
     assert tuples(market_staging(spark, source)) == [(1, at(5), "NEM", 2, 2.0, None), (4, at(0), "NEM", 1, -1.0, None)]
 
 
@@ -73,7 +78,8 @@ def test_the_csv_export_is_ordered_in_utc_and_its_header_is_checked(spark, sourc
     assert tuples(readings_csv_round_trip(spark, source, target), "power_mw")[0] == (0.1 + 0.2,)
     [export] = Path(target).rglob("part-*.csv")
     header, *lines = export.read_text().splitlines()
-    assert [line[:34] for line in lines] == [f"2026-04-02T00:0{m}:00.000000+00:00,{code}" for m, code in ("0B", "5A", "5B")]
+    keys = [f"2026-04-02T00:0{minute}:00.000000+00:00,{code}" for minute, code in ("0B", "5A", "5B")]
+    assert [line[:34] for line in lines] == keys
     export.with_name("part-swapped.csv").write_text("\n".join([header.replace("lat,lon", "lon,lat"), *lines]))
     with pytest.raises(Exception, match="header"):
         Store(spark, target)["consolidated_csv"].read().collect()

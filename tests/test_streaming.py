@@ -107,7 +107,8 @@ def test_the_lag_monitor_resumes_after_a_stop(spark, source, target):
     with stopping_before(monitoring.DELIVERY_LAG):
         monitoring.stream_delivery_lag(spark, source, target)
     hours = monitoring.stream_delivery_lag(spark, source, target)
-    assert tuples(hours, "hour_start", "n_messages", "n_late", "max_lag_ms") == [(at(0), 2, 1, 6e5), (at(60), 1, 0, 6e4)]
+    figures = tuples(hours, "hour_start", "n_messages", "n_late", "max_lag_ms")
+    assert figures == [(at(0), 2, 1, 6e5), (at(60), 1, 0, 6e4)]
 
 
 def test_enrichment_works_without_a_market(spark, source):
@@ -118,10 +119,13 @@ def test_enrichment_works_without_a_market(spark, source):
 def test_panels_take_filters_and_prefer_the_stored_facility_table(spark, source, target, tmp_path):
     older = type(source)(tmp_path).add("facility_catalogue", [entry(1, "A", location={"lat": -20.0, "lon": 140.0})])
     facility_dimension(spark, older, target)
-    source.add("live_messages", [delivery(1, lat=None), delivery(2, "B", fueltech_id="wind"), delivery(3, "C", network_region="SA1")])
+    sent = [delivery(1, lat=None), delivery(2, "B", fueltech_id="wind"), delivery(3, "C", network_region="SA1")]
+    source.add("live_messages", sent)
     snapshot = live_views.live_map_snapshot(spark, source, target, regions=["NSW1"], technologies=["coal_black"])
     assert tuples(snapshot, "facility_code", "lat", "lon", "from_catalogue") == [("A", -20.0, 140.0, True)]
-    assert tuples(subscriber.station_detail(Store(spark, target), "B"), "arrival_no") == [(2,)]
+    latest = Store(spark, target)[subscriber.LATEST.table].read()
+    assert tuples(subscriber.station_detail(latest, "B"), "arrival_no") == [(2,)]
+    assert tuples(subscriber.stream_latest_by_facility(spark, source, facility_code="C"), "arrival_no") == [(3,)]
 
 
 def test_a_limited_publisher_loses_nothing_and_repeats_nothing(spark, source, target):

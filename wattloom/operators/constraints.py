@@ -114,8 +114,9 @@ def _proven_unique(tables: Mapping[str, DataFrame], checks: Sequence[Check]) ->
             words[number] = rows.selectExpr(f"{number} AS check_no", word, f"shiftleft(1L, int({first} & 63)) AS bit")
     if not words:
         return set()
-    repeats = union_all(words.values()).groupBy("check_no", "word").agg(F.expr("count(bit) - bit_count(bit_or(bit)) AS n"))
-    in_doubt = {number for (number,) in repeats.where("n > 0").select("check_no").distinct().collect()}
+    has_repeat = F.expr("count(bit) > bit_count(bit_or(bit))").alias("has_repeat")
+    repeats = union_all(words.values()).groupBy("check_no", "word").agg(has_repeat).where("has_repeat")
+    in_doubt = {number for (number,) in repeats.select("check_no").distinct().collect()}
     return {checks[number] for number in words.keys() - in_doubt}
 
 

@@ -50,4 +50,5 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
     The keys must not be null.
     """
     rows = pin(rows)
-    return rows.join(lookup_side(rows.groupBy(*keys).agg(*named(**totals))), list(keys))
+    groups = lookup_side(rows.groupBy(*keys).agg(*named(**totals)))
+    return rows.join(groups, list(keys)).select(*rows.columns, *totals)

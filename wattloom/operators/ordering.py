@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.columns import ColumnLike, all_of, named
@@ -20,7 +20,7 @@ from wattloom.operators.lookup import lookup_side
 from wattloom.session import pin
 
 WINDOW_LIMIT_SETTING = "spark.wattloom.maxRowsPerWindow"
-_DEFAULT_WINDOW_LIMIT = 2_000_000
+_DEFAULT_WINDOW_LIMIT = 250_000
 
 _RANGE, _PLACE = "_range", "_place_in_range"
 # The low 33 bits of monotonically_increasing_id count the rows of a partition.
@@ -86,13 +86,23 @@ def running_sums(rows: DataFrame, order: Sequence[ColumnLike], **amounts: Column
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Add ``previous``: a struct of ``columns`` from the key's preceding row, null for its first row.
 
-    One window per key is used only if a count shows that every key fits a task.
+    The keys, which must not be null, are counted first. Those that fit a task get one window each;
+    only the rows of the others are cut into ranges.
     """
     values = F.struct(*columns)
+    in_own_window = F.lag(values).over(Window.partitionBy(*keys).orderBy(*order))
     limit = int(rows.sparkSession.conf.get(WINDOW_LIMIT_SETTING, str(_DEFAULT_WINDOW_LIMIT)))
-    if rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty():
-        return rows.withColumn("previous", F.lag(values).over(Window.partitionBy(*keys).orderBy(*order)))
+    hot_keys = rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
+    if hot_keys.isEmpty():
+        return rows.withColumn("previous", in_own_window)
+    hot_keys = lookup_side(hot_keys)
+    usual_rows, hot_rows = (rows.join(hot_keys, list(keys), how) for how in ("left_anti", "left_semi"))
+    linked = _previous_across_ranges(hot_rows, keys, order, values)
+    return usual_rows.select(*rows.columns, in_own_window.alias("previous")).unionByName(linked)
 
+
+def _previous_across_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Column) -> DataFrame:
+    """A range's first row takes its predecessor from the last row of the range before it."""
     ranges = _sorted_ranges(rows, [*keys, *order])
     last_rows = ranges.groupBy(_RANGE).agg(F.max_by(F.struct(*keys, *named(_values=values)), _PLACE).alias("_last"))
     one_per_range = last_rows.select(_RANGE, F.lag("_last").over(Window.orderBy(_RANGE)).alias("_carried"))

@@ -19,7 +19,7 @@ from wattloom.functions.geo import EARTH_RADIUS_KM, arc_km, distance_km
 from wattloom.functions.numbers import or_zero
 from wattloom.operators.components import connected_components, with_component
 from wattloom.operators.lookup import lookup_side
-from wattloom.operators.reshape import union_all
+from wattloom.operators.reshape import spread, union_all
 from wattloom.session import pin
 
 MAX_POINTS_PER_TILE = 64
@@ -80,11 +80,6 @@ def _part(value: str, low: str, high: str) -> Column:
     return F.least(F.floor(fraction * _SPLIT), F.lit(_SPLIT - 1))
 
 
-def _spread(visits: DataFrame) -> DataFrame:
-    """Fix the number of tasks: visits are small, so Spark would merge them, but each leads to much work."""
-    return visits.repartition(int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions")), "probe_lat", "probe_lon")
-
-
 def _look_into(visits: DataFrame, columns: list[str]) -> DataFrame:
     parts = visits.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_SPLIT**2 - 1))))
     return parts.withColumn("tile", F.concat_ws("/", "tile", "part")).select(columns)
@@ -140,7 +135,7 @@ def nearest_within(
         weight = F.when(~F.col("counted"), F.col("weight"))
         hits.append(_meet(frontier, small, radius_km).select(*place, *named(n=weight, hit=F.struct("km", "label"))))
         if crowded is not None:
-            visits = _spread(pin(_visit(frontier, crowded, radius_km)))
+            visits = spread(pin(_visit(frontier, crowded, radius_km)), "probe_lat", "probe_lon")
             all_in_reach = F.col("at_most_km") <= radius_km
             whole = visits.where(all_in_reach & ~F.col("counted"))
             hits.append(whole.select(*place, *named(n="tile_weight", hit=F.lit(None))))
@@ -177,7 +172,7 @@ def chain_clusters(
     for small, crowded in _levels(points.withColumn("tile", F.col("_cell").cast("string")), max_points_per_tile):
         links.append(_meet(frontier, small, radius_km).select("probe_cell", "tile"))
         if crowded is not None:
-            visits = _spread(pin(_visit(frontier, crowded, radius_km)))
+            visits = spread(pin(_visit(frontier, crowded, radius_km)), "probe_lat", "probe_lon")
             links.append(visits.where(F.col("sample_km") <= radius_km).select("probe_cell", "tile"))
             frontier = _look_into(visits.where(F.col("sample_km") > radius_km), frontier.columns)
 

@@ -41,3 +41,11 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     Spark copies a column's expression into every filter on it, but never across a generator.
     """
     return rows.select("*", F.inline_outer(F.array(F.struct(*named(**columns)))))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are small but lead to much work into a fixed number of tasks.
+
+    Adaptive execution goes by bytes, so it would merge them into one.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -11,10 +11,23 @@ from pyspark.sql import functions as F
 from wattloom.functions import times
 from wattloom.functions.columns import ColumnLike, as_column
 from wattloom.operators.lookup import lookup_side
+from wattloom.operators.reshape import spread
 
-_BUCKET = timedelta(minutes=30)
-_MAX_BUCKETS_PER_ROW = 48
+_HALF_HOUR = timedelta(minutes=30)
+_MAX_HALF_HOURS_PER_ROW = 48
+_YEAR = timedelta(days=365)
+_LAST_YEAR_NO = 100
 _TICK = timedelta(microseconds=1)
+_SPANS_PER_BLOCK = 8
+
+
+def _half_hour_no(time: ColumnLike) -> Column:
+    return times.period_no(time, _HALF_HOUR)
+
+
+def _year_no(time: ColumnLike) -> Column:
+    """Years since the epoch. The first stands for all before it, and the last for all after it and for null."""
+    return F.greatest(F.least(times.period_no(time, _YEAR), F.lit(_LAST_YEAR_NO)), F.lit(0))
 
 
 class Timeline:
@@ -23,8 +36,8 @@ class Timeline:
     Each row of the series holds until the next row of its key. It is filed under every half hour that
     it covers, so a lookup is an equi-join that meets a handful of rows; the large table is never
     sorted, and not even shuffled while the series can be broadcast. Rows that hold for over a day
-    (before an outage, or last of their key) are filed under their key alone, so a lookup can reach
-    back any distance without a long gap being multiplied out.
+    (before an outage, or last of their key) are filed by year instead, so a lookup can reach back any
+    distance without a long gap being multiplied out.
 
     ``series`` has at most one row per key and instant, so a key grows only with the calendar.
     """
@@ -33,26 +46,28 @@ class Timeline:
         self._key, self._time = key, time
         self._values = [name for name in series.columns if name != key]
         spans = series.withColumn("_until", F.lead(time).over(Window.partitionBy(key).orderBy(time)))
-        first = times.period_no(time, _BUCKET)
-        last = times.period_no(times.shifted("_until", -_TICK), _BUCKET)
-        buckets = F.when(last - first < _MAX_BUCKETS_PER_ROW, F.sequence(first, last))
-        self._spans = lookup_side(spans.withColumn("_bucket", F.explode_outer(buckets)))
+        ends = (time, times.shifted("_until", -_TICK))
+        first, last = map(_half_hour_no, ends)
+        is_short = F.coalesce(last - first < _MAX_HALF_HOURS_PER_ROW, F.lit(False))
+        buckets = F.when(is_short, F.sequence(first, last)).otherwise(F.sequence(*map(_year_no, ends)))
+        self._spans = lookup_side(spans.withColumns({"_is_short": is_short, "_bucket": F.explode_outer(buckets)}))
 
     def attach(self, rows: DataFrame, key: ColumnLike, time: ColumnLike, name: str) -> DataFrame:
         """Add the struct ``name``: the key's latest series row at or before ``time``, or null."""
         probes = rows.withColumns({"_key": as_column(key), "_time": as_column(time)})
-        key, time = F.col("_key"), F.col("_time")
-        for side, is_filed in (("_short", F.isnotnull("_bucket")), ("_long", F.isnull("_bucket"))):
-            span = F.col(side)
-            holds = (span[self._key] == key) & (span[self._time] <= time)
-            holds &= F.coalesce(time < span["_until"], F.lit(True))
-            if side == "_short":
-                holds &= span["_bucket"] == times.period_no(time, _BUCKET)
-            probes = probes.join(self._spans.where(is_filed).select(F.struct("*").alias(side)), holds, "left")
+        probes = self._join(probes, self._spans.where("_is_short"), _half_hour_no("_time"), "_short")
+        probes = self._join(probes, self._spans.where("NOT _is_short"), _year_no("_time"), "_long")
         found = F.coalesce("_short", "_long")
         values = F.struct(*[found[value].alias(value) for value in self._values])
         return probes.select(*rows.columns, F.when(found.isNotNull(), values).alias(name))
 
+    def _join(self, probes: DataFrame, spans: DataFrame, bucket: Column, name: str) -> DataFrame:
+        """Add the struct ``name``: the one span in the probe's bucket that holds at its time, or null."""
+        span, time = F.col(name), F.col("_time")
+        in_bucket = (span[self._key] == F.col("_key")) & (span["_bucket"] == bucket)
+        holds = (span[self._time] <= time) & F.coalesce(time < span["_until"], F.lit(True))
+        return probes.join(spans.select(F.struct("*").alias(name)), in_bucket & holds, "left")
+
 
 def trailing_summaries(series: DataFrame, key: str, time: str, span: timedelta, **summaries: Column) -> DataFrame:
     """The summaries of ``[t - span, t]`` at every instant ``t`` at which they change.
@@ -63,12 +78,13 @@ def trailing_summaries(series: DataFrame, key: str, time: str, span: timedelta,
     leaving = series.select(key, times.shifted(time, span + _TICK).alias(time))
     events = series.unionByName(leaving, allowMissingColumns=True)
     # Each block of time also gets the rows of the span before it, so blocks are independent.
-    block_length = 8 * span
+    block_length = _SPANS_PER_BLOCK * span
     own_block = times.period_no(time, block_length)
     blocks = F.array_distinct(F.array(own_block, times.period_no(times.shifted(time, span), block_length)))
     trailing = Window.partitionBy(key, "_block").orderBy("_micros").rangeBetween(-times.micros(span), 0)
+    in_blocks = events.withColumns({"_block": F.explode(blocks), "_micros": F.unix_micros(time)})
     return (
-        events.withColumns({"_block": F.explode(blocks), "_micros": F.unix_micros(time)})
+        spread(in_blocks, key, "_block")
         .select(
             key,
             time,

@@ -17,7 +17,7 @@ from wattloom.operators.components import connected_components, with_component
 from wattloom.operators.dedupe import first_per_key
 from wattloom.operators.lookup import lookup_side, with_group_totals
 from wattloom.operators.ordering import number_rows
-from wattloom.session import pin
+from wattloom.session import concurrently, pin
 from wattloom.sources.inputs import Inputs
 from wattloom.sources.store import Store
 
@@ -105,8 +105,11 @@ def fuel_types(facilities: DataFrame) -> DataFrame:
 
 def dimensions(attributes: DataFrame) -> Dimensions:
     """The warehouse's two dimensions, from ``facility_attributes``."""
-    facilities = number_rows(attributes, ["facility_code"], "facility_id").rows
-    fuel_type = lookup_side(fuel_types(facilities))
+    facilities, fuel_type = concurrently(
+        attributes.sparkSession,
+        lambda: number_rows(attributes, ["facility_code"], "facility_id").rows,
+        lambda: lookup_side(fuel_types(attributes)),
+    )
     fuel_ids = fuel_type.selectExpr("fuel_name AS fueltech_id", "fuel_id")
     facility = facilities.join(fuel_ids, "fueltech_id", "left").select(
         "facility_id",

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom import schemas
@@ -33,9 +33,14 @@ MARKER_DIVISOR = 18.0
 _MAX_ABS_LAT = max(map(abs, LAT_RANGE))
 
 
+def station_key() -> Column:
+    """What links reports to stations: the name, whatever its case or padding; null if it is blank."""
+    return first_text(F.lower(F.trim("station_name")))
+
+
 def census_rows(stations: DataFrame, reports: DataFrame) -> DataFrame:
-    """Every located station with the figures of its latest report; names match whatever their case or padding."""
-    name = first_text(F.lower(F.trim("station_name")))
+    """Every located station with the figures of its latest report."""
+    name = station_key()
     named_reports = reports.withColumn("name", name).drop("station_name").where("name IS NOT NULL")
     latest = last_per_key(named_reports, ["name"], F.struct("fy_start", "report_id")).selectExpr(
         "name",

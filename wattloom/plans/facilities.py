@@ -12,7 +12,6 @@ from wattloom.functions import fuels, geo, labels, times
 from wattloom.functions.columns import is_chosen, named
 from wattloom.functions.numbers import energy_mwh, or_zero, ratio_if_positive, total, total_if
 from wattloom.jobs import job
-from wattloom.operators.dedupe import first_per_key
 from wattloom.operators.lookup import with_grand_totals
 from wattloom.operators.ordering import running_sums, top_rows
 from wattloom.operators.reshape import union_all
@@ -121,7 +120,8 @@ def leaderboard(readings: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
     Names and technologies are not carried through the shuffle, but fetched for the winners afterwards.
     """
     metrics = {name: F.sum(name) for name in ("energy_mwh", "emissions_tco2e")}
-    facilities = pin(market_readings(readings).groupBy("facility_code").agg(*named(line_no=F.min("line_no"), **metrics)))
+    figures = named(line_no=F.min("line_no"), **metrics)
+    facilities = pin(market_readings(readings).groupBy("facility_code").agg(*figures))
 
     def board(metric: str) -> DataFrame:
         top = top_rows(facilities.where(F.col(metric) > 0), [F.desc(metric), "facility_code"], size)

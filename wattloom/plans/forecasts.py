@@ -169,12 +169,21 @@ def advise(
 
 @job
 def price_forecast(
-    spark: SparkSession, source: str, target: str | None = None, training_end: datetime = MARKET_TRAINING_END
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    training_end: datetime = MARKET_TRAINING_END,
+    refit: bool = True,
 ) -> DataFrame:
-    """Forecast each region's spot price an hour ahead; store the model, the mart and the errors."""
+    """Forecast each region's spot price an hour ahead; store the model, the mart and the errors.
+
+    Without ``refit`` the prices are scored with the model that an earlier run stored in ``target``.
+    """
     store = Store(spark, target)
     prices = pin(price_series(Inputs(spark, source).market()))
-    model = store["price_model"].replace(seasonal.fit(prices.where(_before("time", training_end))))
+    if refit:
+        store["price_model"].replace(seasonal.fit(prices.where(_before("time", training_end))))
+    model = store["price_model"].read()
     mart = store["price_forecast"].replace(score_prices(prices, model, training_end + HORIZON))
     errors = (
         mart.where("baseline_price IS NOT NULL")
@@ -188,12 +197,21 @@ def price_forecast(
 
 @job
 def emissions_forecast(
-    spark: SparkSession, source: str, target: str | None = None, training_end: datetime = READINGS_TRAINING_END
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    training_end: datetime = READINGS_TRAINING_END,
+    refit: bool = True,
 ) -> DataFrame:
-    """Forecast each thermal facility's emissions an hour ahead; store the model and the mart."""
+    """Forecast each thermal facility's emissions an hour ahead; store the model and the mart.
+
+    Without ``refit`` the readings are scored with the model that an earlier run stored in ``target``.
+    """
     store = Store(spark, target)
     steps = pin(emission_steps(Inputs(spark, source).readings()))
-    model = store["emissions_model"].replace(fit_emissions(steps.where(_before("interval_ts", training_end))))
+    if refit:
+        store["emissions_model"].replace(fit_emissions(steps.where(_before("interval_ts", training_end))))
+    model = store["emissions_model"].read()
     targets = steps.where(~_before("interval_ts", training_end + HORIZON))
     mart = store["emissions_forecast"].replace(score_emissions(targets, model))
     errors = [f"sqrt(avg(pow(emissions_tco2e - {name}_tco2e, 2)))" for name in ("predicted", "baseline")]

@@ -216,10 +216,8 @@ def marts_test_suite(
     """Run the declared data tests over warehouse, staging and marts, building whatever is missing first."""
     store = Store(spark, target)
     warehouse = open_warehouse(Inputs(spark, source), store)
-    if all(store[name].exists() for name in MARTS):
-        built = staging_views(warehouse) | {name: store[name].read() for name in MARTS}
-    else:
-        built = build_marts(store, warehouse)
+    stored = store.read_all(MARTS)
+    built = staging_views(warehouse) | stored if stored else build_marts(store, warehouse)
     return run_checks(store, warehouse | built, checks or mart_checks(window), strict)
 
 

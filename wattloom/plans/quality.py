@@ -37,6 +37,7 @@ GATE_CHECKS = {
     "coords_within_australia": "rows without a place in Australia",
 }
 WARNING_CHECKS = {"negative_power_is_storage"}
+_REPORT = "check_name string, severity string, violations long, passed boolean, gate_ok boolean, detail string"
 
 SOURCE_CHECKS = (
     constraints.unique("facility_catalogue.code"),
@@ -80,15 +81,11 @@ class GateReport:
         return " ".join([str(self.violations[name]), GATE_CHECKS[name], *columns])
 
     def table(self, spark: SparkSession) -> DataFrame:
-        failed = self.failed
-        return small_table(
-            spark,
-            [
-                (name, "warn" if name in WARNING_CHECKS else "error", n, name not in failed, not failed, self.detail(name))
-                for name, n in self.violations.items()
-            ],
-            "check_name string, severity string, violations long, passed boolean, gate_ok boolean, detail string",
-        )
+        rows = []
+        for name, count in self.violations.items():
+            severity = "warn" if name in WARNING_CHECKS else "error"
+            rows.append((name, severity, count, name not in self.failed, not self.failed, self.detail(name)))
+        return small_table(spark, rows, _REPORT)
 
 
 def _row_rules(window: TimeWindow) -> dict[str, Column]:
@@ -129,8 +126,8 @@ def run_gate(wide: DataFrame, window: TimeWindow) -> GateReport:
     return report
 
 
-def with_reasons(readings: DataFrame, window: TimeWindow) -> DataFrame:
-    """Add ``reasons``: the gate checks that the row would break, even after geocoding.
+def split_by_rules(readings: DataFrame, window: TimeWindow) -> tuple[DataFrame, DataFrame]:
+    """The rows that pass the gate once geocoded, and the others with the checks they break as ``reasons``.
 
     Only repeated keys are looked up, so the wide rows are not shuffled unless those are very many.
     """
@@ -143,8 +140,10 @@ def with_reasons(readings: DataFrame, window: TimeWindow) -> DataFrame:
     rules = _row_rules(window) | {"unique_grain": F.col("line_no") > F.col("first_line_no")}
     rules["coords_within_australia"] &= F.isnull(geo.state_of())
     broken = [F.when(rules[name], name) for name in GATE_CHECKS if name in rules.keys() - WARNING_CHECKS]
-    judged = readings.join(lookup_side(repeated), same_key, "left")
-    return judged.select(*readings.columns, F.array_compact(F.array(*broken)).alias("reasons"))
+    # Unlike array_compact, concat_ws skips the nulls without leaving generated code.
+    judged = readings.join(lookup_side(repeated), same_key, "left").withColumn("broken", F.concat_ws(",", *broken))
+    clean = judged.where("broken = ''").select(readings.columns)
+    return clean, judged.where("broken <> ''").select(*readings.columns, F.split("broken", ",").alias("reasons"))
 
 
 def source_tables(inputs: Inputs) -> dict[str, DataFrame]:
@@ -182,11 +181,11 @@ def readings_quarantine(
 ) -> DataFrame:
     """Set aside the readings that would fail the gate, with reasons, and store the rest ready to load."""
     store = Store(spark, target)
-    judged = with_reasons(Inputs(spark, source).readings(), window)
+    clean, broken = split_by_rules(Inputs(spark, source).readings(), window)
     _, quarantined = concurrently(
         spark,
-        lambda: store["clean_readings"].replace(geocode(judged.where("size(reasons) = 0").drop("reasons"))),
-        lambda: store["quarantined_readings"].replace(judged.where("size(reasons) > 0")),
+        lambda: store["clean_readings"].replace(geocode(clean)),
+        lambda: store["quarantined_readings"].replace(broken),
     )
     per_reason = quarantined.selectExpr("explode(reasons) AS reason").groupBy("reason").count()
     log.info("quarantined rows per reason: %s", dict(sorted(per_reason.collect())))

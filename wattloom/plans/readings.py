@@ -67,7 +67,9 @@ def geocode(rows: DataFrame) -> DataFrame:
 def provenance(geocoded: DataFrame) -> DataFrame:
     """Rows and facilities per region and source of their coordinates."""
     return geocoded.groupBy("network_region", "geocode_source").agg(
-        *named(n_rows=F.count("*"), n_facilities=F.count_distinct("facility_code"), mappable=F.every(F.isnotnull("lat")))
+        F.count("*").alias("n_rows"),
+        F.count_distinct("facility_code").alias("n_facilities"),
+        F.every(F.isnotnull("lat")).alias("mappable"),
     )
 
 

@@ -24,7 +24,7 @@ from wattloom.plans.observations import consolidate, store_consolidated
 from wattloom.plans.quality import GateReport, run_gate
 from wattloom.plans.readings import geocode
 from wattloom.plans.responses import files_of, read_observations
-from wattloom.plans.warehouse import FACTS, WAREHOUSE_TABLES, star_schema, store_warehouse
+from wattloom.plans.warehouse import FACTS, WAREHOUSE_TABLES, store_warehouse, unnumbered_star, with_obs_ids
 from wattloom.session import concurrently, pin, small_table
 from wattloom.sources.inputs import Inputs
 from wattloom.sources.store import Store
@@ -57,12 +57,15 @@ def load_cache(inputs: Inputs, store: Store, window: TimeWindow) -> Load:
         inputs.spark, lambda: pin(facility_attributes(inputs.catalogue())), lambda: read_observations(inputs, window)
     )
     wide = geocode(consolidate(observations, attributes, window))
-    gate = run_gate(wide, window)
+    gate, dims = concurrently(inputs.spark, lambda: run_gate(wide, window), lambda: dimensions(attributes))
     if gate.failed:
         return Load(gate, {})
-    consolidated = store_consolidated(store, wide)
-    warehouse = store_warehouse(store, star_schema(consolidated, dimensions(attributes), inputs.market()))
-    return Load(gate, {"consolidated": consolidated, **warehouse})
+    consolidated, warehouse = concurrently(
+        inputs.spark,
+        lambda: store_consolidated(store, wide),
+        lambda: with_obs_ids(unnumbered_star(wide, dims, inputs.market())),
+    )
+    return Load(gate, {"consolidated": consolidated, **store_warehouse(store, warehouse)})
 
 
 def _size(rows: DataFrame) -> tuple[int, int | None]:

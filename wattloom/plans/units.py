@@ -34,7 +34,11 @@ def output_shares(observations: DataFrame, catalogue: DataFrame, window: TimeWin
         power.groupBy(*unit, "instant")
         .agg(F.avg("amount").alias("mw"))
         .groupBy(*unit)
-        .agg(*named(n_intervals=F.count("*"), peak_mw=F.max("mw"), generated_mwh=energy_mwh(F.sum(positive_part("mw")))))
+        .agg(
+            F.count("*").alias("n_intervals"),
+            F.max("mw").alias("peak_mw"),
+            energy_mwh(F.sum(positive_part("mw"))).alias("generated_mwh"),
+        )
     )
     capacities = first_listings(listed_units(catalogue), "capacity_registered_mw")
     return (

@@ -20,7 +20,7 @@ from wattloom.operators.ordering import number_rows
 from wattloom.plans.catalogue import Dimensions, dimensions, facility_attributes
 from wattloom.plans.quality import DataQualityError
 from wattloom.plans.readings import first_readings
-from wattloom.session import concurrently, small_table
+from wattloom.session import concurrently, pin, small_table
 from wattloom.sources.inputs import Inputs
 from wattloom.sources.store import Store, row_counts
 
@@ -45,17 +45,16 @@ WAREHOUSE_KEYS = (
 FACT_GRAIN = constraints.unique(f"{FACTS}.facility_id+interval_ts")
 
 
-def fact_rows(wide: DataFrame, facility: DataFrame) -> DataFrame:
-    """Number the rows of known facilities in time order. ``wide`` has one row per interval and facility."""
-    ids = lookup_side(facility.select("facility_code", "facility_id"))
-    known = wide.join(ids, "facility_code").select("facility_id", "interval_ts", *MEASURES)
-    return number_rows(known, ["interval_ts", "facility_id"], "obs_id").rows
+def unnumbered_star(wide: DataFrame, dims: Dimensions, market: DataFrame) -> dict[str, DataFrame]:
+    """The four warehouse tables by name, but without ``obs_id``. ``wide`` has one row per interval and facility."""
+    ids = lookup_side(dims.facility.select("facility_code", "facility_id"))
+    facts = wide.join(ids, "facility_code").select("facility_id", "interval_ts", *MEASURES)
+    return dict(zip(WAREHOUSE_TABLES, (dims.fuel_type, dims.facility, facts, market.drop("line_no"))))
 
 
-def star_schema(wide: DataFrame, dims: Dimensions, market: DataFrame) -> dict[str, DataFrame]:
-    """The four warehouse tables by name."""
-    tables = (dims.fuel_type, dims.facility, fact_rows(wide, dims.facility), market.drop("line_no"))
-    return dict(zip(WAREHOUSE_TABLES, tables))
+def with_obs_ids(star: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Complete ``unnumbered_star``: its facts are numbered from 1 in order of time and facility."""
+    return {**star, FACTS: number_rows(star[FACTS], ["interval_ts", "facility_id"], "obs_id").rows}
 
 
 def store_warehouse(store: Store, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -81,10 +80,14 @@ def store_warehouse(store: Store, tables: Mapping[str, DataFrame]) -> dict[str,
     return written
 
 
+def _unnumbered_archive(inputs: Inputs) -> dict[str, DataFrame]:
+    dims = dimensions(facility_attributes(inputs.catalogue()))
+    return unnumbered_star(first_readings(inputs.readings()), dims, inputs.market())
+
+
 def archive_star(inputs: Inputs) -> dict[str, DataFrame]:
     """The warehouse tables as the archive of readings makes them, before they are stored."""
-    dims = dimensions(facility_attributes(inputs.catalogue()))
-    return star_schema(first_readings(inputs.readings()), dims, inputs.market())
+    return with_obs_ids(_unnumbered_archive(inputs))
 
 
 def load_archive(inputs: Inputs, store: Store) -> dict[str, DataFrame]:
@@ -93,21 +96,28 @@ def load_archive(inputs: Inputs, store: Store) -> dict[str, DataFrame]:
 
 def open_warehouse(inputs: Inputs, store: Store) -> dict[str, DataFrame]:
     """The stored warehouse tables. A store that lacks any is loaded from the archive first."""
-    if all(store[name].exists() for name in WAREHOUSE_TABLES):
-        return {name: store[name].read() for name in WAREHOUSE_TABLES}
-    return load_archive(inputs, store)
+    return store.read_all(WAREHOUSE_TABLES) or load_archive(inputs, store)
+
 
+def inspect_warehouse(inputs: Inputs, store: Store) -> dict[str, DataFrame]:
+    """The stored warehouse tables or, without writing anything, what a load of the archive would store."""
+    return store.read_all(WAREHOUSE_TABLES) or _unnumbered_archive(inputs)
 
-def category_totals(facts: DataFrame, facility: DataFrame, fuel_type: DataFrame) -> DataFrame:
-    """Facts, facilities, energy and emissions per fuel category. Facts are summed before they are joined."""
-    per_facility = facts.groupBy("facility_id").agg(F.count("*").alias("n"), *[F.sum(m).alias(m) for m in MEASURES])
+
+def facility_totals(facts: DataFrame) -> DataFrame:
+    """Each facility's number of facts and the sums of their measures."""
+    return facts.groupBy("facility_id").agg(F.count("*").alias("n_facts"), *[F.sum(m).alias(m) for m in MEASURES])
+
+
+def category_totals(per_facility: DataFrame, facility: DataFrame, fuel_type: DataFrame) -> DataFrame:
+    """Facts, facilities, energy and emissions per fuel category, from ``facility_totals``."""
     return (
         per_facility.join(facility.select("facility_id", "fuel_id"), "facility_id")
         .join(fuel_type, "fuel_id")
         .groupBy("category")
         .agg(
             *named(
-                n_facts=total("n"),
+                n_facts=total("n_facts"),
                 facilities=F.count("*"),
                 approx_energy_mwh=F.round(energy_mwh(F.sum("power_mw")), 1),
                 total_emissions_tco2e=F.round(F.sum("emissions_tco2e"), 1),
@@ -124,14 +134,23 @@ def warehouse_load(spark: SparkSession, source: str, target: str | None = None)
 
 @job
 def warehouse_load_check(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Sanity-check the warehouse by totalling its facts per fuel category."""
-    tables = open_warehouse(Inputs(spark, source), Store(spark, target))
-    log.info("warehouse rows: %s", row_counts(tables))
-    return category_totals(tables[FACTS], tables["facility"], tables["fuel_type"])
+    """Sanity-check the warehouse by totalling its facts per fuel category.
+
+    If ``target`` holds no warehouse, this is a dry run over what ``warehouse_load`` would store.
+    """
+    tables = inspect_warehouse(Inputs(spark, source), Store(spark, target))
+    per_facility, counts = concurrently(
+        spark,
+        lambda: pin(facility_totals(tables[FACTS])),
+        lambda: row_counts({name: tables[name] for name in Dimensions._fields}),
+    )
+    [(counts[FACTS],)] = per_facility.agg(total("n_facts")).collect()
+    log.info("warehouse rows: %s", counts)
+    return category_totals(per_facility, tables["facility"], tables["fuel_type"])
 
 
 @job
 def warehouse_row_counts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Count the rows of every warehouse table."""
-    counts = row_counts(open_warehouse(Inputs(spark, source), Store(spark, target)))
+    """Count the rows of every warehouse table in ``target``, or those that a load would store there."""
+    counts = row_counts(inspect_warehouse(Inputs(spark, source), Store(spark, target)))
     return small_table(spark, list(counts.items()), "table_name string, n_rows long")

@@ -16,12 +16,20 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# No result depends on these settings; any session gives the same answers.
+# No result depends on the settings below; any session gives the same answers.
+EXECUTION_DEFAULTS = {
+    # Split a join's hot key even if the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Telemetry compresses so well that the smallest split Spark makes, 4 MB, holds over a million rows.
+    "spark.sql.files.openCostInBytes": str(256 * 2**10),
+}
 SESSION_SETTINGS = {
+    **EXECUTION_DEFAULTS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One batch of the live dashboard generates more classes than the 100 that Spark keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Unlike the INT96 default, these timestamps carry statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -35,6 +43,13 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def fill_in_defaults(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere those ``EXECUTION_DEFAULTS`` that it leaves unset."""
+    for name, value in EXECUTION_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import DoubleType, StructType
 
 from wattloom import schemas
 from wattloom.operators.ordering import number_rows
-from wattloom.session import small_table
+from wattloom.session import fill_in_defaults, small_table
 from wattloom.sources import csv_files
 from wattloom.sources.files import Folder, literal_glob
 
@@ -61,6 +61,7 @@ class Inputs:
     """The tables of one input folder, with their declared schemas."""
 
     def __init__(self, spark: SparkSession, path: str):
+        fill_in_defaults(spark)
         self.spark = spark
         self.folder = Folder(spark, path)
 

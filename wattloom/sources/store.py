@@ -9,7 +9,7 @@ high-water mark), so rows and progress cannot disagree. A table has one writer a
 from __future__ import annotations
 
 from collections import Counter, deque
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
 
@@ -25,6 +25,7 @@ from wattloom.sources.files import KEPT_VERSIONS, Folder, Journal, literal_glob
 # A day that appends have scattered over this many folders is merged into one.
 MAX_FOLDERS_PER_DAY = 32
 _DAY = "utc_day"
+_ROWS = "rows"
 
 
 class MissingTableError(LookupError):
@@ -45,6 +46,11 @@ def _day_of(folder: str) -> str:
     return folder.partition(f"/{_DAY}=")[2]
 
 
+def _writes_of(*versions: Version | None) -> set[str]:
+    """The top-level folders, one per write, from which the versions take rows."""
+    return {name.split("/")[0] for version in versions if version for name in version.folders}
+
+
 class Table:
     """A Parquet or CSV table in its own folder."""
 
@@ -66,6 +72,11 @@ class Table:
         version = self.current()
         return version.progress if version else {}
 
+    def unused_folders(self) -> list[str]:
+        """The folders that hold no current row: earlier versions, and drafts that are or were being written."""
+        in_use = _writes_of(self.current())
+        return [name for name in self.folder.names(f"{_ROWS}-*") if name not in in_use]
+
     def read(self, days: Iterable[date | str] | None = None, version: Version | None = None) -> DataFrame:
         """The rows; of a table that is stored by day, optionally those of some days only."""
         version = version or self.current()
@@ -89,7 +100,7 @@ class Table:
 
     def draft(self, rows: DataFrame, day: Column | None = None, csv: bool = False) -> Version:
         """Write rows, in one folder per ``day`` if given, without showing them to readers yet."""
-        name = self.folder.new_name("rows")
+        name = self.folder.new_name(_ROWS)
         writer = rows.write if day is None else rows.withColumn(_DAY, day).write.partitionBy(_DAY)
         if csv:
             csv_files.write_export(writer, self.folder / name)
@@ -105,7 +116,7 @@ class Table:
         version = replace(version, progress={**version.progress, **progress})
         self._journal.add(vars(version))
         self._recent.append(version)
-        self.folder.remove_own(but={name.split("/")[0] for kept in self._recent for name in kept.folders})
+        self.folder.remove_own(but=_writes_of(*self._recent))
         return self.read(version=version)
 
     def replace(self, rows: DataFrame, day: Column | None = None, csv: bool = False, **progress) -> DataFrame:
@@ -146,6 +157,14 @@ class Store:
             self._tables[name] = Table(self.spark, self / name)
         return self._tables[name]
 
+    def names(self) -> list[str]:
+        """The tables that have been built here."""
+        return [name for name in Folder(self.spark, self.path).names("*") if self[name].exists()]
+
+    def read_all(self, names: Sequence[str]) -> dict[str, DataFrame] | None:
+        """The named tables, or None unless every one of them has been built."""
+        return {name: self[name].read() for name in names} if all(self[name].exists() for name in names) else None
+
 
 def clustered_by(rows: DataFrame, day: Column) -> DataFrame:
     """Bring each day's rows together so that it gets few files. Spark splits a day that is too large."""

@@ -17,7 +17,6 @@ from wattloom import schemas
 from wattloom.defaults import BACKFILL_WINDOW
 from wattloom.domain import HOUR, MEASURES, TimeWindow
 from wattloom.functions import times
-from wattloom.functions.columns import named
 from wattloom.functions.numbers import energy_mwh
 from wattloom.jobs import job
 from wattloom.operators.dedupe import first_per_key
@@ -38,10 +37,9 @@ INGESTED_SUMS = "ingested_sums"
 UNREADABLE_FILES = "unreadable_files"
 
 
-def first_arrivals(deliveries: DataFrame, *columns: str) -> DataFrame:
-    """Per facility and instant (``interval_ts``) in a batch, some fields of the message that came first."""
-    rows = messages.timed_records(deliveries, *columns).withColumnRenamed("event_time", "interval_ts")
-    return first_per_key(rows, schemas.WIDE_KEY, "arrival_no")
+def first_arrivals(records: DataFrame) -> DataFrame:
+    """Per facility and instant (``interval_ts``) in a batch of ``timed_records``, the one that came first."""
+    return first_per_key(records.withColumnRenamed("event_time", "interval_ts"), schemas.WIDE_KEY, "arrival_no")
 
 
 def not_yet_stored(rows: DataFrame, table: Table, key: Sequence[str]) -> DataFrame:
@@ -68,7 +66,7 @@ def add_to_sums(table: Table, rows: DataFrame, key: Sequence[str], batch_id: int
     table.replace_days(table.read_with(rows, days).groupBy(*key).agg(*sums), day, batch_id=batch_id)
 
 
-def account_hours(store: Store, deliveries: DataFrame, batch_id: int) -> None:
+def account_hours(store: Store, records: DataFrame, batch_id: int) -> None:
     """Count a batch's new readings into the hourly totals.
 
     The totals go first: until the readings are listed as counted, a replay finds the same new ones.
@@ -76,18 +74,20 @@ def account_hours(store: Store, deliveries: DataFrame, batch_id: int) -> None:
     counted = store[COUNTED_READINGS]
     if holds_batch(counted, batch_id):
         return
-    fresh = pin(not_yet_stored(first_arrivals(deliveries, "network_region", *MEASURES), counted, schemas.WIDE_KEY))
+    fresh = pin(not_yet_stored(first_arrivals(records), counted, schemas.WIDE_KEY))
     hours = fresh.groupBy(times.period_start("interval_ts", HOUR).alias("hour_start"), "network_region").agg(
-        *named(n_readings=F.count("*"), energy_mwh=F.sum(energy_mwh("power_mw")), emissions_tco2e=F.sum("emissions_tco2e"))
+        F.count("*").alias("n_readings"),
+        F.sum(energy_mwh("power_mw")).alias("energy_mwh"),
+        F.sum("emissions_tco2e").alias("emissions_tco2e"),
     )
     add_to_sums(store[HOURLY_TOTALS], hours, ["hour_start", "network_region"], batch_id)
     day = times.utc_date("interval_ts")
     counted.append(clustered_by(fresh.select(schemas.WIDE_KEY), day), day, batch_id=batch_id)
 
 
-def write_back(facts: Table, facility_ids: DataFrame, deliveries: DataFrame) -> None:
+def write_back(facts: Table, facility_ids: DataFrame, records: DataFrame) -> None:
     """Append a batch's unknown facility intervals to the facts. A replay finds nothing left to add."""
-    known = first_arrivals(deliveries, *MEASURES).join(facility_ids, "facility_code").drop("facility_code")
+    known = first_arrivals(records).join(facility_ids, "facility_code").drop("facility_code")
     fresh = not_yet_stored(known, facts, ["facility_id", "interval_ts"])
     highest = facts.progress()["last_obs_id"]
     numbered, last = number_rows(fresh, ["arrival_no"], "obs_id", after=highest)
@@ -114,7 +114,8 @@ def stream_hourly_region_totals(
     """Keep hourly energy and emissions per region, counting each reading once despite redeliveries."""
     store = Store(spark, target)
     deliveries = Inputs(spark, source).delivery_stream(pace.files_per_batch)
-    return for_each_batch(deliveries, partial(account_hours, store), store, HOURLY_TOTALS, pace)
+    records = messages.timed_records(deliveries, "network_region", *MEASURES)
+    return for_each_batch(records, partial(account_hours, store), store, HOURLY_TOTALS, pace)
 
 
 @job
@@ -122,8 +123,8 @@ def stream_write_back(spark: SparkSession, source: str, target: str | None = Non
     """Insert streamed readings that the warehouse lacks into its fact table, and return the inserted facts."""
     inputs, store = Inputs(spark, source), Store(spark, target)
     ids = lookup_side(open_warehouse(inputs, store)["facility"].select("facility_code", "facility_id"))
-    deliveries = inputs.delivery_stream(pace.files_per_batch)
-    facts = for_each_batch(deliveries, lambda batch, _: write_back(store[FACTS], ids, batch), store, FACTS, pace)
+    records = messages.timed_records(inputs.delivery_stream(pace.files_per_batch), *MEASURES)
+    facts = for_each_batch(records, lambda batch, _: write_back(store[FACTS], ids, batch), store, FACTS, pace)
     return facts.where(F.col("obs_id") > store[FACTS].progress()["last_loaded_obs_id"])
 
 

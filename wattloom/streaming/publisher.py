@@ -78,8 +78,8 @@ def publish_after_mark(readings: DataFrame, topic: Topic, marks: Journal, limit:
     last_seq = waiting if limit is None else min(waiting, sent_before + limit)
     if last_seq <= sent_before:
         return 0
-    last_row = numbered.where(F.col("seq") == last_seq).select(times.iso_text("interval_ts"), "facility_code", "line_no")
-    [(last_time, *place)] = last_row.collect()
+    last_row = numbered.where(F.col("seq") == last_seq)
+    [(last_time, *place)] = last_row.select(times.iso_text("interval_ts"), "facility_code", "line_no").collect()
     receipt = topic.send(
         numbered.where(F.col("seq") <= last_seq).withColumn("payload", messages.encoded()),
         last_seq,

@@ -60,7 +60,8 @@ def stream_market_enrichment(
 
     def step(batch: DataFrame, batch_id: int) -> None:
         if not holds_batch(store[ENRICHED], batch_id):
-            enriched = with_market_at_event(messages.timed_records(batch, "network_region"), inputs.market())
+            enriched = with_market_at_event(batch, inputs.market())
             store[ENRICHED].append(enriched, times.utc_date("event_time"), batch_id=batch_id)
 
-    return for_each_batch(inputs.delivery_stream(pace.files_per_batch), step, store, ENRICHED, pace)
+    records = messages.timed_records(inputs.delivery_stream(pace.files_per_batch), "network_region")
+    return for_each_batch(records, step, store, ENRICHED, pace)

@@ -36,7 +36,8 @@ def regular_series(records: DataFrame, max_silence: timedelta = MAX_SILENCE) ->
         .where("mark <= last_mark")
         .withColumn("mark", F.explode(F.sequence("mark", "last_mark")))
         .withColumn("interval_ts", F.timestamp_micros(F.col("mark") * times.micros(INTERVAL)))
-        .selectExpr("facility_code", "interval_ts", "event_time AS source_ts", "event_time < interval_ts AS is_filled", *MEASURES)
+        .withColumnRenamed("event_time", "source_ts")
+        .selectExpr("facility_code", "interval_ts", "source_ts", "source_ts < interval_ts AS is_filled", *MEASURES)
     )
 
 

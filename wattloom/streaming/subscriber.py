@@ -122,8 +122,7 @@ def subscribe(
         concurrently(store.spark, *[lambda view=view: store[view].replace(views[view]()) for view in views])
         refreshed = True
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        decoded = messages.decode(batch, [field for state in states for field in state.fields]).drop("payload")
+    def step(decoded: DataFrame, batch_id: int) -> None:
         with cached(decoded) if len(states) > 1 else nullcontext():
             concurrently(store.spark, *[partial(advance, state, decoded, batch_id) for state in states])
         refresh()
@@ -131,14 +130,15 @@ def subscribe(
     for state in states:
         if store[state.table].progress().get("subscriber", name) != name:
             raise ValueError(f"{store / state.table} is kept by another job; give each job its own target")
-    for_each_batch(deliveries, step, store, name, pace, keeps=states[0].table)
+    stream = messages.decode(deliveries, [field for state in states for field in state.fields])
+    for_each_batch(stream.drop("received_at", "payload"), step, store, name, pace, keeps=states[0].table)
     if not refreshed:
         refresh()
 
 
-def station_detail(store: Store, facility_code: str) -> DataFrame:
-    """The latest record of one facility; no row if it has sent none."""
-    return store[LATEST.table].read().where(F.col("facility_code") == facility_code)
+def station_detail(latest: DataFrame, facility_code: str) -> DataFrame:
+    """One facility's row among the latest records; no row if it has sent nothing."""
+    return latest.where(F.col("facility_code") == facility_code)
 
 
 def _keep(state: State, spark: SparkSession, source: str, target: str | None, pace: Pace) -> DataFrame:
@@ -149,10 +149,14 @@ def _keep(state: State, spark: SparkSession, source: str, target: str | None, pa
 
 @job
 def stream_latest_by_facility(
-    spark: SparkSession, source: str, target: str | None = None, pace: Pace = DRAIN
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = DRAIN, facility_code: str | None = None
 ) -> DataFrame:
-    """Keep the most recently arrived record of every facility, whatever its event time."""
-    return _keep(LATEST, spark, source, target, pace)
+    """Keep the most recently arrived record of every facility, whatever its event time.
+
+    All facilities are always stored; with a ``facility_code`` only that one's record is returned.
+    """
+    latest = _keep(LATEST, spark, source, target, pace)
+    return latest if facility_code is None else station_detail(latest, facility_code)
 
 
 @job
