@@ -17,8 +17,7 @@ from wattloom.plans import forecasts
 from wattloom.plans.observations import approx_daily_reporters
 from wattloom.plans.shapes import daily_shape_clusters
 from wattloom.plans.units import POWER_QUANTILES, approx_power_quantiles
-from wattloom.sources.inputs import Inputs
-from wattloom.sources.store import Store
+from wattloom.sources.store import MissingTableError, Store
 from wattloom.streaming.monitoring import stream_delivery_lag
 from wattloom.streaming.runner import Pace
 
@@ -125,14 +124,19 @@ def test_the_emissions_forecast_beats_no_change_without_seeing_the_future(spark,
 
     altered = with_changed_future(source, sample, "facility_readings", "emissions_tco2e", utc("2026-04-06"))
     unaffected = "interval_ts BETWEEN TIMESTAMP '2026-04-05 01:00:00Z' AND TIMESTAMP '2026-04-06 00:59:59Z'"
-    stored_model = Store(spark, target)["emissions_model"].read()
     with settings(spark, OTHER_PARTITIONS):
         refitted = forecasts.emissions_forecast(spark, altered)
-        rescored = forecasts.score_emissions(forecasts.emission_steps(Inputs(spark, altered).readings()), stored_model)
+        rescored = forecasts.emissions_forecast(spark, altered, target, refit=False)
     expected = tuples(mart.where(unaffected).drop("emissions_tco2e"))
     assert [tuples(rows.where(unaffected).drop("emissions_tco2e")) for rows in (refitted, rescored)] == [expected] * 2
 
 
+@pytest.mark.parametrize("job", [forecasts.price_forecast, forecasts.emissions_forecast])
+def test_scoring_without_a_refit_needs_a_stored_model(spark, sample, target, job):
+    with pytest.raises(MissingTableError, match="_model"):
+        job(spark, sample, target, refit=False)
+
+
 def test_following_the_load_shift_signal_wins_most_of_what_hindsight_could(spark, sample):
     advice = records(forecasts.load_shift_signal(spark, sample))
     signal = {(row["network_region"], row["interval_ts"]): row for row in advice}

@@ -138,6 +138,27 @@ def test_a_load_that_breaks_a_key_is_not_published(spark, archive, target):
     assert_same_rows(warehouse.warehouse_load(spark, archive, target), tables[warehouse.FACTS])
 
 
+def test_tables_of_different_loads_are_not_combined(spark, archive, target):
+    warehouse.warehouse_load(spark, archive, target)
+    archive.add("facility_catalogue", [entry(3, "0_FIRST", unit("F1", "coal_black"))])
+    with stopping_before(warehouse.FACTS):
+        warehouse.warehouse_load(spark, archive, target)
+    with pytest.raises(MissingTableError, match="did not finish"):
+        warehouse.warehouse_load_check(spark, archive, target)
+    warehouse.warehouse_load(spark, archive, target)
+    assert tuples(warehouse.warehouse_load_check(spark, archive, target)) == [("Renewable", 3, 2, 3.0, 3.0)]
+
+
+def test_checking_a_warehouse_reads_the_stored_one_and_writes_nothing(spark, archive, target, caplog):
+    caplog.set_level(logging.INFO, "wattloom")
+    dry_run = tuples(warehouse.warehouse_load_check(spark, archive, target))
+    assert not Path(target).exists()
+    assert "{'facility': 2, 'fuel_type': 1, 'facility_power_emissions': 3}" in caplog.text
+    warehouse.warehouse_load(spark, archive, target)
+    archive.add("facility_readings", [reading(9, minutes=5)])
+    assert tuples(warehouse.warehouse_load_check(spark, archive, target)) == dry_run
+
+
 def test_ad_hoc_sql_needs_marts_and_cannot_change_them(spark, archive, target):
     with pytest.raises(MissingTableError, match="run marts_build first"):
         marts.marts_adhoc_sql(spark, archive, target)

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, plan_of, records, settings, table, tuples
-from wattloom.operators import constraints, proximity, statistics
+from wattloom.domain import TimeWindow
+from wattloom.operators import constraints, ordering, proximity, statistics
 from wattloom.operators.components import connected_components
 from wattloom.operators.kmeans import k_means
 from wattloom.operators.lookup import BROADCAST_LIMIT_SETTING, lookup_side
@@ -60,8 +61,10 @@ def test_running_sums_carry_across_ranges(spark, skewed):
     assert tuples(summed, "line", "s", "s_total") == [(*pair, sum(values)) for pair in zip(lines, accumulate(values))]
 
 
-def test_predecessors_carry_across_ranges_but_not_across_keys(spark, skewed):
-    linked = with_previous(table(spark, "k string, line int, v int", skewed), ["k"], ["line"], ["v"])
+@pytest.mark.parametrize("limit", ["10", "100", "1000"], ids=["all keys hot", "one key hot", "no key hot"])
+def test_predecessors_carry_across_ranges_but_not_across_keys(spark, skewed, limit):
+    with settings(spark, {ordering.WINDOW_LIMIT_SETTING: limit}):
+        linked = with_previous(table(spark, "k string, line int, v int", skewed), ["k"], ["line"], ["v"])
     rows = sorted(skewed)
     expected = {now[1]: {"v": last[2]} if last[0] == now[0] else None for last, now in zip([(None,), *rows], rows)}
     assert {row["line"]: row["previous"] for row in records(linked)} == expected
@@ -84,6 +87,12 @@ def test_as_of_lookups_reach_over_gaps_of_any_length(spark):
     assert tuples(timeline.attach(probes, "k", "t", "found"), "no", "found.v") == list(enumerate(expected))
 
 
+def test_a_lookup_under_a_constant_key_is_still_an_equi_join(spark):
+    series = table(spark, "k string, t timestamp", [("a", at(0)), ("a", at(5))])
+    plan = plan_of(Timeline(series, "k", "t").attach(series.select("t"), F.lit("a"), "t", "found"))
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
 def test_trailing_summaries_include_both_ends(spark):
     minutes = sorted(Random(0).sample(range(0, 1500, 5), 60))
     series = table(spark, "k string, t timestamp, v long", [("a", at(minute), minute) for minute in minutes])
@@ -183,3 +192,18 @@ def test_every_kind_of_check_finds_its_offenders(spark):
     assert tuples(constraints.offending_rows(tables, checks[3]), "code") == [("a+",), ("x",), ("x",)]
     with pytest.raises(KeyError, match="nowhere"):
         constraints.offending_values(tables, [constraints.unique("nowhere.id")])
+
+
+def test_screening_finds_repeats_among_dense_sparse_and_negative_keys(spark):
+    ids = [*range(-70, 200), 2**63 - 1, -(2**63)]
+    for repeated in ([], [-64, -1, 0, 63, 64, 2**63 - 1]):
+        rows = table(spark, "id long", [(no,) for no in ids + repeated])
+        offenders = constraints.offending_values({"t": rows}, constraints.key("t.id"))
+        assert tuples(offenders, "bigint(offending_value)", "n_rows") == [(no, 2) for no in repeated]
+
+
+def test_offending_times_are_shown_in_utc(spark):
+    tables = {"t": table(spark, "time timestamp", [(at(0),), (at(60),), (None,)])}
+    check = constraints.within_window("t.time", TimeWindow(at(0), at(60)))
+    assert tuples(constraints.offending_values(tables, [check]), "offending_value") == [(at(60).isoformat(),)]
+    assert tuples(constraints.offending_rows(tables, check)) == [(at(60),)]

@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import at, entry, market_row, plan_of, reading, table, tuples, unit
 from wattloom import cli
-from wattloom.plans import facilities, grid, market, valuation
+from wattloom.plans import facilities, filings, grid, market, valuation
 from wattloom.sources.inputs import Inputs
 
 
@@ -65,3 +65,18 @@ def test_the_command_line_passes_options_to_the_job(spark, fleet, capsys):
     assert cli.main(["facility_explorer", fleet, *options]) == 0
     printed = capsys.readouterr().out
     assert "Sun (east)" in printed and "A Farm" not in printed
+
+
+def test_the_command_line_can_save_a_result(spark, fleet, target):
+    assert cli.main(["region_totals", fleet, "--save", target]) == 0
+    assert tuples(spark.read.parquet(target), "network_region", "energy_mwh") == [("NSW1", 102.0)]
+
+
+def test_the_last_filing_of_a_year_counts_and_changes_need_the_year_before(spark, source):
+    filed = [("Alpha", 2020, 10.0), ("Alpha", 2021, 99.0), (" ALPHA", 2021, 7.0), *[("Alpha", 2023, 5.0)] * 2]
+    fields = ("station_name", "fy_start", "total_emissions_tco2e")
+    reports = [dict(zip(fields, row), report_id=no, reporting_entity="Co") for no, row in enumerate(filed)]
+    facts = filings.annual_report_facts(spark, source.add("annual_reports", reports))
+    assert tuples(facts, "fy_start", "n_filings", "is_restated") == [(2020, 1, 0), (2021, 2, 1), (2023, 2, 0)]
+    years = filings.corporate_emissions(spark, source)
+    assert tuples(years, "fy_start", "change_tco2e") == [(2020, None), (2021, -3.0), (2023, None)]

@@ -11,6 +11,7 @@ from tests.support import assert_same_rows, at, entry, reading, records, run_sql
 from wattloom.functions.times import utc_date
 from wattloom.plans.catalogue import catalogue_units
 from wattloom.plans.census import census_explorer
+from wattloom.plans.housekeeping import stored_folders
 from wattloom.plans.market import market_ingest, market_staging
 from wattloom.plans.readings import readings_csv_round_trip
 from wattloom.plans.responses import fetch_gap_plan, payload_observations
@@ -107,8 +108,15 @@ def test_a_run_removes_only_old_versions_that_it_wrote_itself(spark, target):
     assert (earlier_run.count(), numbers.read().count()) == (1, KEPT_VERSIONS + 1)
 
 
+def test_current_folders_can_be_read_by_other_tools(spark, target):
+    for size in (1, 2):
+        Store(spark, target)["numbers"].replace(spark.range(size))
+    folders = tuples(stored_folders(spark, target), "is_current", "path")
+    assert [(is_current, pq.read_table(path).num_rows) for is_current, path in folders] == [(False, 1), (True, 2)]
+
+
 def test_a_day_scattered_by_appends_is_merged(spark, target, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_DAY", 3)
+    monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_PERIOD", 3)
     events = Store(spark, target)["events"]
     for batch_id, minutes in enumerate([-5, 0, 5, 10]):
         events.append(table(spark, "t timestamp", [(at(minutes),)]), utc_date("t"), batch_id=batch_id)

@@ -111,6 +111,25 @@ def test_the_lag_monitor_resumes_after_a_stop(spark, source, target):
     assert figures == [(at(0), 2, 1, 6e5), (at(60), 1, 0, 6e4)]
 
 
+def test_the_history_rewrites_only_the_blocks_that_change(spark, source, target):
+    source.add("live_messages", [delivery(no, minutes=5 * no) for no in range(288)])
+    before = set(subscriber.stream_history_buffer(spark, source, target).inputFiles())
+    newer = [delivery(no, minutes=5 * no) for no in range(288, 325)]
+    source.add("live_messages", [*newer, delivery(400, "B", minutes=600), delivery(401, "TOO_LATE", minutes=180)])
+    history = subscriber.stream_history_buffer(spark, source, target)
+    assert_same_rows(history, run_sql(source, "stream_history_buffer"))
+    # Of eight blocks, the first expired, the second lost an instant and the fourth gained a late row.
+    assert (len(before), len(before & set(history.inputFiles()))) == (8, 5)
+
+
+def test_times_at_the_ends_of_the_calendar_do_not_stop_a_stream(spark, source):
+    ends = ["0001-01-01T00:00:00+10:00", "9999-12-31T23:00:00-10:00"]
+    for first in (1, 3):
+        source.add("live_messages", [delivery(no, event_time=time) for no, time in enumerate(ends, first)])
+    hours = accounts.stream_hourly_region_totals(spark, source, pace=FILE_BY_FILE)
+    assert tuples(hours, "n_readings") == [(1,), (1,)]
+
+
 def test_enrichment_works_without_a_market(spark, source):
     enriched = stored_records.stream_market_enrichment(spark, source.add("live_messages", [delivery(1)]))
     assert tuples(enriched) == [(1, "A", "NSW1", at(0), None, None, None, None, None)]

@@ -1,14 +1,17 @@
 """Declared data tests over any set of tables.
 
-After a cheap screening of integer keys, a whole suite costs one scan per table and one shuffle. Each
-table emits the values that its checks must look at; these are counted per check and value, first
-inside each task. A foreign key is tested by letting the parent's keys meet the child's counts in that
-same aggregation, so no join is needed and a hot key is harmless.
+A whole suite costs one scan per table and one shuffle. Each table emits the values that its checks
+must look at; these are counted per check and value, first inside each task. A foreign key is tested by
+letting the parent's keys meet the child's counts in that same aggregation, so no join is needed and a
+hot key is harmless.
+
+Integer keys are screened instead of being shuffled one by one: each sets a bit of a 64-bit word, and a
+word with fewer bits than rows has seen a repeat. Only then is the key read again, to name the values.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,12 +22,12 @@ from wattloom.domain import TimeWindow
 from wattloom.functions import times
 from wattloom.functions.columns import all_of
 from wattloom.operators.reshape import union_all
-from wattloom.schemas import INT, TEXT, record
-from wattloom.session import small_table
+from wattloom.schemas import INT, LONG, TEXT, record
+from wattloom.session import pin, small_table
 
 # These tests count each offending value once; the others count rows.
 _COUNTED_BY_VALUE = ("unique", "accepted_values")
-_EVIDENCE = record(check_no=INT, offending_value=TEXT, weight=INT)
+_EVIDENCE = record(check_no=INT, value=TEXT, weight=INT, word=LONG, bit=LONG)
 
 
 @dataclass(frozen=True)
@@ -88,64 +91,61 @@ def _value(target: str) -> Column:
     return F.col(columns[0]) if len(columns) == 1 else F.when(all_of(map(F.isnotnull, columns)), F.struct(*columns))
 
 
-def _as_text(rows: DataFrame, target: str) -> Column:
-    """The value as text that is equal only for equal values, in any session time zone."""
-    columns = _columns_of(target)
-    instants = {name for name in columns if rows.schema[name].dataType == TimestampType()}
-    if len(columns) == 1:
-        return times.iso_text(columns[0]) if instants else F.expr(f"string({columns[0]})")
-    parts = [f"string(unix_micros({name}))" if name in instants else f"string({name})" for name in columns]
-    escaped = ", '+', ".join(f"replace(replace({part}, '%', '%25'), '+', '%2B')" for part in parts)
-    return F.expr(f"concat({escaped})")
+def _is_instant(rows: DataFrame, column: str) -> bool:
+    return rows.schema[column].dataType == TimestampType()
 
 
-def _proven_unique(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> set[Check]:
-    """The unique checks on integers that hold, found without shuffling every value.
+def _is_integer_key(tables: Mapping[str, DataFrame], check: Check) -> bool:
+    first = tables[_table_of(check.target)].schema[_columns_of(check.target)[0]]
+    return check.test == "unique" and isinstance(first.dataType, IntegralType)
 
-    Each value sets one bit of a 64-bit word; a word with fewer bits than rows has seen a repeat. For
-    surrogate keys, which are dense, this shuffles one row in 64.
-    """
-    words = {}
-    for number, check in enumerate(checks):
-        rows, (first, *others) = tables[_table_of(check.target)], _columns_of(check.target)
-        if check.test == "unique" and isinstance(rows.schema[first].dataType, IntegralType):
-            # Words that collide in the hash can only raise a false alarm, which the full count then clears.
-            word = f"xxhash64({', '.join([f'shiftright({first}, 6)', *others])}) AS word"
-            words[number] = rows.selectExpr(f"{number} AS check_no", word, f"shiftleft(1L, int({first} & 63)) AS bit")
-    if not words:
-        return set()
-    has_repeat = F.expr("count(bit) > bit_count(bit_or(bit))").alias("has_repeat")
-    repeats = union_all(words.values()).groupBy("check_no", "word").agg(has_repeat).where("has_repeat")
-    in_doubt = {number for (number,) in repeats.select("check_no").distinct().collect()}
-    return {checks[number] for number in words.keys() - in_doubt}
-
-
-def _evidence(name: str, rows: DataFrame, checks: Sequence[Check]) -> DataFrame | None:
-    """Per row and check that concerns it: the check's number, the value, and 1 (suspect) or 0 (parent)."""
+
+def _as_text(rows: DataFrame, target: str) -> str:
+    """SQL for the value as text that is equal only for equal values, in any session time zone."""
+    parts = [f"unix_micros({name})" if _is_instant(rows, name) else name for name in _columns_of(target)]
+    if len(parts) == 1:
+        return f"string({parts[0]})"
+    return " || '+' || ".join(f"replace(replace(string({part}), '%', '%25'), '+', '%2B')" for part in parts)
+
+
+def _cell(check_no: int, value: str = "string(NULL)", weight: int = 1, word: str = "0L", bit: str = "1L") -> Column:
+    """A row of evidence. Its weight is 1 for a suspect value and 0 for a parent's key."""
+    fields = zip((check_no, value, weight, word, bit), _EVIDENCE.names)
+    return F.expr(f"struct({', '.join(f'{content} AS {name}' for content, name in fields)})")
+
+
+def _screening_cell(check_no: int, target: str) -> Column:
+    """Words that collide in the hash can only raise a false alarm, which the second reading then clears."""
+    first, *others = _columns_of(target)
+    word = f"xxhash64({', '.join([f'shiftright({first}, 6)', *others])})"
+    return _cell(check_no, word=word, bit=f"shiftleft(1L, int({first} & 63))")
+
+
+def _cells_of(name: str, rows: DataFrame, checks: Sequence[Check], screened: Collection[Check]) -> list[Column]:
+    """What each row of one table contributes to the checks that concern the table."""
     cells = []
     for number, check in enumerate(checks):
-        if _table_of(check.target) == name:
-            is_suspect = check.is_suspect(_value(check.target))
-            cells += [F.when(is_suspect, number), F.when(is_suspect, _as_text(rows, check.target)), F.lit(1)]
+        target = check.target
+        if _table_of(target) == name:
+            cell = _screening_cell(number, target) if check in screened else _cell(number, _as_text(rows, target))
+            cells.append(F.when(check.is_suspect(_value(target)), cell))
         if check.parent and _table_of(check.parent) == name:
-            cells += [F.lit(number), _as_text(rows, check.parent), F.lit(0)]
-    if not cells:
-        return None
-    return rows.select(F.stack(F.lit(len(cells) // 3), *cells).alias(*_EVIDENCE.names)).where("check_no IS NOT NULL")
+            cells.append(_cell(number, _as_text(rows, check.parent), weight=0))
+    return cells
 
 
-def offending_values(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """One row per test, target and offending value (as text), with the number of rows holding it."""
-    unknown = {_table_of(target) for check in checks for target in (check.target, check.parent) if target} - set(tables)
-    if unknown:
-        raise KeyError(f"checks name unknown tables: {sorted(unknown)}")
-    spark, passed = next(iter(tables.values())).sparkSession, _proven_unique(tables, checks)
-    checks = [check for check in checks if check not in passed]
-    evidence = [small_table(spark, [], _EVIDENCE), *[_evidence(name, rows, checks) for name, rows in tables.items()]]
+def _findings(tables: Mapping[str, DataFrame], checks: Sequence[Check], screened: Collection[Check] = ()) -> DataFrame:
+    """The offending values with their check and row count. Those of a screened check are not named."""
+    spark = next(iter(tables.values())).sparkSession
+    evidence = [small_table(spark, [], _EVIDENCE)]
+    for name, rows in tables.items():
+        if cells := _cells_of(name, rows, checks, screened):
+            evidence.append(rows.select(F.inline(F.array(*cells))))
     counted = (
-        union_all(rows for rows in evidence if rows is not None)
-        .groupBy("check_no", "offending_value")
-        .agg(F.sum("weight").alias("n_rows"), F.min("weight").alias("lacks_parent"))
+        union_all(evidence)
+        .where("check_no IS NOT NULL")
+        .groupBy("check_no", "value", "word")
+        .agg(F.sum("weight").alias("n_rows"), F.min("weight").alias("lacks_parent"), F.bit_or("bit").alias("bits"))
     )
     declared = small_table(
         spark,
@@ -154,11 +154,31 @@ def offending_values(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -
     )
     return (
         counted.join(F.broadcast(declared), "check_no")
-        .where("lacks_parent = 1 AND (test <> 'unique' OR n_rows > 1)")
-        .select("test", "target", "offending_value", "n_rows")
+        .where("lacks_parent = 1 AND (test <> 'unique' OR n_rows > bit_count(bits))")
+        .select("test", "target", "value", "n_rows")
     )
 
 
+def _named_findings(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    screened = [check for check in checks if _is_integer_key(tables, check)]
+    if not screened:
+        return _findings(tables, checks)
+    found, is_alarm = pin(_findings(tables, checks, screened)), F.expr("test = 'unique' AND value IS NULL")
+    in_doubt = [unique(target) for (target,) in found.where(is_alarm).select("target").distinct().collect()]
+    return found.where(~is_alarm).unionByName(_findings(tables, in_doubt)) if in_doubt else found
+
+
+def offending_values(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """One row per test, target and offending value (as text), with the number of rows holding it."""
+    targets = {target for check in checks for target in (check.target, check.parent) if target}
+    if unknown := set(map(_table_of, targets)) - set(tables):
+        raise KeyError(f"checks name unknown tables: {sorted(unknown)}")
+    instants = {f"{table}.{name}" for table, rows in tables.items() for name in rows.columns if _is_instant(rows, name)}
+    as_time = times.iso_text(F.timestamp_micros(F.col("value").try_cast("long")))
+    shown = F.when(F.col("target").isin(targets & instants), as_time).otherwise(F.col("value"))
+    return _named_findings(tables, checks).select("test", "target", shown.alias("offending_value"), "n_rows")
+
+
 def failure_counts(offenders: DataFrame, checks: Sequence[Check]) -> dict[Check, int]:
     """Every check's number of failures, from the result of ``offending_values``."""
     failures = F.sum(F.when(F.col("test").isin(*_COUNTED_BY_VALUE), 1).otherwise(F.col("n_rows")))
@@ -169,6 +189,6 @@ def failure_counts(offenders: DataFrame, checks: Sequence[Check]) -> dict[Check,
 def offending_rows(tables: Mapping[str, DataFrame], check: Check) -> DataFrame:
     """The whole rows behind one check's failures."""
     rows = tables[_table_of(check.target)]
-    values = offending_values(tables, [check]).selectExpr("offending_value AS _offending")
+    values = _named_findings(tables, [check]).selectExpr("value AS _offending")
     suspects = rows.where(check.is_suspect(_value(check.target)))
-    return suspects.join(values, F.equal_null(_as_text(rows, check.target), "_offending"), "left_semi")
+    return suspects.join(values, F.equal_null(F.expr(_as_text(rows, check.target)), "_offending"), "left_semi")

@@ -81,6 +81,8 @@ def _part(value: str, low: str, high: str) -> Column:
 
 
 def _look_into(visits: DataFrame, columns: list[str]) -> DataFrame:
+    """Replace each visit to a crowded tile by visits to its parts."""
+    visits = spread(visits, "probe_lat", "probe_lon")
     parts = visits.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_SPLIT**2 - 1))))
     return parts.withColumn("tile", F.concat_ws("/", "tile", "part")).select(columns)
 
@@ -135,7 +137,7 @@ def nearest_within(
         weight = F.when(~F.col("counted"), F.col("weight"))
         hits.append(_meet(frontier, small, radius_km).select(*place, *named(n=weight, hit=F.struct("km", "label"))))
         if crowded is not None:
-            visits = spread(pin(_visit(frontier, crowded, radius_km)), "probe_lat", "probe_lon")
+            visits = pin(_visit(frontier, crowded, radius_km))
             all_in_reach = F.col("at_most_km") <= radius_km
             whole = visits.where(all_in_reach & ~F.col("counted"))
             hits.append(whole.select(*place, *named(n="tile_weight", hit=F.lit(None))))
@@ -172,7 +174,7 @@ def chain_clusters(
     for small, crowded in _levels(points.withColumn("tile", F.col("_cell").cast("string")), max_points_per_tile):
         links.append(_meet(frontier, small, radius_km).select("probe_cell", "tile"))
         if crowded is not None:
-            visits = spread(pin(_visit(frontier, crowded, radius_km)), "probe_lat", "probe_lon")
+            visits = pin(_visit(frontier, crowded, radius_km))
             links.append(visits.where(F.col("sample_km") <= radius_km).select("probe_cell", "tile"))
             frontier = _look_into(visits.where(F.col("sample_km") > radius_km), frontier.columns)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattloom import schemas
 from wattloom.domain import MARKET_REGIONS
 from wattloom.functions import fuels, geo
-from wattloom.functions.columns import first_text, named
+from wattloom.functions.columns import first_text
 from wattloom.functions.numbers import energy_mwh
 from wattloom.jobs import job
 from wattloom.operators.dedupe import first_per_key
@@ -91,6 +91,7 @@ def readings_csv_round_trip(spark: SparkSession, source: str, target: str | None
 
     Empty text is exported as missing, since most CSV readers cannot tell the two apart.
     """
-    wide = Inputs(spark, source).readings().select(schemas.WIDE.names).orderBy(schemas.WIDE_KEY)
+    # Ordering by line too lets Spark split the copies of one key over several files.
+    wide = Inputs(spark, source).readings().orderBy(*schemas.WIDE_KEY, "line_no").select(schemas.WIDE.names)
     texts = {field.name: first_text(field.name) for field in schemas.WIDE if field.dataType == schemas.TEXT}
     return Store(spark, target)["consolidated_csv"].replace(wide.withColumns(texts), csv=True)

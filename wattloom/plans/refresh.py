@@ -123,11 +123,12 @@ def full_refresh(
     inputs, store = Inputs(spark, source), Store(spark, target)
     built = {"catalogue_units": store["catalogue_units"].replace(facility_units(inputs.catalogue()))}
     load = load_cache(inputs, store, window)
-    store["gate_report"].replace(load.gate.table(spark))
+    reports = [lambda: store["gate_report"].replace(load.gate.table(spark))]
     if not load.gate.failed:
         built |= load.tables | marts.build_marts(store, load.tables)
-        marts.run_checks(store, built, marts.mart_checks(window))
-    record = store["run_metadata"].replace(_run_record(inputs, built, window))
+        reports.append(lambda: marts.run_checks(store, built, marts.mart_checks(window)))
+    run, *_ = concurrently(spark, lambda: _run_record(inputs, built, window), *reports)
+    record = store["run_metadata"].replace(run)
     if strict:
         load.gate.require_pass()
     return record.select("asset", "status", "n_rows")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.functions import times
+from wattloom.functions.columns import named
 from wattloom.jobs import job
 from wattloom.operators.kmeans import k_means
 from wattloom.plans.readings import first_readings
@@ -24,7 +25,7 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
         .groupBy("facility_code", times.local_hour("interval_ts").alias("hour"))
         .agg(F.avg("power_mw").alias("mw"))
         .groupBy("facility_code")
-        .agg(F.expr("sort_array(collect_list(struct(hour, mw))).mw").alias("means"), F.max(F.abs("mw")).alias("scale_mw"))
+        .agg(*named(means=F.expr("sort_array(collect_list(struct(hour, mw))).mw"), scale_mw=F.max(F.abs("mw"))))
         .where((F.size("means") == 24) & (F.col("scale_mw") > MIN_SCALE_MW))
         .selectExpr("facility_code", "scale_mw", "transform(means, mw -> mw / scale_mw) AS profile")
     )

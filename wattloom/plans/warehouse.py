@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Mapping
 from functools import partial
 
@@ -22,7 +23,7 @@ from wattloom.plans.quality import DataQualityError
 from wattloom.plans.readings import first_readings
 from wattloom.session import concurrently, pin, small_table
 from wattloom.sources.inputs import Inputs
-from wattloom.sources.store import Store, row_counts
+from wattloom.sources.store import MissingTableError, Store, row_counts
 
 log = logging.getLogger(__name__)
 
@@ -74,8 +75,9 @@ def store_warehouse(store: Store, tables: Mapping[str, DataFrame]) -> dict[str,
         raise DataQualityError("the key audit", [check.name for check in checks if failures[check]])
     # Facts are numbered without gaps. Streamed facts continue from here.
     progress = {FACTS: {"last_obs_id": counts[FACTS], "last_loaded_obs_id": counts[FACTS]}}
+    load_id = uuid.uuid4().hex
     for name, draft in drafts.items():
-        store[name].publish(draft, **progress.get(name, {}))
+        store[name].publish(draft, load_id=load_id, **progress.get(name, {}))
     log.info("loaded the warehouse: %s", counts)
     return written
 
@@ -94,14 +96,25 @@ def load_archive(inputs: Inputs, store: Store) -> dict[str, DataFrame]:
     return store_warehouse(store, archive_star(inputs))
 
 
+def stored_warehouse(store: Store) -> dict[str, DataFrame] | None:
+    """The stored warehouse tables, or None if any is missing.
+
+    Each load hands out new surrogate keys, so tables that come from different loads are refused.
+    """
+    tables = store.read_all(WAREHOUSE_TABLES)
+    if tables and len({store[name].progress().get("load_id") for name in tables} - {None}) > 1:
+        raise MissingTableError(f"the last load of {store.path} did not finish; run it again")
+    return tables
+
+
 def open_warehouse(inputs: Inputs, store: Store) -> dict[str, DataFrame]:
     """The stored warehouse tables. A store that lacks any is loaded from the archive first."""
-    return store.read_all(WAREHOUSE_TABLES) or load_archive(inputs, store)
+    return stored_warehouse(store) or load_archive(inputs, store)
 
 
 def inspect_warehouse(inputs: Inputs, store: Store) -> dict[str, DataFrame]:
     """The stored warehouse tables or, without writing anything, what a load of the archive would store."""
-    return store.read_all(WAREHOUSE_TABLES) or _unnumbered_archive(inputs)
+    return stored_warehouse(store) or _unnumbered_archive(inputs)
 
 
 def facility_totals(facts: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ Spark's overwrite mode deletes a table before it writes the new one, so a job th
 leaves nothing to read. Here rows always go to a new folder, and a small JSON record then names the
 folders that make up the table. The same record carries the job's progress (a batch number, a
 high-water mark), so rows and progress cannot disagree. A table has one writer at a time.
+
+A table may be stored by *period*, usually the UTC date, so that a job reads and rewrites only some of it.
 """
 
 from __future__ import annotations
@@ -11,7 +13,6 @@ from __future__ import annotations
 from collections import Counter, deque
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,14 +23,14 @@ from wattloom.session import scratch_folder
 from wattloom.sources import csv_files
 from wattloom.sources.files import KEPT_VERSIONS, Folder, Journal, literal_glob
 
-# A day that appends have scattered over this many folders is merged into one.
-MAX_FOLDERS_PER_DAY = 32
-_DAY = "utc_day"
+# A period that appends have scattered over this many folders is merged into one.
+MAX_FOLDERS_PER_PERIOD = 32
+_PERIOD = "period"
 _ROWS = "rows"
 
 
 class MissingTableError(LookupError):
-    """The table has not been built in this folder."""
+    """A table has not been built in this folder, or its build was not finished."""
 
 
 @dataclass(frozen=True)
@@ -42,8 +43,8 @@ class Version:
     progress: dict = field(default_factory=dict)
 
 
-def _day_of(folder: str) -> str:
-    return folder.partition(f"/{_DAY}=")[2]
+def _period_of(folder: str) -> str:
+    return folder.partition(f"/{_PERIOD}=")[2]
 
 
 def _writes_of(*versions: Version | None) -> set[str]:
@@ -65,7 +66,7 @@ class Table:
         return Version(**record) if record else None
 
     def exists(self) -> bool:
-        return self.current() is not None
+        return not self._journal.is_empty()
 
     def progress(self) -> dict:
         """What the writer recorded with the current rows."""
@@ -77,38 +78,38 @@ class Table:
         in_use = _writes_of(self.current())
         return [name for name in self.folder.names(f"{_ROWS}-*") if name not in in_use]
 
-    def read(self, days: Iterable[date | str] | None = None, version: Version | None = None) -> DataFrame:
-        """The rows; of a table that is stored by day, optionally those of some days only."""
+    def read(self, periods: Iterable[str | int] | None = None, version: Version | None = None) -> DataFrame:
+        """The rows; of a table that is stored by period, optionally those of some periods only."""
         version = version or self.current()
         if version is None:
             raise MissingTableError(f"no table has been built at {self.folder.path}")
-        wanted = None if days is None else set(map(str, days))
+        wanted = None if periods is None else set(map(str, periods))
         paths = [
             literal_glob(self.folder / name)
             for name in version.folders
-            if wanted is None or _day_of(name) in wanted
+            if wanted is None or _period_of(name) in wanted
         ]
         schema = StructType.fromJson(version.schema)
         if version.csv:
             return csv_files.read_export(self.spark, paths, schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def read_with(self, rows: DataFrame, days: Iterable[date | str] | None = None) -> DataFrame:
+    def read_with(self, rows: DataFrame, periods: Iterable[str | int] | None = None) -> DataFrame:
         """``rows`` together with the stored rows, if there are any."""
         version = self.current()
-        return rows.unionByName(self.read(days, version), allowMissingColumns=True) if version else rows
+        return rows.unionByName(self.read(periods, version), allowMissingColumns=True) if version else rows
 
-    def draft(self, rows: DataFrame, day: Column | None = None, csv: bool = False) -> Version:
-        """Write rows, in one folder per ``day`` if given, without showing them to readers yet."""
+    def draft(self, rows: DataFrame, period: Column | None = None, csv: bool = False) -> Version:
+        """Write rows, in one folder per ``period`` if given, without showing them to readers yet."""
         name = self.folder.new_name(_ROWS)
-        writer = rows.write if day is None else rows.withColumn(_DAY, day).write.partitionBy(_DAY)
+        writer = rows.write if period is None else rows.withColumn(_PERIOD, period).write.partitionBy(_PERIOD)
         if csv:
             csv_files.write_export(writer, self.folder / name)
         else:
             writer.parquet(self.folder / name)
         folders = [name]
-        if day is not None:
-            folders = [f"{name}/{part}" for part in self.folder.names(f"{name}/{_DAY}=*")]
+        if period is not None:
+            folders = [f"{name}/{part}" for part in self.folder.names(f"{name}/{_PERIOD}=*")]
         return Version(rows.schema.jsonValue(), folders, csv)
 
     def publish(self, version: Version, **progress) -> DataFrame:
@@ -119,25 +120,27 @@ class Table:
         self.folder.remove_own(but=_writes_of(*self._recent))
         return self.read(version=version)
 
-    def replace(self, rows: DataFrame, day: Column | None = None, csv: bool = False, **progress) -> DataFrame:
+    def replace(self, rows: DataFrame, csv: bool = False, **progress) -> DataFrame:
         """Replace all rows and return them as stored."""
-        return self.publish(self.draft(rows, day, csv), **progress)
+        return self.publish(self.draft(rows, csv=csv), **progress)
 
-    def append(self, rows: DataFrame, day: Column | None = None, **progress) -> DataFrame:
+    def append(self, rows: DataFrame, period: Column | None = None, **progress) -> DataFrame:
         """Add rows and return the whole table."""
-        stored = self._extend(self.draft(rows, day), set(), progress)
-        folders_per_day = Counter(map(_day_of, self._recent[-1].folders))
-        scattered = [name for name, folders in folders_per_day.items() if name and folders >= MAX_FOLDERS_PER_DAY]
-        return self.replace_days(self.read(scattered), day) if scattered else stored
-
-    def replace_days(self, rows: DataFrame, day: Column, **progress) -> DataFrame:
-        """Replace the days that occur in ``rows``, keep the others, and return the whole table."""
-        draft = self.draft(clustered_by(rows, day), day)
-        return self._extend(draft, set(map(_day_of, draft.folders)), progress)
-
-    def _extend(self, draft: Version, dropped_days: set[str], progress: dict) -> DataFrame:
+        stored = self._extend(self.draft(rows, period), set(), progress)
+        folder_counts = Counter(map(_period_of, self._recent[-1].folders))
+        scattered = [name for name, count in folder_counts.items() if name and count >= MAX_FOLDERS_PER_PERIOD]
+        return self.replace_periods(self.read(scattered), period) if scattered else stored
+
+    def replace_periods(
+        self, rows: DataFrame, period: Column, expired: Iterable[str | int] = (), **progress
+    ) -> DataFrame:
+        """Replace the periods that occur in ``rows``, drop the ``expired`` ones, and return the whole table."""
+        draft = self.draft(clustered_by(rows, period), period)
+        return self._extend(draft, {*map(_period_of, draft.folders), *map(str, expired)}, progress)
+
+    def _extend(self, draft: Version, dropped_periods: set[str], progress: dict) -> DataFrame:
         stored = self.current() or replace(draft, folders=[])
-        kept = [name for name in stored.folders if _day_of(name) not in dropped_days]
+        kept = [name for name in stored.folders if _period_of(name) not in dropped_periods]
         return self.publish(replace(stored, folders=kept + draft.folders), **progress)
 
 
@@ -166,14 +169,17 @@ class Store:
         return {name: self[name].read() for name in names} if all(self[name].exists() for name in names) else None
 
 
-def clustered_by(rows: DataFrame, day: Column) -> DataFrame:
-    """Bring each day's rows together so that it gets few files. Spark splits a day that is too large."""
-    return rows.withColumn(_DAY, day).hint("rebalance", _DAY).drop(_DAY)
+def clustered_by(rows: DataFrame, period: Column) -> DataFrame:
+    """Bring each period's rows together so that it gets few files. Spark splits a period that is too large."""
+    return rows.withColumn(_PERIOD, period).hint("rebalance", _PERIOD).drop(_PERIOD)
+
 
+def period_names(period: Column) -> Column:
+    """An aggregate: the distinct periods, as ``Table.read`` takes them. It grows with the calendar, not the rows.
 
-def days_in(rows: DataFrame, day: Column) -> list[date]:
-    """The distinct days of some rows. The list grows with the calendar, not with the rows."""
-    return sorted(row[0] for row in rows.select(day).distinct().collect())
+    They are text because a stray time can fall on a date that Python cannot hold.
+    """
+    return F.sort_array(F.collect_set(period)).cast("array<string>")
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:

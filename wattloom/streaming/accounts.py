@@ -7,7 +7,6 @@ jobs keep their state in tables stored by UTC day, of which a batch touches only
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +26,7 @@ from wattloom.plans.observations import facility_sums
 from wattloom.plans.warehouse import FACTS, open_warehouse
 from wattloom.session import pin
 from wattloom.sources.inputs import Inputs
-from wattloom.sources.store import Store, Table, clustered_by, days_in
+from wattloom.sources.store import Store, Table, clustered_by, period_names
 from wattloom.streaming import messages
 from wattloom.streaming.runner import DRAIN, Pace, for_each_batch, holds_batch
 
@@ -48,7 +47,7 @@ def not_yet_stored(rows: DataFrame, table: Table, key: Sequence[str]) -> DataFra
         return rows
     rows = pin(rows)
     micros = F.unix_micros("interval_ts")
-    [(days, *ends)] = rows.agg(F.collect_set(times.utc_date("interval_ts")), F.min(micros), F.max(micros)).collect()
+    [(days, *ends)] = rows.agg(period_names(times.utc_date("interval_ts")), F.min(micros), F.max(micros)).collect()
     span = F.col("interval_ts").between(*[F.timestamp_micros(F.lit(end).cast("long")) for end in ends])
     return rows.join(table.read(days).where(span), list(key), "left_anti")
 
@@ -58,12 +57,12 @@ def add_to_sums(table: Table, rows: DataFrame, key: Sequence[str], batch_id: int
     if holds_batch(table, batch_id):
         return
     day = times.utc_date(key[0])
-    days: list[date] = []
+    days: list[str] = []
     if table.exists():
         rows = pin(rows)
-        days = days_in(rows, day)
+        [(days,)] = rows.agg(period_names(day)).collect()
     sums = [F.sum(name).alias(name) for name in rows.columns if name not in key]
-    table.replace_days(table.read_with(rows, days).groupBy(*key).agg(*sums), day, batch_id=batch_id)
+    table.replace_periods(table.read_with(rows, days).groupBy(*key).agg(*sums), day, batch_id=batch_id)
 
 
 def account_hours(store: Store, records: DataFrame, batch_id: int) -> None:

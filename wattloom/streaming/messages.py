@@ -79,7 +79,7 @@ def decode(deliveries: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> Data
     status = first_match({DECODE_ERROR: F.isnull("message"), ACCEPTED: has_code}, NO_FACILITY)
     typed = {name: F.when(has_code, _typed(name)) for name in ("facility_code", *fields)}
     parsed = computed_once(deliveries, message=_message(fields))
-    return parsed.select(*deliveries.columns, *named(status=status, **typed))
+    return computed_once(parsed, status=status, **typed).drop("message")
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

@@ -19,9 +19,10 @@ from wattloom.jobs import job
 from wattloom.operators.dedupe import last_per_key
 from wattloom.operators.ordering import number_rows, running_sums, with_previous
 from wattloom.plans.readings import keyed
+from wattloom.session import concurrently
 from wattloom.sources.files import Journal
 from wattloom.sources.inputs import Inputs
-from wattloom.sources.store import Store, Table
+from wattloom.sources.store import Store, Table, Version
 from wattloom.sources.topic import Topic
 from wattloom.streaming import messages
 from wattloom.streaming.runner import DRAIN, Pace, for_each_batch, holds_batch
@@ -109,17 +110,25 @@ def publish_changes(topic: Topic, last_values: Table, readings: DataFrame, batch
         return
     order = ("is_new", "interval_ts", "line_no")
     rows = last_values.read_with(keyed(readings).withColumn("is_new", F.lit(True))).fillna({"is_new": False})
-    receipt = topic.receipt()
-    if receipt.get("batch_id", -1) < batch_id:
+
+    def send() -> int:
+        receipt = topic.receipt()
+        if receipt.get("batch_id", -1) >= batch_id:
+            return receipt["last_seq"]
         changes = with_changed(rows, order).where("changed AND is_new").select(schemas.READING.names)
         numbered, last_seq = number_rows(changes, PUBLICATION_ORDER, "seq", after=receipt["last_seq"])
         if last_seq > receipt["last_seq"]:
-            receipt = topic.send(numbered.withColumn("payload", messages.encoded()), last_seq, batch_id=batch_id)
+            topic.send(numbered.withColumn("payload", messages.encoded()), last_seq, batch_id=batch_id)
+        return last_seq
+
+    def draft_last_values() -> tuple[Version, str | None]:
+        newest = last_per_key(rows.select("facility_code", *order, *MEASURES), ["facility_code"], F.struct(*order))
+        draft = last_values.draft(newest.drop("is_new"))
+        [(latest_time,)] = last_values.read(version=draft).agg(times.iso_text(F.max("interval_ts"))).collect()
+        return draft, latest_time
 
-    newest = last_per_key(rows.select("facility_code", *order, *MEASURES), ["facility_code"], F.struct(*order))
-    draft = last_values.draft(newest.drop("is_new"))
-    [(high_water,)] = last_values.read(version=draft).agg(times.iso_text(F.max("interval_ts"))).collect()
-    last_values.publish(draft, batch_id=batch_id, last_event_ts=high_water, total_published=receipt["last_seq"])
+    total_published, (version, high_water) = concurrently(readings.sparkSession, send, draft_last_values)
+    last_values.publish(version, batch_id=batch_id, last_event_ts=high_water, total_published=total_published)
 
 
 def run_change_publisher(inputs: Inputs, store: Store, pace: Pace = DRAIN) -> Topic:

@@ -6,6 +6,7 @@ aggregation, so a facility that floods the topic is reduced inside every task.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
@@ -15,89 +16,94 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom import schemas
-from wattloom.domain import DAY, INTERVAL, MEASURES
-from wattloom.functions.columns import named
+from wattloom.domain import DAY, HOUR, INTERVAL, MEASURES
+from wattloom.functions import times
 from wattloom.functions.numbers import total
 from wattloom.jobs import job
 from wattloom.operators.dedupe import last_per_key
 from wattloom.session import concurrently, pin
 from wattloom.sources.inputs import Inputs
-from wattloom.sources.store import Store
+from wattloom.sources.store import Store, Table
 from wattloom.streaming import messages
 from wattloom.streaming.runner import DRAIN, Pace, cached, for_each_batch, holds_batch
 
 HISTORY_INTERVALS = DAY // INTERVAL
+# The history is stored in blocks of this length, so a batch rewrites about an eighth of it.
+HISTORY_BLOCK = 3 * HOUR
 _HISTORY_FIELDS = ("network_region", "fueltech_id", *MEASURES)
 
+# Each counter with the condition under which a decoded message adds to it.
+_COUNTERS = {
+    "n_messages": "true",
+    "n_received": f"status = '{messages.ACCEPTED}'",
+    "n_decode_errors": f"status = '{messages.DECODE_ERROR}'",
+    "n_no_facility": f"status = '{messages.NO_FACILITY}'",
+    "n_bad_time": f"status = '{messages.ACCEPTED}' AND event_time IS NULL",
+}
+
 View = Callable[[], DataFrame]
 
 
 @dataclass(frozen=True)
 class State:
-    """A state table: the fields it needs, how messages become rows, and how old and new rows are folded."""
+    """A state table, the message fields it needs, and how it takes in a decoded batch and records its progress."""
 
     table: str
     fields: tuple[str, ...]
-    rows_of: Callable[[DataFrame], DataFrame]
-    fold: Callable[[DataFrame], DataFrame]
+    fold: Callable[[Table, DataFrame, dict], None]
 
 
-def _latest_rows(decoded: DataFrame) -> DataFrame:
-    return messages.accepted(decoded).selectExpr(
+def _fold_latest(table: Table, decoded: DataFrame, progress: dict) -> None:
+    rows = messages.accepted(decoded).selectExpr(
         "facility_code", "arrival_no", "1L AS n_messages", "event_time", *messages.FACILITY_FIELDS
     )
+    latest = last_per_key(table.read_with(rows), ["facility_code"], "arrival_no", n_messages=F.sum("n_messages"))
+    table.replace(latest, **progress)
 
 
-def _fold_latest(rows: DataFrame) -> DataFrame:
-    return last_per_key(rows, ["facility_code"], "arrival_no", n_messages=F.sum("n_messages"))
-
+def _fold_history(table: Table, decoded: DataFrame, progress: dict) -> None:
+    """Rewrite the blocks that gain rows or lose an instant.
 
-def _history_rows(decoded: DataFrame) -> DataFrame:
-    return decoded.where("event_time IS NOT NULL").selectExpr(
-        "event_time AS interval_ts", "facility_code", "arrival_no", *_HISTORY_FIELDS
+    The buffered instants are recorded with the table, in microseconds. The oldest of a full buffer only
+    moves forward, so whatever is dropped could never have come back.
+    """
+    timed = decoded.where("event_time IS NOT NULL")
+    rows = pin(timed.selectExpr("event_time AS interval_ts", "facility_code", "arrival_no", *_HISTORY_FIELDS))
+    newest = rows.select(F.unix_micros("interval_ts").alias("instant")).distinct().orderBy(F.desc("instant"))
+    arrived = {instant for (instant,) in newest.take(HISTORY_INTERVALS)}
+    stored = set(table.progress().get("instants", []))
+    kept = set(heapq.nlargest(HISTORY_INTERVALS, stored | arrived))
+
+    blocks = {instant // times.micros(HISTORY_BLOCK) for instant in (arrived & kept) | (stored - kept)}
+    recent = table.read_with(rows, blocks).where(F.unix_micros("interval_ts") >= min(kept, default=0))
+    table.replace_periods(
+        last_per_key(recent, schemas.WIDE_KEY, "arrival_no"),
+        times.period_no("interval_ts", HISTORY_BLOCK),
+        expired=blocks,
+        instants=sorted(kept),
+        **progress,
     )
 
 
-def _fold_history(rows: DataFrame) -> DataFrame:
-    """The cut-off only moves forward, so whatever it drops could never have come back."""
-    rows = pin(rows)
-    newest = rows.select("interval_ts").distinct().orderBy(F.desc("interval_ts")).limit(HISTORY_INTERVALS)
-    recent = rows.where(F.col("interval_ts") >= newest.agg(F.min("interval_ts")).scalar())
-    return last_per_key(recent, schemas.WIDE_KEY, "arrival_no")
-
-
-_COUNTERS = {
-    "n_messages": "true",
-    "n_received": f"status = '{messages.ACCEPTED}'",
-    "n_decode_errors": f"status = '{messages.DECODE_ERROR}'",
-    "n_no_facility": f"status = '{messages.NO_FACILITY}'",
-    "n_bad_time": f"status = '{messages.ACCEPTED}' AND event_time IS NULL",
-}
-
-
-def _counter_rows(decoded: DataFrame) -> DataFrame:
-    return decoded.selectExpr(
+def _fold_counters(table: Table, decoded: DataFrame, progress: dict) -> None:
+    rows = decoded.selectExpr(
         *[f"IF({condition}, 1L, 0L) AS {name}" for name, condition in _COUNTERS.items()],
         "event_time AS last_event_time",
         "event_time AS max_event_time",
         f"IF(status = '{messages.ACCEPTED}', arrival_no, NULL) AS last_arrival_no",
     )
-
-
-def _fold_counters(rows: DataFrame) -> DataFrame:
-    return rows.agg(
+    counters = table.read_with(rows).agg(
         *[total(name).alias(name) for name in _COUNTERS],
-        *named(
-            last_event_time=F.max_by("last_event_time", "last_arrival_no"),
-            max_event_time=F.max("max_event_time"),
-            last_arrival_no=F.max("last_arrival_no"),
-        ),
+        F.max_by("last_event_time", "last_arrival_no").alias("last_event_time"),
+        F.max("max_event_time").alias("max_event_time"),
+        F.max("last_arrival_no").alias("last_arrival_no"),
     )
+    table.replace(counters, **progress)
 
 
-LATEST = State("latest_by_facility", ("event_time", *messages.FACILITY_FIELDS), _latest_rows, _fold_latest)
-HISTORY = State("recent_history", ("event_time", *_HISTORY_FIELDS), _history_rows, _fold_history)
-COUNTERS = State("subscriber_counters", ("event_time",), _counter_rows, _fold_counters)
+LATEST = State("latest_by_facility", ("event_time", *messages.FACILITY_FIELDS), _fold_latest)
+HISTORY = State("recent_history", ("event_time", *_HISTORY_FIELDS), _fold_history)
+COUNTERS = State("subscriber_counters", ("event_time",), _fold_counters)
 
 
 def subscribe(
@@ -115,7 +121,7 @@ def subscribe(
     def advance(state: State, decoded: DataFrame, batch_id: int) -> None:
         table = store[state.table]
         if not holds_batch(table, batch_id):
-            table.replace(state.fold(table.read_with(state.rows_of(decoded))), batch_id=batch_id, subscriber=name)
+            state.fold(table, decoded, {"batch_id": batch_id, "subscriber": name})
 
     def refresh() -> None:
         nonlocal refreshed
