@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.odd_rows import write_odd_rows
 from tests.support import assert_same_rows, entry, reading, response, run_sql, stopping_before, tuples, unit
@@ -112,6 +113,12 @@ def test_the_gate_passes_clean_rows_and_reports_missing_columns(spark, source, t
         quality.quality_gate(spark, narrow, strict=True)
 
 
+def test_the_gate_reads_times_given_as_text(spark, archive):
+    texts = F.lit(["2026-04-02T10:00:00+10:00", "soon", "2026-04-03T00:00:00", "2026-04-02T00:00:00Z"])
+    wide = Inputs(spark, archive).readings().withColumn("interval_ts", F.get(texts, F.col("line_no").cast("int") - 1))
+    assert quality.run_gate(wide, ARCHIVE_WINDOW).failed == ["no_null_keys", "unique_grain", "timestamps_in_window"]
+
+
 def test_an_empty_table_fails_the_gate_after_two_checks(spark, source):
     report = quality.quality_gate(spark, source.add("facility_readings", []))
     assert tuples(report, "check_name", "passed") == [("row_count_positive", False), ("schema_columns_present", True)]

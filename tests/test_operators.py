@@ -14,7 +14,7 @@ from wattloom.domain import TimeWindow
 from wattloom.operators import constraints, ordering, proximity, statistics
 from wattloom.operators.components import connected_components
 from wattloom.operators.kmeans import k_means
-from wattloom.operators.lookup import BROADCAST_LIMIT_SETTING, lookup_side
+from wattloom.operators.lookup import BROADCAST_LIMIT_SETTING, lookup_side, without_stored_keys
 from wattloom.operators.ordering import number_rows, number_rows_by_key, running_sums, with_previous
 from wattloom.operators.timeline import Timeline, trailing_summaries, with_earlier
 
@@ -77,6 +77,28 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark):
             assert join in plan_of(spark.range(1000).join(lookup_side(lookup), "id"))
 
 
+def test_beyond_the_limit_a_hot_key_is_split_even_before_grouping_by_it(spark):
+    rows = spark.range(60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 7, id) AS k", "xxhash64(id) AS v")
+    scaled_down = {
+        "spark.sql.shuffle.partitions": "40",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "40k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    }
+    with settings(spark, scaled_down):
+        joined = rows.join(lookup_side(spark.range(100).selectExpr("id AS k").distinct()), "k")
+        counted = joined.groupBy("k").agg(F.count("*"), F.max("v"))
+        assert max(count for _, count, _ in counted.collect()) == 20_001
+    assert "SortMergeJoin(skew=true)" in plan_of(counted)
+
+
+@pytest.mark.parametrize("limit", ["-1", "100000"])
+def test_stored_keys_are_left_out_with_or_without_a_broadcast(spark, limit):
+    with settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
+        fresh = without_stored_keys(spark.range(998, 1002), spark.range(1000), ["id"])
+    assert tuples(fresh) == [(1000,), (1001,)]
+    assert ("BroadcastHashJoin LeftSemi" in plan_of(fresh)) == (limit != "-1")
+
+
 def test_as_of_lookups_reach_over_gaps_of_any_length(spark):
     minutes = [-5e8, 0, 5, 29.99, 30, 31, 600, 1440, 2880, 4321, 90000]
     series = [(key, at(minute), minute) for key in "ab" for minute in minutes[key == "b" :]]

@@ -23,6 +23,13 @@ def _bytes_of(field: StructField) -> str:
     return "8"
 
 
+def _fits_broadcast(rows: DataFrame) -> bool:
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+    row_bytes = " + ".join(["16L", *map(_bytes_of, rows.schema)])
+    [(size,)] = rows.selectExpr(f"ifnull(sum({row_bytes}), 0)").collect()
+    return size <= limit
+
+
 def lookup_side(lookup: DataFrame) -> DataFrame:
     """Prepare the smaller side of a join, going by its measured size.
 
@@ -31,10 +38,19 @@ def lookup_side(lookup: DataFrame) -> DataFrame:
     shuffled for a merge join, whose hot keys adaptive execution splits.
     """
     lookup = pin(lookup)
-    limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    row_bytes = " + ".join(["16L", *map(_bytes_of, lookup.schema)])
-    [(size,)] = lookup.selectExpr(f"ifnull(sum({row_bytes}), 0)").collect()
-    return lookup.hint("broadcast" if size <= limit else "merge")
+    return lookup.hint("broadcast" if _fits_broadcast(lookup) else "merge")
+
+
+def without_stored_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key a far larger table lacks. ``rows`` is read several times, so pin it first.
+
+    An anti-join can only broadcast the large side. So if the rows' keys are few enough they are
+    broadcast to pick out their matches, and the large table is scanned but never shuffled.
+    """
+    keys = list(keys)
+    if _fits_broadcast(rows.select(keys)):
+        stored = stored.join(F.broadcast(rows.select(keys)), keys, "left_semi")
+    return rows.join(stored, keys, "left_anti")
 
 
 def with_grand_totals(rows: DataFrame, **totals: Column) -> DataFrame:

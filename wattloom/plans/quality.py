@@ -101,11 +101,13 @@ def _row_rules(window: TimeWindow) -> dict[str, Column]:
 
 
 def run_gate(wide: DataFrame, window: TimeWindow) -> GateReport:
-    """Check a wide table. A missing column is reported and otherwise treated as null.
+    """Check a wide table, whose times may be text. A missing column is reported and otherwise treated as null.
 
     Only the two key columns are shuffled; everything else is counted where it is read.
     """
     missing = [name for name in schemas.WIDE.names if name not in wide.columns]
+    if ("interval_ts", "string") in wide.dtypes:
+        wide = wide.withColumn("interval_ts", times.parse_instant("interval_ts"))
     wide, rules = conform(wide, schemas.WIDE), _row_rules(window)
     foreign_regions = wide.where(rules.pop("regions_in_domain")).select("network_region")
     distinct = {

@@ -19,7 +19,7 @@ from wattloom.functions import times
 from wattloom.functions.numbers import energy_mwh
 from wattloom.jobs import job
 from wattloom.operators.dedupe import first_per_key
-from wattloom.operators.lookup import lookup_side
+from wattloom.operators.lookup import lookup_side, without_stored_keys
 from wattloom.operators.ordering import number_rows
 from wattloom.plans import responses
 from wattloom.plans.observations import facility_sums
@@ -49,7 +49,7 @@ def not_yet_stored(rows: DataFrame, table: Table, key: Sequence[str]) -> DataFra
     micros = F.unix_micros("interval_ts")
     [(days, *ends)] = rows.agg(period_names(times.utc_date("interval_ts")), F.min(micros), F.max(micros)).collect()
     span = F.col("interval_ts").between(*[F.timestamp_micros(F.lit(end).cast("long")) for end in ends])
-    return rows.join(table.read(days).where(span), list(key), "left_anti")
+    return without_stored_keys(rows, table.read(days).where(span), key)
 
 
 def add_to_sums(table: Table, rows: DataFrame, key: Sequence[str], batch_id: int) -> None:

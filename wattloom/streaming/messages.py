@@ -79,7 +79,7 @@ def decode(deliveries: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> Data
     status = first_match({DECODE_ERROR: F.isnull("message"), ACCEPTED: has_code}, NO_FACILITY)
     typed = {name: F.when(has_code, _typed(name)) for name in ("facility_code", *fields)}
     parsed = computed_once(deliveries, message=_message(fields))
-    return computed_once(parsed, status=status, **typed).drop("message")
+    return parsed.select(*deliveries.columns, *named(status=status, **typed))
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
@@ -88,5 +88,6 @@ def accepted(decoded: DataFrame) -> DataFrame:
 
 def timed_records(deliveries: DataFrame, *fields: str) -> DataFrame:
     """The accepted messages with a valid event time: arrival, code, the fields asked for, and that time."""
-    columns = ("facility_code", *fields, "event_time")
-    return decode(deliveries, columns).where("event_time IS NOT NULL").select("arrival_no", *columns)
+    decoded = computed_once(decode(deliveries, (*fields, "event_time")), instant=F.col("event_time"))
+    timed = decoded.where("instant IS NOT NULL")
+    return timed.selectExpr("arrival_no", "facility_code", *fields, "instant AS event_time")
