@@ -55,7 +55,10 @@ class SourceFolder(str):
         folder.mkdir(parents=True, exist_ok=True)
         if not isinstance(rows, pa.Table):
             rows = pa.Table.from_pylist(list(rows), to_arrow_schema(INPUT_SCHEMAS[name]))
-        pq.write_table(rows, folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
+        # A running stream must not see the file before it is whole.
+        path, draft = folder / f"part-{len(list(folder.iterdir())):04d}.parquet", folder / "_draft"
+        pq.write_table(rows, draft)
+        draft.rename(path)
         return self
 
     def write(self, name: str, text: str) -> SourceFolder:

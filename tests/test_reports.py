@@ -67,6 +67,11 @@ def test_the_command_line_passes_options_to_the_job(spark, fleet, capsys):
     assert "Sun (east)" in printed and "A Farm" not in printed
 
 
+def test_the_command_line_can_sort_a_result(spark, fleet, capsys):
+    assert cli.main(["facility_kpis", fleet, "--order-by", "n_obs", "--show", "1"]) == 0
+    assert "IDLE" in capsys.readouterr().out
+
+
 def test_the_command_line_can_save_a_result(spark, fleet, target):
     assert cli.main(["region_totals", fleet, "--save", target]) == 0
     assert tuples(spark.read.parquet(target), "network_region", "energy_mwh") == [("NSW1", 102.0)]

@@ -28,7 +28,7 @@ def test_pinned_rows_are_files_in_the_shared_folder(spark):
 
 
 def test_defaults_fill_in_only_what_the_session_leaves_unset(spark):
-    skew, open_cost = EXECUTION_DEFAULTS
+    skew, open_cost, _ = EXECUTION_DEFAULTS
     with settings(spark, {skew: "false", open_cost: "1"}):
         spark.conf.unset(open_cost)
         fill_in_defaults(spark)

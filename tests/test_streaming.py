@@ -2,6 +2,8 @@
 
 import json
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -111,6 +113,30 @@ def test_the_lag_monitor_resumes_after_a_stop(spark, source, target):
     assert figures == [(at(0), 2, 1, 6e5), (at(60), 1, 0, 6e4)]
 
 
+def test_a_running_stream_is_readable_while_it_takes_in_new_files(spark, source, target):
+    counters = Store(spark, target)[subscriber.COUNTERS.table]
+
+    def wait_for(batch_id):
+        deadline = time.monotonic() + 120
+        while counters.progress().get("batch_id") != batch_id:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+        return tuples(counters.read(), "n_messages")
+
+    source.add("live_messages", [delivery(1)])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(subscriber.stream_counters, spark, source, target, Pace(every="1 second"))
+        try:
+            assert wait_for(0) == [(1,)]
+            source.add("live_messages", [delivery(2), delivery(3)])
+            assert wait_for(1) == [(3,)]
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert tuples(running.result(), "n_messages") == [(3,)]
+
+
 def test_the_history_rewrites_only_the_blocks_that_change(spark, source, target):
     source.add("live_messages", [delivery(no, minutes=5 * no) for no in range(288)])
     before = set(subscriber.stream_history_buffer(spark, source, target).inputFiles())

@@ -56,6 +56,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("source", help="the input folder")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
+        command.add_argument("--order-by", nargs="+", metavar="COLUMN", help="sort the result by these columns")
         command.add_argument("--save", metavar="PATH", help="write the result to this new folder as Parquet instead")
         _add_options(command, job)
     return parser
@@ -63,16 +64,18 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(arguments))
-    job, rows_to_show, save_to = all_jobs()[options.pop("job")], options.pop("show"), options.pop("save")
+    name, rows_to_show, order, save_to = map(options.pop, ("job", "show", "order_by", "save"))
     if "every" in options:
         options["pace"] = Pace(options.pop("every"), options.pop("files_per_batch"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wattloom").setLevel(logging.INFO)
     try:
-        result = job(build_session(), **options)
+        result = all_jobs()[name](build_session(), **options)
     except (DataQualityError, MissingTableError, FileNotFoundError) as error:
         print(f"wattloom: {error}", file=sys.stderr)
         return 1
+    if order:
+        result = result.orderBy(order)
     if save_to:
         result.write.parquet(save_to)
     else:

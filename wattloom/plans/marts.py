@@ -93,7 +93,10 @@ def build_marts(store: Store, warehouse: Mapping[str, DataFrame]) -> dict[str, D
     built = staging_views(warehouse)
     built["dim_facility"] = store["dim_facility"].replace(models.dim_facility(built["stg_facilities"]))
     built[FACT_MART] = _store_fact_mart(store, built["stg_power_emissions"], built["dim_facility"])
-    writes = [partial(store[name].replace, model(built[FACT_MART])) for name, model in models.AGGREGATES.items()]
+    writes = [
+        partial(store[name].replace, model(built[FACT_MART], built["dim_facility"]))
+        for name, model in models.AGGREGATES.items()
+    ]
     return built | dict(zip(models.AGGREGATES, concurrently(store.spark, *writes)))
 
 
@@ -154,11 +157,11 @@ def query_marts(store: Store, statement: str) -> DataFrame:
     return store.spark.sql(f"(\n{statement.strip().rstrip(';')}\n)")
 
 
-def archive_intervals(inputs: Inputs, *attributes: str) -> DataFrame:
-    """The fact mart's rows straight from the archive, unnumbered and with just the attributes named."""
+def _store_aggregate(name: str, inputs: Inputs, store: Store) -> DataFrame:
+    """Build one aggregate mart straight from the archive, without numbering and storing the facts first."""
+    facts = models.stage_facts(first_readings(inputs.readings()))
     facilities = models.market_facilities(facility_attributes(inputs.catalogue()))
-    lookup = lookup_side(facilities.select("facility_code", *attributes))
-    return models.unnumbered_intervals(first_readings(inputs.readings()), lookup)
+    return store[name].replace(models.AGGREGATES[name](facts, facilities))
 
 
 @job
@@ -179,22 +182,19 @@ def mart_facility_interval(spark: SparkSession, source: str, target: str | None
 @job
 def mart_fuel_mix_daily(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store daily energy, emissions and intensity per fuel technology."""
-    intervals = archive_intervals(Inputs(spark, source), "fuel_category", "fueltech_id", "is_renewable")
-    return Store(spark, target)["agg_fuel_mix_daily"].replace(models.fuel_mix_daily(intervals))
+    return _store_aggregate("agg_fuel_mix_daily", Inputs(spark, source), Store(spark, target))
 
 
 @job
 def mart_region_intensity(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store each market region's energy, emissions, carbon intensity and renewable share."""
-    intervals = archive_intervals(Inputs(spark, source), "network_region", "state", "is_renewable")
-    return Store(spark, target)["agg_region_intensity"].replace(models.region_intensity(intervals))
+    return _store_aggregate("agg_region_intensity", Inputs(spark, source), Store(spark, target))
 
 
 @job
 def mart_diurnal_profile(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store mean power, energy and emissions by local hour of day and fuel category."""
-    intervals = archive_intervals(Inputs(spark, source), "fuel_category")
-    return Store(spark, target)["agg_diurnal_profile"].replace(models.diurnal_profile(intervals))
+    return _store_aggregate("agg_diurnal_profile", Inputs(spark, source), Store(spark, target))
 
 
 @job

@@ -22,6 +22,7 @@ FACILITY_COLUMNS = [
     "lat",
     "lon",
 ]
+_AMOUNTS = ("energy_mwh", "emissions_tco2e")
 
 
 def stage_facilities(facility: DataFrame, fuel_type: DataFrame) -> DataFrame:
@@ -86,25 +87,37 @@ def _intensity() -> Column:
     return ratio_if_positive("emissions_tco2e", "energy_mwh").alias("intensity_tco2e_mwh")
 
 
-def _sums() -> list[Column]:
-    return [F.sum(name).alias(name) for name in ("energy_mwh", "emissions_tco2e")]
+def _per_facility(facts: DataFrame, facilities: DataFrame, *periods: str, **counts: Column) -> DataFrame:
+    """Each facility's sums per period, with its attributes.
 
+    Summing comes first, so the join sees a few rows per facility however many facts it has.
+    """
+    counts = named(n_observations=F.count("*"), n_powers=F.count("power_mw"), **counts)
+    sums = facts.groupBy("facility_code", *periods).agg(*counts, *_sums("power_mw", *_AMOUNTS))
+    return sums.join(facilities, "facility_code")
 
-def fuel_mix_daily(intervals: DataFrame, **extras: Column) -> DataFrame:
-    """Energy, emissions and intensity per UTC date and technology, and any further aggregates."""
-    counts = named(n_observations=F.count("*"), n_facilities=F.count_distinct("facility_code"))
-    days = intervals.groupBy("interval_date", "fuel_category", "fueltech_id", "is_renewable").agg(
-        *counts, *_sums(), *named(**extras)
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
+def fuel_mix_daily(facts: DataFrame, facilities: DataFrame, **counts: Column) -> DataFrame:
+    """Energy, emissions and intensity per UTC date and technology, and any further counts of the facts."""
+    days = (
+        _per_facility(facts, facilities, "interval_date", **counts)
+        .groupBy("interval_date", "fuel_category", "fueltech_id", "is_renewable")
+        .agg(*_sums("n_observations"), F.count("*").alias("n_facilities"), *_sums(*_AMOUNTS, *counts))
     )
-    return days.select(*[name for name in days.columns if name not in extras], _intensity(), *extras)
+    return days.select(*[name for name in days.columns if name not in counts], _intensity(), *counts)
 
 
-def region_intensity(intervals: DataFrame) -> DataFrame:
+def region_intensity(facts: DataFrame, facilities: DataFrame) -> DataFrame:
     """Energy, emissions, intensity and renewable share per region."""
-    regions = intervals.groupBy("network_region", "state").agg(
-        F.count_distinct("facility_code").alias("n_facilities"),
-        *_sums(),
-        total_if(F.col("is_renewable"), "energy_mwh").alias("renewable_mwh"),
+    renewable = total_if(F.col("is_renewable"), "energy_mwh")
+    regions = (
+        _per_facility(facts, facilities)
+        .groupBy("network_region", "state")
+        .agg(*named(n_facilities=F.count("*"), renewable_mwh=renewable), *_sums(*_AMOUNTS))
     )
     return regions.select(
         "network_region",
@@ -118,13 +131,17 @@ def region_intensity(intervals: DataFrame) -> DataFrame:
     )
 
 
-def diurnal_profile(intervals: DataFrame) -> DataFrame:
+def diurnal_profile(facts: DataFrame, facilities: DataFrame) -> DataFrame:
     """Mean power, energy and emissions per local hour and fuel category."""
-    return intervals.groupBy("local_hour", "fuel_category").agg(
-        *named(n_observations=F.count("*"), avg_power_mw=F.avg("power_mw")), *_sums()
+    mean_power = F.try_divide(F.sum("power_mw"), F.sum("n_powers"))
+    return (
+        _per_facility(facts, facilities, "local_hour")
+        .groupBy("local_hour", "fuel_category")
+        .agg(*_sums("n_observations"), mean_power.alias("avg_power_mw"), *_sums(*_AMOUNTS))
     )
 
 
+# The aggregate marts. Each takes staged facts that have a facility code, and the facilities that count.
 AGGREGATES = {
     "agg_fuel_mix_daily": fuel_mix_daily,
     "agg_region_intensity": region_intensity,

@@ -20,8 +20,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 EXECUTION_DEFAULTS = {
     # Split a join's hot key even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Telemetry compresses so well that the smallest split Spark makes, 4 MB, holds over a million rows.
-    "spark.sql.files.openCostInBytes": str(256 * 2**10),
+    # Telemetry compresses to a few bytes a row, so Spark's smallest tasks (4 MB and 1 MB) leave cores idle.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 SESSION_SETTINGS = {
     **EXECUTION_DEFAULTS,

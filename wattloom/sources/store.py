@@ -102,6 +102,8 @@ class Table:
     def draft(self, rows: DataFrame, period: Column | None = None, csv: bool = False) -> Version:
         """Write rows, in one folder per ``period`` if given, without showing them to readers yet."""
         name = self.folder.new_name(_ROWS)
+        # A report of a few literal rows stays in one file, and so in its order.
+        rows = rows.coalesce(1) if rows.isLocal() else rows
         writer = rows.write if period is None else rows.withColumn(_PERIOD, period).write.partitionBy(_PERIOD)
         if csv:
             csv_files.write_export(writer, self.folder / name)
