@@ -9,9 +9,12 @@ from wattloom.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    """One session for all tests. Its zone is neither UTC nor Sydney, since no result may depend on it."""
+    """One session for all tests. Its zone is neither UTC nor Sydney, since no result may depend on it.
+
+    As on a cluster, a task that fails is tried again.
+    """
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",

@@ -5,10 +5,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, entry, reading, records, run_sql, stopping_before, table, tuples
 from wattloom.functions.times import utc_date
+from wattloom.operators.ordering import number_rows
 from wattloom.plans.catalogue import catalogue_units
 from wattloom.plans.census import census_explorer
 from wattloom.plans.housekeeping import stored_folders
@@ -98,6 +100,18 @@ def test_an_unfinished_write_leaves_the_previous_table(spark, target):
     assert (numbers.read().count(), numbers.progress()) == (3, {"step": 1})
 
 
+def test_tasks_lost_in_the_middle_of_a_write_leave_no_gap_and_no_repeat(spark, target, as_if_large):
+    def lose_first_attempts(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() % 2:
+            raise RuntimeError("lost by the test")
+
+    numbered = number_rows(spark.range(5000, numPartitions=7), [F.desc("id")], "no").rows
+    stored = Store(spark, target)["numbers"].replace(numbered.mapInArrow(lose_first_attempts, numbered.schema))
+    assert len(stored.inputFiles()) > 1
+    assert tuples(stored) == [(no, 5000 - no) for no in range(1, 5001)]
+
+
 def test_a_run_removes_only_old_versions_that_it_wrote_itself(spark, target):
     earlier_run = Store(spark, target)["numbers"].replace(spark.range(1))
     numbers = Store(spark, target)["numbers"]
