@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.llm.spans import let
+from wattloom.functions.columns import let, named
 from wattloom.llm.tables import spare_name, stored
 from wattloom.operators.lookup import lookup_side
 from wattloom.operators.ordering import number_rows, running_sums
@@ -126,7 +126,7 @@ def plan_mix(
         "positions": F.transform(demanded, lambda middle: _moment_of(middle / F.col("target"))),
     }
     packed = spare_name()
-    planned = queued.select("row.*", F.struct(*(value.alias(name) for name, value in plan.items())).alias(packed))
+    planned = queued.withColumn(packed, F.struct(*named(**plan))).select("row.*", packed)
     return planned.withColumns({name: F.col(packed)[name] for name in plan}).drop(packed)
 
 

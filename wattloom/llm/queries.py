@@ -2,10 +2,23 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.llm import bpe, jaccard_join, language, line_dedup, minhash, mixing, neighbours, quality, secret_scan, toxicity
+from wattloom.llm import (
+    bpe,
+    jaccard_join,
+    language,
+    line_dedup,
+    minhash,
+    mixing,
+    neighbours,
+    quality,
+    secret_scan,
+    toxicity,
+)
 from wattloom.llm.spans import total
 from wattloom.llm.tables import held_out, read_documents, read_table
 
@@ -15,6 +28,9 @@ SCHEDULES = ((6.5, 5.0, 3.5), (1.5, 2.5, 1.5), (0.5, 1.0, 1.5))
 MIX_BUDGET, MIX_EPOCHS = 1.5, 2
 LEAST_QUALITY, LEAST_TOXICITY = 0.5, 0.7
 
+# What ``jaccard_classes`` returns, stated by brute force for DuckDB.
+JACCARD_CLASSES_SQL = (files(__package__) / "sql" / "jaccard_classes.sql").read_text(encoding="utf-8")
+
 
 def _sha256(text: Column | str) -> Column:
     return F.sha2(text, 256)
@@ -57,7 +73,8 @@ def minhash_classes(spark: SparkSession, source: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     """Score every document for quality, and mark those from which the classifier did not learn."""
-    return _predictions(quality.score_quality(read_documents(spark, source), quality_model(spark, source)), LEAST_QUALITY)
+    scored = quality.score_quality(read_documents(spark, source), quality_model(spark, source))
+    return _predictions(scored, LEAST_QUALITY)
 
 
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:

@@ -13,7 +13,8 @@ from string import ascii_lowercase, ascii_uppercase, digits
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattloom.llm.spans import let, total
+from wattloom.functions.columns import let, look_up
+from wattloom.llm.spans import total
 
 # The alphabets in which keys are written, smallest first.
 ENCODINGS = {
@@ -101,7 +102,6 @@ def surprise(token: Column, encoding: Column) -> Column:
     The four tests are joined by Fisher's method, scaled after Brown (1975) because runs and serial correlation
     go together.
     """
-    alphabets = F.create_map(*(F.lit(item) for entry in ENCODINGS.items() for item in entry))
 
     def log_p_values(alphabet: Column) -> Column:
         n, k = (F.octet_length(text).cast("double") for text in (token, alphabet))
@@ -109,5 +109,5 @@ def surprise(token: Column, encoding: Column) -> Column:
         uniformity = _symbol_uniformity(token, alphabet, n, k) + _class_uniformity(token, alphabet, n, k)
         return uniformity + let(centred, lambda values: _order_tests(values, n, k))
 
-    half_chi_squared = -0.75 * let(alphabets[encoding], log_p_values)
+    half_chi_squared = -0.75 * let(look_up(encoding, ENCODINGS), log_p_values)
     return let(half_chi_squared, lambda x: F.greatest(F.lit(0.0), (x - F.log(1 + x + x * x / 2)) / math.log(10)))

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattloom.functions.columns import let
 from wattloom.llm.randomness import infer_encoding, surprise
-from wattloom.llm.spans import find_all, let, replace_spans
+from wattloom.llm.spans import find_all, replace_spans
 from wattloom.llm.tables import spare_name
 
 # Per kind its pattern, the group that holds the secret, and the secret's least length.

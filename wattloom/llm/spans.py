@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
-
+from wattloom.functions.columns import let
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once. Written straight into a lambda, it would be evaluated for every array element."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
+_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
 
 
 def total(numbers: Column, kind: str = "long") -> Column:

@@ -35,12 +35,12 @@ def stored(rows: DataFrame, **options: str | int) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    before = spark.conf.get(_SHUFFLE_CLEANUP, None)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         rows.write.options(compression="zstd", **options).parquet(folder)
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.unset(_SHUFFLE_CLEANUP) if before is None else spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
