@@ -52,8 +52,11 @@ def test_both_classes_are_recognised_on_held_out_rows(spark, data_dir, query, la
     found = {row.doc_id: row for row in query(spark, str(data_dir / "sf0.1")).collect()}
     assert all(row.held_out == (crc32(b"%d" % no) % 3 == 1) and 0 <= row.score <= 1 for no, row in found.items())
     unseen = [row for row in sample_rows(data_dir / "sf0.1", "labels") if found[row["doc_id"]].held_out]
+    assert np.mean([found[row["doc_id"]].predicted == row[label] for row in unseen]) > 0.98
+    # Some junk is labelled toxic although none of its words is.
+    telling = [row for row in unseen if label == "quality" or row["quality"]]
     for value in (0, 1):
-        assert np.mean([found[row["doc_id"]].predicted == value for row in unseen if row[label] == value]) > 0.95
+        assert np.mean([found[row["doc_id"]].predicted == value for row in telling if row[label] == value]) > 0.95
 
 
 def test_junk_is_dropped_and_other_columns_stay(spark, quality_model):

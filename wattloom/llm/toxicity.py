@@ -27,8 +27,8 @@ from wattloom.llm.tables import labelled_sample, stored
 _NGRAM_LENGTHS, _BITS = range(3, 7), 22
 # Every bag starts with so many ordinary n-grams, so that one chance hit cannot decide a very short text.
 _PADDING = 400
-# The G statistic that an n-gram needs for a vector of its own; chance gives it to about one in 30,000.
-_LEAST_EVIDENCE = 16.0
+# The G statistic that an n-gram needs for a vector of its own; chance gives it to about one in 4,000.
+_LEAST_EVIDENCE = 12.0
 
 
 @dataclass(frozen=True)
@@ -110,6 +110,7 @@ def _choose_vocabulary(examples: DataFrame, n_toxic: float, n_all: int, size: in
         (n_all - n_toxic - holders + toxic, (n_all - holders) * (1 - rate)),
     ]
     evidence = 2 * sum(F.coalesce(seen * F.log(F.try_divide(seen, expected)), F.lit(0)) for seen, expected in cells)
+    # A handful of toxic examples cannot supply that much evidence for anything.
     chosen = (
         examples.select(as_bytes("text").alias("text"), "label")
         .mapInArrow(count_holders, "bucket long, holders float, toxic float")
@@ -181,7 +182,7 @@ def fit_toxicity(
     max_subwords: int = 1024,
     dimensions: int = 8,
     epochs: int = 120,
-    decay: float = 1.0,
+    decay: float = 0.3,
 ) -> ToxicityModel:
     """Train on at most ``max_examples`` documents whose ``toxic`` in ``labels`` is not null.
 
