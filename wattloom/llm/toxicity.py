@@ -163,10 +163,10 @@ def _train(
     means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
     embeddings, output, bias = parameters
     for epoch in range(1, epochs + 1):
-        hidden = bags.averages(embeddings * unit)
-        error = _softmax(hidden @ output + bias) - targets
-        per_subword = np.stack([bags.spread(side, subwords) for side in error.T], axis=1)
-        slopes = (unit * per_subword @ output.T + decay * embeddings, hidden.T @ error + decay * output, error.sum(0))
+        # Averaging is linear, so the output layer can be applied to the few embeddings instead of the many texts.
+        error = _softmax(bags.averages(unit * embeddings @ output) + bias) - targets
+        blame = unit * np.stack([bags.spread(side, subwords) for side in error.T], axis=1)
+        slopes = (blame @ output.T + decay * embeddings, embeddings.T @ blame + decay * output, error.sum(axis=0))
         rate = 0.1 * (1 - epoch / (epochs + 1)) * np.sqrt(1 - 0.99**epoch) / (1 - 0.9**epoch)
         for values, slope, mean, square in zip(parameters, slopes, means, squares, strict=True):
             mean += 0.1 * (slope - mean)
