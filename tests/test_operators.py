@@ -17,6 +17,7 @@ from wattloom.operators.kmeans import k_means
 from wattloom.operators.lookup import BROADCAST_LIMIT_SETTING, lookup_side, without_stored_keys
 from wattloom.operators.ordering import number_rows, number_rows_by_key, running_sums, with_previous
 from wattloom.operators.timeline import Timeline, trailing_summaries, with_earlier
+from wattloom.session import pin
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -193,6 +194,16 @@ def test_k_means_makes_no_more_clusters_than_distinct_vectors(spark):
     assert tuples(members.select("distance").distinct()) == [(0.0,)]
 
 
+def test_k_means_goes_on_until_few_enough_rows_are_misplaced(spark):
+    points = np.random.default_rng(0).random((20_000, 24))
+    rows = table(spark, "k int, v array<double>", list(enumerate(points.tolist())))
+    members, clusters = k_means(pin(rows), "k", "v", 4, misplaced_share=0.02)
+    own = np.array([number for _, number in tuples(members, "k", "cluster_id")])
+    centres = np.array([cluster.centre for cluster in clusters])
+    assert centres == pytest.approx(np.array([points[own == number].mean(axis=0) for number in range(4)]))
+    assert np.mean(np.linalg.norm(points[:, None] - centres, axis=2).argmin(axis=1) != own) <= 0.02
+
+
 def test_every_kind_of_check_finds_its_offenders(spark):
     child = [(1, "a", 5), (1, "a", 5), (2, "a+", -1), (3, "x", 30), (None, "x", None), (None, None, 0)]
     tables = {

@@ -7,18 +7,17 @@ aggregation; only the centres are collected.
 
 from __future__ import annotations
 
-import logging
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
-
 Vector = list[float]
 
 # Vectors this close are the same but for the rounding of the sums that produced them.
 _SAME_VECTOR = 1e-18
+# A row is misplaced if another centre is nearer than its own by more than this.
+_SLACK = 1e-9
 
 
 class Cluster(NamedTuple):
@@ -28,10 +27,9 @@ class Cluster(NamedTuple):
 
 def squared_distances(vector: str, centres: list[Vector]) -> Column:
     """An array with the vector's squared distance to each centre."""
-    table = ", ".join(f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres)
-    gaps = f"zip_with({vector}, centre, (own, other) -> (own - other) * (own - other))"
-    squares = f"aggregate({gaps}, 0D, (sum, gap) -> sum + gap)"
-    return F.expr(f"transform(CAST(array({table}) AS ARRAY<ARRAY<DOUBLE>>), centre -> {squares})")
+    gaps = ([f"({vector}[{axis}] - {value!r}D)" for axis, value in enumerate(centre)] for centre in centres)
+    sums = (" + ".join(f"{gap} * {gap}" for gap in of_centre) for of_centre in gaps)
+    return F.expr(f"CAST(array({', '.join(sums)}) AS ARRAY<DOUBLE>)")
 
 
 def _seeded(rows: DataFrame, key: str, vector: str, centres: list[Vector], k: int) -> list[Vector]:
@@ -48,31 +46,32 @@ def _seeded(rows: DataFrame, key: str, vector: str, centres: list[Vector], k: in
     return centres
 
 
-def _with_cluster(rows: DataFrame, vector: str, centres: list[Vector]) -> DataFrame:
+def _with_cluster(rows: DataFrame, vector: str, centres: list[Vector], name: str = "cluster_id") -> DataFrame:
+    """Add the number of the nearest centre, and ``_gaps``, the squared distances to all."""
     measured = rows.withColumn("_gaps", squared_distances(vector, centres))
-    return measured.withColumn("cluster_id", F.expr("int(array_position(_gaps, array_min(_gaps)) - 1)")).drop("_gaps")
+    return measured.withColumn(name, F.expr("int(array_position(_gaps, array_min(_gaps)) - 1)"))
 
 
 def k_means(
-    rows: DataFrame, key: str, vector: str, k: int, max_passes: int = 100
+    rows: DataFrame, key: str, vector: str, k: int, misplaced_share: float = 0.005
 ) -> tuple[DataFrame, list[Cluster]]:
     """The rows with ``cluster_id`` and their ``distance`` to its centre, and the clusters.
 
     There are ``k`` non-empty clusters, or one per distinct vector if those are fewer. Every centre is
-    the mean of its members. ``rows`` is read once per pass, so it should be checkpointed.
+    the mean of its members, and at most ``misplaced_share`` of the rows have a nearer centre than their own:
+    each pass measures that share for the pass before it. ``rows`` is read once per pass, so checkpoint it.
     """
     centres = _seeded(rows, key, vector, [], k)
-    k, clusters, membership = len(centres), [], None
+    k, earlier_centres, clusters = len(centres), [], []
     means = F.expr(f"array({', '.join(f'avg({vector}[{i}])' for i in range(len(centres[0]) if centres else 0))})")
-    for passes_left in reversed(range(max_passes)):
-        assigned = _with_cluster(rows, vector, centres)
-        groups = sorted(assigned.groupBy("cluster_id").agg(means, F.count("*"), F.bit_xor(F.xxhash64(key))).collect())
-        clusters = [Cluster(centre, size) for _, centre, size, _ in groups]
-        earlier, membership = membership, [(size, members) for _, _, size, members in groups]
-        if len(clusters) == k and membership == earlier:
+    is_misplaced = F.sqrt(F.get("_gaps", "_earlier")) > F.sqrt(F.array_min("_gaps")) + _SLACK
+    while True:
+        assigned = _with_cluster(_with_cluster(rows, vector, earlier_centres, "_earlier"), vector, centres)
+        groups = sorted(assigned.groupBy("cluster_id").agg(means, F.count("*"), F.count_if(is_misplaced)).collect())
+        n_misplaced, n_rows = (sum(group[field] for group in groups) for field in (3, 2))
+        if len(clusters) == k and n_misplaced <= misplaced_share * n_rows:
             break
-        if not passes_left:
-            log.warning("k-means was still moving after %d passes", max_passes)
+        earlier_centres, clusters = centres, [Cluster(centre, size) for _, centre, size, _ in groups]
         centres = _seeded(rows, key, vector, [cluster.centre for cluster in clusters], k)
-    own = F.get(squared_distances(vector, [cluster.centre for cluster in clusters]), "cluster_id")
-    return assigned.withColumn("distance", F.sqrt(own)), clusters
+    own = F.get(squared_distances(vector, centres), "cluster_id")
+    return _with_cluster(rows, vector, earlier_centres).drop("_gaps").withColumn("distance", F.sqrt(own)), clusters

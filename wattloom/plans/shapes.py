@@ -32,10 +32,15 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
 
 
 @job
-def daily_shape_clusters(spark: SparkSession, source: str, target: str | None = None, clusters: int = 4) -> DataFrame:
-    """Separate baseload, peaking, solar and storage behaviour by clustering average days; store the centres."""
+def daily_shape_clusters(
+    spark: SparkSession, source: str, target: str | None = None, clusters: int = 4, misplaced_share: float = 0.005
+) -> DataFrame:
+    """Separate baseload, peaking, solar and storage behaviour by clustering average days; store the centres.
+
+    The search ends when at most ``misplaced_share`` of the facilities are nearer to another centre than their own.
+    """
     profiles = pin(daily_profiles(Inputs(spark, source).readings()))
-    members, found = k_means(profiles, "facility_code", "profile", clusters)
+    members, found = k_means(profiles, "facility_code", "profile", clusters, misplaced_share)
     centres = [(number, *cluster) for number, cluster in enumerate(found)]
     Store(spark, target)["daily_shape_centres"].replace(
         small_table(spark, centres, "cluster_id int, centre array<double>, n_members long")
