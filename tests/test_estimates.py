@@ -139,6 +139,7 @@ def test_scoring_without_a_refit_needs_a_stored_model(spark, sample, target, job
 
 def test_following_the_load_shift_signal_wins_most_of_what_hindsight_could(spark, sample):
     advice = records(forecasts.load_shift_signal(spark, sample))
+    assert all(row["interval_ts"].timestamp() % 300 == 0 for row in advice)
     signal = {(row["network_region"], row["interval_ts"]): row for row in advice}
     costs = {
         key: row["price"] + forecasts.CARBON_PRICE_AUD_T * row["intensity"]

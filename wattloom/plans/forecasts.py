@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.defaults import MARKET_TRAINING_END, READINGS_TRAINING_END
-from wattloom.domain import HOUR
+from wattloom.domain import HOUR, INTERVAL
 from wattloom.functions import fuels, times
 from wattloom.functions.columns import first_match, named
 from wattloom.functions.numbers import energy_mwh, finite_or_null, or_zero, positive_part
@@ -129,10 +129,13 @@ def score_emissions(steps: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def intensity_series(rows: DataFrame) -> DataFrame:
-    """Each region's carbon intensity per interval of ``market_readings``, as a series for the seasonal model."""
+    """Each region's carbon intensity per interval of ``market_readings``, as a series for the seasonal model.
+
+    A reading off the five-minute grid counts towards the interval in which it falls.
+    """
     return (
         rows.where("power_mw > 0 AND emissions_tco2e >= 0")
-        .groupBy(*named(key="network_region", time="interval_ts"))
+        .groupBy(*named(key="network_region", time=times.period_start("interval_ts", INTERVAL)))
         .agg(F.expr("round(try_divide(sum(emissions_tco2e), sum(energy_mwh)), 9)").alias("value"))
         .where("value IS NOT NULL")
     )
