@@ -6,29 +6,42 @@ read whole. So a text is parsed inside a frame that only closes if nothing follo
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructType
 
 from wattloom.functions.columns import ColumnLike, let
 
+# The frame's field names are random, so no text can close the frame itself.
+_KEY = f"k{uuid.uuid4().hex[:16]}"
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNumLen": str(2**31 - 1),
+    "columnNameOfCorruptRecord": f"{_KEY}_flaw",
+}
+
 
 def _frame(schema: StructType) -> StructType:
-    return StructType().add("items", ArrayType(schema)).add("closed", BooleanType()).add("flaw", StringType())
+    item = StructType(list(schema)).add(_KEY, BooleanType())
+    return StructType().add(_KEY, ArrayType(item)).add(f"{_KEY}_flaw", StringType())
 
 
 def _framed(text: ColumnLike) -> Column:
-    return F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
+    """The text as the first item of a list whose second item is the closing mark."""
+    return F.concat(F.lit(f'{{"{_KEY}":['), text, F.lit(f',{{"{_KEY}":true}}]}}'))
 
 
 def _only_item(frame: Column) -> Column:
-    return F.when(frame["flaw"].isNull() & frame["closed"] & (F.size(frame["items"]) == 1), F.get(frame["items"], 0))
+    items = frame[_KEY]
+    return F.when(frame[f"{_KEY}_flaw"].isNull() & F.get(items, 1)[_KEY], F.get(items, 0).dropFields(_KEY))
 
 
 def parse_object(text: ColumnLike, schema: StructType) -> Column:
     """The object, provided that every value has the declared shape."""
-    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flaw"}
-    return let(F.from_json(_framed(text), _frame(schema), options), _only_item)
+    return let(F.from_json(_framed(text), _frame(schema), _OPTIONS), _only_item)
 
 
 def parse_object_tolerantly(text: ColumnLike, schema: StructType) -> Column:
