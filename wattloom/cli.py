@@ -11,6 +11,9 @@ from datetime import datetime
 from types import UnionType
 from typing import get_args, get_type_hints
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from wattloom.domain import TimeWindow, utc
 from wattloom.jobs import Job, all_jobs
 from wattloom.plans.quality import DataQualityError
@@ -23,6 +26,10 @@ def _window(text: str) -> TimeWindow:
     return TimeWindow.of(*text.split("/"))
 
 
+def _sort_key(text: str) -> Column:
+    return F.desc(text.removesuffix(":desc")) if text.endswith(":desc") else F.asc(text.removesuffix(":asc"))
+
+
 _OPTION_STYLES = {
     str: {"type": str},
     int: {"type": int},
@@ -56,7 +63,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("source", help="the input folder")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
-        command.add_argument("--order-by", nargs="+", metavar="COLUMN", help="sort the result by these columns")
+        command.add_argument("--order-by", nargs="+", metavar="COLUMN[:desc]", help="sort the result by these columns")
         command.add_argument("--save", metavar="PATH", help="write the result to this new folder as Parquet instead")
         _add_options(command, job)
     return parser
@@ -75,7 +82,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         print(f"wattloom: {error}", file=sys.stderr)
         return 1
     if order:
-        result = result.orderBy(order)
+        result = result.orderBy(*map(_sort_key, order))
     if save_to:
         result.write.parquet(save_to)
     else:

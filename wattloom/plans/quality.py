@@ -37,6 +37,8 @@ GATE_CHECKS = {
     "coords_within_australia": "rows without a place in Australia",
 }
 WARNING_CHECKS = {"negative_power_is_storage"}
+# The report counts all unexpected regions, and names so many of them.
+NAMED_REGIONS = 50
 _REPORT = "check_name string, severity string, violations long, passed boolean, gate_ok boolean, detail string"
 
 SOURCE_CHECKS = (
@@ -56,8 +58,8 @@ SOURCE_CHECKS = (
 class DataQualityError(RuntimeError):
     """Checks that must hold have failed."""
 
-    def __init__(self, what: str, failed: Sequence[str]):
-        super().__init__(f"{what} failed: {', '.join(failed)}")
+    def __init__(self, what: str, failed: Sequence[str], details: Sequence[str] = ()):
+        super().__init__("; ".join([f"{what} failed: {', '.join(failed)}", *details]))
         self.failed = list(failed)
 
 
@@ -67,6 +69,7 @@ class GateReport:
 
     violations: dict[str, int]
     missing_columns: list[str]
+    unexpected_regions: list[str]
 
     @property
     def failed(self) -> list[str]:
@@ -74,11 +77,11 @@ class GateReport:
 
     def require_pass(self) -> None:
         if self.failed:
-            raise DataQualityError("the quality gate", self.failed)
+            raise DataQualityError("the quality gate", self.failed, list(map(self.detail, self.failed)))
 
     def detail(self, name: str) -> str:
-        columns = self.missing_columns if name == "schema_columns_present" else []
-        return " ".join([str(self.violations[name]), GATE_CHECKS[name], *columns])
+        culprits = {"schema_columns_present": self.missing_columns, "regions_in_domain": self.unexpected_regions}
+        return " ".join([str(self.violations[name]), GATE_CHECKS[name], *culprits.get(name, [])])
 
     def table(self, spark: SparkSession) -> DataFrame:
         rows = []
@@ -115,14 +118,16 @@ def run_gate(wide: DataFrame, window: TimeWindow) -> GateReport:
         for name, rows in (("n_keys", wide.select(schemas.WIDE_KEY)), ("regions_in_domain", foreign_regions))
     }
     counters = named(n_rows=F.count("*"), **{name: F.count_if(rule) for name, rule in rules.items()})
-    [row] = wide.agg(*counters).withColumns(distinct).collect()
+    first_regions = foreign_regions.distinct().orderBy("network_region").limit(NAMED_REGIONS)
+    regions = first_regions.agg(F.sort_array(F.collect_list("network_region"))).scalar()
+    [row] = wide.agg(*counters).withColumns({**distinct, "regions": regions}).collect()
     counts = row.asDict() | {
         "row_count_positive": int(row.n_rows == 0),
         "schema_columns_present": len(missing),
         "unique_grain": row.n_rows - row.n_keys,
     }
     checks = list(GATE_CHECKS) if row.n_rows else ["row_count_positive", "schema_columns_present"]
-    report = GateReport({name: counts[name] for name in checks}, missing)
+    report = GateReport({name: counts[name] for name in checks}, missing, row.regions)
     for name in report.failed:
         log.warning("gate check %s failed: %s", name, report.detail(name))
     return report
