@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import timedelta
 from io import StringIO
@@ -205,3 +206,9 @@ def stopping_before(folder_name: str, nth: int = 1) -> Iterator[None]:
 
     with patch.object(Journal, "add", add_or_stop), pytest.raises(Exception, match="stopped by the test"):
         yield
+
+
+def in_parallel(names: Iterable[str], compute: Callable[[str], object]) -> dict[str, Future]:
+    """The finished outcome for each name. They run side by side, because each mostly waits for Spark."""
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compute, name) for name in names}

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from tests.odd_rows import write_odd_rows
 from tests.support import assert_same_rows, entry, reading, response, run_sql, stopping_before, tuples, unit
-from wattloom import cli
+from wattloom import cli, schemas
 from wattloom.defaults import ARCHIVE_WINDOW
 from wattloom.domain import utc
-from wattloom.plans import incremental, marts, quality, refresh, warehouse
+from wattloom.plans import catalogue, grid, incremental, marts, quality, refresh, warehouse
 from wattloom.plans.observations import consolidate_observations, observation_drop_audit
 from wattloom.plans.quality import DataQualityError
 from wattloom.sources.inputs import Inputs
-from wattloom.sources.store import MissingTableError, Store
+from wattloom.sources.store import MissingTableError, StaleTableError, Store
 
 NOON = "2026-04-20T12:00:00+10:00"
 
@@ -211,3 +211,61 @@ def test_a_refresh_rewrites_only_the_days_it_touches(spark, archive, target, sto
         refreshed = incremental.marts_incremental_refresh(spark, archive, target)
         assert_same_rows(refreshed, run_sql(archive, "marts_incremental_refresh"))
     assert untouched and mix.read(["2026-04-03"]).inputFiles() == untouched
+
+
+def export(folder, *readings):
+    """An input folder whose archive is one ten-column CSV export, which has no line numbers."""
+    lines = [",".join(str(row[name]) for name in schemas.WIDE.names) for row in readings]
+    return folder.write("facility_readings.csv", "\n".join([",".join(schemas.WIDE.names), *lines]))
+
+
+def test_successive_exports_without_line_numbers_are_all_upserted_once(spark, source, target):
+    first, second = [reading(0), reading(0, "B")], [reading(0, power=99.0), reading(0, "C")]
+    for rows in (first, second, second, first):
+        current = incremental.readings_upsert(spark, export(source, *rows), target, loads=1)
+    assert tuples(current, "facility_code", "power_mw", "line_no", "first_line_no", "n_versions") == [
+        ("A", 99.0, 3, 1, 2),
+        ("B", 12.0, 2, 2, 1),
+        ("C", 12.0, 4, 4, 1),
+    ]
+
+
+def test_successive_exports_refresh_marts_that_sql_and_reports_can_open(spark, source, target):
+    source.add("facility_catalogue", [entry(1, "A", unit("A1"))])
+    for minutes in (0, 1440, 1440):
+        mix = incremental.marts_incremental_refresh(spark, export(source, reading(0, minutes=minutes)), target)
+    assert tuples(mix, "string(interval_date)", "n_observations") == [("2026-04-02", 1), ("2026-04-03", 1)]
+    statement = "SELECT energy_mwh, (SELECT count(*) FROM agg_fuel_mix_daily) FROM agg_region_intensity"
+    assert tuples(marts.marts_adhoc_sql(spark, source, target, statement)) == [(2.0, 2)]
+    assert tuples(grid.grid_headline_kpis(spark, target), "n_rows", "renewable_share") == [(2, 1.0)]
+
+
+def test_a_dimension_job_cannot_give_stored_facts_other_keys(spark, archive, target):
+    warehouse.warehouse_load(spark, archive, target)
+    assert catalogue.facility_dimension(spark, archive, target).count() == 2
+    archive.add("facility_catalogue", [entry(3, "0_FIRST", unit("F1", "coal_black"))])
+    for job in (catalogue.facility_dimension, catalogue.fuel_type_dimension):
+        with pytest.raises(StaleTableError, match="load the warehouse again"):
+            job(spark, archive, target)
+    assert tuples(warehouse.warehouse_load_check(spark, archive, target)) == [("Renewable", 3, 2, 3.0, 3.0)]
+
+    Store(spark, target)["fuel_type"].replace(catalogue.fuel_type_dimension(spark, archive))
+    with pytest.raises(StaleTableError):
+        warehouse.warehouse_load_check(spark, archive, target)
+
+
+def test_marts_of_an_older_load_are_refused_or_rebuilt(spark, archive, target):
+    marts.marts_build(spark, archive, target)
+    warehouse.warehouse_load(spark, archive.add("facility_readings", [reading(9, minutes=5)]), target)
+    assert tuples(marts.mart_region_intensity(spark, archive, target), "energy_mwh") == [(4.0,)]
+    with pytest.raises(StaleTableError, match="run marts_build again"):
+        marts.marts_adhoc_sql(spark, archive, target)
+    marts.marts_test_suite(spark, archive, target, strict=True)
+    assert marts.list_mart(spark, target, marts.FACT_MART).count() == 4
+
+
+def test_a_failed_gate_names_the_unexpected_regions(spark, source):
+    regions = ["WEM", "NSW1", "NT1", "WEM"]
+    source.add("facility_readings", [reading(no, str(no), network_region=name) for no, name in enumerate(regions)])
+    with pytest.raises(DataQualityError, match="regions_in_domain; 2 regions outside the market NT1 WEM"):
+        quality.quality_gate(spark, source, strict=True)

@@ -5,8 +5,9 @@ from unittest.mock import Mock
 
 import pytest
 
-from tests.support import settings
-from wattloom.session import EXECUTION_DEFAULTS, SHARED_FOLDER_SETTING, fill_in_defaults, pin, shared_folder
+from tests.support import reading, settings
+from wattloom.plans.grid import fuel_mix_table
+from wattloom.session import SESSION_SETTINGS, SHARED_FOLDER_SETTING, pin, shared_folder
 
 
 def cluster_session(conf: dict[str, str]) -> Mock:
@@ -27,9 +28,11 @@ def test_pinned_rows_are_files_in_the_shared_folder(spark):
     assert set(checkpoints.iterdir()) - before and rows.count() == 3
 
 
-def test_defaults_fill_in_only_what_the_session_leaves_unset(spark):
-    skew, open_cost, _ = EXECUTION_DEFAULTS
-    with settings(spark, {skew: "false", open_cost: "1"}):
-        spark.conf.unset(open_cost)
-        fill_in_defaults(spark)
-        assert (spark.conf.get(skew), spark.conf.get(open_cost)) == ("false", EXECUTION_DEFAULTS[open_cost])
+def test_a_job_leaves_the_settings_of_its_session_alone(spark, source):
+    tuning = {name: value for name, value in SESSION_SETTINGS.items() if "adaptive" in name or "files" in name}
+    with settings(spark, tuning):
+        for name in tuning:
+            spark.conf.unset(name)
+        before = spark.conf.getAll
+        fuel_mix_table(spark, source.add("facility_readings", [reading(1)])).collect()
+        assert spark.conf.getAll == before

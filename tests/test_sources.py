@@ -1,6 +1,7 @@
 """Reading inputs in the form in which they are delivered, and publishing tables."""
 
 import json
+import logging
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,7 +9,18 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, entry, reading, records, run_sql, stopping_before, table, tuples
+from tests.support import (
+    assert_same_rows,
+    at,
+    entry,
+    reading,
+    records,
+    run_sql,
+    settings,
+    stopping_before,
+    table,
+    tuples,
+)
 from wattloom.functions.times import utc_date
 from wattloom.operators.ordering import number_rows
 from wattloom.plans.catalogue import catalogue_units
@@ -19,7 +31,9 @@ from wattloom.plans.readings import readings_csv_round_trip
 from wattloom.plans.responses import fetch_gap_plan, payload_observations
 from wattloom.sources import store as store_module
 from wattloom.sources.files import KEPT_VERSIONS
+from wattloom.sources.inputs import Inputs
 from wattloom.sources.store import MissingTableError, Store
+from wattloom.streaming.accounts import UNREADABLE_FILES, stream_payload_ingest
 
 
 def test_the_catalogue_may_be_a_json_document(spark, source):
@@ -57,10 +71,36 @@ def test_nothing_is_left_to_fetch_once_the_planned_files_exist(spark, source):
     plan = records(fetch_gap_plan(spark, source))
     assert sorted(len(request["facility_codes"]) for request in plan) == [1] * 4 + [25] * 4
     for no, request in enumerate(plan):
-        source.write(f"series_payloads/{request['file_name']}", "{}" * (1 + no % 2))
+        source.write(f"series_payloads/{request['file_name']}", "{}" * (no % 3))
     assert fetch_gap_plan(spark, source).isEmpty()
 
 
+def test_empty_cache_files_are_reported_as_unreadable(spark, source, target, caplog):
+    caplog.set_level(logging.WARNING, "wattloom")
+    name = "batch_000__20260417_20260424.json"
+    source.add("facility_catalogue", [entry(1, "A")]).write(f"series_payloads/{name}", "")
+    assert payload_observations(spark, source).isEmpty()
+    assert f"1 unreadable files, such as {name}" in caplog.text
+    for _ in range(2):
+        assert stream_payload_ingest(spark, source, target).isEmpty()
+    assert tuples(Store(spark, target)[UNREADABLE_FILES].read()) == [(name,)]
+
+
+def test_the_catalogue_may_be_a_folder_of_documents(spark, source):
+    for page, codes in enumerate(["BA", "C"]):
+        source.write(f"facility_catalogue.json/{page}.json", json.dumps({"data": [{"code": code} for code in codes]}))
+    assert tuples(Inputs(spark, source).catalogue(), "entry_no", "code") == [(1, "B"), (2, "A"), (3, "C")]
+
+
+@pytest.mark.parametrize("note, is_split", [('a ""quoted"", note', True), ("two\nlines", False)])
+def test_a_csv_is_split_among_tasks_unless_its_records_span_lines(spark, source, note, is_split):
+    source.write("unit_observations.csv", "unit_code,value\n" + "".join(f'U{no},"{note}"\n' for no in range(2000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "0"}):
+        rows = Inputs(spark, source).observations().withColumn("task", F.spark_partition_id())
+        found = tuples(rows, "count(DISTINCT unit_code)", "collect_set(value)", "count(DISTINCT task) > 1")
+    assert found == [(2000, [note.replace('""', '"')], is_split)]
+
+
 def test_the_market_may_be_absent_or_a_csv_without_demand(spark, source):
     assert market_staging(spark, source).isEmpty()
     lines = ["network_region,price,interval_ts", "NEM,2,2026-04-02 10:05:00+10:00", "NEM,,2026-04-02T00:00:00Z"]
@@ -136,3 +176,30 @@ def test_a_day_scattered_by_appends_is_merged(spark, target, monkeypatch):
         events.append(table(spark, "t timestamp", [(at(minutes),)]), utc_date("t"), batch_id=batch_id)
     assert (len(events.current().folders), events.progress()) == (2, {"batch_id": 3})
     assert tuples(events.read(["2026-04-02"])) == [(at(0),), (at(5),), (at(10),)]
+
+
+def test_packed_rows_are_not_packed_again_with_every_few_appends(spark, target, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_PERIOD", 2)
+    events, sizes = Store(spark, target)["events"], []
+    for minutes in range(4):
+        events.append(table(spark, "t timestamp", [(at(minutes),)]), utc_date("t"))
+        sizes.append(len(events.current().folders))
+    assert (sizes, events.read().count()) == ([1, 1, 2, 1], 4)
+
+
+def test_a_merge_rewrites_only_folders_with_its_keys_and_combines_only_those_keys(spark, target):
+    sums, combined = Store(spark, target)["sums"], []
+
+    def add_up(rows):
+        combined.extend(tuples(rows, "k", "n"))
+        return rows.groupBy("t", "k").agg(F.sum("n").alias("n"))
+
+    def merge(*keys):
+        rows = table(spark, "t timestamp, k int, n long", [(at(0), key, 1) for key in keys])
+        return sums.merge(rows, ["t", "k"], add_up, utc_date("t"))
+
+    assert merge(1, 2) == 0
+    untouched = sums.read().inputFiles()
+    assert (merge(3, 4), merge(4, 5)) == (0, 1)
+    assert tuples(sums.read(), "k", "n") == [(1, 1), (2, 1), (3, 1), (4, 2), (5, 1)]
+    assert combined == [(4, 1), (4, 1), (5, 1)] and set(untouched) < set(sums.read().inputFiles())

@@ -1,6 +1,7 @@
 """Batch boundaries, restarts and stops at the worst moment must not change what a stream stores."""
 
 import json
+import logging
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -11,21 +12,23 @@ import pytest
 
 from tests.support import assert_same_rows, at, delivery, entry, reading, records, run_sql, stopping_before, tuples
 from wattloom import schemas
+from wattloom.operators.ordering import number_rows
 from wattloom.plans.catalogue import facility_dimension
-from wattloom.plans.warehouse import FACTS
+from wattloom.plans.warehouse import FACTS, warehouse_load
 from wattloom.sources.files import Journal
 from wattloom.sources.inputs import Inputs
 from wattloom.sources.store import Store
 from wattloom.sources.topic import Topic
 from wattloom.streaming import accounts, live_views, monitoring, publisher, relay, subscriber
 from wattloom.streaming import records as stored_records
+from wattloom.streaming.reconciliation import live_reconciliation
 from wattloom.streaming.runner import Pace
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
 
-def quarters(data_dir, name, *order):
-    rows = pq.read_table(data_dir / "sf0.001" / f"{name}.parquet").sort_by([(key, "ascending") for key in order])
+def quarters(data_dir, name, *order, scale="sf0.001"):
+    rows = pq.read_table(data_dir / scale / f"{name}.parquet").sort_by([(key, "ascending") for key in order])
     size = -(-rows.num_rows // 4)
     return [rows.slice(start, size) for start in range(0, rows.num_rows, size)]
 
@@ -76,6 +79,74 @@ def test_either_side_of_the_relay_resumes_after_a_stop(spark, data_dir, source,
     assert (progress["total_published"], progress["last_event_ts"]) == (changes.num_rows, newest.isoformat())
 
 
+def test_files_in_order_of_arrival_give_the_feed_of_a_single_batch(spark, data_dir, source, target):
+    for part in quarters(data_dir, "facility_readings", "line_no", scale="sf0.01"):
+        source.add("facility_readings", part)
+    with stopping_before(publisher.LAST_VALUES, nth=2):
+        relay.live_relay(spark, source, target, FILE_BY_FILE)
+    assert_same_rows(relay.live_relay(spark, source, target), run_sql(source, "live_relay"))
+    assert_same_rows(publisher.publish_change_feed(spark, source, target), run_sql(source, "publish_change_feed"))
+    assert Topic(spark, f"{target}/{publisher.CHANGES_TOPIC}").receipt()["segment"] == 4
+    assert not Store(spark, target)[publisher.LATE_READINGS].exists()
+
+
+def test_a_reading_that_lands_too_late_is_kept_but_moves_no_state_back(spark, source, target, caplog):
+    caplog.set_level(logging.WARNING, "wattloom")
+    publisher.publish_change_feed(spark, source.add("facility_readings", [reading(1, minutes=10)]), target)
+    source.add("facility_readings", [reading(2, minutes=5, power=99.0), reading(3, "B"), reading(4, minutes=15)])
+    assert tuples(publisher.publish_change_feed(spark, source, target), "line_no") == [(1,), (3,)]
+    assert tuples(Store(spark, target)[publisher.LATE_READINGS].read(), "line_no", "power_mw") == [(2, 99.0)]
+    assert "1 readings landed after later ones" in caplog.text
+
+
+def test_a_lower_arrival_that_lands_later_corrects_its_hour(spark, source, target):
+    first = [delivery(5, power=120.0, network_region="SA1"), delivery(6, "B", 55, 24.0), delivery(7, minutes=60)]
+    source.add("live_messages", first).add("live_messages", [delivery(3, power=60.0), delivery(8, "C", 65)])
+    source.add("live_messages", [delivery(1), delivery(4, power=240.0)])
+    with stopping_before(accounts.COUNTED_READINGS, nth=2):
+        accounts.stream_hourly_region_totals(spark, source, target, FILE_BY_FILE)
+    hours = accounts.stream_hourly_region_totals(spark, source, target, FILE_BY_FILE)
+    assert tuples(hours) == [(at(0), "NSW1", 2, 3.0, 2.0), (at(60), "NSW1", 2, 2.0, 2.0)]
+
+
+def test_the_write_back_follows_arrival_order_and_restores_its_facts_after_a_reload(spark, source, target):
+    source.add("facility_catalogue", [entry(1, "B")]).add("facility_readings", [reading(1, "B")])
+    source.add("live_messages", [delivery(3, "B", 5, 120.0), delivery(4, "B", 10)])
+    source.add("live_messages", [delivery(1, "B", 0), delivery(2, "B", 5)])
+    inserted = accounts.stream_write_back(spark, source, target, FILE_BY_FILE)
+    assert tuples(inserted) == [(2, 1, at(5), 12.0, 1.0), (3, 1, at(10), 12.0, 1.0)]
+
+    warehouse_load(spark, source.add("facility_catalogue", [entry(2, "A")]), target)
+    restored = accounts.stream_write_back(spark, source, target)
+    assert tuples(restored) == [(2, 2, at(5), 12.0, 1.0), (3, 2, at(10), 12.0, 1.0)]
+    assert tuples(live_reconciliation(spark, source, target)) == [("B", at(0).date(), 1, 0, 2, 0, 0.0, 0.0)]
+
+
+def test_a_write_back_that_is_overtaken_by_a_reload_starts_over(spark, source, target, monkeypatch):
+    source.add("facility_catalogue", [entry(1, "B")]).add("facility_readings", [])
+    source.add("live_messages", [delivery(1, "B", 0)]).add("live_messages", [delivery(2, "B", 5)])
+
+    def write_back_and_reload(*arguments):
+        monkeypatch.undo()
+        accounts.write_back(*arguments)
+        warehouse_load(spark, source.add("facility_catalogue", [entry(2, "A")]), target)
+
+    monkeypatch.setattr(accounts, "write_back", write_back_and_reload)
+    inserted = accounts.stream_write_back(spark, source, target, FILE_BY_FILE)
+    assert tuples(inserted, "obs_id", "facility_id", "interval_ts") == [(1, 2, at(0)), (2, 2, at(5))]
+
+
+def test_only_one_complete_json_object_is_a_message(spark, source):
+    # These payloads are made up to break out of a parser's frame.
+    whole = '{"facility_code":"A"}'
+    broken = [whole + end for end in ('],"x":[1', '],"closed":true} junk', ",{}]} junk", "]}", "," + whole)]
+    broken += ['1],"items":[' + whole, '{"facility_code":"A","lat":NaN}']
+    payloads = [*broken, '{"facility_code":"A","x":' + "1" * 1200 + "}"]
+    source.add("live_messages", [delivery(no) | {"payload": payload} for no, payload in enumerate(payloads)])
+    decoded = tuples(stored_records.stream_decode_messages(spark, source), "arrival_no", "status")
+    assert [status for _, status in decoded] == ["decode_error"] * len(broken) + ["accepted"]
+
+
 def test_landing_files_count_once_whatever_their_age(spark, data_dir, source, target):
     packed = data_dir / "sf0.01"
     source.add("facility_catalogue", pq.read_table(packed / "facility_catalogue.parquet"))
@@ -186,6 +257,19 @@ def test_a_limited_publisher_loses_nothing_and_repeats_nothing(spark, source, ta
     assert mark["updated_at"]
 
 
+def test_a_limited_publisher_sorts_only_the_intervals_that_it_needs(spark, source, monkeypatch):
+    source.add("facility_readings", [reading(no, "ABC"[no % 3], 5 * (no // 3)) for no in range(300)])
+    sorted_rows = []
+
+    def counting(rows, *arguments, **options):
+        sorted_rows.append(rows.count())
+        return number_rows(rows, *arguments, **options)
+
+    monkeypatch.setattr(publisher, "number_rows", counting)
+    assert publisher.publish_new_readings(spark, source, limit=4).count() == 4
+    assert sorted_rows == [6]
+
+
 @pytest.mark.parametrize("damage", ["not JSON", '{"last_event_ts": "soon"}', "[1]"])
 def test_an_unreadable_mark_publishes_everything(spark, source, target, damage):
     source.add("facility_readings", [reading(1, minutes=-9999, power=float("inf"), facility_name=None)])

@@ -8,6 +8,7 @@ OBSERVATION_WINDOW = TimeWindow.of("2026-05-12", "2026-05-19")
 
 FIRST_PUBLISH_MARK = utc("2026-04-01")
 INCREMENT_START = utc("2026-04-06")
+RELAY_PAUSE = utc("2026-05-01")
 
 # Forecast models learn from the rows before these instants and are judged on later ones.
 READINGS_TRAINING_END = utc("2026-04-05")

@@ -41,6 +41,20 @@ def lookup_side(lookup: DataFrame) -> DataFrame:
     return lookup.hint("broadcast" if _fits_broadcast(lookup) else "merge")
 
 
+def attach_in_order(rows: DataFrame, lookup: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Left-join a lookup to sorted rows. They are only sorted again if it is too large to broadcast."""
+    lookup = pin(lookup)
+    if _fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, "left")
+    return rows.join(lookup.hint("merge"), key, "left").orderBy(*order)
+
+
+def key_side(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of pinned rows, for filtering a far larger table. If they are few, that table is not shuffled."""
+    keys = rows.select(*keys)
+    return F.broadcast(keys) if _fits_broadcast(keys) else keys
+
+
 def without_stored_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key a far larger table lacks. ``rows`` is read several times, so pin it first.
 

@@ -19,7 +19,7 @@ from wattloom.operators.lookup import lookup_side, with_group_totals
 from wattloom.operators.ordering import number_rows
 from wattloom.session import concurrently, pin
 from wattloom.sources.inputs import Inputs
-from wattloom.sources.store import Store
+from wattloom.sources.store import StaleTableError, Store
 
 log = logging.getLogger(__name__)
 
@@ -147,6 +147,21 @@ def alias_groups(catalogue: DataFrame) -> DataFrame:
     return sized.select("facility_code", "group_code", "group_size", "n_shared_units")
 
 
+def _store_dimension(store: Store, name: str, rows: DataFrame) -> DataFrame:
+    """Replace a dimension, unless it belongs to a loaded warehouse, whose facts rely on its keys."""
+    if "load_id" not in store[name].progress():
+        return store[name].replace(rows)
+    stored = store[name].read()
+    # Sums may differ in their last digits from run to run.
+    old, new = (
+        side.select(*(F.round(column, 6) if kind == "double" else column for column, kind in rows.dtypes))
+        for side in (stored, rows)
+    )
+    if not old.exceptAll(new).union(new.exceptAll(old)).isEmpty():
+        raise StaleTableError(f"the facts in {store.path} are keyed to another {name} table; load the warehouse again")
+    return stored
+
+
 @job
 def catalogue_units(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Flatten the nested catalogue into a stored table with one row per generating unit."""
@@ -166,14 +181,14 @@ def operating_facilities(spark: SparkSession, source: str) -> DataFrame:
 def facility_dimension(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the facility dimension: surrogate key, dominant fuel, total capacity and a point."""
     attributes = facility_attributes(Inputs(spark, source).catalogue())
-    return Store(spark, target)["facility"].replace(dimensions(attributes).facility)
+    return _store_dimension(Store(spark, target), "facility", dimensions(attributes).facility)
 
 
 @job
 def fuel_type_dimension(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the fuel dimension: every facility's dominant fuel with its key, category and renewable flag."""
     attributes = facility_attributes(Inputs(spark, source).catalogue())
-    return Store(spark, target)["fuel_type"].replace(fuel_types(attributes))
+    return _store_dimension(Store(spark, target), "fuel_type", fuel_types(attributes))
 
 
 @job

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattloom.domain import DAY, HOUR, INTERVAL, NIGHT_LENGTH, NIGHT_START
+from wattloom.domain import DAY, HOUR, INTERVAL, NIGHT_LENGTH, NIGHT_START, TimeWindow
 from wattloom.functions import fuels, geo, labels, times
 from wattloom.functions.columns import is_chosen, named
 from wattloom.functions.numbers import energy_mwh, or_zero, ratio_if_positive, total, total_if
@@ -15,11 +15,9 @@ from wattloom.jobs import job
 from wattloom.operators.lookup import with_grand_totals
 from wattloom.operators.ordering import running_sums, top_rows
 from wattloom.operators.reshape import union_all
-from wattloom.plans.catalogue import facility_attributes
-from wattloom.plans.models import market_facilities
-from wattloom.plans.readings import back_fill, first_readings, market_readings
+from wattloom.plans.readings import back_fill
+from wattloom.plans.stored_marts import open_reports
 from wattloom.session import pin, small_table
-from wattloom.sources.inputs import Inputs
 
 SIZE_MEASURES = ("capacity_registered_mw", "avg_power_mw", "energy_mwh", "emissions_tco2e")
 # A marker is at least this share of the largest one, plus a fixed rim, so that small sites stay visible.
@@ -29,14 +27,13 @@ MARKER_RIM = 2.0
 LEADERBOARD_SIZE = 15
 
 
-def kpis(readings: DataFrame, facilities: DataFrame, count_last_interval: bool = False) -> DataFrame:
+def kpis(facts: DataFrame, facilities: DataFrame, count_last_interval: bool = False) -> DataFrame:
     """Output, emissions, intensity and capacity factor of each of ``market_facilities``, idle ones too.
 
     The period runs from the first to the last interval's start, or to its end if ``count_last_interval``.
     """
     output = (
-        first_readings(readings)
-        .groupBy("facility_code")
+        facts.groupBy("facility_code")
         .agg(
             *named(
                 n_obs=F.count("*"),
@@ -114,14 +111,14 @@ def explore(
     )
 
 
-def leaderboard(readings: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
-    """The largest market facilities by energy and by emissions, and the share of the first five.
+def leaderboard(rows: DataFrame, readings: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
+    """The largest facilities in ``market_readings`` by energy and by emissions, and the share of the first five.
 
-    Names and technologies are not carried through the shuffle, but fetched for the winners afterwards.
+    Names and technologies are not carried through the shuffle, but fetched from ``readings`` for the winners.
     """
     metrics = {name: F.sum(name) for name in ("energy_mwh", "emissions_tco2e")}
     figures = named(line_no=F.min("line_no"), **metrics)
-    facilities = pin(market_readings(readings).groupBy("facility_code").agg(*figures))
+    facilities = pin(rows.groupBy("facility_code").agg(*figures))
 
     def board(metric: str) -> DataFrame:
         top = top_rows(facilities.where(F.col(metric) > 0), [F.desc(metric), "facility_code"], size)
@@ -158,14 +155,14 @@ def concentration(rows: DataFrame) -> DataFrame:
     )
 
 
-def drilldown(readings: DataFrame, facility_code: str | None = None) -> DataFrame:
+def drilldown(rows: DataFrame, facility_code: str | None = None) -> DataFrame:
     """One facility's series with its summary; the largest producer's if the code is missing or unknown."""
 
     def series_of(code: str | None) -> DataFrame:
-        return market_readings(readings.where(F.col("facility_code") == F.lit(code)))
+        return rows.where(F.col("facility_code") == F.lit(code))
 
-    def largest(rows: DataFrame):
-        summaries = rows.groupBy("facility_code").agg(
+    def largest(series: DataFrame):
+        summaries = series.groupBy("facility_code").agg(
             *named(
                 energy_mwh=F.sum("energy_mwh"),
                 avg_power_mw=F.avg("power_mw"),
@@ -176,7 +173,7 @@ def drilldown(readings: DataFrame, facility_code: str | None = None) -> DataFram
         return summaries.orderBy(F.desc_nulls_last("energy_mwh"), "facility_code").first()
 
     chosen = None if facility_code is None else largest(series_of(facility_code))
-    code, _, avg_power, emissions, has_emissions = chosen or largest(market_readings(readings)) or [None] * 5
+    code, _, avg_power, emissions, has_emissions = chosen or largest(rows) or [None] * 5
     return series_of(code).select(
         "facility_code",
         "interval_ts",
@@ -221,10 +218,12 @@ def nights(rows: DataFrame) -> DataFrame:
 
 
 @job
-def facility_kpis(spark: SparkSession, source: str, count_last_interval: bool = False) -> DataFrame:
+def facility_kpis(
+    spark: SparkSession, source: str, count_last_interval: bool = False, period: TimeWindow | None = None
+) -> DataFrame:
     """Report output, emissions, intensity and capacity factor of every market facility, ready for the map."""
-    inputs = Inputs(spark, source)
-    return kpis(inputs.readings(), market_facilities(facility_attributes(inputs.catalogue())), count_last_interval)
+    data = open_reports(spark, source, period)
+    return kpis(data.facts, data.facilities(), count_last_interval)
 
 
 @job
@@ -237,30 +236,37 @@ def facility_explorer(
     include_idle: bool = True,
     size_by: str = "capacity_registered_mw",
     regex: bool = False,
+    period: TimeWindow | None = None,
 ) -> DataFrame:
     """Search facilities by name, region and fuel group; by default the eastern wind and solar farms."""
-    return explore(facility_kpis(spark, source), search, regions, fuel_groups, include_idle, size_by, regex)
+    indicators = facility_kpis(spark, source, period=period)
+    return explore(indicators, search, regions, fuel_groups, include_idle, size_by, regex)
 
 
 @job
-def facility_leaderboard(spark: SparkSession, source: str, size: int = LEADERBOARD_SIZE) -> DataFrame:
+def facility_leaderboard(
+    spark: SparkSession, source: str, size: int = LEADERBOARD_SIZE, period: TimeWindow | None = None
+) -> DataFrame:
     """Rank the largest facilities by energy and by emissions, with the share held by the first five."""
-    return leaderboard(Inputs(spark, source).readings(), size)
+    data = open_reports(spark, source, period)
+    return leaderboard(data.rows, data.readings, size)
 
 
 @job
-def emissions_concentration(spark: SparkSession, source: str) -> DataFrame:
+def emissions_concentration(spark: SparkSession, source: str, period: TimeWindow | None = None) -> DataFrame:
     """Rank all emitters with cumulative shares, to show how much carbon the largest few account for."""
-    return concentration(market_readings(Inputs(spark, source).readings()))
+    return concentration(open_reports(spark, source, period).rows)
 
 
 @job
-def facility_drilldown(spark: SparkSession, source: str, facility_code: str | None = None) -> DataFrame:
+def facility_drilldown(
+    spark: SparkSession, source: str, facility_code: str | None = None, period: TimeWindow | None = None
+) -> DataFrame:
     """Show one facility's series in local time with its summary; by default the largest producer's."""
-    return drilldown(Inputs(spark, source).readings(), facility_code)
+    return drilldown(open_reports(spark, source, period).rows, facility_code)
 
 
 @job
-def night_bands(spark: SparkSession, source: str) -> DataFrame:
+def night_bands(spark: SparkSession, source: str, period: TimeWindow | None = None) -> DataFrame:
     """List the nights within each facility's series, for chart shading, with the energy made in them."""
-    return nights(market_readings(Inputs(spark, source).readings()))
+    return nights(open_reports(spark, source, period).rows)

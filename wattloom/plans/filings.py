@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from wattloom.functions.columns import first_text
 from wattloom.functions.numbers import energy_mwh, ratio_if_positive
 from wattloom.jobs import job
-from wattloom.operators.dedupe import last_per_key
+from wattloom.operators.dedupe import first_per_key, last_per_key
 from wattloom.operators.lookup import lookup_side, with_group_totals
 from wattloom.operators.ordering import number_rows
-from wattloom.plans.catalogue import facility_attributes
+from wattloom.plans.catalogue import dimensions, facility_attributes
 from wattloom.plans.census import MATCH_RADIUS_KM, census_rows, nearest_facilities, station_key
 from wattloom.plans.readings import first_readings
+from wattloom.plans.warehouse import load_stamp, stored_warehouse
 from wattloom.session import pin
 from wattloom.sources.inputs import Inputs
 from wattloom.sources.store import Store
@@ -49,6 +50,14 @@ def corporations(filings: DataFrame) -> DataFrame:
     return number_rows(names, ["reporting_entity"], "corporation_id").rows
 
 
+def warehouse_keys(stations: DataFrame, facility: DataFrame) -> DataFrame:
+    """Per station name the ``facility_id`` and ``fuel_id`` of the facility nearest to a station of that name."""
+    matches = nearest_facilities(stations, facility.select("facility_code", "lat", "lon"))
+    matches = matches.select(station_key().alias("station_key"), "distance_km", "facility_code").dropna()
+    nearest = first_per_key(matches, ["station_key"], F.struct(F.round("distance_km", 6), "facility_code"))
+    return nearest.join(facility, "facility_code").select("station_key", "facility_id", "fuel_id")
+
+
 def corporate_years(filings: DataFrame) -> DataFrame:
     """Per corporation and year of ``final_filings``: its totals, its share, and the change on the year before.
 
@@ -103,12 +112,17 @@ def intensity_gaps(census: DataFrame, matches: DataFrame, metered: DataFrame) ->
 
 @job
 def annual_report_facts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store the corporation dimension and one fact per station and reporting year, restatements resolved."""
-    store = Store(spark, target)
-    filings = pin(final_filings(Inputs(spark, source).annual_reports()))
+    """Store the corporation dimension and one fact per station and reporting year, restatements resolved.
+
+    A station that stands next to a facility carries its keys, so the facts join the target's warehouse.
+    """
+    inputs, store = Inputs(spark, source), Store(spark, target)
+    filings = pin(final_filings(inputs.annual_reports()))
     ids = lookup_side(store["corporation"].replace(corporations(filings)))
     facts = _with_intensity(filings).join(ids, "reporting_entity", "left").drop("reporting_entity")
-    return store["annual_report"].replace(facts)
+    tables = stored_warehouse(store) or dimensions(facility_attributes(inputs.catalogue()))._asdict()
+    keyed = facts.join(warehouse_keys(inputs.stations(), tables["facility"]), "station_key", "left")
+    return store["annual_report"].replace(keyed, **load_stamp(store))
 
 
 @job

@@ -8,15 +8,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattloom.domain import DAY, HOUR
+from wattloom.domain import DAY, HOUR, TimeWindow
 from wattloom.functions import fuels, labels, times
 from wattloom.functions.columns import first_match, named
 from wattloom.functions.numbers import ratio_if_positive, ratio_or_zero, total, total_if
 from wattloom.jobs import job
 from wattloom.operators.reshape import fill_grid
-from wattloom.plans.readings import market_readings
+from wattloom.plans.stored_marts import open_reports
 from wattloom.session import small_table
-from wattloom.sources.inputs import Inputs
 
 SUBTOTALS = {"Renewables": fuels.RENEWABLE_GROUPS, "Fossils": fuels.FOSSIL_GROUPS}
 MIN_TECHNOLOGY_MWH = 1000.0
@@ -216,59 +215,59 @@ def caption(rows: DataFrame) -> DataFrame:
     )
 
 
-def _rows(spark: SparkSession, source: str) -> DataFrame:
-    return market_readings(Inputs(spark, source).readings())
-
-
 @job
-def grid_headline_kpis(spark: SparkSession, source: str) -> DataFrame:
+def grid_headline_kpis(spark: SparkSession, source: str, period: TimeWindow | None = None) -> DataFrame:
     """Report total energy, emissions, intensity, renewable and fossil shares, sites and period."""
-    return headline(_rows(spark, source))
+    return headline(open_reports(spark, source, period).rows)
 
 
 @job
-def period_caption(spark: SparkSession, source: str) -> DataFrame:
+def period_caption(spark: SparkSession, source: str, period: TimeWindow | None = None) -> DataFrame:
     """Word the dashboard's caption: how long the covered period is, and when it begins and ends."""
-    return caption(_rows(spark, source))
+    return caption(open_reports(spark, source, period).rows)
 
 
 @job
-def fuel_mix_table(spark: SparkSession, source: str) -> DataFrame:
+def fuel_mix_table(spark: SparkSession, source: str, period: TimeWindow | None = None) -> DataFrame:
     """Tabulate energy and emissions by fuel group, with shares and renewable and fossil subtotals."""
-    return mix_table(_rows(spark, source))
+    return mix_table(open_reports(spark, source, period).rows)
 
 
 @job
-def hourly_generation_by_fuel(spark: SparkSession, source: str) -> DataFrame:
+def hourly_generation_by_fuel(spark: SparkSession, source: str, period: TimeWindow | None = None) -> DataFrame:
     """Prepare the stacked chart: hourly generation in local time, one column per fuel group."""
-    return hourly_stack(_rows(spark, source))
+    return hourly_stack(open_reports(spark, source, period).rows)
 
 
 @job
-def generation_extremes(spark: SparkSession, source: str) -> DataFrame:
+def generation_extremes(spark: SparkSession, source: str, period: TimeWindow | None = None) -> DataFrame:
     """Find each fuel group's floor and peak of hourly generation, such as the coal floor and the solar peak."""
-    return hourly_extremes(_rows(spark, source))
+    return hourly_extremes(open_reports(spark, source, period).rows)
 
 
 @job
-def average_day_by_fuel(spark: SparkSession, source: str, local_dates: bool = False) -> DataFrame:
+def average_day_by_fuel(
+    spark: SparkSession, source: str, local_dates: bool = False, period: TimeWindow | None = None
+) -> DataFrame:
     """Fold the period into one average day: energy per local hour and fuel group."""
-    return average_day(_rows(spark, source), local_dates)
+    return average_day(open_reports(spark, source, period).rows, local_dates)
 
 
 @job
-def technology_intensity(spark: SparkSession, source: str, min_mwh: float = MIN_TECHNOLOGY_MWH) -> DataFrame:
+def technology_intensity(
+    spark: SparkSession, source: str, min_mwh: float = MIN_TECHNOLOGY_MWH, period: TimeWindow | None = None
+) -> DataFrame:
     """Compare the carbon intensity of every sizeable technology with the grid average."""
-    return technology_intensities(_rows(spark, source), min_mwh)
+    return technology_intensities(open_reports(spark, source, period).rows, min_mwh)
 
 
 @job
-def region_intensity_ratios(spark: SparkSession, source: str) -> DataFrame:
+def region_intensity_ratios(spark: SparkSession, source: str, period: TimeWindow | None = None) -> DataFrame:
     """Say how many times dirtier each region's electricity is than each other region's."""
-    return intensity_ratios(_rows(spark, source))
+    return intensity_ratios(open_reports(spark, source, period).rows)
 
 
 @job
-def cleanest_hours(spark: SparkSession, source: str) -> DataFrame:
+def cleanest_hours(spark: SparkSession, source: str, period: TimeWindow | None = None) -> DataFrame:
     """Rank each region's hours of the day by carbon intensity, to show when to shift load."""
-    return hours_by_intensity(_rows(spark, source))
+    return hours_by_intensity(open_reports(spark, source, period).rows)

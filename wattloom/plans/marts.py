@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -21,16 +22,14 @@ from wattloom.plans.catalogue import dimensions, facility_attributes
 from wattloom.plans.market import stage_market
 from wattloom.plans.quality import DataQualityError
 from wattloom.plans.readings import first_readings
-from wattloom.plans.warehouse import FACTS, WAREHOUSE_KEYS, archive_star, open_warehouse
+from wattloom.plans.stored_marts import FACT_MART, MARTS, open_marts
+from wattloom.plans.warehouse import FACTS, WAREHOUSE_KEYS, archive_star, load_stamp, open_warehouse, stored_warehouse
 from wattloom.session import concurrently, small_table
 from wattloom.sources.inputs import Inputs
-from wattloom.sources.store import MissingTableError, Store
+from wattloom.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-FACT_MART = "fct_facility_interval"
-MARTS = ("dim_facility", FACT_MART, *models.AGGREGATES)
-
 DAILY_OUTPUT_RANGE = """
     WITH totals AS (
         SELECT network_region, interval_date, sum(power_mw) AS total_mw
@@ -84,17 +83,27 @@ def staging_views(warehouse: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return views
 
 
+def _store_mart(store: Store, name: str, rows: DataFrame) -> DataFrame:
+    """Replace a mart, noting which state of the warehouse it shows. The fact mart is stored by date."""
+    draft = store[name].draft(rows, F.col("interval_date") if name == FACT_MART else None)
+    return store[name].publish(draft, **load_stamp(store), built_at=time.time())
+
+
 def _store_fact_mart(store: Store, staged_facts: DataFrame, dimension: DataFrame) -> DataFrame:
-    return store[FACT_MART].replace(models.facility_intervals(staged_facts, lookup_side(dimension)))
+    return _store_mart(store, FACT_MART, models.facility_intervals(staged_facts, lookup_side(dimension)))
+
+
+def _dimension_of(warehouse: Mapping[str, DataFrame]) -> DataFrame:
+    return models.dim_facility(models.stage_facilities(warehouse["facility"], warehouse["fuel_type"]))
 
 
 def build_marts(store: Store, warehouse: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Store the five marts, each read from the stored models before it. Returns all eight models."""
     built = staging_views(warehouse)
-    built["dim_facility"] = store["dim_facility"].replace(models.dim_facility(built["stg_facilities"]))
+    built["dim_facility"] = _store_mart(store, "dim_facility", models.dim_facility(built["stg_facilities"]))
     built[FACT_MART] = _store_fact_mart(store, built["stg_power_emissions"], built["dim_facility"])
     writes = [
-        partial(store[name].replace, model(built[FACT_MART], built["dim_facility"]))
+        partial(_store_mart, store, name, model(built[FACT_MART], built["dim_facility"]))
         for name, model in models.AGGREGATES.items()
     ]
     return built | dict(zip(models.AGGREGATES, concurrently(store.spark, *writes)))
@@ -142,41 +151,39 @@ def run_checks(
     return stored
 
 
-def marts_available(store: Store) -> bool:
-    return store[FACT_MART].exists()
-
-
 def query_marts(store: Store, statement: str) -> DataFrame:
     """Answer a query in which the stored marts go by their names. Other statements are refused."""
-    if not marts_available(store):
-        raise MissingTableError(f"{store.path} has no {FACT_MART}; run marts_build first")
-    for name in MARTS:
-        if store[name].exists():
-            store[name].read().createOrReplaceTempView(name)
+    for name, mart in open_marts(store).items():
+        mart.createOrReplaceTempView(name)
     # Only a query can stand in parentheses, so Spark's parser rejects anything that would write.
     return store.spark.sql(f"(\n{statement.strip().rstrip(';')}\n)")
 
 
 def _store_aggregate(name: str, inputs: Inputs, store: Store) -> DataFrame:
-    """Build one aggregate mart straight from the archive, without numbering and storing the facts first."""
-    facts = models.stage_facts(first_readings(inputs.readings()))
-    facilities = models.market_facilities(facility_attributes(inputs.catalogue()))
-    return store[name].replace(models.AGGREGATES[name](facts, facilities))
+    """Build one aggregate mart from the target's warehouse or, if it has none, straight from the archive."""
+    if warehouse := stored_warehouse(store):
+        facilities = _dimension_of(warehouse)
+        facts = warehouse[FACTS].join(lookup_side(facilities.select("facility_id", "facility_code")), "facility_id")
+    else:
+        facilities = models.market_facilities(facility_attributes(inputs.catalogue()))
+        facts = first_readings(inputs.readings())
+    return _store_mart(store, name, models.AGGREGATES[name](models.stage_facts(facts), facilities))
 
 
 @job
 def mart_dim_facility(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the marts' dimension: the facilities of the five market regions with their fuel attributes."""
-    dims = dimensions(facility_attributes(Inputs(spark, source).catalogue()))
-    return Store(spark, target)["dim_facility"].replace(models.dim_facility(models.stage_facilities(*dims)))
+    store = Store(spark, target)
+    tables = stored_warehouse(store) or dimensions(facility_attributes(Inputs(spark, source).catalogue()))._asdict()
+    return _store_mart(store, "dim_facility", _dimension_of(tables))
 
 
 @job
 def mart_facility_interval(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the fact mart: every facility interval with local time, energy, intensity and attributes."""
-    star = archive_star(Inputs(spark, source))
-    dimension = models.dim_facility(models.stage_facilities(star["facility"], star["fuel_type"]))
-    return _store_fact_mart(Store(spark, target), models.stage_facts(star[FACTS]), dimension)
+    store = Store(spark, target)
+    tables = stored_warehouse(store) or archive_star(Inputs(spark, source))
+    return _store_fact_mart(store, models.stage_facts(tables[FACTS]), _dimension_of(tables))
 
 
 @job
@@ -213,10 +220,11 @@ def marts_test_suite(
     strict: bool = False,
     checks: Sequence[constraints.Check] | None = None,
 ) -> DataFrame:
-    """Run the declared data tests over warehouse, staging and marts, building whatever is missing first."""
+    """Run the declared data tests over warehouse, staging and marts, first building what is missing or stale."""
     store = Store(spark, target)
     warehouse = open_warehouse(Inputs(spark, source), store)
-    stored = store.read_all(MARTS)
+    stamp = load_stamp(store).items()
+    stored = store.read_all(MARTS) if all(stamp <= store[name].progress().items() for name in MARTS) else None
     built = staging_views(warehouse) | stored if stored else build_marts(store, warehouse)
     return run_checks(store, warehouse | built, checks or mart_checks(window), strict)
 
@@ -233,3 +241,14 @@ def marts_adhoc_sql(
     if target is None:
         build_marts(store, archive_star(Inputs(spark, source)))
     return query_marts(store, statement)
+
+
+@job
+def list_mart(
+    spark: SparkSession, source: str, name: str = "agg_region_intensity", period: TimeWindow | None = None
+) -> DataFrame:
+    """List a mart of a refreshed target; ``period`` narrows the fact mart. Sort it with ``--order-by``."""
+    marts = open_marts(Store(spark, source), period)
+    if name not in marts:
+        raise MissingTableError(f"{source} has no mart {name}, only {', '.join(marts)}")
+    return marts[name]

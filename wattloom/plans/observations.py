@@ -14,11 +14,11 @@ from wattloom.functions import times
 from wattloom.functions.columns import first_match, look_up, named
 from wattloom.functions.numbers import parse_number, total
 from wattloom.jobs import job
-from wattloom.operators.lookup import lookup_side
+from wattloom.operators.lookup import attach_in_order
 from wattloom.operators.reshape import computed_once
 from wattloom.plans.catalogue import facility_attributes
-from wattloom.session import concurrently, pin, small_table
-from wattloom.sources.inputs import Inputs
+from wattloom.session import pin, small_table
+from wattloom.sources.inputs import CONSOLIDATED, Inputs
 from wattloom.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -57,19 +57,18 @@ def facility_sums(observations: DataFrame, window: TimeWindow) -> DataFrame:
 
 
 def consolidate(observations: DataFrame, attributes: DataFrame, window: TimeWindow) -> DataFrame:
-    """The wide table: one row per interval and facility, with the facility's attributes.
+    """The wide table in order: one row per interval and facility, with the facility's attributes.
 
-    The narrow sums are checkpointed, so gating, sorting and storing the result parses nothing twice.
+    The narrow sums are sorted before they are widened.
     """
-    sums, facilities = concurrently(
-        observations.sparkSession, lambda: pin(facility_sums(observations, window)), lambda: lookup_side(attributes)
-    )
-    return sums.join(facilities, "facility_code", "left").select(schemas.WIDE.names)
+    sums = facility_sums(observations, window).drop("n_points")
+    in_order = sums.repartitionByRange(*schemas.WIDE_KEY).sortWithinPartitions(*schemas.WIDE_KEY)
+    return attach_in_order(pin(in_order), attributes, "facility_code", schemas.WIDE_KEY).select(schemas.WIDE.names)
 
 
 def store_consolidated(store: Store, wide: DataFrame) -> DataFrame:
-    """Replace the stored wide table, ordered by time and facility."""
-    return store["consolidated"].replace(wide.select(schemas.WIDE.names).orderBy(schemas.WIDE_KEY))
+    """Replace the stored wide table by rows that are in order of time and facility."""
+    return store[CONSOLIDATED].replace(wide.select(schemas.WIDE.names))
 
 
 def dropped_rows(observations: DataFrame, window: TimeWindow) -> DataFrame:

@@ -1,14 +1,19 @@
-"""A first look at the wide table as it is, repeats and null keys included."""
+"""A first look at the wide table as it is, repeats and null keys included.
+
+The jobs take an input folder with an archive, or the target of a load.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattloom import schemas
-from wattloom.domain import MEASURES
+from wattloom.defaults import BACKFILL_WINDOW
+from wattloom.domain import MEASURES, TimeWindow
 from wattloom.functions import fuels, times
 from wattloom.functions.columns import named
 from wattloom.functions.numbers import energy_mwh, positive_part, ratio_or_zero, total
@@ -17,8 +22,10 @@ from wattloom.operators import statistics
 from wattloom.operators.ordering import top_rows
 from wattloom.operators.reshape import fill_grid, non_null_values, union_all
 from wattloom.plans.readings import keyed
-from wattloom.session import small_table
+from wattloom.plans.refresh import load_cache
+from wattloom.session import concurrently, small_table
 from wattloom.sources.inputs import Inputs
+from wattloom.sources.store import Store
 
 HISTOGRAM_BINS = 60
 
@@ -129,6 +136,63 @@ def choices(*sources: tuple[DataFrame, str]) -> DataFrame:
     return values.distinct().withColumn("position", position)
 
 
+def clipped_histograms(wide: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
+    raised = {name: F.when(F.col(name) <= 0, 0.0).otherwise(F.col(name)) for name in MEASURES}
+    return statistics.histograms(wide.withColumns(raised), MEASURES, bins)
+
+
+def column_profile(wide: DataFrame) -> DataFrame:
+    """Per column its missing values and, as fits its type, its distinct values, time range or statistics."""
+
+    def distinct_values(name: str) -> DataFrame:
+        instant = F.col(name) if name == "interval_ts" else F.lit(None).cast("timestamp")
+        figures = named(n_distinct=F.count(name), first_ts=F.min(instant), last_ts=F.max(instant))
+        return wide.select(name).distinct().agg(F.lit(name).alias("column_name"), *figures)
+
+    distinct = union_all(distinct_values(field.name) for field in schemas.WIDE if field.dataType != schemas.DOUBLE)
+    described = statistics.describe(wide, MEASURES).withColumnRenamed("measure", "column_name").drop("n_values")
+    rates = missing_rates(wide, schemas.WIDE.names)
+    return rates.join(distinct, "column_name", "left").join(described, "column_name", "left")
+
+
+# The tables that a full profile stores.
+PROFILES = {
+    "profile_columns": column_profile,
+    "profile_facility_counts": member_counts,
+    "profile_histograms": clipped_histograms,
+    "profile_technology_shares": shares_by_technology,
+    "profile_region_totals": totals_by_region,
+    "profile_diurnal_power": typical_power,
+    "profile_thermal_correlation": power_emissions_correlation,
+}
+
+
+@job
+def wide_table_profile(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Store every profile of the wide table in one run, and return that of its columns."""
+    wide, store = Inputs(spark, source).readings(), Store(spark, target)
+
+    def stored(name: str) -> DataFrame:
+        return store[name].replace(PROFILES[name](wide))
+
+    return concurrently(spark, *[partial(stored, name) for name in PROFILES])[0]
+
+
+@job
+def consolidated_profile(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    window: TimeWindow = BACKFILL_WINDOW,
+    strict: bool = False,
+) -> DataFrame:
+    """Load cached responses and profile the wide table as it was stored. If the gate fails, the result is empty."""
+    store = Store(spark, target)
+    if load_cache(Inputs(spark, source), store, window, strict).gate.failed:
+        return column_profile(small_table(spark, [], schemas.WIDE)).limit(0)
+    return wide_table_profile(spark, store.path, store.path)
+
+
 @job
 def dataset_shape(spark: SparkSession, source: str) -> DataFrame:
     """Report the size, time range and exact distinct counts of the wide table."""
@@ -156,8 +220,7 @@ def measure_statistics(spark: SparkSession, source: str) -> DataFrame:
 @job
 def measure_histograms(spark: SparkSession, source: str, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Count power and emissions in equal-width bins, with negative values raised to 0."""
-    raised = {name: F.when(F.col(name) <= 0, 0.0).otherwise(F.col(name)) for name in MEASURES}
-    return statistics.histograms(Inputs(spark, source).readings().withColumns(raised), MEASURES, bins)
+    return clipped_histograms(Inputs(spark, source).readings(), bins)
 
 
 @job

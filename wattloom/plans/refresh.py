@@ -16,20 +16,22 @@ from pyspark.sql import functions as F
 
 from wattloom import schemas
 from wattloom.defaults import BACKFILL_WINDOW
-from wattloom.domain import TimeWindow
+from wattloom.domain import MEASURES, TimeWindow
 from wattloom.jobs import job
+from wattloom.operators.lookup import attach_in_order
+from wattloom.operators.ordering import number_rows
 from wattloom.plans import marts
 from wattloom.plans.catalogue import dimensions, facility_attributes, facility_units
-from wattloom.plans.observations import consolidate, store_consolidated
+from wattloom.plans.observations import facility_sums, store_consolidated
 from wattloom.plans.quality import GateReport, run_gate
 from wattloom.plans.readings import geocode
 from wattloom.plans.responses import files_of, read_observations
-from wattloom.plans.warehouse import FACTS, WAREHOUSE_TABLES, store_warehouse, unnumbered_star, with_obs_ids
-from wattloom.session import concurrently, pin, small_table
-from wattloom.sources.inputs import Inputs
+from wattloom.plans.warehouse import FACTS, WAREHOUSE_TABLES, star, store_warehouse
+from wattloom.session import concurrently, small_table
+from wattloom.sources.inputs import CONSOLIDATED, Inputs
 from wattloom.sources.store import Store
 
-ASSETS = ("catalogue_units", "consolidated", *WAREHOUSE_TABLES, *marts.MARTS)
+ASSETS = ("catalogue_units", CONSOLIDATED, *WAREHOUSE_TABLES, *marts.MARTS)
 
 _LOADED_FACT = schemas.record(
     obs_id=schemas.LONG,
@@ -51,21 +53,30 @@ class Load(NamedTuple):
     tables: dict[str, DataFrame]
 
 
-def load_cache(inputs: Inputs, store: Store, window: TimeWindow) -> Load:
-    """Parse, consolidate, geocode and gate the window's responses; store them only if the gate passes."""
-    attributes, observations = concurrently(
-        inputs.spark, lambda: pin(facility_attributes(inputs.catalogue())), lambda: read_observations(inputs, window)
-    )
-    wide = geocode(consolidate(observations, attributes, window))
-    gate, dims = concurrently(inputs.spark, lambda: run_gate(wide, window), lambda: dimensions(attributes))
+def load_cache(inputs: Inputs, store: Store, window: TimeWindow, strict: bool = False) -> Load:
+    """Parse, consolidate, geocode and gate the window's responses; store them only if the gate passes.
+
+    The narrow sums are sorted and numbered once. That order serves both the wide table and ``obs_id``.
+    """
+
+    def numbered_sums() -> DataFrame:
+        sums = facility_sums(read_observations(inputs, window), window).drop("n_points")
+        return number_rows(sums, schemas.WIDE_KEY, "obs_id").rows
+
+    dims, sums = concurrently(inputs.spark, lambda: dimensions(facility_attributes(inputs.catalogue())), numbered_sums)
+    wide = geocode(attach_in_order(sums, dims.facility, "facility_code", schemas.WIDE_KEY))
+    gate = run_gate(wide, window)
+    if strict:
+        gate.require_pass()
     if gate.failed:
         return Load(gate, {})
+    facts = wide.select("obs_id", "facility_id", "interval_ts", *MEASURES)
     consolidated, warehouse = concurrently(
         inputs.spark,
         lambda: store_consolidated(store, wide),
-        lambda: with_obs_ids(unnumbered_star(wide, dims, inputs.market())),
+        lambda: store_warehouse(store, star(dims, facts, inputs.market())),
     )
-    return Load(gate, {"consolidated": consolidated, **store_warehouse(store, warehouse)})
+    return Load(gate, {CONSOLIDATED: consolidated, **warehouse})
 
 
 def _size(rows: DataFrame) -> tuple[int, int | None]:
@@ -99,9 +110,7 @@ def raw_to_warehouse(
     If the quality gate fails, stored tables stay as they are and the result is empty, or, if
     ``strict``, an error.
     """
-    load = load_cache(Inputs(spark, source), Store(spark, target), window)
-    if strict:
-        load.gate.require_pass()
+    load = load_cache(Inputs(spark, source), Store(spark, target), window, strict)
     if load.gate.failed:
         return small_table(spark, [], _LOADED_FACT)
     return load.tables[FACTS].join(geocode(load.tables["facility"]), "facility_id").select(_LOADED_FACT.names)

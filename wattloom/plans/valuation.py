@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.domain import HOUR
+from wattloom.domain import HOUR, TimeWindow
 from wattloom.functions import times
 from wattloom.functions.columns import named
 from wattloom.functions.fuels import RENEWABLE_GROUPS
@@ -13,8 +13,7 @@ from wattloom.functions.numbers import positive_part, ratio_if_positive, total,
 from wattloom.jobs import job
 from wattloom.operators.timeline import with_earlier
 from wattloom.plans.market import market_timeline
-from wattloom.plans.readings import market_readings
-from wattloom.sources.inputs import Inputs
+from wattloom.plans.stored_marts import open_reports
 
 # Below this much energy, a price per MWh would be rounding noise.
 MIN_CAPTURE_MWH = 1e-6
@@ -82,24 +81,24 @@ def regional_mix(rows: DataFrame, market: DataFrame) -> DataFrame:
     )
 
 
-def _inputs(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
-    inputs = Inputs(spark, source)
-    return market_readings(inputs.readings()), inputs.market()
+def _inputs(spark: SparkSession, source: str, period: TimeWindow | None) -> tuple[DataFrame, DataFrame]:
+    data = open_reports(spark, source, period)
+    return data.rows, data.market()
 
 
 @job
-def facility_market_value(spark: SparkSession, source: str) -> DataFrame:
+def facility_market_value(spark: SparkSession, source: str, period: TimeWindow | None = None) -> DataFrame:
     """Value each facility's output at its region's spot price, and compare the captured with the mean price."""
-    return market_values(*_inputs(spark, source))
+    return market_values(*_inputs(spark, source, period))
 
 
 @job
-def storage_value_daily(spark: SparkSession, source: str) -> DataFrame:
+def storage_value_daily(spark: SparkSession, source: str, period: TimeWindow | None = None) -> DataFrame:
     """Report the daily charging, discharging and trading margin of batteries and pumps."""
-    return storage_days(*_inputs(spark, source))
+    return storage_days(*_inputs(spark, source, period))
 
 
 @job
-def mix_against_market(spark: SparkSession, source: str) -> DataFrame:
+def mix_against_market(spark: SparkSession, source: str, period: TimeWindow | None = None) -> DataFrame:
     """Align each region's generation mix with its demand and price, to show the evening ramp."""
-    return regional_mix(*_inputs(spark, source))
+    return regional_mix(*_inputs(spark, source, period))

@@ -23,12 +23,13 @@ from wattloom.plans.quality import DataQualityError
 from wattloom.plans.readings import first_readings
 from wattloom.session import concurrently, pin, small_table
 from wattloom.sources.inputs import Inputs
-from wattloom.sources.store import MissingTableError, Store, row_counts
+from wattloom.sources.store import StaleTableError, Store, row_counts
 
 log = logging.getLogger(__name__)
 
 FACTS = "facility_power_emissions"
-WAREHOUSE_TABLES = ("fuel_type", "facility", FACTS, "market_price_demand")
+MARKET = "market_price_demand"
+WAREHOUSE_TABLES = ("fuel_type", "facility", FACTS, MARKET)
 
 # Parquet enforces no keys, so every load is audited against these before it is published.
 WAREHOUSE_KEYS = (
@@ -41,21 +42,14 @@ WAREHOUSE_KEYS = (
     constraints.not_null(f"{FACTS}.facility_id"),
     constraints.not_null(f"{FACTS}.interval_ts"),
     constraints.relationships(f"{FACTS}.facility_id", "facility.facility_id"),
-    constraints.not_null("market_price_demand.interval_ts"),
+    constraints.not_null(f"{MARKET}.interval_ts"),
 )
 FACT_GRAIN = constraints.unique(f"{FACTS}.facility_id+interval_ts")
 
 
-def unnumbered_star(wide: DataFrame, dims: Dimensions, market: DataFrame) -> dict[str, DataFrame]:
-    """The four warehouse tables by name, but without ``obs_id``. ``wide`` has one row per interval and facility."""
-    ids = lookup_side(dims.facility.select("facility_code", "facility_id"))
-    facts = wide.join(ids, "facility_code").select("facility_id", "interval_ts", *MEASURES)
-    return dict(zip(WAREHOUSE_TABLES, (dims.fuel_type, dims.facility, facts, market.drop("line_no"))))
-
-
-def with_obs_ids(star: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Complete ``unnumbered_star``: its facts are numbered from 1 in order of time and facility."""
-    return {**star, FACTS: number_rows(star[FACTS], ["interval_ts", "facility_id"], "obs_id").rows}
+def star(dims: Dimensions, facts: DataFrame, market: DataFrame) -> dict[str, DataFrame]:
+    """The four warehouse tables by name. Market rows keep their ``line_no``, which says which revises which."""
+    return dict(zip(WAREHOUSE_TABLES, (dims.fuel_type, dims.facility, facts, market)))
 
 
 def store_warehouse(store: Store, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -84,12 +78,15 @@ def store_warehouse(store: Store, tables: Mapping[str, DataFrame]) -> dict[str,
 
 def _unnumbered_archive(inputs: Inputs) -> dict[str, DataFrame]:
     dims = dimensions(facility_attributes(inputs.catalogue()))
-    return unnumbered_star(first_readings(inputs.readings()), dims, inputs.market())
+    ids = lookup_side(dims.facility.select("facility_code", "facility_id"))
+    facts = first_readings(inputs.readings()).join(ids, "facility_code")
+    return star(dims, facts.select("facility_id", "interval_ts", *MEASURES), inputs.market())
 
 
 def archive_star(inputs: Inputs) -> dict[str, DataFrame]:
-    """The warehouse tables as the archive of readings makes them, before they are stored."""
-    return with_obs_ids(_unnumbered_archive(inputs))
+    """The warehouse tables as the archive makes them, with facts numbered from 1 by time and facility."""
+    tables = _unnumbered_archive(inputs)
+    return {**tables, FACTS: number_rows(tables[FACTS], ["interval_ts", "facility_id"], "obs_id").rows}
 
 
 def load_archive(inputs: Inputs, store: Store) -> dict[str, DataFrame]:
@@ -102,11 +99,17 @@ def stored_warehouse(store: Store) -> dict[str, DataFrame] | None:
     Each load hands out new surrogate keys, so tables that come from different loads are refused.
     """
     tables = store.read_all(WAREHOUSE_TABLES)
-    if tables and len({store[name].progress().get("load_id") for name in tables} - {None}) > 1:
-        raise MissingTableError(f"the last load of {store.path} did not finish; run it again")
+    if tables and len({store[name].progress().get("load_id") for name in tables}) > 1:
+        raise StaleTableError(f"the last load of {store.path} did not finish; run it again")
     return tables
 
 
+def load_stamp(store: Store) -> dict:
+    """What tells one state of the warehouse from another. Tables derived from it are published with this."""
+    progress = store[FACTS].progress()
+    return {name: progress.get(name) for name in ("load_id", "last_obs_id")}
+
+
 def open_warehouse(inputs: Inputs, store: Store) -> dict[str, DataFrame]:
     """The stored warehouse tables. A store that lacks any is loaded from the archive first."""
     return stored_warehouse(store) or load_archive(inputs, store)

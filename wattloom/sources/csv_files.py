@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 _DIALECT = {"header": "true", "encoding": "UTF-8", "escape": '"', "timeZone": "UTC"}
@@ -21,9 +22,18 @@ def read_export(spark: SparkSession, paths: list[str], schema: StructType) -> Da
     return reader.csv(paths, enforceSchema=False, mode="FAILFAST")
 
 
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether some line leaves a quoted field open. All cores search, and stop at the first such line."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_by_header(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read another tool's CSV: the columns in its header, in any order, with their declared types."""
-    options = {**_DIALECT, "multiLine": "true"}
+    """Read another tool's CSV: the columns in its header, in any order, with their declared types.
+
+    Large files are split among tasks, unless records span lines and so cannot be told apart from the middle.
+    """
+    options = {**_DIALECT, "multiLine": _has_quoted_line_breaks(spark, path)}
     header = spark.read.options(**options).csv(path).columns
     fields = [schema[name] if name in schema.names else StructField(name, StringType()) for name in header]
     return spark.read.schema(StructType(fields)).options(**options).csv(path, enforceSchema=False)

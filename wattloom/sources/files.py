@@ -37,10 +37,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._system.exists(self._entry(name))
 
-    def file_size(self, name: str) -> int | None:
-        """The size of a plain file in bytes; None for a folder."""
-        status = self._system.getFileStatus(self._entry(name))
-        return status.getLen() if status.isFile() else None
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files of a folder."""
+        return self._system.getContentSummary(self._entry(name)).getLength()
 
     def _glob(self, pattern: str):
         return self._system.globStatus(self._hadoop_path(f"{literal_glob(self.path)}/{pattern}")) or []

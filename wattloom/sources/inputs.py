@@ -3,6 +3,8 @@
 Each input is ``<name>.parquet`` (a file or a folder of files) or, failing that, the form in which
 it is delivered: a JSON document for the catalogue, a folder of JSON files for cached responses,
 and ``<name>.csv`` for the rest. NaN becomes null here, so no job has to think about it.
+
+The target of a load can be an input folder too: its stored wide table then stands in for the archive.
 """
 
 from __future__ import annotations
@@ -14,12 +16,16 @@ from pyspark.sql.types import DoubleType, StructType
 
 from wattloom import schemas
 from wattloom.operators.ordering import number_rows
-from wattloom.session import fill_in_defaults, small_table
+from wattloom.session import small_table
 from wattloom.sources import csv_files
 from wattloom.sources.files import Folder, literal_glob
+from wattloom.sources.store import Store, Table
 
-# A well-compressed file of this size holds far more JSON than one task should parse.
-_SMALL_FILE_BYTES = 32 * 2**20
+CONSOLIDATED = "consolidated"
+# The column of a stream that names the file in which a row landed.
+LANDED_IN = "landed_in"
+# A well-compressed table of this size holds far more JSON than one task should parse.
+_SMALL_TABLE_BYTES = 32 * 2**20
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -36,10 +42,10 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def read_catalogue_document(spark: SparkSession, path: str) -> DataFrame:
-    """The catalogue from a JSON document; an entry's number is its place in the ``data`` list."""
-    document = spark.read.schema(schemas.CATALOGUE_DOCUMENT).json(path, multiLine=True, mode="FAILFAST")
-    entries = document.select(F.posexplode("data").alias("place", "entry"))
-    return entries.select((F.col("place") + 1).cast("long").alias("entry_no"), "entry.*")
+    """The catalogue from a JSON document, or a folder of them. Entries are numbered by file and place in ``data``."""
+    documents = spark.read.schema(schemas.CATALOGUE_DOCUMENT).json(path, multiLine=True, mode="FAILFAST")
+    entries = documents.select("_metadata.file_path", F.posexplode("data").alias("place", "entry"))
+    return number_rows(entries, ["file_path", "place"], "entry_no").rows.select("entry_no", "entry.*")
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -61,7 +67,6 @@ class Inputs:
     """The tables of one input folder, with their declared schemas."""
 
     def __init__(self, spark: SparkSession, path: str):
-        fill_in_defaults(spark)
         self.spark = spark
         self.folder = Folder(spark, path)
 
@@ -82,7 +87,14 @@ class Inputs:
             return self._parquet(name, schemas.RESPONSE_FILE).select("file_name")
         if not self.folder.has(name):
             return small_table(self.spark, [], "file_name string")
-        return self.spark.read.format("binaryFile").load(self._path(name)).select("_metadata.file_name")
+        return self._listing(name)
+
+    def empty_response_names(self, name: str = "series_payloads") -> DataFrame:
+        """The empty files of a cache folder, for which Spark's readers make no row."""
+        if self._is_parquet(name):
+            return small_table(self.spark, [], "file_name string")
+        filled = self.spark.read.format("binaryFile").load(self._path(name)).select("_metadata.file_name")
+        return self._listing(name).join(filled, "file_name", "left_anti")
 
     def market_responses(self) -> DataFrame:
         """The name and body of each cached response with prices and demand."""
@@ -92,16 +104,36 @@ class Inputs:
         """One row per unit, metric and interval, all in text, as delivered."""
         return self._table("unit_observations", schemas.OBSERVATION)
 
+    def consolidated(self) -> Table | None:
+        """The wide table that a load stored in this folder, unless the folder has an archive."""
+        table = Store(self.spark, self.folder.path)[CONSOLIDATED]
+        return table if not self.has("facility_readings") and table.exists() else None
+
     def readings(self) -> DataFrame:
-        """The archive of wide facility rows; ``line_no`` is their order of arrival."""
+        """The archive of wide facility rows; ``line_no`` is their order of arrival.
+
+        The rows of a stored wide table have distinct keys and arrived together, as line 0.
+        """
+        if stored := self.consolidated():
+            return conform(stored.read().withColumn("line_no", F.lit(0).cast("long")), schemas.READING)
         return self._table("facility_readings", schemas.READING)
 
     def readings_as_stored(self) -> DataFrame:
         """The archive with just the columns that it really has."""
         if self._is_parquet("facility_readings"):
             return self.spark.read.parquet(self._path("facility_readings.parquet"))
+        if stored := self.consolidated():
+            return stored.read()
         return csv_files.read_by_header(self.spark, self._path("facility_readings.csv"), schemas.READING)
 
+    def unnumbered_exports(self) -> DataFrame | None:
+        """If the archive has no ``line_no`` of its own: its rows, numbered in file order, with their ``file_path``."""
+        rows = self.readings_as_stored()
+        if "line_no" in rows.columns:
+            return None
+        with_file = StructType(list(schemas.READING)).add("file_path", schemas.TEXT)
+        return conform(_in_file_order(rows.select("*", "_metadata.file_path")), with_file)
+
     def market(self) -> DataFrame:
         """Price and demand per region and interval; empty if the folder has no market export."""
         return self._optional_table("market_series", schemas.MARKET)
@@ -124,8 +156,13 @@ class Inputs:
         stream = self._parquet_stream("live_messages", schemas.DELIVERY, files_per_batch)
         return self._spread(stream, "live_messages", "arrival_no")
 
-    def reading_stream(self, files_per_batch: int | None = None) -> DataFrame:
-        return conform(self._parquet_stream("facility_readings", schemas.READING, files_per_batch), schemas.READING)
+    def landed_deliveries(self) -> DataFrame:
+        """A stream whose batches hold all messages that have landed, with ``LANDED_IN``."""
+        return self._spread(self._landed("live_messages", schemas.DELIVERY), "live_messages", "arrival_no")
+
+    def landed_readings(self) -> DataFrame:
+        """A stream whose batches hold all archive rows that have landed, with ``LANDED_IN``."""
+        return self._landed("facility_readings", schemas.READING)
 
     def series_response_stream(self, files_per_batch: int | None = None) -> DataFrame:
         name = "series_payloads"
@@ -151,6 +188,14 @@ class Inputs:
         # A stream accepts a single file only when it is named by a pattern.
         return file_stream(self.spark, files_per_batch).schema(schema).parquet(f"{self._path(name)}.{{parquet}}")
 
+    def _landed(self, name: str, schema: StructType) -> DataFrame:
+        rows = self._parquet_stream(name, schema, None).withColumn(LANDED_IN, F.xxhash64("_metadata.file_path"))
+        return conform(rows, StructType(list(schema)).add(LANDED_IN, schemas.LONG))
+
+    def _listing(self, name: str) -> DataFrame:
+        paths = self.spark.read.format("binaryFile").load(self._path(name)).inputFiles()
+        return small_table(self.spark, [(path.rpartition("/")[2],) for path in paths], "file_name string")
+
     def _table(self, name: str, schema: StructType) -> DataFrame:
         if self._is_parquet(name):
             return conform(self._parquet(name, schema), schema)
@@ -168,11 +213,11 @@ class Inputs:
         if self._is_parquet(name):
             return self._spread(self._parquet(name, schemas.RESPONSE_FILE), name, "file_name")
         # Spark applies filters on the file name to the listing, so unwanted files are never opened.
-        return _named_bodies(self.spark.read.text(self._path(name), wholetext=True))
+        filled = _named_bodies(self.spark.read.text(self._path(name), wholetext=True))
+        return filled.unionByName(self.empty_response_names(name).withColumn("body", F.lit("")))
 
     def _spread(self, rows: DataFrame, name: str, key: str) -> DataFrame:
-        """Share one small file's JSON among all cores. Larger inputs have enough splits as they are."""
-        size = self.folder.file_size(f"{name}.parquet") if self._is_parquet(name) else None
-        if size is None or size > _SMALL_FILE_BYTES:
+        """Share a small table's JSON among all cores. Larger inputs have enough splits as they are."""
+        if not self._is_parquet(name) or self.folder.size(f"{name}.parquet") > _SMALL_TABLE_BYTES:
             return rows
         return rows.repartition(self.spark.sparkContext.defaultParallelism, key)

@@ -11,28 +11,34 @@ A table may be stored by *period*, usually the UTC date, so that a job reads and
 from __future__ import annotations
 
 from collections import Counter, deque
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattloom.operators.lookup import key_side
 from wattloom.operators.reshape import union_all
-from wattloom.session import scratch_folder
+from wattloom.session import pin, scratch_folder
 from wattloom.sources import csv_files
 from wattloom.sources.files import KEPT_VERSIONS, Folder, Journal, literal_glob
 
-# A period that appends have scattered over this many folders is merged into one.
+# So many folders of one period and generation are packed into one of the next, so a row is copied only a few times.
 MAX_FOLDERS_PER_PERIOD = 32
 _PERIOD = "period"
 _ROWS = "rows"
+_PACKED = "-packed"
 
 
 class MissingTableError(LookupError):
     """A table has not been built in this folder, or its build was not finished."""
 
 
+class StaleTableError(MissingTableError):
+    """Tables that refer to each other do not come from the same load."""
+
+
 @dataclass(frozen=True)
 class Version:
     """One state of a table."""
@@ -47,6 +53,11 @@ def _period_of(folder: str) -> str:
     return folder.partition(f"/{_PERIOD}=")[2]
 
 
+def _tier_of(folder: str) -> tuple[str, int]:
+    """A folder's period, and how often its rows have been packed."""
+    return _period_of(folder), folder.split("/")[0].count(_PACKED)
+
+
 def _writes_of(*versions: Version | None) -> set[str]:
     """The top-level folders, one per write, from which the versions take rows."""
     return {name.split("/")[0] for version in versions if version for name in version.folders}
@@ -73,6 +84,14 @@ class Table:
         version = self.current()
         return version.progress if version else {}
 
+    def records_pattern(self) -> str:
+        """A pattern under which one file appears for every new version, so that a stream can follow the table."""
+        return f"{literal_glob(self._journal.folder.path)}/[0-9]*.json"
+
+    def periods(self) -> list[str]:
+        """The periods that have rows, in the order of their names."""
+        return sorted(set(map(_period_of, self.current().folders)))
+
     def unused_folders(self) -> list[str]:
         """The folders that hold no current row: earlier versions, and drafts that are or were being written."""
         in_use = _writes_of(self.current())
@@ -99,9 +118,9 @@ class Table:
         version = self.current()
         return rows.unionByName(self.read(periods, version), allowMissingColumns=True) if version else rows
 
-    def draft(self, rows: DataFrame, period: Column | None = None, csv: bool = False) -> Version:
+    def draft(self, rows: DataFrame, period: Column | None = None, csv: bool = False, generation: int = 0) -> Version:
         """Write rows, in one folder per ``period`` if given, without showing them to readers yet."""
-        name = self.folder.new_name(_ROWS)
+        name = self.folder.new_name(_ROWS + _PACKED * generation)
         # A report of a few literal rows stays in one file, and so in its order.
         rows = rows.coalesce(1) if rows.isLocal() else rows
         writer = rows.write if period is None else rows.withColumn(_PERIOD, period).write.partitionBy(_PERIOD)
@@ -128,23 +147,61 @@ class Table:
 
     def append(self, rows: DataFrame, period: Column | None = None, **progress) -> DataFrame:
         """Add rows and return the whole table."""
-        stored = self._extend(self.draft(rows, period), set(), progress)
-        folder_counts = Counter(map(_period_of, self._recent[-1].folders))
-        scattered = [name for name, count in folder_counts.items() if name and count >= MAX_FOLDERS_PER_PERIOD]
-        return self.replace_periods(self.read(scattered), period) if scattered else stored
+        self._swap([], self.draft(rows, period), progress)
+        return self._pack(period)
+
+    def merge(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
+        period: Column,
+        **progress,
+    ) -> int:
+        """Add rows that have distinct keys, and return how many met a stored row. ``combine`` makes one of the two.
+
+        Only folders that hold such a key are written again, and their other rows pass through unshuffled.
+        """
+        version, keys, met = self.current(), list(keys), {}
+        if version:
+            rows = pin(rows)
+            [(periods,)] = rows.agg(period_names(period)).collect()
+            wanted = key_side(rows, keys)
+            folder = F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+)/[^/]+$", 1).alias("folder")
+            holders = self.read(periods, version).select(*keys, folder).join(wanted, keys, "left_semi")
+            met = dict(holders.groupBy("folder").count().collect())
+        if met:
+            stored = self.read(version=replace(version, folders=list(met)))
+            combined = combine(stored.join(wanted, keys, "left_semi").unionByName(rows))
+            rows = stored.join(wanted, keys, "left_anti").unionByName(clustered_by(combined, period))
+        self._swap(met, self.draft(rows if met else clustered_by(rows, period), period), progress)
+        self._pack(period)
+        return sum(met.values())
 
     def replace_periods(
         self, rows: DataFrame, period: Column, expired: Iterable[str | int] = (), **progress
     ) -> DataFrame:
         """Replace the periods that occur in ``rows``, drop the ``expired`` ones, and return the whole table."""
         draft = self.draft(clustered_by(rows, period), period)
-        return self._extend(draft, {*map(_period_of, draft.folders), *map(str, expired)}, progress)
+        gone = {*map(_period_of, draft.folders), *map(str, expired)}
+        stored = self.current() or draft
+        return self._swap([name for name in stored.folders if _period_of(name) in gone], draft, progress)
 
-    def _extend(self, draft: Version, dropped_periods: set[str], progress: dict) -> DataFrame:
+    def _swap(self, dropped: Iterable[str], draft: Version, progress: dict) -> DataFrame:
         stored = self.current() or replace(draft, folders=[])
-        kept = [name for name in stored.folders if _period_of(name) not in dropped_periods]
+        kept = sorted({*stored.folders} - {*dropped}, key=_period_of)
         return self.publish(replace(stored, folders=kept + draft.folders), **progress)
 
+    def _pack(self, period: Column | None) -> DataFrame:
+        version = self._recent[-1]
+        tiers = Counter(map(_tier_of, version.folders))
+        full = [name for name in version.folders if tiers[_tier_of(name)] >= MAX_FOLDERS_PER_PERIOD]
+        if period is None or not full:
+            return self.read(version=version)
+        rows = clustered_by(self.read(version=replace(version, folders=full)), period)
+        self._swap(full, self.draft(rows, period, generation=1 + max(_tier_of(name)[1] for name in full)), {})
+        return self._pack(period)
+
 
 class Store:
     """A target folder with one table per name: ``store["facility"].read()``."""

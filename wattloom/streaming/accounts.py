@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,16 +20,16 @@ from wattloom.functions import times
 from wattloom.functions.numbers import energy_mwh
 from wattloom.jobs import job
 from wattloom.operators.dedupe import first_per_key
-from wattloom.operators.lookup import lookup_side, without_stored_keys
+from wattloom.operators.lookup import key_side, lookup_side, without_stored_keys
 from wattloom.operators.ordering import number_rows
 from wattloom.plans import responses
 from wattloom.plans.observations import facility_sums
-from wattloom.plans.warehouse import FACTS, open_warehouse
+from wattloom.plans.warehouse import FACTS, load_stamp, open_warehouse
 from wattloom.session import pin
 from wattloom.sources.inputs import Inputs
-from wattloom.sources.store import Store, Table, clustered_by, period_names
+from wattloom.sources.store import StaleTableError, Store, Table, clustered_by, period_names
 from wattloom.streaming import messages
-from wattloom.streaming.runner import DRAIN, Pace, for_each_batch, holds_batch
+from wattloom.streaming.runner import DRAIN, Pace, for_each_batch, for_each_range, holds_batch
 
 COUNTED_READINGS = "counted_readings"
 HOURLY_TOTALS = "hourly_region_totals"
@@ -41,47 +42,71 @@ def first_arrivals(records: DataFrame) -> DataFrame:
     return first_per_key(records.withColumnRenamed("event_time", "interval_ts"), schemas.WIDE_KEY, "arrival_no")
 
 
+def _stored_around(rows: DataFrame, table: Table) -> DataFrame:
+    """The table's rows in the hours that pinned ``rows`` span. Only the rows' own days are opened."""
+    hour = F.unix_micros(times.period_start("interval_ts", HOUR))
+    span = F.min(hour), F.max(hour) + times.micros(HOUR) - 1
+    [(days, *ends)] = rows.agg(period_names(times.utc_date("interval_ts")), *span).collect()
+    first, last = (F.timestamp_micros(F.lit(end).cast("long")) for end in ends)
+    return table.read(days).where(F.col("interval_ts").between(first, last))
+
+
 def not_yet_stored(rows: DataFrame, table: Table, key: Sequence[str]) -> DataFrame:
-    """The rows whose key the table lacks. Only the rows' own days, and times, of the table are read."""
-    if not table.exists():
-        return rows
+    """The rows whose key the table lacks."""
     rows = pin(rows)
-    micros = F.unix_micros("interval_ts")
-    [(days, *ends)] = rows.agg(period_names(times.utc_date("interval_ts")), F.min(micros), F.max(micros)).collect()
-    span = F.col("interval_ts").between(*[F.timestamp_micros(F.lit(end).cast("long")) for end in ends])
-    return without_stored_keys(rows, table.read(days).where(span), key)
+    return without_stored_keys(rows, _stored_around(rows, table), key)
 
 
 def add_to_sums(table: Table, rows: DataFrame, key: Sequence[str], batch_id: int) -> None:
     """Add a batch's amounts, once, to those stored under the same key, whose first column is a time."""
-    if holds_batch(table, batch_id):
-        return
-    day = times.utc_date(key[0])
-    days: list[str] = []
-    if table.exists():
-        rows = pin(rows)
-        [(days,)] = rows.agg(period_names(day)).collect()
-    sums = [F.sum(name).alias(name) for name in rows.columns if name not in key]
-    table.replace_periods(table.read_with(rows, days).groupBy(*key).agg(*sums), day, batch_id=batch_id)
+    if not holds_batch(table, batch_id):
+        sums = [F.sum(name).alias(name) for name in rows.columns if name not in key]
+        table.merge(rows, key, lambda both: both.groupBy(*key).agg(*sums), times.utc_date(key[0]), batch_id=batch_id)
+
+
+def _hourly_totals(readings: DataFrame) -> DataFrame:
+    return readings.groupBy(times.period_start("interval_ts", HOUR).alias("hour_start"), "network_region").agg(
+        F.count("*").alias("n_readings"),
+        F.sum(energy_mwh("power_mw")).alias("energy_mwh"),
+        F.sum("emissions_tco2e").alias("emissions_tco2e"),
+    )
+
+
+def _update_hours(totals: Table, counted: Table, firsts: DataFrame, batch_id: int) -> None:
+    """Add new readings to their hours. An hour in which a counted reading is displaced is summed afresh."""
+    hour = times.period_no("interval_ts", HOUR)
+    corrected = F.collect_set(F.when(F.isnotnull("displaced"), hour))
+    [(days, hours)] = firsts.agg(period_names(times.utc_date("interval_ts")), corrected).collect()
+    readings = firsts.drop("displaced")
+    if hours:
+        earlier = _stored_around(firsts.where("displaced IS NOT NULL"), counted).where(hour.isin(hours))
+        readings = first_per_key(readings.unionByName(earlier), schemas.WIDE_KEY, "arrival_no")
+    rows = _hourly_totals(readings)
+    if totals.exists():
+        rows = rows.unionByName(totals.read(days).where(~times.period_no("hour_start", HOUR).isin(hours)))
+    sums = rows.groupBy(*rows.columns[:2]).agg(*[F.sum(name).alias(name) for name in rows.columns[2:]])
+    totals.replace_periods(sums, times.utc_date("hour_start"), batch_id=batch_id)
 
 
 def account_hours(store: Store, records: DataFrame, batch_id: int) -> None:
-    """Count a batch's new readings into the hourly totals.
+    """Count a batch's readings into the hourly totals, unless one with a lower ``arrival_no`` was counted.
 
-    The totals go first: until the readings are listed as counted, a replay finds the same new ones.
+    The totals go first: until the readings are listed as counted, a replay finds the same ones.
     """
-    counted = store[COUNTED_READINGS]
+    counted, totals = store[COUNTED_READINGS], store[HOURLY_TOTALS]
     if holds_batch(counted, batch_id):
         return
-    fresh = pin(not_yet_stored(first_arrivals(records), counted, schemas.WIDE_KEY))
-    hours = fresh.groupBy(times.period_start("interval_ts", HOUR).alias("hour_start"), "network_region").agg(
-        F.count("*").alias("n_readings"),
-        F.sum(energy_mwh("power_mw")).alias("energy_mwh"),
-        F.sum("emissions_tco2e").alias("emissions_tco2e"),
-    )
-    add_to_sums(store[HOURLY_TOTALS], hours, ["hour_start", "network_region"], batch_id)
+    firsts = pin(first_arrivals(records))
+    if counted.exists():
+        rivals = _stored_around(firsts, counted).join(key_side(firsts, schemas.WIDE_KEY), schemas.WIDE_KEY, "left_semi")
+        lowest = rivals.groupBy(schemas.WIDE_KEY).agg(F.min("arrival_no").alias("displaced"))
+        firsts = pin(firsts.join(lowest, schemas.WIDE_KEY, "left").where("displaced IS NULL OR arrival_no < displaced"))
+    else:
+        firsts = firsts.withColumn("displaced", F.lit(None))
+    if not holds_batch(totals, batch_id):
+        _update_hours(totals, counted, firsts, batch_id)
     day = times.utc_date("interval_ts")
-    counted.append(clustered_by(fresh.select(schemas.WIDE_KEY), day), day, batch_id=batch_id)
+    counted.append(clustered_by(firsts.drop("displaced"), day), day, batch_id=batch_id)
 
 
 def write_back(facts: Table, facility_ids: DataFrame, records: DataFrame) -> None:
@@ -95,6 +120,29 @@ def write_back(facts: Table, facility_ids: DataFrame, records: DataFrame) -> Non
         facts.append(rows, times.utc_date("interval_ts"), last_obs_id=last)
 
 
+def _write_back_to_load(inputs: Inputs, store: Store, load_id: str, pace: Pace) -> DataFrame:
+    """Follow the messages for one load of the warehouse. Every load has its own keys, and so its own stream."""
+    ids = lookup_side(store["facility"].read().select("facility_code", "facility_id"))
+
+    def step(deliveries: DataFrame, _: int) -> None:
+        if load_stamp(store)["load_id"] != load_id:
+            raise StaleTableError(f"{store.path} was loaded again")
+        write_back(store[FACTS], ids, messages.timed_records(deliveries, *MEASURES))
+
+    name = f"{FACTS}-{load_id}"
+    return for_each_range(inputs.landed_deliveries(), F.col("arrival_no"), step, store, name, pace, keeps=FACTS)
+
+
+def _list_empty_files(inputs: Inputs, table: Table, window: TimeWindow) -> None:
+    """Add to the unreadable files the empty ones, which never reach a batch."""
+    empty = responses.files_of(inputs.empty_response_names(), window)
+    if table.exists():
+        empty = empty.join(table.read(), "file_name", "left_anti")
+    if not empty.isEmpty():
+        responses.warn_about(empty, "empty files")
+        table.append(empty)
+
+
 def ingest_files(store: Store, owners: DataFrame, window: TimeWindow, files: DataFrame, batch_id: int) -> None:
     """Parse a batch of response files, list the unreadable ones and add the rest to the stored sums."""
     series = pin(responses.unit_series(responses.files_of(files, window), owners))
@@ -119,12 +167,22 @@ def stream_hourly_region_totals(
 
 @job
 def stream_write_back(spark: SparkSession, source: str, target: str | None = None, pace: Pace = DRAIN) -> DataFrame:
-    """Insert streamed readings that the warehouse lacks into its fact table, and return the inserted facts."""
+    """Insert streamed readings that the warehouse lacks into its fact table, and return the inserted facts.
+
+    The messages that have landed are taken in order of ``arrival_no``, whatever their files. When the warehouse
+    is loaded again, the stream starts over and restores its facts under the new keys.
+    """
     inputs, store = Inputs(spark, source), Store(spark, target)
-    ids = lookup_side(open_warehouse(inputs, store)["facility"].select("facility_code", "facility_id"))
-    records = messages.timed_records(inputs.delivery_stream(pace.files_per_batch), *MEASURES)
-    facts = for_each_batch(records, lambda batch, _: write_back(store[FACTS], ids, batch), store, FACTS, pace)
-    return facts.where(F.col("obs_id") > store[FACTS].progress()["last_loaded_obs_id"])
+    while True:
+        open_warehouse(inputs, store)
+        load_id = load_stamp(store)["load_id"]
+        try:
+            facts = _write_back_to_load(inputs, store, load_id, pace)
+        except StreamingQueryException:
+            if load_stamp(store)["load_id"] == load_id:
+                raise
+        else:
+            return facts.where(F.col("obs_id") > store[FACTS].progress()["last_loaded_obs_id"])
 
 
 @job
@@ -137,5 +195,6 @@ def stream_payload_ingest(
 ) -> DataFrame:
     """Consolidate cached response files as they land, so that a long backfill never parses a file twice."""
     inputs, store = Inputs(spark, source), Store(spark, target)
+    _list_empty_files(inputs, store[UNREADABLE_FILES], window)
     step = partial(ingest_files, store, responses.unit_owners(inputs.catalogue()), window)
     return for_each_batch(inputs.series_response_stream(pace.files_per_batch), step, store, INGESTED_SUMS, pace)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from wattloom.operators.ordering import top_rows
 from wattloom.operators.reshape import non_null_values, union_all
 from wattloom.plans.catalogue import facility_attributes
 from wattloom.plans.market import TRAILING_SPAN
-from wattloom.session import small_table
+from wattloom.session import pin, small_table
 from wattloom.sources.inputs import Inputs
 from wattloom.sources.store import Store, row_counts
 from wattloom.streaming.runner import DRAIN, Pace
@@ -138,10 +138,15 @@ class Viewer:
     def _chosen(self, rows: DataFrame) -> DataFrame:
         return rows.where(is_chosen("network_region", self.regions) & is_chosen("fueltech_id", self.technologies))
 
+    @cached_property
+    def _catalogued_places(self) -> DataFrame:
+        """Rolled up once for the life of the stream, not for every panel and batch."""
+        return pin(facility_attributes(self.inputs.catalogue()).select("facility_code", "lat", "lon"))
+
     def snapshot(self) -> DataFrame:
         """Missing coordinates come from the stored facility table, or from the catalogue if there is none."""
         stored = self.store["facility"]
-        facilities = stored.read() if stored.exists() else facility_attributes(self.inputs.catalogue())
+        facilities = stored.read() if stored.exists() else self._catalogued_places
         return place(self._chosen(self.store[LATEST.table].read()), facilities)
 
     def history(self) -> DataFrame:

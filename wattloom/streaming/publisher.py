@@ -3,29 +3,30 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from datetime import UTC, datetime
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattloom import schemas
 from wattloom.defaults import FIRST_PUBLISH_MARK
-from wattloom.domain import MEASURES, utc
+from wattloom.domain import INTERVAL, MEASURES, utc
 from wattloom.functions import times
 from wattloom.functions.columns import all_of, named
 from wattloom.jobs import job
 from wattloom.operators.dedupe import last_per_key
-from wattloom.operators.ordering import number_rows, running_sums, with_previous
+from wattloom.operators.lookup import lookup_side
+from wattloom.operators.ordering import Numbered, number_rows, running_sums, with_previous
 from wattloom.plans.readings import keyed
-from wattloom.session import concurrently
+from wattloom.session import concurrently, pin
 from wattloom.sources.files import Journal
-from wattloom.sources.inputs import Inputs
+from wattloom.sources.inputs import Inputs, file_stream
 from wattloom.sources.store import Store, Table, Version
 from wattloom.sources.topic import Topic
 from wattloom.streaming import messages
-from wattloom.streaming.runner import DRAIN, Pace, for_each_batch, holds_batch
+from wattloom.streaming.runner import DRAIN, Pace, for_each_range, holds_batch, run
 
 log = logging.getLogger(__name__)
 
@@ -33,8 +34,12 @@ READINGS_TOPIC = "readings_topic"
 PUBLISH_MARKS = "publish_marks"
 CHANGES_TOPIC = "changes_topic"
 LAST_VALUES = "last_published_values"
+LATE_READINGS = "late_readings"
+# Sums of unit values differ in their last digits by the order of adding, which is no change worth a message.
+SUM_DECIMALS = 6
 
 PUBLICATION_ORDER = [*schemas.WIDE_KEY, "line_no"]
+_SERIES_ORDER = ("interval_ts", "line_no")
 
 
 def _current_mark(marks: Journal, topic: Topic) -> dict:
@@ -68,12 +73,24 @@ def _is_after(mark: dict) -> Column:
     return (time >= last) & ((time > last) | rest)
 
 
+def _earliest_intervals(readings: DataFrame, n_rows: int) -> DataFrame:
+    """The readings of as many intervals as it takes to have ``n_rows``. The window sees one row per interval."""
+    sizes = readings.groupBy(times.period_no("interval_ts", INTERVAL).alias("number")).count()
+    filled = sizes.withColumn("so_far", F.sum("count").over(Window.orderBy("number"))).where(F.col("so_far") >= n_rows)
+    [(last,)] = filled.agg(F.min("number")).collect()
+    if last is None:
+        return readings
+    return readings.where(F.col("interval_ts") < F.timestamp_micros(F.lit((last + 1) * times.micros(INTERVAL))))
+
+
 def publish_after_mark(readings: DataFrame, topic: Topic, marks: Journal, limit: int | None = None) -> int:
     """Send the readings newer than the mark in time order, move the mark, and return how many were sent.
 
     If ``limit`` ends the run inside an interval, the mark says after which row, so the rest follows next time.
     """
     unsent = keyed(readings).where(_is_after(_current_mark(marks, topic)))
+    if limit is not None:
+        unsent = _earliest_intervals(unsent, limit)
     sent_before = topic.receipt()["last_seq"]
     numbered, waiting = number_rows(unsent, PUBLICATION_ORDER, "seq", after=sent_before)
     last_seq = waiting if limit is None else min(waiting, sent_before + limit)
@@ -93,50 +110,94 @@ def publish_after_mark(readings: DataFrame, topic: Topic, marks: Journal, limit:
     return receipt["messages"]
 
 
-def with_changed(readings: DataFrame, order: tuple[str, ...] = ("interval_ts", "line_no")) -> DataFrame:
+def with_changed(readings: DataFrame, decimals: int | None = None) -> DataFrame:
     """Add ``changed``: whether a reading is its facility's first, or differs from the one before it."""
-    linked = with_previous(readings, ["facility_code"], order, MEASURES)
-    same = F.isnotnull("previous") & all_of(F.equal_null(name, f"previous.{name}") for name in MEASURES)
+
+    def compared(name: str) -> Column:
+        return F.col(name) if decimals is None else F.round(name, decimals)
+
+    linked = with_previous(readings, ["facility_code"], _SERIES_ORDER, MEASURES)
+    same = F.isnotnull("previous") & all_of(compared(name).eqNullSafe(compared(f"previous.{name}")) for name in MEASURES)
     return linked.select(*readings.columns, (~same).alias("changed"))
 
 
-def publish_changes(topic: Topic, last_values: Table, readings: DataFrame, batch_id: int) -> None:
-    """Send a batch's changed readings and remember each facility's last values.
+class ChangeFeed:
+    """A topic of changed readings, with each facility's last values.
 
-    The stored values join the batch as its oldest rows. They are replaced only after the send, so a
-    replay compares with the same values, and the topic's receipt tells it not to send again.
+    Sending a segment is what makes a batch count. Its receipt names the last values that go with it, so a
+    publisher that stopped right after the send finds them there.
     """
-    if holds_batch(last_values, batch_id):
-        return
-    order = ("is_new", "interval_ts", "line_no")
-    rows = last_values.read_with(keyed(readings).withColumn("is_new", F.lit(True))).fillna({"is_new": False})
-
-    def send() -> int:
-        receipt = topic.receipt()
-        if receipt.get("batch_id", -1) >= batch_id:
-            return receipt["last_seq"]
-        changes = with_changed(rows, order).where("changed AND is_new").select(schemas.READING.names)
-        numbered, last_seq = number_rows(changes, PUBLICATION_ORDER, "seq", after=receipt["last_seq"])
-        if last_seq > receipt["last_seq"]:
-            topic.send(numbered.withColumn("payload", messages.encoded()), last_seq, batch_id=batch_id)
-        return last_seq
-
-    def draft_last_values() -> tuple[Version, str | None]:
-        newest = last_per_key(rows.select("facility_code", *order, *MEASURES), ["facility_code"], F.struct(*order))
-        draft = last_values.draft(newest.drop("is_new"))
-        [(latest_time,)] = last_values.read(version=draft).agg(times.iso_text(F.max("interval_ts"))).collect()
-        return draft, latest_time
-
-    total_published, (version, high_water) = concurrently(readings.sparkSession, send, draft_last_values)
-    last_values.publish(version, batch_id=batch_id, last_event_ts=high_water, total_published=total_published)
-
-
-def run_change_publisher(inputs: Inputs, store: Store, pace: Pace = DRAIN) -> Topic:
-    """Follow the archive and publish its changes. Files must land in time order; a batch is sorted."""
-    topic = Topic(store.spark, store / CHANGES_TOPIC)
-    step = partial(publish_changes, topic, store[LAST_VALUES])
-    for_each_batch(inputs.reading_stream(pace.files_per_batch), step, store, LAST_VALUES, pace)
-    return topic
+
+    def __init__(self, store: Store, decimals: int | None = None):
+        self.topic = Topic(store.spark, store / CHANGES_TOPIC)
+        self.last_values, self._late, self._decimals = store[LAST_VALUES], store[LATE_READINGS], decimals
+        receipt = self.topic.receipt()
+        if receipt.get("batch_id", -1) > self.last_values.progress().get("batch_id", -1):
+            self.last_values.publish(Version(**receipt["last_values"]))
+
+    def _in_time(self, readings: DataFrame, batch_id: int) -> DataFrame:
+        """The readings that come after their facility's last one. The others are stored and reported."""
+        if not self.last_values.exists():
+            return readings
+        place = F.struct(*_SERIES_ORDER)
+        reached = lookup_side(self.last_values.read().select("facility_code", place.alias("reached")))
+        placed = readings.join(reached, "facility_code", "left")
+        late = placed.where(place <= F.col("reached")).select(readings.columns)
+        if not holds_batch(self._late, batch_id) and (n_late := late.count()):
+            log.warning("%d readings landed after later ones were published; see %s", n_late, self._late.folder.path)
+            self._late.append(late, times.utc_date("interval_ts"), batch_id=batch_id)
+        return placed.where(F.isnull("reached") | (place > F.col("reached"))).select(readings.columns)
+
+    def publish(self, readings: DataFrame, batch_id: int) -> None:
+        """Send a batch's changed readings. The stored values join the batch as each facility's oldest row."""
+        if holds_batch(self.last_values, batch_id):
+            return
+        rows = self.last_values.read_with(self._in_time(keyed(readings), batch_id).withColumn("is_new", F.lit(True)))
+        sent_before = self.topic.receipt()["last_seq"]
+
+        def number_changes() -> Numbered:
+            changes = with_changed(rows, self._decimals).where("changed AND is_new").select(schemas.READING.names)
+            return number_rows(pin(changes), PUBLICATION_ORDER, "seq", after=sent_before)
+
+        def draft_last_values() -> tuple[Version, str | None]:
+            series = rows.select("facility_code", *_SERIES_ORDER, *MEASURES)
+            draft = self.last_values.draft(last_per_key(series, ["facility_code"], F.struct(*_SERIES_ORDER)))
+            [(latest_time,)] = self.last_values.read(version=draft).agg(times.iso_text(F.max("interval_ts"))).collect()
+            return draft, latest_time
+
+        (numbered, last_seq), (draft, high_water) = concurrently(rows.sparkSession, number_changes, draft_last_values)
+        progress = {"batch_id": batch_id, "last_event_ts": high_water, "total_published": last_seq}
+        version = replace(draft, progress=progress)
+        if last_seq > sent_before:
+            envelopes = numbered.withColumn("payload", messages.encoded())
+            self.topic.send(envelopes, last_seq, batch_id=batch_id, last_values=vars(version))
+        self.last_values.publish(version)
+
+
+def _publish_consolidated(inputs: Inputs, feed: ChangeFeed, until: datetime | None) -> None:
+    """Publish the stored wide table's intervals from the high-water mark up to ``until``."""
+    progress = feed.last_values.progress()
+    waiting = inputs.readings().where(_is_after(progress))
+    if until:
+        waiting = waiting.where(F.col("interval_ts") < times.instant(until))
+    if not waiting.isEmpty():
+        feed.publish(waiting, progress.get("batch_id", -1) + 1)
+
+
+def run_change_publisher(inputs: Inputs, store: Store, pace: Pace = DRAIN, until: datetime | None = None) -> Topic:
+    """Publish the changes in an archive as its files land, or in a stored wide table as loads replace it."""
+    if consolidated := inputs.consolidated():
+        feed = ChangeFeed(store, SUM_DECIMALS)
+        _publish_consolidated(inputs, feed, until)
+        if pace.every:
+            loads = file_stream(store.spark, None).text(consolidated.records_pattern()).writeStream
+            run(loads.foreachBatch(lambda *_: _publish_consolidated(inputs, feed, until)), store, "loads", pace)
+    elif until:
+        raise ValueError("only a stored wide table can be published up to a given time")
+    else:
+        feed = ChangeFeed(store)
+        for_each_range(inputs.landed_readings(), F.unix_micros("interval_ts"), feed.publish, store, LAST_VALUES, pace)
+    return feed.topic
 
 
 def sent_messages(topic: Topic, *fields: str) -> DataFrame:
@@ -177,9 +238,16 @@ def publish_new_readings(
 
 
 @job
-def publish_change_feed(spark: SparkSession, source: str, target: str | None = None, pace: Pace = DRAIN) -> DataFrame:
-    """Publish only the readings whose power or emissions changed; return them as read back from the topic."""
-    topic = run_change_publisher(Inputs(spark, source), Store(spark, target), pace)
+def publish_change_feed(
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = DRAIN, until: datetime | None = None
+) -> DataFrame:
+    """Publish only the readings whose power or emissions changed; return them as read back from the topic.
+
+    All rows that have landed go out in time order, whatever their files. A row that lands only after a later one
+    of its facility was published is kept in ``late_readings`` instead. If ``source`` is the target of a load,
+    its wide table is published, optionally just the intervals before ``until``.
+    """
+    topic = run_change_publisher(Inputs(spark, source), Store(spark, target), pace, until)
     sent = sent_messages(topic, "event_time", "facility_code", *MEASURES)
     return sent.select("line_no", times.parse_instant("event_time").alias("interval_ts"), "facility_code", *MEASURES)
 

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wattloom.defaults import BACKFILL_WINDOW, RELAY_PAUSE
+from wattloom.domain import TimeWindow
 from wattloom.jobs import job
+from wattloom.plans.refresh import load_cache
 from wattloom.sources.inputs import Inputs
 from wattloom.sources.store import Store
 from wattloom.sources.topic import Topic
+from wattloom.streaming import messages
 from wattloom.streaming.publisher import CHANGES_TOPIC, run_change_publisher
 from wattloom.streaming.runner import DRAIN, Pace
 from wattloom.streaming.subscriber import COUNTERS, HISTORY, LATEST, subscribe
@@ -32,3 +38,28 @@ def live_relay(spark: SparkSession, source: str, target: str | None = None, pace
     store = Store(spark, target)
     run_change_publisher(Inputs(spark, source), store, pace)
     return subscribe_to_topic(spark, store / CHANGES_TOPIC, store.path, pace)
+
+
+@job
+def raw_to_live(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    window: TimeWindow = BACKFILL_WINDOW,
+    pause_at: datetime = RELAY_PAUSE,
+    strict: bool = False,
+) -> DataFrame:
+    """Load cached responses, publish the wide table's changes, and return the messages as a subscriber decodes them.
+
+    The publisher stops before ``pause_at`` and is started again from what it stored. If the gate fails, nothing
+    is published and the result is empty.
+    """
+    store = Store(spark, target)
+    passed = not load_cache(Inputs(spark, source), store, window, strict).gate.failed
+    if passed:
+        for until in (pause_at, None):
+            run_change_publisher(Inputs(spark, store.path), Store(spark, store.path), until=until)
+        subscribe_to_topic(spark, store / CHANGES_TOPIC, store.path)
+    received = messages.decode(Topic(spark, store / CHANGES_TOPIC).read())
+    received = received.select("seq", "event_time", "facility_code", *messages.FACILITY_FIELDS)
+    return received if passed else received.limit(0)

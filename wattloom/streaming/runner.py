@@ -10,11 +10,14 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wattloom.session import small_table
-from wattloom.sources.store import Store, Table
+from wattloom.sources.files import Journal
+from wattloom.sources.inputs import LANDED_IN
+from wattloom.sources.store import Store, Table, clustered_by
 
 BatchStep = Callable[[DataFrame, int], None]
 
@@ -54,6 +57,42 @@ def for_each_batch(
     return table.read()
 
 
+def _range_ends(landed: DataFrame, key: Column, files_per_batch: int | None) -> list[int]:
+    """Keys that cut the rows into ranges of about ``files_per_batch`` files' worth each."""
+    if not files_per_batch:
+        return []
+    ranges = -(-landed.select(LANDED_IN).distinct().count() // files_per_batch)
+    if ranges < 2:
+        return []
+    [(ends,)] = landed.agg(F.percentile_approx(key, [part / ranges for part in range(1, ranges)])).collect()
+    return sorted(set(ends or []))
+
+
+def for_each_range(
+    stream: DataFrame, key: Column, step: BatchStep, store: Store, name: str, pace: Pace, keeps: str | None = None
+) -> DataFrame:
+    """Like ``for_each_batch``, but the batches ascend in a numeric ``key``, however the rows lie in their files.
+
+    The stream must deliver all that has landed at once. If the pace asks for smaller batches, those rows are
+    staged in ranges of the key. The ranges are recorded first, so a restart goes on with the same ones.
+    """
+    plans, staged = Journal(store.spark, store / f"_streams/{name}_ranges"), store[f"_streams/{name}_staged"]
+
+    def feed(landed: DataFrame, batch_id: int) -> None:
+        rows, plan = landed.drop(LANDED_IN), plans.latest() or {"end": batch_id}
+        if plan.get("batch_id") != batch_id:
+            if ends := _range_ends(landed, key, pace.files_per_batch):
+                number = plan["end"] + F.size(F.filter(F.lit(ends), lambda end: end < key))
+                staged.publish(staged.draft(clustered_by(rows, number), number))
+            plan = {"batch_id": batch_id, "staged": bool(ends), "next": plan["end"], "end": plan["end"] + len(ends) + 1}
+            plans.add(plan)
+        for number in range(plan["next"], plan["end"]):
+            step(staged.read([number]) if plan["staged"] else rows, number)
+            plans.add({**plan, "next": number + 1})
+
+    return for_each_batch(stream, feed, store, name, pace, keeps)
+
+
 def holds_batch(table: Table, batch_id: int) -> bool:
     """Whether this batch is a replay of the last one that the table took in."""
     last = table.progress().get("batch_id")
