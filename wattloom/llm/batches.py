@@ -11,11 +11,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from wattloom.llm.tables import spare_name
-
 SLICE_BYTES = 2**20
 # Charged to every row, so that a slice of tiny texts has a bounded number of rows too.
 _ROW_BYTES = 512
@@ -52,13 +50,6 @@ def per_text(
     return over_slices.asNondeterministic()(as_bytes(text))
 
 
-def with_fields(rows: DataFrame, record: Column) -> DataFrame:
-    """Add the fields of a struct as columns, evaluating it once."""
-    name = spare_name()
-    rows = rows.withColumn(name, record)
-    return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
-
-
 def records(**fields: Any) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
 

@@ -21,8 +21,9 @@ import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.batches import lists, per_text, records, share, slices, with_fields
+from wattloom.llm.batches import lists, per_text, records, share, slices
 from wattloom.llm.bpe_automaton import TokenAutomaton
+from wattloom.llm.tables import with_fields
 
 _REMEMBERED_WORDS, _LONGEST_REMEMBERED = 400_000, 40
 

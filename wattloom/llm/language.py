@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.llm.batches import SLICE_BYTES, as_bytes, per_text, share, text_slices, with_fields
+from wattloom.llm.batches import SLICE_BYTES, as_bytes, per_text, share, text_slices
 from wattloom.llm.language_model import (
     NGRAM_BITS,
     NGRAM_LENGTHS,
@@ -20,6 +20,7 @@ from wattloom.llm.language_model import (
     script_table,
 )
 from wattloom.llm.letters import Letters, folding_table
+from wattloom.llm.tables import with_fields
 
 _BUCKETS = 2**NGRAM_BITS
 # Each language's n-gram shares are blended with this much of the mean of all languages.

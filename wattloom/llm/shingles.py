@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
-from wattloom.llm.batches import lists, per_text, records, with_fields
+from wattloom.llm.batches import lists, per_text, records
+from wattloom.llm.tables import with_fields
 
 SHINGLE_WORDS = 5
 _STEP = np.uint64(0x9E3779B97F4A7C15)
