@@ -14,61 +14,67 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm.batches import lists, per_text, records
-from wattloom.llm.shingles import hash_runs, hash_words
 from wattloom.llm.spans import merge_spans, replace_spans
 from wattloom.llm.tables import spare_name, stored
+from wattloom.llm.words import Words, hash_each, hash_runs
 from wattloom.operators.lookup import lookup_side
 
 # The number of line feeds between two words that ends a unit.
 _BREAKS = {"line": 1, "paragraph": 2}
+_UTF8_CONTINUATIONS = bytes(range(0x80, 0xC0))
+
+
+def _smallest_in_windows(hashes: np.ndarray, window: int) -> np.ndarray:
+    """For every ``window`` consecutive hashes, the place of the first smallest. Each pass doubles the reach."""
+    keys, reach = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64), 1
+    while reach < window:
+        step = min(reach, window - reach)
+        keys, reach = np.minimum(keys[:-step], keys[step:]), reach + step
+    return keys.astype(np.uint32).astype(np.intp)
 
 
 @dataclass(frozen=True)
 class _Cutter:
+    """Cuts texts into units. Its two methods return each unit's first word, end in the data, and digest."""
+
     breaks: int
     min_words: int
     passage_words: int | None
 
-    def _passages(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """First word, last word and digest of the run with the smallest hash in every stretch of a passage's length."""
-        width = max(1, self.passage_words * 2 // 3)
-        runs = hash_runs(words, width)
-        stretches = sliding_window_view(runs, self.passage_words - width + 1)
-        first = stretches.argmin(axis=1) + np.arange(len(stretches))
-        first = first[np.diff(first, prepend=-1) != 0]
-        return first, first + width - 1, runs[first]
-
-    def _units(self, text: bytes) -> np.ndarray:
-        """Three rows: start, end and digest of every unit."""
-        codes = np.frombuffer(text, np.uint8)
-        codes = codes[codes & 0xC0 != 0x80]
-        is_space = (codes == 32) | (codes - 9 <= 4)
-        starts, ends = np.flatnonzero(np.diff(is_space, prepend=True, append=True)).reshape(-1, 2).T
-        words = hash_words(text.decode(errors="replace").lower().encode().split())
-        if len(words) != len(starts):
-            return self._units(text.decode(errors="replace").encode())
-
-        feeds_before = np.searchsorted(np.flatnonzero(codes == 10), starts)
-        bounds = np.append(np.flatnonzero(np.diff(feeds_before, prepend=-self.breaks) >= self.breaks), len(words))
+    def _lines(self, words: Words, hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, ...]:
+        feeds_before = np.bincount(np.searchsorted(words.starts, np.flatnonzero(words.data == 10)))
+        bounds = np.union1d(np.flatnonzero(feeds_before >= self.breaks), words.bounds)
         long_enough = np.diff(bounds) >= self.min_words
         first, after = bounds[:-1][long_enough], bounds[1:][long_enough]
-        digests = hash_words([words[start:end].tobytes() for start, end in zip(first, after, strict=True)])
         # A whole unit takes the white space after it along, so that no empty line is left in its place.
-        units = np.stack([starts[first], np.append(starts, len(codes))[after], digests.view(np.int64)])
-        if self.passage_words is None or len(words) < self.passage_words:
-            return units
-        first, last, digests = self._passages(words)
-        return np.hstack([units, [starts[first], ends[last], digests.view(np.int64)]])
+        ends = np.minimum(np.append(words.starts, len(words.data))[after], words.offsets[text[first] + 1] - 1)
+        return first, ends, hash_each([hashes[start:end] for start, end in zip(first.tolist(), after.tolist())])
+
+    def _passages(self, words: Words, hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, ...]:
+        """In every stretch of a passage's length, the run of two thirds of it that has the smallest hash."""
+        width = max(1, self.passage_words * 2 // 3)
+        runs, text_at_end = hash_runs(hashes, width), text[self.passage_words - 1 :]
+        stretches = np.flatnonzero(text[: len(text_at_end)] == text_at_end)
+        first = _smallest_in_windows(runs, self.passage_words - width + 1)[stretches]
+        first = first[np.diff(first, prepend=-1) != 0]
+        return first, words.ends[first + width - 1], runs[first]
 
     def __call__(self, texts: list[bytes]) -> pa.Array:
-        units = [self._units(text) for text in texts]
-        start, end, digest = np.hstack(units)
-        return lists(records(start=start, end=end, digest=digest), [found.shape[1] for found in units])
+        decoded = [text.decode(errors="replace") for text in texts]
+        hashes = Words.of([text.lower().encode() for text in decoded]).hashes()
+        # With one byte left of every character, places in the data are code points.
+        words = Words.of([text.encode().translate(None, _UTF8_CONTINUATIONS) for text in decoded])
+        text = words.texts()
+        kinds = [self._lines] if self.passage_words is None else [self._lines, self._passages]
+        units = [np.concatenate(field) for field in zip(*(find(words, hashes, text) for find in kinds), strict=True)]
+        first, ends, digests = (field[np.argsort(units[0], kind="stable")] for field in units)
+        origin = words.offsets[text[first]]
+        spans = records(start=words.starts[first] - origin, end=ends - origin, digest=digests.view(np.int64))
+        return lists(spans, np.bincount(text[first], minlength=len(texts)))
 
 
 def remove_repeats(

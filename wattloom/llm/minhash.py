@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm import linking
-from wattloom.llm.batches import as_bytes
+from wattloom.llm.batches import as_bytes, text_slices
 from wattloom.llm.linking import BLOCK_SETS, SIMILARITY, Threshold, overlaps
-from wattloom.llm.shingles import SHINGLE_WORDS, hash_words, shingle_set, shingle_sets
+from wattloom.llm.shingles import SHINGLE_WORDS, hash_sets, shingle_sets
 from wattloom.llm.tables import stored
+from wattloom.llm.words import hash_each
 
 PERMUTATIONS = 128
 _VALUE = np.dtype(">u4")
@@ -23,28 +24,30 @@ _SHINGLES_PER_STEP = 512
 
 @dataclass(frozen=True)
 class _Permutations:
-    """Multiply-add-shift functions, a universal family: the high 32 bits of ``a * x + b`` modulo 2 ** 64."""
+    """Universal hash functions ``a * x + b`` modulo 2 ** 32. With ``a`` odd, each permutes the 32-bit values."""
 
     factors: np.ndarray
     offsets: np.ndarray
+    band_weights: np.ndarray
 
     @classmethod
     def draw(cls, count: int, seed: int) -> _Permutations:
         """The parameters are hashes of the seed, so fingerprints stay comparable across NumPy versions."""
-        factors, offsets = hash_words([b"%d/%d" % (seed, no) for no in range(2 * count)]).reshape(count, 2).T
-        return cls(factors | np.uint64(1), offsets.copy())
+        factors, offsets, weights = hash_each([b"%d/%d" % (seed, no) for no in range(3 * count)]).reshape(count, 3).T
+        return cls(factors.astype(np.uint32) | 1, offsets.astype(np.uint32), weights | 1)
 
     def signature(self, shingles: np.ndarray) -> np.ndarray:
-        least = np.full(len(self.factors), np.iinfo(np.uint64).max, np.uint64)
-        for start in range(0, len(shingles), _SHINGLES_PER_STEP):
-            permuted = shingles[start : start + _SHINGLES_PER_STEP, None] * self.factors
+        values = (shingles >> 32).astype(np.uint32)
+        least = np.full(len(self.factors), 2**32 - 1, np.uint32)
+        for start in range(0, len(values), _SHINGLES_PER_STEP):
+            permuted = values[start : start + _SHINGLES_PER_STEP, None] * self.factors
             permuted += self.offsets
             np.minimum(least, permuted.min(axis=0), out=least)
-        return least >> np.uint64(32)
+        return least
 
     def band_keys(self, shingles: np.ndarray, bands: int) -> np.ndarray:
-        """One hash per band. Every position has its own factor, so different bands get different keys."""
-        terms = self.signature(shingles) * self.factors + self.offsets
+        """One 64-bit hash per band. Every position has its own weight, so different bands get different keys."""
+        terms = self.signature(shingles) * self.band_weights
         return terms[: len(terms) // bands * bands].reshape(bands, -1).sum(axis=1)
 
 
@@ -57,8 +60,8 @@ def fingerprint(text: str, permutations: int = PERMUTATIONS, width: int = SHINGL
 
     @F.arrow_udf("binary")
     def minhash(texts: pa.Array) -> pa.Array:
-        signatures = (family.signature(shingle_set(each.as_py(), width)) for each in texts)
-        return pa.array([signature.astype(_VALUE).tobytes() for signature in signatures], pa.binary())
+        sets = (shingles for rows in text_slices(texts) for shingles in hash_sets(texts[rows].to_pylist(), width))
+        return pa.array([family.signature(shingles).astype(_VALUE).tobytes() for shingles in sets], pa.binary())
 
     return minhash(as_bytes(text))
 

@@ -16,45 +16,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.llm.batches import per_text, share
-from wattloom.llm.shingles import hash_runs, hash_words
 from wattloom.llm.tables import labelled_sample, spare_name
+from wattloom.llm.words import Words, hash_runs
 
 # The families of terms: the number of terms in each, and its weight in a document's vector.
-_FAMILIES = {"words": (512, 0.35), "shapes": (256, 1.0), "lengths": (16, 0.7), "repeats": (4, 1.0), "size": (8, 0.5)}
+_FAMILIES = {"words": (512, 0.35), "shapes": (256, 1.0), "lengths": (16, 0.7), "repeats": (3, 1.0), "size": (8, 0.5)}
 _TERMS = sum(count for count, _ in _FAMILIES.values())
-_BYTE_CLASSES = bytes.maketrans(
+_CLASS_OF_BYTE = bytes.maketrans(
     (ascii_lowercase + ascii_uppercase + digits).encode() + bytes(range(128, 256)),
     b"a" * 26 + b"A" * 26 + b"0" * 10 + b"a" * 128,
 )
 _BLOCK_CELLS = 2**21
 
 
-def _term_counts(text: bytes) -> np.ndarray:
-    split = text.split()
-    words = hash_words(split)
-    lengths = np.fromiter(map(len, split), np.int64, len(split))
-    classes, ends = np.frombuffer(b"".join(split).translate(_BYTE_CLASSES), np.uint8), np.cumsum(lengths)
-    # A shape is the class of a word's first character and of its last two.
-    shapes = classes[ends - lengths] * 31 + classes[ends - np.minimum(lengths, 2)] * 7 + classes[ends - 1]
-    stutters = np.count_nonzero(words[1:] == words[:-1])
-    phrases = np.sort(hash_runs(words, 3))
-    echoes = np.count_nonzero(phrases[1:] == phrases[:-1])
-    counts = {
-        "words": np.bincount((words % _FAMILIES["words"][0]).astype(np.intp), minlength=_FAMILIES["words"][0]),
-        "shapes": np.bincount(shapes, minlength=_FAMILIES["shapes"][0]),
-        "lengths": np.bincount(np.minimum(lengths, _FAMILIES["lengths"][0]) - 1, minlength=_FAMILIES["lengths"][0]),
-        "repeats": [stutters, echoes, len(phrases) - echoes, text.count(b"\n")],
-        "size": np.arange(_FAMILIES["size"][0]) == min(len(split).bit_length(), _FAMILIES["size"][0] - 1),
-    }
-    return np.concatenate([counts[family] for family in _FAMILIES])
+def _repeats(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Per word: 1 if it repeats the word before it, else 2 if it starts a phrase that its text has again, else 0."""
+    in_own_text = hashes + text.view(np.uint64)
+    phrases = hash_runs(in_own_text, 3)
+    order = np.argsort(phrases)
+    kinds = np.zeros(len(hashes), np.intp)
+    again = np.flatnonzero(np.diff(phrases[order]) == 0)
+    kinds[order[again]] = kinds[order[again + 1]] = 2
+    kinds[1:][np.diff(in_own_text) == 0] = 1
+    return kinds
 
 
 def term_vectors(texts: list[bytes]) -> np.ndarray:
     """The square roots of the terms' shares of their families, which gives each family a fixed length."""
-    sizes, weights = map(np.array, zip(*_FAMILIES.values(), strict=True))
-    counts = np.stack([_term_counts(text) for text in texts])
-    totals = np.maximum(np.add.reduceat(counts, np.cumsum(sizes) - sizes, axis=1), 1)
-    return np.sqrt(counts * np.repeat(weights**2 / totals, sizes, axis=1)).astype(np.float16)
+    words, classes = Words.of(texts), np.frombuffer(_CLASS_OF_BYTE, np.uint8)
+    hashes, text, lengths = words.hashes(), words.texts(), words.ends - words.starts
+    # A shape is the class of a word's first character and of its last two.
+    first, penultimate, last = (classes[words.data[at]] for at in (words.starts, words.ends - 2, words.ends - 1))
+    occurrences = {
+        "words": (text, (hashes % _FAMILIES["words"][0]).astype(np.intp)),
+        "shapes": (text, first * 31 + np.where(lengths > 1, penultimate, last) * 7 + last),
+        "lengths": (text, lengths - 1),
+        "repeats": (text, _repeats(hashes, text)),
+        "size": (np.arange(len(texts)), np.frexp(np.diff(words.bounds))[1]),
+    }
+    parts = []
+    for family, (size, weight) in _FAMILIES.items():
+        rows, terms = occurrences[family]
+        counts = np.bincount(rows * size + np.minimum(terms, size - 1), minlength=len(texts) * size).reshape(-1, size)
+        parts.append(weight * np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)))
+    return np.hstack(parts).astype(np.float16)
 
 
 def _embed(terms: np.ndarray, centre: np.ndarray, axes: np.ndarray) -> np.ndarray:
@@ -108,7 +113,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000,
 def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 15, name: str = "score") -> DataFrame:
     """Add the vote, from 0 to 1, of the ``neighbours`` examples nearest to the whole text.
 
-    With few examples the square root of their number vote. Null texts are scored as empty ones, by the examples
+    At most half the square root of the examples vote. Null texts are scored as empty ones, by the examples
     most like them. Every row is compared exactly with every example, on its own and without a shuffle.
     """
     shared = share(docs.sparkSession, model)

@@ -8,47 +8,41 @@ and whole sets are identified by 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from xxhash import xxh3_64_intdigest
 
 from wattloom.llm.batches import lists, per_text, records
 from wattloom.llm.tables import with_fields
+from wattloom.llm.words import Words, hash_each, hash_runs
 
 SHINGLE_WORDS = 5
-_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def hash_words(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-
-
-def hash_runs(words: np.ndarray, width: int) -> np.ndarray:
-    """One hash for every run of ``width`` word hashes, or for all of them if they are fewer."""
-    count = max(len(words) - width + 1, 1)
-    runs = words[:count].copy()
-    for offset in range(1, min(width, len(words))):
-        runs *= _STEP
-        runs += words[offset : offset + count]
-    return runs
-
-
-def shingle_set(text: bytes, width: int) -> np.ndarray:
-    """The distinct shingle hashes of a text, ascending."""
-    shingles = np.sort(hash_runs(hash_words(text.lower().split()), width))
-    return np.concatenate([shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]]])
+def hash_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
+    """The distinct shingle hashes of each text, ascending."""
+    words = Words.of([text.lower() for text in texts])
+    hashes = words.hashes()
+    runs, sets = hash_runs(hashes, width), []
+    for start, end in pairwise(words.bounds.tolist()):
+        if end - start < width:
+            sets.append(hash_runs(hashes[start:end], width))
+        else:
+            shingles = np.sort(runs[start : end - width + 1])
+            sets.append(shingles[np.concatenate([[True], shingles[1:] != shingles[:-1]])])
+    return sets
 
 
 def shingle_sets(docs: DataFrame, width: int, **derived: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     """Replace ``text`` by ``set_id`` and ``n_shingles``, and by arrays of hashes ``derived`` from each set."""
 
     def describe(texts: list[bytes]) -> pa.Array:
-        sets = [shingle_set(text, width) for text in texts]
+        sets = hash_sets(texts, width)
         arrays = {name: [derive(shingles) for shingles in sets] for name, derive in derived.items()}
         return records(
-            set_id=hash_words([shingles.tobytes() for shingles in sets]).view(np.int64),
+            set_id=hash_each(sets).view(np.int64),
             n_shingles=np.array([len(shingles) for shingles in sets], np.int64),
             **{name: lists(np.concatenate(rows).view(np.int64), list(map(len, rows))) for name, rows in arrays.items()},
         )
