@@ -86,11 +86,9 @@ class LanguageModel:
     def _scores(self, letters: Letters, starts: np.ndarray, script: np.ndarray, candidates: np.ndarray) -> np.ndarray:
         """Per candidate and word, the log-likelihood of the n-grams from the gap before it to that before the next."""
         firsts = starts - (letters.codes[starts - 1] == 0)
-        scores = np.zeros((len(candidates), len(starts)), np.float32)
-        for buckets in letters.ngrams(NGRAM_LENGTHS, NGRAM_BITS):
-            buckets = buckets.astype(np.intp)
-            for row, language in enumerate(candidates):
-                scores[row] += np.add.reduceat(self.log_likelihoods[language].take(buckets), firsts)
+        ngrams = [buckets.astype(np.intp) for buckets in letters.ngrams(NGRAM_LENGTHS, NGRAM_BITS)]
+        tables = (self.log_likelihoods[language] for language in candidates)
+        scores = [np.add.reduceat(sum(table.take(buckets) for buckets in ngrams), firsts) for table in tables]
         return np.where(self.writes[candidates][:, script], scores, np.float32(_RULED_OUT))
 
     def label(self, texts: list[bytes], penalty: float) -> pa.Array:
