@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattloom.functions.columns import let, named
-from wattloom.llm.tables import spare_name, stored
+from wattloom.llm.tables import spare_name, stored, with_fields
 from wattloom.operators.lookup import lookup_side
 from wattloom.operators.ordering import number_rows, running_sums
 
@@ -67,9 +67,9 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFra
     return summed.select(*sources.columns, target.alias("target"))
 
 
-def _moment_of(share: Column) -> Column:
+def _moment_of(share: Column, demand: Column) -> Column:
     """The moment from 0 to 1 at which this share of a source's demand has built up."""
-    points, areas = F.col("schedule"), F.col("areas")
+    points, areas = demand["schedule"], demand["areas"]
     steps = F.size(points) - 1
     area = share * areas[steps]
 
@@ -82,6 +82,20 @@ def _moment_of(share: Column) -> Column:
     return let(F.size(F.filter(F.slice(areas, 2, steps - 1), lambda reached: reached < area)), within)
 
 
+def _copies(size: Column, middle: Column, demand: Column, max_epochs: int) -> Column:
+    """The plan of one document. It is taken in every epoch in which the target lies beyond its ``middle``."""
+    source_size, target = demand["source_size"], demand["target"]
+    middles = F.array(*(middle + epoch * source_size for epoch in range(max_epochs)))
+    reached = F.filter(middles, lambda words: (size > 0) & (words < target))
+    positions = F.transform(reached, lambda words: _moment_of(words / target, demand))
+    taken = size * F.size(reached)
+    return F.struct(*named(size=size, source_size=source_size, target=target, taken=taken, positions=positions))
+
+
+def _columns_of(rows: DataFrame) -> list[str]:
+    return [f"`{name.replace('`', '``')}`" for name in rows.columns]
+
+
 def plan_mix(
     docs: DataFrame, schedules: DataFrame, budget: float = 1.0, max_epochs: int = 1, seed: int = 0
 ) -> DataFrame:
@@ -97,37 +111,26 @@ def plan_mix(
     partitioned: a source's queue is cut by ranges of a hash, which also keeps a large source out of one task.
     """
     ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select(
-        F.struct("*").alias("row"),
-        F.struct("source").alias("origin"),
-        word_count("text").alias("size"),
-        F.xxhash64(F.lit(seed), "doc_id", "text").alias("ticket"),
-    ).withColumn("range", F.shiftright("ticket", 64 - ranges.bit_length()))
-
-    range_sizes = stored(rows.groupBy("origin", "range").agg(F.sum("size").alias("size")))
-    sources = range_sizes.groupBy("origin").agg(F.sum("size").alias("source_size"))
-    curves = _integrated(schedules).withColumn("origin", F.struct("source"))
-    sources = sources.join(curves, "origin", "left").withColumn("source", F.col("origin.source"))
-    targets = lookup_side(_with_targets(sources, budget, max_epochs).drop("source"))
-
-    def words_before(queue: Window) -> Column:
-        return F.sum("size").over(queue.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-
-    range_start = words_before(Window.partitionBy("origin").orderBy("range")).alias("range_start")
-    starts = lookup_side(range_sizes.select("origin", "range", range_start))
-    in_range = words_before(Window.partitionBy("origin", "range").orderBy("ticket", "row.doc_id"))
-    queued = rows.join(targets, "origin").join(starts, ["origin", "range"])
-    queued = queued.withColumn("middle", F.col("range_start") + in_range + F.col("size") / 2)
-
-    middles = F.array(*(F.col("middle") + epoch * F.col("source_size") for epoch in range(max_epochs)))
-    demanded = F.filter(middles, lambda middle: (F.col("size") > 0) & (middle < F.col("target")))
-    plan = {name: F.col(name) for name in ("size", "source_size", "target")} | {
-        "taken": F.col("size") * F.size(demanded),
-        "positions": F.transform(demanded, lambda middle: _moment_of(middle / F.col("target"))),
-    }
-    packed = spare_name()
-    planned = queued.withColumn(packed, F.struct(*named(**plan))).select("row.*", packed)
-    return planned.withColumns({name: F.col(packed)[name] for name in plan}).drop(packed)
+    # Working columns get spare names, so that Spark can prune the input's own, the text above all.
+    origin, size, ticket, part, demand, start, middle = (spare_name() for _ in range(7))
+    drawn = {origin: F.struct("source"), size: word_count("text"), ticket: F.xxhash64(F.lit(seed), "doc_id", "text")}
+    rows = docs.withColumns(drawn).withColumn(part, F.shiftright(ticket, 64 - ranges.bit_length()))
+
+    part_sizes = stored(rows.groupBy(origin, part).agg(F.sum(size).alias(size)))
+    sources = part_sizes.groupBy(F.col(origin)["source"].alias("source")).agg(F.sum(size).alias("source_size"))
+    curves = _integrated(schedules).withColumnRenamed("source", "listed")
+    sources = sources.join(curves, F.col("source").eqNullSafe(F.col("listed")), "left").drop("listed")
+    demands = _with_targets(sources, budget, max_epochs).select(drawn[origin].alias(origin), F.struct("*").alias(demand))
+
+    def words_before(queue: WindowSpec) -> Column:
+        return F.sum(size).over(queue.rowsBetween(Window.unboundedPreceding, 0)) - F.col(size)
+
+    starts = part_sizes.select(origin, part, words_before(Window.partitionBy(origin).orderBy(part)).alias(start))
+    queued = rows.join(lookup_side(demands), origin).join(lookup_side(starts), [origin, part])
+    in_part = words_before(Window.partitionBy(origin, part).orderBy(ticket, "doc_id"))
+    queued = queued.withColumn(middle, F.col(start) + in_part + F.col(size) / 2)
+    plan = _copies(F.col(size), F.col(middle), F.col(demand), max_epochs)
+    return with_fields(queued.select(*_columns_of(docs), size, middle, demand), plan).drop(size, middle, demand)
 
 
 def training_order(plan: DataFrame) -> DataFrame:
@@ -139,4 +142,4 @@ def mix(docs: DataFrame, schedules: DataFrame, budget: float = 1.0, max_epochs:
     """The documents of ``plan_mix`` with just their own columns, repeated and sorted as they are trained on."""
     wrapped = docs.select("doc_id", "text", "source", F.struct(docs.colRegex("`(?!text$).*`")).alias("others"))
     ordered = training_order(plan_mix(wrapped, schedules, budget, max_epochs, seed)).select("text", "others.*")
-    return ordered.select(*(f"`{name.replace('`', '``')}`" for name in docs.columns))
+    return ordered.select(_columns_of(docs))
