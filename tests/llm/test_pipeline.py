@@ -5,8 +5,8 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import sample_rows
-from tests.support import records
+from tests.llm.corpus import DOCUMENT, documents, sample_rows
+from tests.support import records, table, tuples
 from wattloom.llm.tables import stored
 
 # This key is made up for the test.
@@ -45,4 +45,17 @@ def test_every_stage_takes_effect(spark, planted, monkeypatch):
     assert leak["text"].endswith(" [REDACTED]") and leak["n_chars"] == len(leak["text"])
     before, after = (sum(len((row["text"] or "").split()) for row in rows) for rows in (masked, mixed))
     assert after == pytest.approx(1.5 * before, rel=0.02)
-    assert ids(tokens) == ids(mixed) and all(row["n_tokens"] == len(row["ids"]) > 0 for row in tokens)
+    in_training_order = [no for file in sorted(written[3].inputFiles()) for no in pq.read_table(file)["doc_id"].to_pylist()]
+    assert sorted((row["position"], row["doc_id"]) for row in tokens) == list(enumerate(in_training_order))
+    assert all(row["n_tokens"] == len(row["ids"]) > 0 for row in tokens)
+
+
+def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
+    for name, schema in {"documents": DOCUMENT, "labels": "doc_id long, quality int"}.items():
+        table(spark, schema, []).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_rows_that_were_never_stored_can_be_tokenized(spark):
+    tokens = corpus_pipeline.tokenize(spark, documents(spark, [(1, "a b"), (1, "a b"), (None, None)]), "")
+    assert tuples(tokens, "sum(n_tokens)", "count(DISTINCT position)") == [(4, 3)]

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from wattloom.llm import linking
 from wattloom.llm.linking import BLOCK_SETS, SIMILARITY, Threshold, overlaps
 from wattloom.llm.shingles import SHINGLE_WORDS, shingle_sets
-from wattloom.llm.tables import by_id, stored
+from wattloom.llm.tables import by_id, stored, tidy
 
 
 def _linkable(docs: DataFrame, sets: DataFrame, width: int, threshold: Threshold) -> DataFrame:
@@ -121,6 +121,7 @@ def _linked_sets(ordered: DataFrame, threshold: Threshold, block_sets: int) -> D
     return linked.where("n_links > 0")
 
 
+@tidy
 def jaccard_components(
     docs: DataFrame, similarity: float = SIMILARITY, width: int = SHINGLE_WORDS, block_sets: int = BLOCK_SETS
 ) -> DataFrame:
@@ -147,7 +148,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, width:
 
     Rows without words all stay. If rows of a class tie on the smallest id, a hash of the row picks one.
     """
-    labels = stored(jaccard_components(docs, similarity, width))
+    labels = jaccard_components(docs, similarity, width)
     per_id = labels.groupBy("doc_id").agg(F.count("*").alias("n_rows"), F.bool_or("is_first").alias("stays"))
     kept = by_id(docs, per_id.where("n_rows > 1 OR NOT stays"), "left_anti")
     tied_ids = per_id.where("n_rows > 1 AND stays")

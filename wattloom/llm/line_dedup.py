@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.functions.columns import named
 from wattloom.llm.batches import lists, per_text, records
 from wattloom.llm.spans import merge_spans, replace_spans
-from wattloom.llm.tables import spare_name, stored
+from wattloom.llm.tables import spare_name, stored, tidy
 from wattloom.llm.words import Words, hash_each, hash_runs
 from wattloom.operators.lookup import lookup_side
 
@@ -77,6 +78,25 @@ class _Cutter:
         return lists(spans, np.bincount(text[first], minlength=len(texts)))
 
 
+def _row_key() -> Column:
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+
+
+@tidy
+def _later_occurrences(docs: DataFrame, cutter: _Cutter, precedence: Column) -> DataFrame:
+    """The key and the merged ``spans`` of every row that holds units which occur earlier too."""
+    found = per_text(cutter, "array<struct<start: long, end: long, digest: long>>")
+    rows = docs.select(*named(row=_row_key(), precedence=precedence, units=found))
+    units = stored(rows.select("row", "precedence", F.inline("units")))
+
+    # Most units are unique, so the digests are counted before anything else about them is shuffled.
+    repeated = units.groupBy("digest").count().where("count > 1").select("digest")
+    occurrences = stored(units.join(lookup_side(repeated), "digest"))
+    earliest = occurrences.groupBy("digest").agg(F.min(F.struct("precedence", "row", "start")).alias("kept"))
+    later = occurrences.join(stored(earliest), "digest").where("NOT row <=> kept.row OR start <> kept.start")
+    return later.groupBy("row").agg(merge_spans(F.collect_set(F.struct("start", "end"))).alias("spans"))
+
+
 def remove_repeats(
     docs: DataFrame,
     unit: str = "line",
@@ -92,25 +112,9 @@ def remove_repeats(
     too. All rows are returned: null texts stay null, and a copy of an earlier document ends up nearly empty. Rows
     with the same id and text are one document and get the same result.
     """
-    cutter = _Cutter(_BREAKS[unit], min_words, passage_words)
-    row_key = F.xxhash64("doc_id", "text")
     ranks = [F.col("doc_id")] if rank is None else [rank, F.col("doc_id")]
     precedence = F.struct(*(part for value in ranks for part in (value.isNull(), value)))
-    units = stored(
-        docs.select(
-            row_key.alias("row"),
-            precedence.alias("precedence"),
-            per_text(cutter, "array<struct<start: long, end: long, digest: long>>").alias("units"),
-        ).select("row", "precedence", F.inline("units"))
-    )
-
-    repeated = units.groupBy("digest").count().where("count > 1").select("digest")
-    occurrences = stored(units.join(lookup_side(repeated), "digest"))
-    earliest = occurrences.groupBy("digest").agg(F.min(F.struct("precedence", "row", "start")).alias("kept"))
-    later = occurrences.join(stored(earliest), "digest").where("row <> kept.row OR start <> kept.start")
-
     key, spans = spare_name(), spare_name()
-    cuts = later.groupBy(F.col("row").alias(key)).agg(F.collect_set(F.struct("start", "end")).alias(spans))
-    cuts = lookup_side(cuts.withColumn(spans, merge_spans(F.col(spans))))
+    cuts = _later_occurrences(docs, _Cutter(_BREAKS[unit], min_words, passage_words), precedence).toDF(key, spans)
     results = {"text": replace_spans(F.col("text"), F.col(spans), ""), "removed": F.coalesce(spans, F.array())}
-    return docs.withColumn(key, row_key).join(cuts, key, "left").withColumns(results).drop(key, spans)
+    return docs.withColumn(key, _row_key()).join(lookup_side(cuts), key, "left").withColumns(results).drop(key, spans)

@@ -13,7 +13,7 @@ from wattloom.llm import linking
 from wattloom.llm.batches import as_bytes, text_slices
 from wattloom.llm.linking import BLOCK_SETS, SIMILARITY, Threshold, overlaps
 from wattloom.llm.shingles import SHINGLE_WORDS, hash_sets, shingle_sets
-from wattloom.llm.tables import stored
+from wattloom.llm.tables import stored, tidy
 from wattloom.llm.words import hash_each
 
 PERMUTATIONS = 128
@@ -78,6 +78,7 @@ def _share_a_band(left: pa.Table, right: pa.Table) -> np.ndarray:
     return overlaps(left["bands"], right["bands"]) > 0
 
 
+@tidy
 def near_duplicates(
     docs: DataFrame,
     similarity: float = SIMILARITY,

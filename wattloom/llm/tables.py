@@ -3,16 +3,24 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.operators.lookup import lookup_side
-from wattloom.session import scratch_folder
+from wattloom.operators.ordering import running_sums
+from wattloom.session import shared_folder
+from wattloom.sources.files import Folder, literal_glob
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ROW_GROUP_BYTES = 128 * 2**20
 
+_working_folder: ContextVar[Folder | None] = ContextVar("working_folder", default=None)
+
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source.rstrip('/')}/{name}.parquet")
@@ -34,14 +42,48 @@ def stored(rows: DataFrame, **options: str | int) -> DataFrame:
     The table outlives any executor, so Spark is told to release the shuffle files behind it at once.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark)
+    folder = _working_folder.get() or Folder(spark, shared_folder(spark))
+    path = folder / folder.new_name("wattloom")
     before = spark.conf.get(_SHUFFLE_CLEANUP, None)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        rows.write.options(compression="zstd", **options).parquet(folder)
+        rows.write.options(compression="zstd", **options).parquet(path)
     finally:
         spark.conf.unset(_SHUFFLE_CLEANUP) if before is None else spark.conf.set(_SHUFFLE_CLEANUP, before)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(literal_glob(path))
+
+
+def tidy(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have an operator store its result, and then remove the tables that it ``stored`` on the way there."""
+
+    @wraps(operator)
+    def run(docs: DataFrame, *arguments, **options) -> DataFrame:
+        folder = Folder(docs.sparkSession, shared_folder(docs.sparkSession))
+        outer = _working_folder.set(folder)
+        try:
+            result = operator(docs, *arguments, **options)
+        finally:
+            _working_folder.reset(outer)
+        result = stored(result)
+        folder.remove_own(but=set())
+        return result
+
+    return run
+
+
+def with_stored_order(rows: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a Parquet table from 0 as they lie in its files, which Spark reads in no fixed order.
+
+    Rows that come from elsewhere get ascending numbers in the order that they have.
+    """
+    file, place, before = spare_name(), spare_name(), spare_name()
+    try:
+        placed = rows.withColumns({file: F.col("_metadata.file_path"), place: F.col("_metadata.row_index")})
+    except AnalysisException:
+        return rows.withColumn(name, F.monotonically_increasing_id())
+    files = running_sums(placed.groupBy(file).agg((F.max(place) + 1).alias("size")), [file], end="size")
+    starts = lookup_side(files.select(file, F.expr("end - size").alias(before)))
+    return placed.join(starts, file).withColumn(name, F.col(before) + F.col(place)).drop(file, place, before)
 
 
 def spare_name() -> str:
