@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.llm import bpe, jaccard_join, mixing, quality, queries, secret_scan
-from wattloom.llm.tables import read_documents, stored
+from wattloom.llm.tables import read_documents, stored, with_stored_order
 from wattloom.session import build_session
 
 
@@ -41,8 +41,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ``ids`` and what they decode to."""
-    return bpe.encode(docs, bpe.tokenizer_path(queries.VOCABULARY), with_decoded=True).drop("text")
+    """Replace each text by its token ``ids`` and what they decode to. ``position`` keeps the training order."""
+    ordered = with_stored_order(docs, "position")
+    return bpe.encode(ordered, bpe.tokenizer_path(queries.VOCABULARY), with_decoded=True).drop("text")
 
 
 STAGES = [
