@@ -27,11 +27,11 @@ def prose(seed: int, n_words: int = 80, syllables: Sequence[str] = SYLLABLES) ->
     return " ".join("".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(n_words))
 
 
-ODD_TEXTS = [None, "", " \t\r\n", "x", "😀 𝒜\x00 İß﻿", "a" * 200_000, prose(-1, 60_000)]
+ODD_TEXTS = [None, "", " \t\r\n", "x", "😀 𝒜\x00 İß\ufeff", "a" * 200_000, prose(-1, 60_000)]
 
 
 def documents(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:
-    """A table from ``(doc_id, text, lang, source)`` tuples, whose later fields may be left out, with clashing columns."""
+    """A table with clashing columns, from ``(doc_id, text, lang, source)`` tuples that may stop early."""
     docs = table(spark, DOCUMENT, [(*row, *[None] * (5 - len(row))) for row in rows])
     return docs.select("*", *(F.lit("own").alias(name) for name in CLASHING_NAMES))
 

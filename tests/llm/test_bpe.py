@@ -14,7 +14,12 @@ from wattloom.llm import bpe, queries
 from wattloom.llm.bpe_automaton import TokenAutomaton
 
 VOCABULARIES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
-TRICKY = ["It'S we'll  I'd\n\n 12.5", "ΟΔΟΣ İı é ﬁ", "a<|endoftext|> <|ENDOFTEXT|>b</w>", "\x1c\x85\xa0x　y 日本語"]
+TRICKY = [
+    "It'S we'll  I'd\n\n 12.5",
+    "ΟΔΟΣ İı e\u0301 ﬁ",
+    "a<|endoftext|> <|ENDOFTEXT|>b</w>",
+    "\x1c\x85\xa0x\u3000y 日本語",
+]
 
 
 @st.composite
@@ -80,7 +85,8 @@ def test_unknown_ids_are_skipped(spark):
 def test_every_row_is_encoded_without_a_shuffle(spark):
     path = bpe.tokenizer_path(VOCABULARIES[0])
     assert bpe.encode(documents(spark, []), path).isEmpty()
-    assert in_id_order(bpe.encode(documents(spark, [(1, "a b"), (1, "a b"), (None, "a")]), path), "n_tokens") == [2, 2, 1]
+    repeated = documents(spark, [(1, "a b"), (1, "a b"), (None, "a")])
+    assert in_id_order(bpe.encode(repeated, path), "n_tokens") == [2, 2, 1]
     assert "Exchange" not in plan_of(bpe.encode(spark.range(1).selectExpr("string(id) AS text"), path))
 
 

@@ -43,7 +43,7 @@ def test_a_mixed_text_is_cut_into_spans(spark, model):
 
 
 def test_only_texts_without_letters_are_undetermined(spark, model):
-    texts = [*ODD_TEXTS, "12 + 3 ́", "日本語"]
+    texts = [*ODD_TEXTS, "12 + 3 \u0301", "日本語"]
     labelled = identify_languages(documents(spark, [*enumerate(texts), (None, None)]), model)
     for text, (name, score, spans) in zip([*texts, None], in_id_order(labelled, "lang_pred", "score", "spans")):
         if any(map(str.isalpha, text or "")):
@@ -53,6 +53,11 @@ def test_only_texts_without_letters_are_undetermined(spark, model):
     assert model.label([b"", b"1"], 12).field("lang_pred").to_pylist() == ["und", "und"]
 
 
+def test_marks_stay_with_their_letters(model):
+    text = "bade\N{COMBINING ACUTE ACCENT}\N{COMBINING TILDE}"
+    assert model.label([text.encode()], 12).field("spans").to_pylist() == [[{"start": 0, "end": 6, "lang": "aa"}]]
+
+
 def test_without_examples_nothing_is_known(spark):
     untrained = fit_languages(documents(spark, []))
     assert in_id_order(identify_languages(numbered(spark, ["words"]), untrained), "lang_pred") == ["und"]

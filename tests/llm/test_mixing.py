@@ -53,10 +53,10 @@ def test_the_mix_is_in_order_of_position_however_it_is_partitioned(spark, corpus
 
 
 def test_odd_rows_are_all_planned(spark):
-    rows = [*enumerate(ODD_TEXTS), *[(None, "a\xa0b c", None, "😀")] * 2, (9, "d e", None, "￿")]
+    rows = [*enumerate(ODD_TEXTS), *[(None, "a\xa0b c", None, "😀")] * 2, (9, "d e", None, "\uffff")]
     docs = documents(spark, rows)
     schedules = mixing.rotating_schedules(docs, [[5], [2]])
-    assert tuples(schedules) == [(None, [5]), ("￿", [5]), ("😀", [2])]
+    assert tuples(schedules) == [(None, [5]), ("\uffff", [5]), ("😀", [2])]
     sizes = [0, 0, 0, 1, 1, 2, 2, 2, 2, 60_000]
     found = mixing.plan_mix(docs, schedules, budget=9, max_epochs=3)
     assert tuples(found, "size", "taken") == [(size, 3 * size) for size in sizes]
@@ -70,7 +70,8 @@ def test_an_empty_corpus_gives_an_empty_mix(spark):
 def test_the_sample_corpus_meets_its_targets(spark, data_dir):
     docs = {row["doc_id"]: row for row in sample_rows(data_dir / "sf0.01", "documents")}
     found = queries.curriculum_plan(spark, str(data_dir / "sf0.01")).collect()
-    assert sorted((row.doc_id, row.size) for row in found) == [(no, len(docs[no]["text"].split())) for no in sorted(docs)]
+    assert sorted(row.doc_id for row in found) == sorted(docs)
+    assert all(row.size == len(docs[row.doc_id]["text"].split()) for row in found)
     sizes, taken, longest = Counter(), Counter(), Counter()
     for row in found:
         source = docs[row.doc_id]["source"]

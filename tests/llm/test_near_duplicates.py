@@ -39,10 +39,12 @@ def families():
         for _ in range(random.randrange(4)):
             edited[random.randrange(120)] = random.choice(["one", "two"])
         texts.append(" ".join(edited))
-    texts += [f"{prose(5)} form{no}" for no in range(20)] + [f"{prose(6, 40)} {prose(100 + no, 30)}" for no in range(20)]
+    texts += [f"{prose(5)} form{no}" for no in range(20)]
+    texts += [f"{prose(6, 40)} {prose(100 + no, 30)}" for no in range(20)]
     texts += [prose(7, 84), *(f"{prose(7, 84)} {prose(200 + no, 20 + no // 2)}" for no in range(3))]
     texts += [f"{prose(8, 84)} {prose(300 + no, 20)}" for no in (0, 1, 1)]
-    texts += ["Two WORDS", "two\twords", "two\xa0words", "É", "é", *ODD_TEXTS[:-1], None, prose(9, 9000), prose(9, 8000)]
+    texts += ["Two WORDS", "two\twords", "two\xa0words", "É", "é", *ODD_TEXTS[:-1], None]
+    texts += [prose(9, 9000), prose(9, 8000)]
     random.shuffle(texts)
     return texts
 

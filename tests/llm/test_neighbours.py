@@ -29,7 +29,8 @@ def test_recall_holds_with_a_tight_cluster_and_many_copies(spark, as_if_large):
     vectors = dict(enumerate(points.astype(np.float32).tolist()))
     rows = table(spark, EMBEDDING, list(vectors.items()))
     index, asked = neighbours.build_index(rows, shard_size=1000), rows.where("vec_id % 50 = 0")
-    found, exact = neighbours.search_index(index, asked, beam=32, block_size=25), neighbours.search_exactly(index, asked)
+    found = neighbours.search_index(index, asked, beam=32, block_size=25)
+    exact = neighbours.search_exactly(index, asked)
     assert tuples(index, "count(*)", "sum(size(ids))") == [(3, 3000)]
     assert tuples(exact) == by_brute_force(vectors, range(0, 3000, 50))
     assert neighbours.recall(found, exact) > 0.95
@@ -53,4 +54,5 @@ def test_recall_on_the_sample_embeddings(spark, data_dir):
     exact = {(query, no) for query, _, no, _ in by_brute_force(vectors, [no for no in vectors if no % 100 == 0])}
     found = queries.nearest_embeddings(spark, str(data_dir / "sf0.1")).collect()
     assert len(found) == len(exact) and np.mean([(row.query_id, row.vec_id) in exact for row in found]) > 0.95
-    assert all(row.score == pytest.approx(math.dist(vectors[row.query_id], vectors[row.vec_id]), 1e-12) for row in found)
+    for row in found:
+        assert row.score == pytest.approx(math.dist(vectors[row.query_id], vectors[row.vec_id]), 1e-12)

@@ -45,7 +45,8 @@ def test_every_stage_takes_effect(spark, planted, monkeypatch):
     assert leak["text"].endswith(" [REDACTED]") and leak["n_chars"] == len(leak["text"])
     before, after = (sum(len((row["text"] or "").split()) for row in rows) for rows in (masked, mixed))
     assert after == pytest.approx(1.5 * before, rel=0.02)
-    in_training_order = [no for file in sorted(written[3].inputFiles()) for no in pq.read_table(file)["doc_id"].to_pylist()]
+    files = sorted(written[3].inputFiles())
+    in_training_order = [no for file in files for no in pq.read_table(file)["doc_id"].to_pylist()]
     assert sorted((row["position"], row["doc_id"]) for row in tokens) == list(enumerate(in_training_order))
     assert all(row["n_tokens"] == len(row["ids"]) > 0 for row in tokens)
 

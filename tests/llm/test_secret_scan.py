@@ -19,7 +19,7 @@ TEXTS = [
     f'😀 é token = "{HEX}" and "API_KEY":\'abc.def-12\' apikey=12345678',
     "passwd: short secret=token: 12345678 ſecret=12345678 password\t=12345678",
     f"AKIA{'A' * 11} AKIAAKIA{'B' * 8}x {HEX[:31]} {HEX[:32]}",
-    f"﻿{HEX}é{HEX}",
+    f"\ufeff{HEX}é{HEX}",
     f"{HEX}AKIA{'Z' * 12}",
     "".join(f"é{no} secret={no:09}\n" for no in range(3000)),
     *ODD_TEXTS,
@@ -58,7 +58,8 @@ def test_generated_keys_are_found_and_look_alikes_are_cleared(spark):
     words = [prose(no, 8).split() for no in range(50)]
     alike = ["-".join(each) for each in words] + ["/".join(each) + "/v2" for each in words]
     alike += ["".join(each) for each in words] + ["_".join(each).upper() for each in words]
-    alike += [f"ID{no:024}" for no in range(50)] + ["0123456789ABCDEFGHIJKLMNOPQRSTUV", "AbstractSingletonProxyFactoryBean"]
+    alike += [f"ID{no:024}" for no in range(50)]
+    alike += ["0123456789ABCDEFGHIJKLMNOPQRSTUV", "AbstractSingletonProxyFactoryBean"]
     found = findings(spark, [f"see {token}." for token in keys + alike])
     hits = [any(span[1:] == (4, 4 + len(key)) for span in spans) for key, spans in zip(keys, found)]
     assert np.mean(hits) > 0.95 and max(map(len, found[: len(keys)])) == 1

@@ -35,8 +35,8 @@ _FOLDING = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "
 _FOLDED_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Anything but composed Latin, Cyrillic, kana, Han, Hangul and common punctuation, on which Unicode versions agree.
 _UNUSUAL = re.compile(
-    r"[^\t\n\r -~\xa0-ſЀ-ҁ‐-‧€、。ぁ-ゖァ-ー"
-    r"一-龥가-힣]"
+    r"[^\t\n\r -~\xa0-\u017f\u0400-\u0481\u2010-\u2027\u20ac\u3001\u3002\u3041-\u3096\u30a1-\u30fc"
+    r"\u4e00-\u9fa5\uac00-\ud7a3]"
 )
 
 
@@ -171,7 +171,7 @@ def encode(docs: DataFrame, path: str, with_decoded: bool = False) -> DataFrame:
 
 
 def decode(rows: DataFrame, path: str) -> DataFrame:
-    """Add ``decoded``, the text of each row's ``ids``. Null lists give empty texts; null and unknown ids are skipped."""
+    """Add ``decoded``, the text of each row's ``ids``. A null list is empty; null and unknown ids are skipped."""
     codec = share(rows.sparkSession, compile_codec(path))
 
     @F.arrow_udf("string")

@@ -66,7 +66,7 @@ def fit_languages(docs: DataFrame, least_script_share: float = 0.02, max_languag
     A language is a candidate for the scripts that make up ``least_script_share`` of its letters. The model takes
     0.5 MB per language; more than ``max_languages`` are refused. Without examples it knows only ``und``.
     """
-    examples = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), as_bytes("text").alias("text"))
+    examples = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), as_bytes("text").alias("text"))
     if examples.select("lang").distinct().count() > max_languages:
         raise ValueError(f"the examples have more than {max_languages} languages")
     counted = _count_features(examples).toArrow().sort_by("lang")

@@ -76,8 +76,10 @@ class LanguageModel:
     scripts: np.ndarray
 
     def _words(self, letters: Letters) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, end and script of every run of letters of one script. A mark ends a run."""
+        """Start, end and script of every run of letters of one script, with the marks on them."""
         script = self.scripts.take(letters.codes)
+        marks = np.flatnonzero((script == 0) & (letters.codes != 0))
+        script[marks] = script[np.maximum.accumulate(np.where(np.diff(marks, prepend=-1) > 1, marks - 1, 0))]
         changes = np.flatnonzero(script[1:] != script[:-1]) + 1
         of_letters = script[changes[:-1]] != 0
         starts = changes[:-1][of_letters]

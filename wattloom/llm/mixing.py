@@ -120,7 +120,8 @@ def plan_mix(
     sources = part_sizes.groupBy(F.col(origin)["source"].alias("source")).agg(F.sum(size).alias("source_size"))
     curves = _integrated(schedules).withColumnRenamed("source", "listed")
     sources = sources.join(curves, F.col("source").eqNullSafe(F.col("listed")), "left").drop("listed")
-    demands = _with_targets(sources, budget, max_epochs).select(drawn[origin].alias(origin), F.struct("*").alias(demand))
+    demands = _with_targets(sources, budget, max_epochs)
+    demands = demands.select(drawn[origin].alias(origin), F.struct("*").alias(demand))
 
     def words_before(queue: WindowSpec) -> Column:
         return F.sum(size).over(queue.rowsBetween(Window.unboundedPreceding, 0)) - F.col(size)

@@ -112,7 +112,9 @@ def _nearest(index: DataFrame, queries: DataFrame, k: int, block_size: int, sear
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def search_index(index: DataFrame, queries: DataFrame, k: int = 10, beam: int = 128, block_size: int = 8192) -> DataFrame:
+def search_index(
+    index: DataFrame, queries: DataFrame, k: int = 10, beam: int = 128, block_size: int = 8192
+) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of the ``k`` nearest vectors found for each query.
 
     The score is the exact distance in double precision. Ties go to the smaller id, and a query never finds its

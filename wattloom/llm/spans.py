@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.columns import let
 
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 def total(numbers: Column, kind: str = "long") -> Column:

@@ -81,7 +81,9 @@ def with_stored_order(rows: DataFrame, name: str) -> DataFrame:
         placed = rows.withColumns({file: F.col("_metadata.file_path"), place: F.col("_metadata.row_index")})
     except AnalysisException:
         return rows.withColumn(name, F.monotonically_increasing_id())
-    files = running_sums(placed.groupBy(file).agg((F.max(place) + 1).alias("size")), [file], end="size")
+    sizes = placed.groupBy(file).agg((F.max(place) + 1).alias("size"))
+    # Part numbers are padded to five digits only.
+    files = running_sums(sizes, [F.length(file), file], end="size")
     starts = lookup_side(files.select(file, F.expr("end - size").alias(before)))
     return placed.join(starts, file).withColumn(name, F.col(before) + F.col(place)).drop(file, place, before)
 
