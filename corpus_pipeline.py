@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom.llm import bpe, jaccard_join, mixing, quality, queries, secret_scan
-from wattloom.llm.tables import read_documents, stored, with_stored_order
+from wattloom.llm.tables import read_documents, spare_name, stored, with_stored_order
 from wattloom.session import build_session
 
 
@@ -29,9 +29,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret, and keep ``n_chars`` equal to the length of the text."""
-    redacted = secret_scan.redact_secrets(docs)
-    return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
+    """Mask every secret, and correct ``n_chars`` where that changes a text's length."""
+    before, length = spare_name(), F.length("text")
+    redacted = secret_scan.redact_secrets(docs.withColumn(before, length))
+    if "n_chars" in docs.columns:
+        redacted = redacted.withColumn("n_chars", F.when(length != F.col(before), length).otherwise(F.col("n_chars")))
+    return redacted.drop(before)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
