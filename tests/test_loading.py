@@ -4,14 +4,27 @@ import logging
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_rows import write_odd_rows
-from tests.support import assert_same_rows, entry, reading, response, run_sql, stopping_before, tuples, unit
+from tests.support import (
+    LARGE_DATA_SETTINGS,
+    assert_same_rows,
+    entry,
+    reading,
+    response,
+    run_sql,
+    settings,
+    stopping_before,
+    tuples,
+    unit,
+)
 from wattloom import cli, schemas
 from wattloom.defaults import ARCHIVE_WINDOW
 from wattloom.domain import utc
+from wattloom.operators.lookup import BROADCAST_LIMIT_SETTING
 from wattloom.plans import catalogue, grid, incremental, marts, quality, refresh, warehouse
 from wattloom.plans.observations import consolidate_observations, observation_drop_audit
 from wattloom.plans.quality import DataQualityError
@@ -269,3 +282,13 @@ def test_a_failed_gate_names_the_unexpected_regions(spark, source):
     source.add("facility_readings", [reading(no, str(no), network_region=name) for no, name in enumerate(regions)])
     with pytest.raises(DataQualityError, match="regions_in_domain; 2 regions outside the market NT1 WEM"):
         quality.quality_gate(spark, source, strict=True)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "99999999"])
+@pytest.mark.parametrize("job", [consolidate_observations, refresh.raw_to_warehouse])
+def test_the_wide_table_is_stored_in_order_with_either_kind_of_join(spark, data_dir, target, job, broadcast_limit):
+    with settings(spark, LARGE_DATA_SETTINGS | {BROADCAST_LIMIT_SETTING: broadcast_limit}):
+        job(spark, str(data_dir / "sf0.001"), target)
+    files = sorted(Path(target, "consolidated").rglob("*.parquet"))
+    keys = [tuple(row.values()) for file in files for row in pq.read_table(file, columns=schemas.WIDE_KEY).to_pylist()]
+    assert len(files) > 1 and keys == sorted(keys)

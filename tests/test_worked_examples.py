@@ -79,7 +79,10 @@ EXAMPLES = {
     ),
     "cleanest_hours": ("*", [("NSW1", 11, 30, 30, 1, 1, 1), ("VIC1", 11, 10, 0, 0, 1, 0)]),
     "emissions_concentration": ("*", [("A", 1, 30, 30, 1, 1)]),
-    "technology_intensity": ("*", [("coal_black", "Coal", 30, 1, 30 / 38, 38 / 30), ("wind", "Wind", 10, 0, 30 / 38, 0)]),
+    "technology_intensity": (
+        "*",
+        [("coal_black", "Coal", 30, 1, 30 / 38, 38 / 30), ("wind", "Wind", 10, 0, 30 / 38, 0)],
+    ),
     "mix_against_market": (
         "generation_mw charging_mw renewable_share price generation_hour_ago_mw WHERE network_region = 'NSW1'",
         [(0, 24, None, 100, 120), (120, 0, 0, 50, None), (240, 0, 0, 50, None)],

@@ -59,11 +59,11 @@ def facility_sums(observations: DataFrame, window: TimeWindow) -> DataFrame:
 def consolidate(observations: DataFrame, attributes: DataFrame, window: TimeWindow) -> DataFrame:
     """The wide table in order: one row per interval and facility, with the facility's attributes.
 
-    The narrow sums are sorted before they are widened.
+    Only the narrow sums are shuffled; they are widened once they lie in their ranges.
     """
-    sums = facility_sums(observations, window).drop("n_points")
-    in_order = sums.repartitionByRange(*schemas.WIDE_KEY).sortWithinPartitions(*schemas.WIDE_KEY)
-    return attach_in_order(pin(in_order), attributes, "facility_code", schemas.WIDE_KEY).select(schemas.WIDE.names)
+    ranges = facility_sums(observations, window).drop("n_points").repartitionByRange(*schemas.WIDE_KEY)
+    wide = attach_in_order(ranges, attributes, "facility_code", schemas.WIDE_KEY).select(schemas.WIDE.names)
+    return wide.sortWithinPartitions(*schemas.WIDE_KEY)
 
 
 def store_consolidated(store: Store, wide: DataFrame) -> DataFrame:

@@ -106,8 +106,10 @@ class Inputs:
 
     def consolidated(self) -> Table | None:
         """The wide table that a load stored in this folder, unless the folder has an archive."""
+        if self.has("facility_readings"):
+            return None
         table = Store(self.spark, self.folder.path)[CONSOLIDATED]
-        return table if not self.has("facility_readings") and table.exists() else None
+        return table if table.exists() else None
 
     def readings(self) -> DataFrame:
         """The archive of wide facility rows; ``line_no`` is their order of arrival.

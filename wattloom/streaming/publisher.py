@@ -23,7 +23,7 @@ from wattloom.plans.readings import keyed
 from wattloom.session import concurrently, pin
 from wattloom.sources.files import Journal
 from wattloom.sources.inputs import Inputs, file_stream
-from wattloom.sources.store import Store, Table, Version
+from wattloom.sources.store import Store, Version
 from wattloom.sources.topic import Topic
 from wattloom.streaming import messages
 from wattloom.streaming.runner import DRAIN, Pace, for_each_range, holds_batch, run
@@ -117,8 +117,8 @@ def with_changed(readings: DataFrame, decimals: int | None = None) -> DataFrame:
         return F.col(name) if decimals is None else F.round(name, decimals)
 
     linked = with_previous(readings, ["facility_code"], _SERIES_ORDER, MEASURES)
-    same = F.isnotnull("previous") & all_of(compared(name).eqNullSafe(compared(f"previous.{name}")) for name in MEASURES)
-    return linked.select(*readings.columns, (~same).alias("changed"))
+    same = all_of(compared(name).eqNullSafe(compared(f"previous.{name}")) for name in MEASURES)
+    return linked.select(*readings.columns, (F.isnull("previous") | ~same).alias("changed"))
 
 
 class ChangeFeed:

@@ -32,7 +32,8 @@ def reconcile(live: DataFrame, stored: DataFrame, tolerance: float = TOLERANCE)
     present = {f"is_{side}": F.count(order) > 0 for side, order in _SIDES.items()}
     pairs = live.unionByName(stored, allowMissingColumns=True).groupBy(schemas.WIDE_KEY).agg(*named(**firsts | present))
     gaps = {name: F.abs(F.col(f"live_{name}") - F.col(f"stored_{name}")) for name in MEASURES}
-    agrees = all_of(F.coalesce(gaps[name] <= tolerance, F.equal_null(f"live_{name}", f"stored_{name}")) for name in gaps)
+    both_null = {name: F.equal_null(f"live_{name}", f"stored_{name}") for name in MEASURES}
+    agrees = all_of(F.coalesce(gaps[name] <= tolerance, both_null[name]) for name in MEASURES)
     is_pair = F.col("is_live") & F.col("is_stored")
     return pairs.groupBy("facility_code", times.utc_date("interval_ts").alias("interval_date")).agg(
         *named(
