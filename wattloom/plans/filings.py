@@ -15,7 +15,7 @@ from wattloom.plans.catalogue import dimensions, facility_attributes
 from wattloom.plans.census import MATCH_RADIUS_KM, census_rows, nearest_facilities, station_key
 from wattloom.plans.readings import first_readings
 from wattloom.plans.warehouse import load_stamp, stored_warehouse
-from wattloom.session import pin
+from wattloom.session import pin, small_table
 from wattloom.sources.inputs import Inputs
 from wattloom.sources.store import Store
 
@@ -115,14 +115,18 @@ def annual_report_facts(spark: SparkSession, source: str, target: str | None = N
     """Store the corporation dimension and one fact per station and reporting year, restatements resolved.
 
     A station that stands next to a facility carries its keys, so the facts join the target's warehouse.
+    Without a census of stations those keys are null.
     """
     inputs, store = Inputs(spark, source), Store(spark, target)
     filings = pin(final_filings(inputs.annual_reports()))
     ids = lookup_side(store["corporation"].replace(corporations(filings)))
     facts = _with_intensity(filings).join(ids, "reporting_entity", "left").drop("reporting_entity")
-    tables = stored_warehouse(store) or dimensions(facility_attributes(inputs.catalogue()))._asdict()
-    keyed = facts.join(warehouse_keys(inputs.stations(), tables["facility"]), "station_key", "left")
-    return store["annual_report"].replace(keyed, **load_stamp(store))
+    if inputs.has("power_stations"):
+        tables = stored_warehouse(store) or dimensions(facility_attributes(inputs.catalogue()))._asdict()
+        keys = warehouse_keys(inputs.stations(), tables["facility"])
+    else:
+        keys = small_table(spark, [], "station_key string, facility_id long, fuel_id int")
+    return store["annual_report"].replace(facts.join(keys, "station_key", "left"), **load_stamp(store))
 
 
 @job
