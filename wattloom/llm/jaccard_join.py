@@ -31,7 +31,9 @@ def _linkable(docs: DataFrame, sets: DataFrame, width: int, threshold: Threshold
     A set has no link if too many of its shingles occur in no other set. Looking for those in one part of the
     hash range finds enough for most sets, at a fraction of the shuffle. All other sets go on to the join.
     """
-    searched = np.uint64(min(2**64 - 1, int(2**64 * (1.05 - threshold.above / threshold.below) * 1.5)))
+    # A linked set has at most 1 - similarity of its shingles to itself. Search a good half more than that.
+    share = 1.5 * (1.05 - threshold.above / threshold.below)
+    searched = np.uint64(min(int(share * 2**64), 2**64 - 1))
     found = shingle_sets(docs.select("text"), width, witnesses=lambda shingles: shingles[shingles <= searched])
     private = (
         found.select("set_id", F.explode("witnesses").alias("shingle"))
