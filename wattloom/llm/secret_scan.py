@@ -1,7 +1,7 @@
 """Finding and masking credentials with built-in Spark functions only.
 
 Three rules find the usual shapes. Beyond them, every long token in one of the alphabets of keys is a suspect,
-and is cleared only if the randomness battery shows that it is not random. The verdicts are a corpus-wide
+and is cleared only if the randomness battery shows that it is not random. The decisions are a corpus-wide
 Benjamini-Hochberg procedure, so that at most ``false_discovery_rate`` of the cleared tokens are expected to be
 keys. The tests grow sharper with length, so each encoding and class of lengths has its own cut-off.
 """
