@@ -1,7 +1,9 @@
 """What the daily job stores is all that reports, profiles and publishers need."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
+from time import monotonic, sleep
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +15,7 @@ from wattloom.jobs import all_jobs
 from wattloom.plans import facilities, grid, marts, periods, profiling, refresh, valuation
 from wattloom.sources.store import MissingTableError, Store
 from wattloom.streaming import publisher, relay
+from wattloom.streaming.runner import Pace
 
 FIRST, SECOND, THIRD = "2026-04-20T02:00:00Z", "2026-04-20T02:05:00Z", "2026-04-28T02:00:00Z"
 LAST_DAY = TimeWindow.of("2026-04-28", "2026-04-29")
@@ -102,6 +105,29 @@ def test_both_publishers_send_the_stored_wide_table(spark, refreshed, target):
         assert tuples(changes, "interval_ts", "power_mw") == [(utc(FIRST), 120), (utc(THIRD), 60), (utc(THIRD), 240)]
 
 
+def test_a_running_publisher_follows_further_loads(spark, tmp_path, target):
+    source, last_values = cache(tmp_path / "cache", 10), Store(spark, target)[publisher.LAST_VALUES]
+
+    def wait_for(total):
+        deadline = monotonic() + 180
+        while last_values.progress().get("total_published") != total:
+            assert monotonic() < deadline and not running.done()
+            sleep(0.1)
+
+    refresh.raw_to_warehouse(spark, source, target, TimeWindow.of("2026-04-17", "2026-04-24"))
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(publisher.publish_change_feed, spark, target, target, Pace(every="1 second"))
+        try:
+            wait_for(1)
+            refresh.raw_to_warehouse(spark, source, target)
+            wait_for(3)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert tuples(running.result(), "power_mw") == [(60,), (120,), (240,)]
+
+
 @pytest.mark.parametrize("job", [periods.period_reports, profiling.consolidated_profile, relay.raw_to_live])
 def test_a_failed_gate_gives_no_rows_whatever_the_target_holds(spark, refreshed, tmp_path, job):
     assert job(spark, cache(tmp_path, coal_emissions=-1), refreshed).isEmpty()
