@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.functions.columns import let
+from wattloom.functions.columns import let, named
 from wattloom.llm.randomness import infer_encoding, surprise
 from wattloom.llm.spans import find_all, replace_spans
 from wattloom.llm.tables import spare_name
@@ -56,40 +56,48 @@ def clearing_levels(tests: DataFrame, false_discovery_rate: float) -> dict[str,
     return dict(passing.groupBy("stratum").agg(F.min("level")).collect())
 
 
-def _secrets(docs: DataFrame, false_discovery_rate: float, shortest: int) -> Column:
-    text = F.col("text").cast("string")
-    levels = clearing_levels(docs.select(F.inline(_suspects(text, shortest))), false_discovery_rate)
-    cut_offs = F.create_map(*(F.lit(item) for entry in levels.items() for item in entry)).cast("map<string, long>")
+def _rule_spans(text: Column, pattern: str, group: int, least: int) -> Column:
+    return _bare(F.filter(find_all(text, pattern, group), lambda found: found["end"] - found["start"] >= least))
 
-    def spans_of(found: Column) -> Column:
-        return F.transform(found, lambda one: F.struct(one["start"].alias("start"), one["end"].alias("end")))
 
-    def by_rule(pattern: str, group: int, least: int) -> Column:
-        return spans_of(F.filter(find_all(text, pattern, group), lambda one: one["end"] - one["start"] >= least))
-
-    def ranked(spans: Column, rank: Column) -> Column:
-        return F.transform(spans, lambda one: F.array(one["start"], rank, one["end"]))
+def _random_spans(text: Column, levels: dict[str, int], shortest: int) -> Column:
+    """The suspects that do not reach their stratum's clearing level. A stratum without one clears nothing."""
+    cut_offs = F.create_map(*(F.lit(item) for entry in levels.items() for item in entry)).cast("map<string, long>")
 
-    def named(key: Column) -> Column:
-        return F.struct(F.lit(list(KINDS))[key[1]].alias("kind"), key[0].alias("start"), key[2].alias("end"))
+    def is_cleared(suspect: Column) -> Column:
+        return (suspect["level"] >= F.try_element_at(cut_offs, suspect["stratum"])).eqNullSafe(True)
 
-    def is_cleared(one: Column) -> Column:
-        return (one["level"] >= F.try_element_at(cut_offs, one["stratum"])).eqNullSafe(True)
+    return _bare(F.filter(_suspects(text, shortest), lambda suspect: ~is_cleared(suspect)))
 
-    def with_random(by_kind: Column) -> Column:
-        random = spans_of(F.filter(_suspects(text, shortest), lambda one: ~is_cleared(one)))
-        return F.concat(by_kind, F.array(_without(random, F.flatten(by_kind))))
 
-    by_kind = let(F.array(*(by_rule(*rule) for rule in RULES.values())), with_random)
-    return F.transform(F.sort_array(F.flatten(F.transform(by_kind, ranked))), named)
+def _bare(spans: Column) -> Column:
+    return F.transform(spans, lambda span: F.struct(*named(start=span["start"], end=span["end"])))
 
 
 def _without(spans: Column, known: Column) -> Column:
     """The spans that are not among the known ones. Packed into numbers, they are compared through a hash set."""
-    packed = (F.transform(side, lambda one: F.shiftleft(one["start"], 32) + one["end"]) for side in (spans, known))
-    return F.transform(
-        F.array_except(*packed), lambda key: F.struct(F.shiftright(key, 32).alias("start"), (key % 2**32).alias("end"))
-    )
+    packed = (F.transform(side, lambda span: F.shiftleft(span["start"], 32) + span["end"]) for side in (spans, known))
+    remaining = F.array_except(*packed)
+    return F.transform(remaining, lambda key: F.struct(*named(start=F.shiftright(key, 32), end=key % 2**32)))
+
+
+def _in_one_list(by_kind: Column) -> Column:
+    """Merge one array of spans for each of ``KINDS`` into findings, sorted by start and then by kind."""
+
+    def sort_keys(spans: Column, kind: Column) -> Column:
+        return F.transform(spans, lambda span: F.array(span["start"], kind, span["end"]))
+
+    keys = F.sort_array(F.flatten(F.transform(by_kind, sort_keys)))
+    return F.transform(keys, lambda key: F.struct(*named(kind=F.lit(list(KINDS))[key[1]], start=key[0], end=key[2])))
+
+
+def _secrets(docs: DataFrame, false_discovery_rate: float, shortest: int) -> Column:
+    """Set the cut-offs in a first pass over the corpus, and return the expression for a row's findings."""
+    text = F.col("text").cast("string")
+    levels = clearing_levels(docs.select(F.inline(_suspects(text, shortest))), false_discovery_rate)
+    by_rule = F.array(*(_rule_spans(text, *rule) for rule in RULES.values()))
+    random = _random_spans(text, levels, shortest)
+    return _in_one_list(let(by_rule, lambda known: F.concat(known, F.array(_without(random, F.flatten(known))))))
 
 
 def find_secrets(
