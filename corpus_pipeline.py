@@ -17,14 +17,24 @@ from wattloom.llm import bpe, jaccard_join, mixing, quality, queries, secret_sca
 from wattloom.llm.tables import read_documents, spare_name, stored, with_stored_order
 from wattloom.session import build_session
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, hand Python a few megabytes of documents at a time instead of 64."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier rejects. It learns from the labelled documents of the input folder."""
+    _use_small_batches(spark)
     return quality.drop_low_quality(docs, queries.quality_model(spark, sf_dir), queries.LEAST_QUALITY)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of exact and near copies."""
+    _use_small_batches(spark)
     return jaccard_join.drop_near_duplicates(docs)
 
 
@@ -45,6 +55,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ``ids`` and what they decode to. ``position`` keeps the training order."""
+    _use_small_batches(spark)
     ordered = with_stored_order(docs, "position")
     return bpe.encode(ordered, bpe.tokenizer_path(queries.VOCABULARY), with_decoded=True).drop("text")
 
