@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, in_id_order, numbered, prose
 from tests.support import assert_same_rows, table, tuples
-from wattloom.llm import jaccard_join, minhash, queries
+from wattloom.llm import jaccard_join, linking, minhash, queries
 
 JOINS = [jaccard_join.jaccard_components, minhash.near_duplicates]
 
@@ -64,6 +64,28 @@ def test_the_prefix_join_is_exact_where_everything_is_somewhat_alike(spark, perc
     assert in_id_order(found, "n_shingles", "component_id", "n_links") == by_all_pairs(texts, percent, width)
 
 
+def test_classes_are_the_same_without_counting_links(spark, as_if_large):
+    texts = families()
+    found = jaccard_join.jaccard_components(numbered(spark, texts), block_sets=3, count_links=False)
+    assert "n_links" not in found.columns
+    assert in_id_order(found, "n_shingles", "component_id") == [row[:2] for row in by_all_pairs(texts)]
+
+
+def test_a_large_family_is_connected_without_comparing_all_its_blocks(spark, monkeypatch):
+    # Every ending is shared with other copies, so none collapse. The last text is near the family but not in it.
+    texts = [f"head{no // 20} {prose(0)} tail{no % 20}" for no in range(400)] + [f"{prose(0)} {prose(1, 18)}"]
+    verified_links, visits = linking.verified_links, []
+
+    def counted(visitors, *arguments):
+        visits.append(visitors.count())
+        return verified_links(visitors, *arguments)
+
+    monkeypatch.setattr(linking, "verified_links", counted)
+    found = jaccard_join.jaccard_components(numbered(spark, texts), block_sets=10, count_links=False)
+    assert in_id_order(found, "component_id") == [0] * 400 + [400]
+    assert sum(visits) < 4 * len(texts)
+
+
 @pytest.mark.parametrize("join", JOINS)
 def test_an_empty_table_has_no_classes(spark, join):
     assert join(documents(spark, [])).isEmpty()

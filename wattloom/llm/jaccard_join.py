@@ -24,6 +24,8 @@ from wattloom.llm.linking import BLOCK_SETS, SIMILARITY, Threshold, overlaps
 from wattloom.llm.shingles import SHINGLE_WORDS, shingle_sets
 from wattloom.llm.tables import by_id, stored, tidy
 
+_NO_FAMILY = 0
+
 
 def _linkable(docs: DataFrame, sets: DataFrame, width: int, threshold: Threshold) -> DataFrame:
     """The sets that are not proven to be without links.
@@ -72,18 +74,27 @@ def _ordered(shingled: DataFrame, threshold: Threshold) -> DataFrame:
 
 
 def _visits(nodes: DataFrame, threshold: Threshold) -> DataFrame:
-    """For each group of a block, its own block and those with a prefix that meets its prefix early enough."""
-    groups = nodes.select("block", "group", "n_shingles", "prefix").dropDuplicates(["block", "group"])
+    """For each group of a block, its own block and those with a prefix that meets its prefix early enough.
+
+    The blocks of one ``family`` are already known to be connected, so they do not visit each other.
+    """
+    key, is_loose = ["family", "block", "group"], F.col("family") == _NO_FAMILY
+    groups = nodes.select(*key, "n_shingles", "prefix").dropDuplicates(key)
     size = F.col("n_shingles")
     remaining = threshold.least_overlap(size) + F.col("following")
-    entries = groups.select("block", "group", size, F.posexplode(F.reverse("prefix")).alias("following", "shingle"))
+    entries = groups.select(*key, size, F.posexplode(F.reverse("prefix")).alias("following", "shingle"))
     entries = entries.withColumn("largest_partner", threshold.largest_partner(remaining, size))
-    index = entries.groupBy("shingle", F.col("block").alias("visits")).agg(
+    index = entries.groupBy("shingle", F.col("family").alias("hosts"), F.col("block").alias("visits")).agg(
         F.min(size).alias("smallest_there"), F.max("largest_partner").alias("largest_welcome")
     )
+    index = stored(index)
+    # Other families are looked up before their blocks, so that no row ever pairs two blocks of the same one.
+    hosts = index.select("shingle", "hosts").distinct()
+    guests = entries.where(~is_loose).join(hosts, "shingle").where("family <> hosts").join(index, hosts.columns)
+    met = entries.where(is_loose).join(index, "shingle").unionByName(guests)
     may_link = "block <> visits AND smallest_there <= largest_partner AND n_shingles <= largest_welcome"
-    abroad = entries.join(stored(index), "shingle").where(may_link).select("block", "group", "visits")
-    return stored(abroad.union(nodes.select("block", "group", "block")).distinct())
+    abroad = met.where(may_link).select("block", "group", "visits")
+    return stored(abroad.union(nodes.where(is_loose).select("block", "group", "block")).distinct())
 
 
 def _group_candidates(left: pa.Table, right: pa.Table, threshold: Threshold) -> np.ndarray:
@@ -107,13 +118,27 @@ def _groups(nodes: pa.Table) -> tuple[pa.Table, np.ndarray]:
     return nodes.take(first), membership
 
 
-def _linked_sets(ordered: DataFrame, threshold: Threshold, block_sets: int) -> DataFrame:
-    """``set_id``, ``root`` and ``n_links`` of the sets that are linked to another set."""
+def _in_family_blocks(nodes: DataFrame, families: DataFrame, block_sets: int) -> DataFrame:
+    """Give the nodes of each family blocks of their own, and leave the others at their homes."""
+    moved = {"home": F.coalesce("root", "home"), "family": F.coalesce("root", F.lit(_NO_FAMILY))}
+    nodes = nodes.join(families.select("node", "root"), "node", "left").withColumns(moved).drop("root")
+    return linking.in_blocks(nodes, block_sets)
+
+
+def _linked_sets(ordered: DataFrame, threshold: Threshold, block_sets: int, count_links: bool) -> DataFrame:
+    """``set_id``, ``root`` and ``n_links`` of the sets with a link. That number is exact only with ``count_links``."""
     alike = [F.first(name).alias(name) for name in ("n_shingles", "shingles", "prefix", "home")]
     nodes = ordered.groupBy("node").agg(F.sum("copies").alias("copies"), *alike)
-    nodes = linking.in_blocks(nodes.withColumn("group", F.xxhash64("n_shingles", "prefix")), block_sets)
+    nodes = nodes.withColumn("group", F.xxhash64("n_shingles", "prefix"))
+    candidates = partial(_group_candidates, threshold=threshold)
+    if count_links:
+        families = None
+        nodes = linking.in_blocks(nodes, block_sets).withColumn("family", F.lit(_NO_FAMILY))
+    else:
+        families = linking.linked_families(nodes, candidates, threshold, block_sets)
+        nodes = _in_family_blocks(nodes, families, block_sets)
     visitors = nodes.join(_visits(nodes, threshold), ["block", "group"])
-    links = linking.verified_links(visitors, partial(_group_candidates, threshold=threshold), threshold)
+    links = linking.verified_links(visitors, candidates, threshold, families)
 
     # The sets of one node overlap in exactly its shared shingles.
     within = F.when(threshold.is_met(F.size("shingles").cast("long"), *[F.col("n_shingles")] * 2), F.col("copies"))
@@ -125,7 +150,11 @@ def _linked_sets(ordered: DataFrame, threshold: Threshold, block_sets: int) -> D
 
 @tidy
 def jaccard_components(
-    docs: DataFrame, similarity: float = SIMILARITY, width: int = SHINGLE_WORDS, block_sets: int = BLOCK_SETS
+    docs: DataFrame,
+    similarity: float = SIMILARITY,
+    width: int = SHINGLE_WORDS,
+    block_sets: int = BLOCK_SETS,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose shingle sets have at least this Jaccard ``similarity``, and label their classes.
 
@@ -135,6 +164,9 @@ def jaccard_components(
     Null and blank texts are linked to nothing. Every row is a document, so repeated rows are copies of each
     other; a null id names a class only if it has no other. Other columns are ignored, and an empty table gives
     an empty result. ``block_sets`` bounds a task's memory and never changes the result.
+
+    Counting links takes quadratic time in a family of near copies. With ``count_links=False`` the classes are the
+    same, ``n_links`` is left out, and such a family takes linear time.
     """
     threshold = Threshold.of(similarity)
     members = stored(shingle_sets(docs.select("doc_id", "text"), width))
@@ -142,7 +174,8 @@ def jaccard_components(
     linkable = _linkable(docs, sets, width, threshold)
     ordered = _ordered(stored(linking.fetch_shingles(docs, linkable, width)), threshold)
     ordered = stored(ordered.join(linkable.select("set_id", "copies"), "set_id"))
-    return linking.label_members(members, sets, _linked_sets(ordered, threshold, block_sets))
+    labels = linking.label_members(members, sets, _linked_sets(ordered, threshold, block_sets, count_links))
+    return labels if count_links else labels.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, width: int = SHINGLE_WORDS) -> DataFrame:
@@ -150,7 +183,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, width:
 
     Rows without words all stay. If rows of a class tie on the smallest id, a hash of the row picks one.
     """
-    labels = jaccard_components(docs, similarity, width)
+    labels = jaccard_components(docs, similarity, width, count_links=False)
     per_id = labels.groupBy("doc_id").agg(F.count("*").alias("n_rows"), F.bool_or("is_first").alias("stays"))
     kept = by_id(docs, per_id.where("n_rows > 1 OR NOT stays"), "left_anti")
     tied_ids = per_id.where("n_rows > 1 AND stays")

@@ -4,6 +4,9 @@ A family of m near copies has m * m candidate pairs. So sets that are likely to
 in blocks of bounded size, and a set travels once to each block that holds candidates for it. One task
 compares one pair of blocks with matrix products. It returns a row per linked set: its number of links,
 and one link that is enough to connect its class.
+
+Counting links takes every pair of a family's blocks. Classes alone do not: ``linked_families`` connects a family
+in linear time, after which its blocks need only meet those outside it.
 """
 
 from __future__ import annotations
@@ -68,12 +71,21 @@ def fetch_shingles(docs: DataFrame, sets: DataFrame, width: int) -> DataFrame:
     return shingle_sets(chosen, width, shingles=lambda shingles: shingles).dropDuplicates(["set_id"])
 
 
+def _crowded_homes(nodes: DataFrame, block_sets: int) -> DataFrame:
+    """Each ``home`` that holds more than ``block_sets`` sets, with the number of ``parts`` to split it into."""
+    places = F.sum(1 + F.floor(F.size("shingles") / _SHINGLES_PER_PLACE))
+    return stored(nodes.groupBy("home").agg(F.ceil(places / block_sets).alias("parts")).where("parts > 1"))
+
+
+def _block(steps: int = 0) -> Column:
+    """A node's block, or that which lies so many steps further in the ring of its home's blocks."""
+    return F.xxhash64("home", F.pmod(F.pmod("node", "parts") + steps, "parts"))
+
+
 def in_blocks(nodes: DataFrame, block_sets: int) -> DataFrame:
     """Turn each node's ``home`` into a ``block``, splitting homes that hold more than ``block_sets`` sets."""
-    places = F.sum(1 + F.floor(F.size("shingles") / _SHINGLES_PER_PLACE))
-    crowded = stored(nodes.groupBy("home").agg(F.ceil(places / block_sets).alias("parts")).where("parts > 1"))
-    block = F.xxhash64("home", F.pmod("node", "parts"))
-    return stored(nodes.join(crowded, "home", "left").withColumn("block", block).drop("home", "parts"))
+    split = nodes.join(_crowded_homes(nodes, block_sets), "home", "left")
+    return stored(split.withColumn("block", _block()).drop("home", "parts"))
 
 
 def overlaps(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
@@ -130,11 +142,14 @@ def _verify(tile: pa.Table, candidates: Candidates, threshold: Threshold) -> pa.
     return found.filter(n_links > 0)
 
 
-def verified_links(visitors: DataFrame, candidates: Candidates, threshold: Threshold) -> DataFrame:
+def verified_links(
+    visitors: DataFrame, candidates: Candidates, threshold: Threshold, known: DataFrame | None = None
+) -> DataFrame:
     """``node``, ``root`` of its class and ``n_links``, the documents it is linked to, for every linked node.
 
     ``visitors`` has a node's ``n_shingles``, ``shingles``, ``copies`` and ``block`` once for every block that
-    it ``visits``. ``candidates`` marks which pairs between the rows of two blocks need verifying.
+    it ``visits``. ``candidates`` marks which pairs between the rows of two blocks need verifying. ``known`` is an
+    earlier result, whose links are added to those found now.
     """
 
     def verify(tile: pa.Table) -> pa.Table:
@@ -142,11 +157,20 @@ def verified_links(visitors: DataFrame, candidates: Candidates, threshold: Thres
 
     tiles = visitors.withColumns({"low": F.least("block", "visits"), "high": F.greatest("block", "visits")})
     links = stored(tiles.groupBy("low", "high").applyInArrow(verify, "node long, reached long, n_links long"))
+    if known is not None:
+        links = links.union(known.select("node", "root", "n_links"))
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     roots = connected_components(links, "node", "reached")
     return counts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
+def linked_families(nodes: DataFrame, candidates: Candidates, threshold: Threshold, block_sets: int) -> DataFrame:
+    """The ``verified_links`` within crowded homes that appear when each block meets only its two neighbours."""
+    crowd = nodes.join(_crowded_homes(nodes, block_sets), "home").withColumn("block", _block())
+    visitors = crowd.withColumn("visits", F.explode(F.array_distinct(F.array(_block(-1), _block(1)))))
+    return stored(verified_links(visitors, candidates, threshold))
+
+
 def label_members(members: DataFrame, sets: DataFrame, linked: DataFrame) -> DataFrame:
     """Add ``component_id``, ``n_links`` and ``is_first`` to documents, from their sets' ``root`` and ``n_links``."""
     classes = stored(
