@@ -122,7 +122,7 @@ def _in_family_blocks(nodes: DataFrame, families: DataFrame, block_sets: int) ->
     """Give the nodes of each family blocks of their own, and leave the others at their homes."""
     moved = {"home": F.coalesce("root", "home"), "family": F.coalesce("root", F.lit(_NO_FAMILY))}
     nodes = nodes.join(families.select("node", "root"), "node", "left").withColumns(moved).drop("root")
-    return linking.in_blocks(nodes, block_sets)
+    return linking.in_blocks(nodes, linking.crowded_homes(nodes, block_sets))
 
 
 def _linked_sets(ordered: DataFrame, threshold: Threshold, block_sets: int, count_links: bool) -> DataFrame:
@@ -131,11 +131,11 @@ def _linked_sets(ordered: DataFrame, threshold: Threshold, block_sets: int, coun
     nodes = ordered.groupBy("node").agg(F.sum("copies").alias("copies"), *alike)
     nodes = nodes.withColumn("group", F.xxhash64("n_shingles", "prefix"))
     candidates = partial(_group_candidates, threshold=threshold)
-    if count_links:
-        families = None
-        nodes = linking.in_blocks(nodes, block_sets).withColumn("family", F.lit(_NO_FAMILY))
+    crowded = linking.crowded_homes(nodes, block_sets)
+    families = None if count_links else linking.linked_families(nodes, crowded, candidates, threshold)
+    if families is None:
+        nodes = linking.in_blocks(nodes, crowded).withColumn("family", F.lit(_NO_FAMILY))
     else:
-        families = linking.linked_families(nodes, candidates, threshold, block_sets)
         nodes = _in_family_blocks(nodes, families, block_sets)
     visitors = nodes.join(_visits(nodes, threshold), ["block", "group"])
     links = linking.verified_links(visitors, candidates, threshold, families)

@@ -71,7 +71,7 @@ def fetch_shingles(docs: DataFrame, sets: DataFrame, width: int) -> DataFrame:
     return shingle_sets(chosen, width, shingles=lambda shingles: shingles).dropDuplicates(["set_id"])
 
 
-def _crowded_homes(nodes: DataFrame, block_sets: int) -> DataFrame:
+def crowded_homes(nodes: DataFrame, block_sets: int) -> DataFrame:
     """Each ``home`` that holds more than ``block_sets`` sets, with the number of ``parts`` to split it into."""
     places = F.sum(1 + F.floor(F.size("shingles") / _SHINGLES_PER_PLACE))
     return stored(nodes.groupBy("home").agg(F.ceil(places / block_sets).alias("parts")).where("parts > 1"))
@@ -82,10 +82,9 @@ def _block(steps: int = 0) -> Column:
     return F.xxhash64("home", F.pmod(F.pmod("node", "parts") + steps, "parts"))
 
 
-def in_blocks(nodes: DataFrame, block_sets: int) -> DataFrame:
-    """Turn each node's ``home`` into a ``block``, splitting homes that hold more than ``block_sets`` sets."""
-    split = nodes.join(_crowded_homes(nodes, block_sets), "home", "left")
-    return stored(split.withColumn("block", _block()).drop("home", "parts"))
+def in_blocks(nodes: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Turn each node's ``home`` into a ``block``, splitting the homes that are ``crowded``."""
+    return stored(nodes.join(crowded, "home", "left").withColumn("block", _block()).drop("home", "parts"))
 
 
 def overlaps(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
@@ -164,9 +163,17 @@ def verified_links(
     return counts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def linked_families(nodes: DataFrame, candidates: Candidates, threshold: Threshold, block_sets: int) -> DataFrame:
-    """The ``verified_links`` within crowded homes that appear when each block meets only its two neighbours."""
-    crowd = nodes.join(_crowded_homes(nodes, block_sets), "home").withColumn("block", _block())
+def linked_families(
+    nodes: DataFrame, crowded: DataFrame, candidates: Candidates, threshold: Threshold
+) -> DataFrame | None:
+    """The ``verified_links`` within crowded homes that appear when each block meets only its two neighbours.
+
+    Among three blocks that is every pair, which saves nothing. If no home has more, the result is None.
+    """
+    rings = crowded.where("parts > 3")
+    if rings.isEmpty():
+        return None
+    crowd = nodes.join(rings, "home").withColumn("block", _block())
     visitors = crowd.withColumn("visits", F.explode(F.array_distinct(F.array(_block(-1), _block(1)))))
     return stored(verified_links(visitors, candidates, threshold))
 

@@ -110,7 +110,7 @@ def near_duplicates(
         .join(sets.drop("n_shingles"), "set_id")
     )
     nodes = linking.fetch_shingles(docs, colliding, width).join(colliding.drop("doc_id"), "set_id")
-    nodes = linking.in_blocks(nodes.withColumnRenamed("set_id", "node"), block_sets)
+    nodes = linking.in_blocks(nodes.withColumnRenamed("set_id", "node"), linking.crowded_homes(nodes, block_sets))
 
     entries = nodes.select("node", "block", F.explode("bands").alias("band"))
     index = stored(entries.select("band", F.col("block").alias("visits")).distinct())
