@@ -33,6 +33,12 @@ def test_only_the_first_occurrence_of_a_line_stays(spark, as_if_large):
     assert [without(text, removed) for text, (_, removed) in zip(texts, found)] == expected
 
 
+def test_short_lines_go_too(spark, tmp_path):
+    texts = ["Home\nAll rights reserved\none", "two\nall rights  reserved\nHome\nthree\ntwo"]
+    numbered(spark, [*texts, texts[0]]).write.parquet(str(tmp_path / "documents.parquet"))
+    assert in_id_order(queries.deduplicated_texts(spark, str(tmp_path)), "text") == [texts[0], "two\nthree\n", ""]
+
+
 def test_paragraphs_stay_in_the_document_that_ranks_first(spark):
     rows = [(1, "a b\nc\n\nd e", None, "web"), (2, "x y\n \nA b c", None, "books"), (0, "d e\n\na b", None, None)]
     found = remove_repeats(documents(spark, rows), "paragraph", min_words=1, rank=F.col("source"))
@@ -45,7 +51,12 @@ def test_a_passage_is_caught_wherever_its_lines_break(spark):
         for no in range(60)
     ]
     found = in_id_order(remove_repeats(numbered(spark, texts)), "text")
-    assert found[:20] == texts[:20]
+    # Of the first copies, only the one-word lines that happen to repeat are cut.
+    seen = set()
+    for text, cleaned in zip(texts[:20], found):
+        lines = [line for line in dict.fromkeys(text.split("\n")) if line not in seen]
+        assert cleaned == "\n".join(lines)
+        seen.update(lines)
     for no in range(20, 60):
         assert 33 <= len(texts[no].split()) - len(found[no].split()) <= 50
         assert found[no].startswith(prose(no, 20 + no)) and found[no].endswith(prose(500 + no))

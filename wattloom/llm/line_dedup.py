@@ -100,14 +100,14 @@ def _later_occurrences(docs: DataFrame, cutter: _Cutter, precedence: Column) ->
 def remove_repeats(
     docs: DataFrame,
     unit: str = "line",
-    min_words: int = 20,
+    min_words: int = 1,
     passage_words: int | None = 50,
     rank: Column | None = None,
 ) -> DataFrame:
     """Cut repeated units out of ``text``, and add ``removed``: their merged spans in the original's code points.
 
-    ``unit`` is ``line`` or ``paragraph``. Those with fewer than ``min_words`` words, such as headings and licence
-    notices, always stay. ``passage_words=None`` leaves passages within units alone. The occurrence that stays is
+    ``unit`` is ``line`` or ``paragraph``. Every one that is not blank counts; raise ``min_words`` to spare those
+    with fewer words. ``passage_words=None`` leaves passages within units alone. The occurrence that stays is
     that with the smallest ``rank``, then ``doc_id``, then offset, with nulls last, so repeats within a document go
     too. All rows are returned: null texts stay null, and a copy of an earlier document ends up nearly empty. Rows
     with the same id and text are one document and get the same result.
