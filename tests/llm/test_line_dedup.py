@@ -58,10 +58,23 @@ def test_a_passage_is_caught_wherever_its_lines_break(spark):
         assert cleaned == "\n".join(lines)
         seen.update(lines)
     for no in range(20, 60):
-        assert 33 <= len(texts[no].split()) - len(found[no].split()) <= 50
+        assert len(texts[no].split()) - len(found[no].split()) == 50
         assert found[no].startswith(prose(no, 20 + no)) and found[no].endswith(prose(500 + no))
 
 
+def test_a_passage_is_cut_from_its_first_word_to_its_last(spark, as_if_large):
+    passages = [[f"é{no}w{place}" for place in range(50 + 7 * no)] for no in range(12)]
+    # The earliest holder of the middle lacks both ends, so these match only the second.
+    texts = [" ".join([prose(no, 30), *words[4:-4], prose(50 + no, 30)]) for no, words in enumerate(passages)]
+    texts += [" ".join(words) for words in passages]
+    texts += [f"😀{no} {' '.join(words).upper()} end{no}" for no, words in enumerate(passages)]
+    texts += [f"one {prose(99, 70)} two {prose(99, 70)} three"]
+    found = in_id_order(remove_repeats(numbered(spark, texts)), "text", "removed")
+    expected = [*(f"😀{no}  end{no}" for no in range(12)), f"one {prose(99, 70)} two  three"]
+    assert [text for text, _ in found[24:]] == expected
+    assert all(without(text, removed) == cleaned for text, (cleaned, removed) in zip(texts, found))
+
+
 def test_odd_rows_are_all_returned(spark):
     line = prose(7, 30)
     rows = [*enumerate(ODD_TEXTS), (20, line), (20, line)]

@@ -3,22 +3,26 @@
 Units are compared by a digest of their words in lower case, so case and spacing do not matter. Digests are
 grouped over the whole corpus, the occurrence that ranks first stays, and the others are cut out.
 
-A copied passage often begins and ends in the middle of a line. So runs of words are units too, chosen by
+A copied passage often begins and ends in the middle of a line. So runs of words are chosen as seeds by
 winnowing (Schleimer, Wilkerson and Aiken, 2003). The choice depends on the words alone, so every copy of a
-passage yields the same units, and each passage of ``passage_words`` words holds at least one.
+passage yields the same seeds, and each passage of ``passage_words`` words holds at least one. A seed with the
+words around it is a unit too. Where those words differ between its occurrences, all runs among them are compared,
+which extends each match to its first and last word.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.columns import named
-from wattloom.llm.batches import lists, per_text, records
+from wattloom.llm.batches import as_bytes, lists, per_text, records, text_slices
 from wattloom.llm.spans import merge_spans, replace_spans
 from wattloom.llm.tables import spare_name, stored, tidy
 from wattloom.llm.words import Words, hash_each, hash_runs
@@ -38,14 +42,38 @@ def _smallest_in_windows(hashes: np.ndarray, window: int) -> np.ndarray:
     return keys.astype(np.uint32).astype(np.intp)
 
 
+def _words_of(texts: list[bytes]) -> tuple[Words, np.ndarray]:
+    """The words of the texts, placed in code points, and their hashes in lower case."""
+    decoded = [text.decode(errors="replace") for text in texts]
+    hashes = Words.of([text.lower().encode() for text in decoded]).hashes()
+    # With one byte left of every character, places in the data are code points.
+    return Words.of([text.encode().translate(None, _UTF8_CONTINUATIONS) for text in decoded]), hashes
+
+
+def _digests(hashes: np.ndarray, first: np.ndarray, after: np.ndarray) -> np.ndarray:
+    return hash_each([hashes[start:end] for start, end in zip(first.tolist(), after.tolist())])
+
+
+def _by_text(words: Words, first: np.ndarray, ends: np.ndarray, **hashes: np.ndarray) -> pa.Array:
+    """For each text the spans and hashes of its units, from their first words and their ends in the data."""
+    text = words.texts()[first]
+    origin, signed = words.offsets[text], {name: values.view(np.int64) for name, values in hashes.items()}
+    spans = records(start=words.starts[first] - origin, end=ends - origin, **signed)
+    return lists(spans.take(np.argsort(first, kind="stable")), np.bincount(text, minlength=len(words.bounds) - 1))
+
+
 @dataclass(frozen=True)
 class _Cutter:
-    """Cuts texts into units. Its two methods return each unit's first word, end in the data, and digest."""
+    """Cuts texts into units. Both kinds come as each unit's first word, end in the data, seed and digest."""
 
     breaks: int
     min_words: int
     passage_words: int | None
 
+    @property
+    def _run_words(self) -> int:
+        return max(1, self.passage_words * 2 // 3)
+
     def _lines(self, words: Words, hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, ...]:
         feeds_before = np.bincount(np.searchsorted(words.starts, np.flatnonzero(words.data == 10)))
         bounds = np.union1d(np.flatnonzero(feeds_before >= self.breaks), words.bounds)
@@ -53,48 +81,90 @@ class _Cutter:
         first, after = bounds[:-1][long_enough], bounds[1:][long_enough]
         # A whole unit takes the white space after it along, so that no empty line is left in its place.
         ends = np.minimum(np.append(words.starts, len(words.data))[after], words.offsets[text[first] + 1] - 1)
-        return first, ends, hash_each([hashes[start:end] for start, end in zip(first.tolist(), after.tolist())])
+        digests = _digests(hashes, first, after)
+        return first, ends, digests, digests
 
     def _passages(self, words: Words, hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, ...]:
-        """In every stretch of a passage's length, the run of two thirds of it that has the smallest hash."""
-        width = max(1, self.passage_words * 2 // 3)
+        """In every stretch of a passage's length, the run of two thirds of it that has the smallest hash is a seed.
+
+        Its unit takes in the words around it, as far as a stretch that holds the seed can reach.
+        """
+        width, reach = self._run_words, self.passage_words - self._run_words
         runs, text_at_end = hash_runs(hashes, width), text[self.passage_words - 1 :]
         stretches = np.flatnonzero(text[: len(text_at_end)] == text_at_end)
-        first = _smallest_in_windows(runs, self.passage_words - width + 1)[stretches]
-        first = first[np.diff(first, prepend=-1) != 0]
-        return first, words.ends[first + width - 1], runs[first]
+        seeds = _smallest_in_windows(runs, reach + 1)[stretches]
+        seeds = seeds[np.diff(seeds, prepend=-1) != 0]
+        first = np.maximum(seeds - reach, words.bounds[text[seeds]])
+        after = np.minimum(seeds + width + reach, words.bounds[text[seeds] + 1])
+        return first, words.ends[after - 1], runs[seeds], _digests(hashes, first, after)
 
     def __call__(self, texts: list[bytes]) -> pa.Array:
-        decoded = [text.decode(errors="replace") for text in texts]
-        hashes = Words.of([text.lower().encode() for text in decoded]).hashes()
-        # With one byte left of every character, places in the data are code points.
-        words = Words.of([text.encode().translate(None, _UTF8_CONTINUATIONS) for text in decoded])
+        words, hashes = _words_of(texts)
         text = words.texts()
         kinds = [self._lines] if self.passage_words is None else [self._lines, self._passages]
-        units = [np.concatenate(field) for field in zip(*(find(words, hashes, text) for find in kinds), strict=True)]
-        first, ends, digests = (field[np.argsort(units[0], kind="stable")] for field in units)
-        origin = words.offsets[text[first]]
-        spans = records(start=words.starts[first] - origin, end=ends - origin, digest=digests.view(np.int64))
-        return lists(spans, np.bincount(text[first], minlength=len(texts)))
+        units = zip(*(find(words, hashes, text) for find in kinds), strict=True)
+        first, ends, seeds, digests = map(np.concatenate, units)
+        return _by_text(words, first, ends, seed=seeds, digest=digests)
+
+    def runs_within(self, texts: list[bytes], spans: pa.Array) -> pa.Array:
+        """Every run of a seed's length that lies inside one of its text's spans."""
+        words, hashes = _words_of(texts)
+        origin, flat = words.offsets[pc.list_parent_indices(spans).to_numpy()], spans.flatten()
+        first, after = (np.searchsorted(words.starts, origin + flat.field(at).to_numpy()) for at in ("start", "end"))
+        opening, closing = (np.bincount(at, minlength=len(hashes) + 1) for at in (first, after - self._run_words + 1))
+        inside = np.flatnonzero(np.cumsum(opening - closing))
+        digests = hash_runs(hashes, self._run_words)[inside]
+        return _by_text(words, inside, words.ends[inside + self._run_words - 1], digest=digests)
 
 
 def _row_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
+def _sharing(units: DataFrame, key: str) -> DataFrame:
+    """The units whose ``key`` another has too. The keys are counted before anything else is shuffled."""
+    repeated = units.groupBy(key).count().where("count > 1").select(key)
+    return units.join(lookup_side(repeated), key)
+
+
+def _first_and_later(units: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """The unit that ranks first among those with the same keys, and the ``row`` and span of all others."""
+    earliest = stored(units.groupBy(*keys).agg(F.min(F.struct("precedence", "row", "start", "end")).alias("kept")))
+    later = units.join(earliest, list(keys)).where("NOT row <=> kept.row OR start <> kept.start")
+    return earliest.select(*keys, "kept.*"), later.select("row", "start", "end")
+
+
+def _spans_by_row(units: DataFrame) -> DataFrame:
+    return units.groupBy("row").agg(merge_spans(F.collect_set(F.struct("start", "end"))).alias("spans"))
+
+
+def _runs_within(rows: DataFrame, units: DataFrame, cutter: _Cutter) -> DataFrame:
+    """Read the rows that hold the units again, and list every run of words inside those units."""
+
+    @F.arrow_udf("array<struct<start: long, end: long, digest: long>>")
+    def runs(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, spans in batches:
+            for part in text_slices(texts):
+                yield cutter.runs_within(texts[part].to_pylist(), spans[part])
+
+    wanted = rows.join(lookup_side(_spans_by_row(units)), "row")
+    found = wanted.withColumn("runs", runs.asNondeterministic()("text", "spans"))
+    return stored(found.select("row", "precedence", F.inline("runs")))
+
+
 @tidy
 def _later_occurrences(docs: DataFrame, cutter: _Cutter, precedence: Column) -> DataFrame:
     """The key and the merged ``spans`` of every row that holds units which occur earlier too."""
-    found = per_text(cutter, "array<struct<start: long, end: long, digest: long>>")
-    rows = docs.select(*named(row=_row_key(), precedence=precedence, units=found))
-    units = stored(rows.select("row", "precedence", F.inline("units")))
-
-    # Most units are unique, so the digests are counted before anything else about them is shuffled.
-    repeated = units.groupBy("digest").count().where("count > 1").select("digest")
-    occurrences = stored(units.join(lookup_side(repeated), "digest"))
-    earliest = occurrences.groupBy("digest").agg(F.min(F.struct("precedence", "row", "start")).alias("kept"))
-    later = occurrences.join(stored(earliest), "digest").where("NOT row <=> kept.row OR start <> kept.start")
-    return later.groupBy("row").agg(merge_spans(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    found = per_text(cutter, "array<struct<start: long, end: long, seed: long, digest: long>>")
+    rows = docs.select(*named(row=_row_key(), precedence=precedence, text=as_bytes("text")))
+    units = stored(rows.withColumn("units", found).select("row", "precedence", F.inline("units")))
+
+    firsts, later = _first_and_later(stored(_sharing(units, "seed")), "seed", "digest")
+    if cutter.passage_words is not None:
+        # Units that share a seed but differ are where a match ends. One of each wording is enough to find the place.
+        runs = _runs_within(rows, _sharing(firsts, "seed"), cutter)
+        later = later.unionByName(_first_and_later(_sharing(runs, "digest"), "digest")[1])
+    return _spans_by_row(later)
 
 
 def remove_repeats(
