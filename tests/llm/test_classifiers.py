@@ -86,6 +86,20 @@ def test_unseen_misspellings_are_toxic_too(spark, toxicity_model):
     assert min(scores[:10]) > 0.5 and max(scores[10:]) < 0.1
 
 
+def test_rare_insults_count_however_many_common_ones_there_are(spark):
+    # These insults are made up for the test. The common ones alone have over 1,500 n-grams.
+    random = Random(0)
+    common = ["".join(random.choices("bcdfghjklm", k=12)) for _ in range(60)]
+    rare = ["".join(random.choices("qvwxyz", k=12)) for _ in range(3)]
+    texts = [f"{prose(no)} {' '.join(common[no % 10 :: 10])}" for no in range(300)]
+    texts += [abusive(no, [rare[no % 3]]) for no in range(300, 336)] + [prose(no) for no in range(336, 1200)]
+    labels = table(spark, LABELS, [(no, 1, int(no < 336)) for no in range(1200)])
+    model = toxicity.fit_toxicity(numbered(spark, texts), labels)
+    unseen = [abusive(no, [rare[no % 3]]) for no in range(2000, 2009)] + [prose(no) for no in range(2009, 2020)]
+    scores = in_id_order(toxicity.score_toxicity(numbered(spark, unseen), model), "score")
+    assert min(scores[:9]) > queries.LEAST_TOXICITY and max(scores[9:]) < 0.1
+
+
 def test_odd_rows_get_a_score(spark, quality_model, toxicity_model):
     docs = documents(spark, [*enumerate(ODD_TEXTS), (0, None), (None, "x")])
     for scored in (quality.score_quality(docs, quality_model), toxicity.score_toxicity(docs, toxicity_model)):

@@ -85,8 +85,8 @@ class ToxicityModel:
         return _softmax(self.vocabulary.bags(texts).averages(self.embeddings) @ self.output + self.bias)[:, 1]
 
 
-def _choose_vocabulary(examples: DataFrame, n_toxic: float, n_all: int, size: int) -> _Vocabulary:
-    """The n-grams whose presence says most for toxicity, by a G-test on the numbers of examples that hold them."""
+def _choose_vocabulary(examples: DataFrame, n_toxic: float, n_all: int) -> _Vocabulary:
+    """All n-grams whose presence speaks for toxicity, by a G-test on the numbers of examples that hold them."""
     folding = share(examples.sparkSession, folding_table())
 
     def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,12 +117,12 @@ def _choose_vocabulary(examples: DataFrame, n_toxic: float, n_all: int, size: in
         .groupBy("bucket")
         .agg(F.sum("holders").alias("holders"), F.sum("toxic").alias("toxic"))
         .where((F.col("bucket") != 0) & (toxic > holders * rate) & (evidence >= min(_LEAST_EVIDENCE, 2 * n_toxic)))
-        .orderBy(evidence.desc(), "bucket")
-        .limit(size)
-        .collect()
+        .select("bucket", evidence.alias("evidence"))
+        .toArrow()
+        .sort_by([("evidence", "descending"), ("bucket", "ascending")])
     )
-    subword_of = np.zeros(2**_BITS, np.min_scalar_type(size))
-    subword_of[[row.bucket for row in chosen]] = np.arange(1, len(chosen) + 1)
+    subword_of = np.zeros(2**_BITS, np.min_scalar_type(len(chosen)))
+    subword_of[chosen["bucket"].to_numpy()] = np.arange(1, len(chosen) + 1)
     return _Vocabulary(subword_of, len(chosen) + 1, folding_table())
 
 
@@ -179,19 +179,18 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    max_subwords: int = 1024,
     dimensions: int = 8,
     epochs: int = 120,
     decay: float = 0.3,
 ) -> ToxicityModel:
     """Train on at most ``max_examples`` documents whose ``toxic`` in ``labels`` is not null.
 
-    The texts stay on the executors. Only their bags are collected, each of at most ``max_subwords`` entries.
+    The texts stay on the executors. Only their bags are collected, with one entry for each telling n-gram.
     Without examples every score is 0.5.
     """
     examples = stored(labelled_sample(docs, labels, "toxic", max_examples))
     [(n_toxic, n_all)] = examples.selectExpr("ifnull(sum(label), 0)", "count(*)").collect()
-    vocabulary = _choose_vocabulary(examples, n_toxic, n_all, max_subwords)
+    vocabulary = _choose_vocabulary(examples, n_toxic, n_all)
     bags, targets = _collect_bags(examples, vocabulary)
     return ToxicityModel(vocabulary, *_train(bags, targets, vocabulary.size, dimensions, epochs, decay))
 
