@@ -66,6 +66,30 @@ def test_generated_keys_are_found_and_look_alikes_are_cleared(spark):
     assert not any(found[len(keys) :])
 
 
+def test_keys_in_tokens_of_mixed_alphabets_are_found(spark):
+    random, cases = Random(0), []
+    for before, encoding, sign, after in [
+        ("é https://example.org/my-files/", "base62", "", "/get-item"),
+        ("https://example.org/files/", "base64url", "-", "/raw"),
+        ("sk_live_", "base64", "+", ""),
+    ]:
+        for _ in range(40):
+            key = sign.join("".join(random.choices(randomness.ENCODINGS[encoding], k=14)) for _ in range(2))
+            cases.append((before + key + after, len(before), len(before + key)))
+    paths = [f"{prose(no, 8).replace(' ', '-')}/{prose(50 + no, 8).replace(' ', '_')}" for no in range(20)]
+    found = findings(spark, [text for text, _, _ in cases] + paths)
+    hits = [any(span[1] <= start and end <= span[2] for span in spans) for (_, start, end), spans in zip(cases, found)]
+    assert np.mean(hits) > 0.95 and max(map(len, found)) == 1
+    assert not any(found[len(cases) :])
+
+
+def test_keys_of_sixteen_to_nineteen_characters_are_found(spark):
+    keys = random_keys(200, [16, 17, 18, 19])
+    found = findings(spark, [f"see {token}." for token in keys + [f"ID{no:014}" for no in range(50)]])
+    assert np.mean([spans == [("random", 4, 4 + len(key))] for key, spans in zip(keys, found)]) > 0.95
+    assert not any(found[len(keys) :])
+
+
 def test_p_values_of_random_keys_are_about_uniform(spark):
     keys = numbered(spark, random_keys(3000, [24, 40, 100]))
     tested = keys.withColumn("p", 10 ** -randomness.surprise(F.col("text"), randomness.infer_encoding(F.col("text"))))

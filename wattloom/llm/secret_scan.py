@@ -4,6 +4,7 @@ Three rules find the usual shapes. Beyond them, every long token in one of the a
 and is cleared only if the randomness battery shows that it is not random. The decisions are a corpus-wide
 Benjamini-Hochberg procedure, so that at most ``false_discovery_rate`` of the cleared tokens are expected to be
 keys. The tests grow sharper with length, so each encoding and class of lengths has its own cut-off.
+A token that mixes alphabets, such as a key behind a prefix or in a path, is split and its pieces are tested.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.columns import let, named
 from wattloom.llm.randomness import infer_encoding, surprise
-from wattloom.llm.spans import find_all, replace_spans
+from wattloom.llm.spans import find_all, merge_spans, replace_spans
 from wattloom.llm.tables import spare_name
 
 # Per kind its pattern, the group that holds the secret, and the secret's least length.
@@ -24,13 +25,33 @@ RULES = {
 }
 KINDS = (*RULES, "random")
 FALSE_DISCOVERY_RATE = 0.02
-SHORTEST_SUSPECT = 20
+SHORTEST_SUSPECT = 16
 
 _WORD_OR_NUMBER = r"\A([A-Z]?[a-z]+|[A-Z]+|[0-9]+)\z"
 # P-values are rounded up to a logarithmic grid, which lets a histogram stand for any number of tests.
 _LEVELS_PER_DECADE, _DECADES = 20, 15
 
 
+def _tokens(text: Column, signs: str, shortest: int) -> Column:
+    """Every whole run of at least ``shortest`` letters, digits and ``signs``."""
+    return find_all(text, rf"(?<![A-Za-z0-9{signs}])[A-Za-z0-9{signs}]{{{shortest},}}")
+
+
+def _pieces(found: Column, shortest: int) -> Column:
+    """The token itself if one alphabet holds it. Otherwise either pair of signs, or both, may be its separators."""
+
+    def placed(piece: Column) -> Column:
+        span = {name: found["start"] + piece[name] for name in ("start", "end")}
+        return F.struct(*named(**span, token=piece["token"]))
+
+    # A piece without signs could come from all three splits, and must be counted only once.
+    signed = F.concat(*(_tokens(found["token"], signs, shortest) for signs in ("+/", "_-")))
+    signed = F.filter(signed, lambda piece: piece["token"].rlike("[+/_-]"))
+    pieces = F.concat(signed, _tokens(found["token"], "", shortest))
+    is_mixed = found["token"].rlike("[+/]") & found["token"].rlike("[_-]")
+    return F.when(is_mixed, F.transform(pieces, placed)).otherwise(F.array(found))
+
+
 def _suspects(text: Column, shortest: int) -> Column:
     """The span of every suspect, its ``stratum``, and the ``level`` of the grid that its p-value is within."""
 
@@ -39,12 +60,11 @@ def _suspects(text: Column, shortest: int) -> Column:
         level = F.floor(F.least(surprise(found["token"], encoding), F.lit(_DECADES)) * _LEVELS_PER_DECADE)
         stratum = F.concat_ws("/", encoding, length_class.cast("string"))
         span = (found[name].alias(name) for name in ("start", "end"))
-        return F.when(encoding.isNotNull(), F.struct(*span, stratum.alias("stratum"), level.alias("level")))
+        return F.struct(*span, stratum.alias("stratum"), level.alias("level"))
 
-    tokens = find_all(text, rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{shortest},}}")
+    tokens = F.flatten(F.transform(_tokens(text, "+/_-", shortest), lambda found: _pieces(found, shortest)))
     tokens = F.filter(tokens, lambda found: ~found["token"].rlike(_WORD_OR_NUMBER))
-    results = F.transform(tokens, lambda found: let(infer_encoding(found["token"]), lambda name: tested(found, name)))
-    return F.array_compact(results)
+    return F.transform(tokens, lambda found: let(infer_encoding(found["token"]), lambda name: tested(found, name)))
 
 
 def clearing_levels(tests: DataFrame, false_discovery_rate: float) -> dict[str, int]:
@@ -67,7 +87,8 @@ def _random_spans(text: Column, levels: dict[str, int], shortest: int) -> Column
     def is_cleared(suspect: Column) -> Column:
         return (suspect["level"] >= F.try_element_at(cut_offs, suspect["stratum"])).eqNullSafe(True)
 
-    return _bare(F.filter(_suspects(text, shortest), lambda suspect: ~is_cleared(suspect)))
+    # The pieces of one token can overlap.
+    return let(F.filter(_suspects(text, shortest), lambda suspect: ~is_cleared(suspect)), merge_spans)
 
 
 def _bare(spans: Column) -> Column:
