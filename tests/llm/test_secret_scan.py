@@ -8,6 +8,7 @@ from hashlib import sha256
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, in_id_order, numbered, prose, sample_rows
@@ -26,11 +27,11 @@ TEXTS = [
 ]
 
 
-def by_rules(text):
+def by_rules(text, whole_matches=False):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -124,10 +125,19 @@ def test_empty_tables_and_repeated_rows(spark):
     assert in_id_order(found, "secrets") == [[{"kind": "assign", "start": 6, "end": 14}]] * 2
 
 
+def test_the_report_lists_an_assignment_from_its_keyword(spark, source):
+    texts = [f"😀 Token: '{HEX}' password=1234567", *TEXTS]
+    source.add("documents", pa.table({"doc_id": range(len(texts)), "text": texts}))
+    found = sorted(queries.secret_findings(spark, source).collect())
+    assert found[0].spans == "assign:2:50,hex:10:50"
+    listed = [",".join(":".join(map(str, span)) for span in by_rules(text, whole_matches=True)) for text in texts]
+    assert [row.base_sha256 for row in found] == [sha256(spans.encode()).hexdigest() for spans in listed]
+
+
 def test_the_findings_of_the_sample_corpus(spark, data_dir):
     expected = []
     for row in sample_rows(data_dir / "sf0.01", "documents"):
-        spans = by_rules(row["text"])
+        spans = by_rules(row["text"], whole_matches=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
         expected.append((row["doc_id"], *counts, sha256(listed.encode()).hexdigest()))

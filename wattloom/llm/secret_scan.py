@@ -77,7 +77,13 @@ def clearing_levels(tests: DataFrame, false_discovery_rate: float) -> dict[str,
 
 
 def _rule_spans(text: Column, pattern: str, group: int, least: int) -> Column:
-    return _bare(F.filter(find_all(text, pattern, group), lambda found: found["end"] - found["start"] >= least))
+    """The span of every secret that is long enough, and the ``match_start`` of the match that it ends."""
+
+    def secret_of(match: Column) -> Column:
+        secret = F.regexp_extract(match["token"], pattern, group) if group else match["token"]
+        return F.struct(*named(start=match["end"] - F.length(secret), end=match["end"], match_start=match["start"]))
+
+    return F.filter(F.transform(find_all(text, pattern), secret_of), lambda span: span["end"] - span["start"] >= least)
 
 
 def _random_spans(text: Column, levels: dict[str, int], shortest: int) -> Column:
@@ -91,8 +97,8 @@ def _random_spans(text: Column, levels: dict[str, int], shortest: int) -> Column
     return let(F.filter(_suspects(text, shortest), lambda suspect: ~is_cleared(suspect)), merge_spans)
 
 
-def _bare(spans: Column) -> Column:
-    return F.transform(spans, lambda span: F.struct(*named(start=span["start"], end=span["end"])))
+def _bare(spans: Column, start: str) -> Column:
+    return F.transform(spans, lambda span: F.struct(*named(start=span[start], end=span["end"])))
 
 
 def _without(spans: Column, known: Column) -> Column:
@@ -112,25 +118,34 @@ def _in_one_list(by_kind: Column) -> Column:
     return F.transform(keys, lambda key: F.struct(*named(kind=F.lit(list(KINDS))[key[1]], start=key[0], end=key[2])))
 
 
-def _secrets(docs: DataFrame, false_discovery_rate: float, shortest: int) -> Column:
+def _secrets(docs: DataFrame, false_discovery_rate: float, shortest: int, whole_matches: bool = False) -> Column:
     """Set the cut-offs in a first pass over the corpus, and return the expression for a row's findings."""
     text = F.col("text").cast("string")
     levels = clearing_levels(docs.select(F.inline(_suspects(text, shortest))), false_discovery_rate)
     by_rule = F.array(*(_rule_spans(text, *rule) for rule in RULES.values()))
     random = _random_spans(text, levels, shortest)
-    return _in_one_list(let(by_rule, lambda known: F.concat(known, F.array(_without(random, F.flatten(known))))))
+
+    def by_kind(known: Column) -> Column:
+        reported = F.transform(known, lambda spans: _bare(spans, "match_start" if whole_matches else "start"))
+        return F.concat(reported, F.array(_without(random, F.flatten(known))))
+
+    return _in_one_list(let(by_rule, by_kind))
 
 
 def find_secrets(
-    docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE, shortest: int = SHORTEST_SUSPECT
+    docs: DataFrame,
+    false_discovery_rate: float = FALSE_DISCOVERY_RATE,
+    shortest: int = SHORTEST_SUSPECT,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of every finding, by start and then in order of ``KINDS``.
 
-    A span covers the secret itself, so of an assignment only the value. Findings of different kinds may overlap,
-    but a span that a rule found is not repeated as random. Null and empty texts have no findings. Repeated rows
-    are scanned and counted each time. The corpus is read twice, and only a histogram is shuffled.
+    A span covers the secret itself, so of an assignment only the value; with ``whole_matches`` it starts at the
+    assignment's keyword. Findings of different kinds may overlap, but a secret that a rule found is not repeated
+    as random. Null and empty texts have no findings. Repeated rows are scanned and counted each time. The corpus
+    is read twice, and only a histogram is shuffled.
     """
-    return docs.withColumn("secrets", _secrets(docs, false_discovery_rate, shortest))
+    return docs.withColumn("secrets", _secrets(docs, false_discovery_rate, shortest, whole_matches))
 
 
 def redact_secrets(

@@ -32,8 +32,8 @@ def running_totals(numbers: Column, block: int = 256) -> Column:
     return let(numbers, of)
 
 
-def find_all(text: Column, pattern: str, group: int = 0) -> Column:
-    """The span and ``token`` of every leftmost, non-overlapping match, or of a ``group`` that ends the match.
+def find_all(text: Column, pattern: str) -> Column:
+    """The span and ``token`` of every leftmost, non-overlapping match.
 
     Spark reports no positions, so they are added up from the lengths of the matches and the gaps between them.
     """
@@ -44,8 +44,7 @@ def find_all(text: Column, pattern: str, group: int = 0) -> Column:
     def placed(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         ends = running_totals(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
-        tokens = F.regexp_extract_all(text, F.lit(pattern), group) if group else matches
-        return F.when(F.size(matches) > 0, F.zip_with(ends, tokens, span)).otherwise(F.array())
+        return F.when(F.size(matches) > 0, F.zip_with(ends, matches, span)).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), placed)
 
