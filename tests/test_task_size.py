@@ -3,10 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, plan_of, reading, run_sql, settings, tuples
+from tests.support import assert_same_rows, entry, plan_of, reading, run_sql, settings, tuples, unit
 from wattloom.operators.lookup import BROADCAST_LIMIT_SETTING
-from wattloom.operators.task_size import TASK_ROWS_SETTING, by_key
+from wattloom.operators.task_size import TASK_ROWS_SETTING, by_key, in_small_ranges
+from wattloom.plans import marts
 from wattloom.plans.incremental import readings_upsert
+from wattloom.plans.readings import first_readings
+from wattloom.sources.inputs import Inputs
 
 TASK_ROWS = 200
 
@@ -40,3 +43,29 @@ def test_a_large_upsert_matches_no_pattern_against_every_stored_row(spark, sourc
         assert_same_rows(readings_upsert(spark, source), run_sql(source, "readings_upsert"))
     [search] = [plan for plan in plans if "file_path" in plan]
     assert "regexp" not in search
+
+
+@pytest.fixture
+def one_day(source):
+    """One file with eight intervals of 200 facilities, and some revisions."""
+    source.add("facility_catalogue", [entry(no, f"F{no}", unit(f"U{no}")) for no in range(200)])
+    readings = [reading(no, f"F{no % 200}", no // 200 % 8 * 5, float(no)) for no in range(1700)]
+    return source.add("facility_readings", readings)
+
+
+def test_first_readings_are_chosen_in_small_tasks(spark, one_day):
+    assert largest(first_readings(Inputs(spark, one_day).readings()), F.spark_partition_id()) < 2 * TASK_ROWS
+
+
+def test_rows_are_cut_into_ranges_only_if_they_lie_in_too_few_tasks(spark):
+    crowded, spread = (spark.range(1600, numPartitions=tasks) for tasks in (1, 400))
+    assert largest(in_small_ranges(crowded, "id"), F.spark_partition_id()) < 2 * TASK_ROWS
+    assert in_small_ranges(spread, "id") is spread
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "1000000"])
+def test_the_fact_mart_is_written_by_small_tasks(spark, one_day, broadcast_limit):
+    with settings(spark, {BROADCAST_LIMIT_SETTING: broadcast_limit}):
+        mart = marts.mart_facility_interval(spark, one_day)
+    assert_same_rows(mart, run_sql(one_day, "mart_facility_interval"))
+    assert largest(mart, "_metadata.file_path") < 2 * TASK_ROWS

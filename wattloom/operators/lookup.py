@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from wattloom.functions.columns import named
+from wattloom.operators.task_size import by_key, in_small_ranges
 from wattloom.session import pin
 
 BROADCAST_LIMIT_SETTING = "spark.wattloom.broadcastLimitBytes"
@@ -49,6 +50,19 @@ def attach_in_order(rows: DataFrame, lookup: DataFrame, key: str, order: Sequenc
     return rows.join(lookup.hint("merge"), key, "left").orderBy(*order)
 
 
+def widen(
+    rows: DataFrame, lookup: DataFrame, join: Callable[[DataFrame, DataFrame], DataFrame], key: str, order: str
+) -> DataFrame:
+    """``join`` a lookup on ``key`` to stored or pinned rows, in tasks small enough to sort the wide result.
+
+    Rows are shuffled only while they are narrow: by ``key`` for a merge join, else at most into ranges of ``order``.
+    """
+    lookup = pin(lookup)
+    if _fits_broadcast(lookup):
+        return join(in_small_ranges(rows, order), F.broadcast(lookup))
+    return by_key(rows, [key], lambda part: join(part, lookup.hint("merge")))
+
+
 def key_side(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys of pinned rows, for filtering a far larger table. If they are few, that table is not shuffled."""
     keys = rows.select(*keys)

@@ -32,15 +32,15 @@ class Numbered(NamedTuple):
     last: int
 
 
-def _sorted_ranges(rows: DataFrame, order: Sequence[ColumnLike]) -> DataFrame:
+def _sorted_ranges(rows: DataFrame, order: Sequence[ColumnLike], tasks: int | None = None) -> DataFrame:
     """Sorted rows with their range and their place in it, from 1.
 
     The bounds of the ranges are sampled, so the result is checkpointed: every later use, and every
     retry after a lost executor, sees the same ranges.
     """
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
     return pin(
-        ranges.selectExpr(
+        ranges.sortWithinPartitions(*order).selectExpr(
             "*",
             f"spark_partition_id() AS {_RANGE}",
             f"(monotonically_increasing_id() & {_PLACE_MASK}) + 1 AS {_PLACE}",
@@ -48,9 +48,14 @@ def _sorted_ranges(rows: DataFrame, order: Sequence[ColumnLike]) -> DataFrame:
     )
 
 
-def number_rows(rows: DataFrame, order: Sequence[ColumnLike], name: str, after: int = 0) -> Numbered:
-    """Number the rows without gaps from ``after + 1``. They stay sorted; ``last`` is the highest number."""
-    ranges = _sorted_ranges(rows, order)
+def number_rows(
+    rows: DataFrame, order: Sequence[ColumnLike], name: str, after: int = 0, tasks: int | None = None
+) -> Numbered:
+    """Number the rows without gaps from ``after + 1``. They stay sorted; ``last`` is the highest number.
+
+    They lie in as many ranges as Spark chooses, unless a number of ``tasks`` is given.
+    """
+    ranges = _sorted_ranges(rows, order, tasks)
     sizes = dict(ranges.groupBy(_RANGE).count().collect())
     offsets = list(accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0) + 1)), initial=after))
     number = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[{_RANGE}] + {_PLACE}")

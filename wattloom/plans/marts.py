@@ -15,7 +15,7 @@ from wattloom.domain import MARKET_REGIONS, TimeWindow
 from wattloom.functions.fuels import FUEL_CATEGORIES
 from wattloom.jobs import job
 from wattloom.operators import constraints
-from wattloom.operators.lookup import lookup_side
+from wattloom.operators.lookup import lookup_side, widen
 from wattloom.operators.reshape import union_all
 from wattloom.plans import models
 from wattloom.plans.catalogue import dimensions, facility_attributes
@@ -90,7 +90,8 @@ def _store_mart(store: Store, name: str, rows: DataFrame) -> DataFrame:
 
 
 def _store_fact_mart(store: Store, staged_facts: DataFrame, dimension: DataFrame) -> DataFrame:
-    return _store_mart(store, FACT_MART, models.facility_intervals(staged_facts, lookup_side(dimension)))
+    intervals = widen(staged_facts, dimension, models.facility_intervals, key="facility_id", order="obs_id")
+    return _store_mart(store, FACT_MART, intervals)
 
 
 def _dimension_of(warehouse: Mapping[str, DataFrame]) -> DataFrame:

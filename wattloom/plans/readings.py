@@ -12,6 +12,7 @@ from wattloom.functions.columns import first_text
 from wattloom.functions.numbers import energy_mwh
 from wattloom.jobs import job
 from wattloom.operators.dedupe import first_per_key
+from wattloom.operators.task_size import by_key
 from wattloom.sources.inputs import Inputs
 from wattloom.sources.store import Store
 
@@ -23,7 +24,7 @@ def keyed(readings: DataFrame) -> DataFrame:
 
 def first_readings(readings: DataFrame) -> DataFrame:
     """Per facility and interval, the reading that arrived first."""
-    return first_per_key(keyed(readings), schemas.WIDE_KEY, "line_no")
+    return by_key(keyed(readings), schemas.WIDE_KEY, lambda rows: first_per_key(rows, schemas.WIDE_KEY, "line_no"))
 
 
 def market_readings(readings: DataFrame) -> DataFrame:

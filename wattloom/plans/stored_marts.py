@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import UTC, timedelta
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,24 +58,33 @@ def open_marts(store: Store, period: TimeWindow | None = None) -> dict[str, Data
 
 
 class ReportData(NamedTuple):
-    """What reports read. ``facilities`` and ``market`` open their tables only when called."""
+    """What reports read. All but ``readings`` are opened only when they are asked for."""
 
     readings: DataFrame
     """All wide rows, each with its own ``line_no``."""
-    facts: DataFrame
-    """One of them per facility and interval."""
-    rows: DataFrame
-    """The facts of the market regions, as ``market_readings`` returns them."""
+    open_facts: Callable[[], DataFrame]
+    open_rows: Callable[[], DataFrame]
     facilities: Callable[[], DataFrame]
     market: Callable[[], DataFrame]
 
+    @property
+    def facts(self) -> DataFrame:
+        """One of the readings per facility and interval."""
+        return self.open_facts()
+
+    @property
+    def rows(self) -> DataFrame:
+        """The facts of the market regions, as ``market_readings`` returns them."""
+        return self.open_rows()
+
 
 def _from_archive(inputs: Inputs, period: TimeWindow | None) -> ReportData:
     def facilities() -> DataFrame:
         return models.market_facilities(facility_attributes(inputs.catalogue()))
 
     readings = inputs.readings().where(times.within("interval_ts", period)) if period else inputs.readings()
-    return ReportData(readings, first_readings(readings), market_readings(readings), facilities, inputs.market)
+    facts, rows = cache(lambda: first_readings(readings)), cache(lambda: market_readings(readings))
+    return ReportData(readings, facts, rows, facilities, inputs.market)
 
 
 def _from_marts(inputs: Inputs, store: Store, period: TimeWindow | None) -> ReportData:
@@ -86,7 +96,8 @@ def _from_marts(inputs: Inputs, store: Store, period: TimeWindow | None) -> Repo
 
     marts = open_marts(store, period)
     facts = marts[FACT_MART].withColumnRenamed("obs_id", "line_no")
-    return ReportData(facts, facts, facts.withColumn("fuel_group", fuels.fuel_group("fueltech_id")), facilities, market)
+    rows = facts.withColumn("fuel_group", fuels.fuel_group("fueltech_id"))
+    return ReportData(facts, lambda: facts, lambda: rows, facilities, market)
 
 
 def open_reports(spark: SparkSession, source: str, period: TimeWindow | None = None) -> ReportData:

@@ -18,6 +18,7 @@ from wattloom.jobs import job
 from wattloom.operators import constraints
 from wattloom.operators.lookup import lookup_side
 from wattloom.operators.ordering import number_rows
+from wattloom.operators.task_size import task_count
 from wattloom.plans.catalogue import Dimensions, dimensions, facility_attributes
 from wattloom.plans.quality import DataQualityError
 from wattloom.plans.readings import first_readings
@@ -85,8 +86,8 @@ def _unnumbered_archive(inputs: Inputs) -> dict[str, DataFrame]:
 
 def archive_star(inputs: Inputs) -> dict[str, DataFrame]:
     """The warehouse tables as the archive makes them, with facts numbered from 1 by time and facility."""
-    tables = _unnumbered_archive(inputs)
-    return {**tables, FACTS: number_rows(tables[FACTS], ["interval_ts", "facility_id"], "obs_id").rows}
+    tables, tasks = _unnumbered_archive(inputs), task_count(inputs.spark, inputs.readings_as_stored().count())
+    return {**tables, FACTS: number_rows(tables[FACTS], ["interval_ts", "facility_id"], "obs_id", tasks=tasks).rows}
 
 
 def load_archive(inputs: Inputs, store: Store) -> dict[str, DataFrame]:
