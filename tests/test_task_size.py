@@ -69,3 +69,8 @@ def test_the_fact_mart_is_written_by_small_tasks(spark, one_day, broadcast_limit
         mart = marts.mart_facility_interval(spark, one_day)
     assert_same_rows(mart, run_sql(one_day, "mart_facility_interval"))
     assert largest(mart, "_metadata.file_path") < 2 * TASK_ROWS
+
+
+def test_marts_that_are_built_for_one_query_are_written_by_small_tasks(spark, one_day):
+    assert_same_rows(marts.marts_adhoc_sql(spark, one_day), run_sql(one_day, "marts_adhoc_sql"))
+    assert largest(spark.table(marts.FACT_MART), F.input_file_name()) < 2 * TASK_ROWS
