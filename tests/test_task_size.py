@@ -8,6 +8,7 @@ from wattloom.operators.lookup import BROADCAST_LIMIT_SETTING
 from wattloom.operators.task_size import TASK_ROWS_SETTING, by_key, in_small_ranges
 from wattloom.plans import marts
 from wattloom.plans.incremental import readings_upsert
+from wattloom.plans.observations import repeated_observations
 from wattloom.plans.readings import first_readings
 from wattloom.sources.inputs import Inputs
 
@@ -74,3 +75,13 @@ def test_the_fact_mart_is_written_by_small_tasks(spark, one_day, broadcast_limit
 def test_marts_that_are_built_for_one_query_are_written_by_small_tasks(spark, one_day):
     assert_same_rows(marts.marts_adhoc_sql(spark, one_day), run_sql(one_day, "marts_adhoc_sql"))
     assert largest(spark.table(marts.FACT_MART), F.input_file_name()) < 2 * TASK_ROWS
+
+
+def test_repeated_observations_are_counted_in_small_tasks(spark, source):
+    usual = {"facility_code": "A", "metric": "power", "value": "1", "interval_ts": "2026-05-12T00:00:00Z"}
+    respelled = {**usual, "metric": "POWER_MW", "interval_ts": "2026-05-12T10:00:00+10:00"}
+    rows = [{**usual, "unit_code": f"U{no}"} for no in [*range(1700), *[0] * 600]]
+    rows += [{**respelled, "unit_code": f"U{no}", "value": f" {no % 2}.0"} for no in range(1600)]
+    repeated = repeated_observations(spark, source.add("unit_observations", rows))
+    assert_same_rows(repeated, run_sql(source, "repeated_observations"))
+    assert largest(repeated, F.spark_partition_id()) < 2 * TASK_ROWS

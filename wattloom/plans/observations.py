@@ -16,6 +16,7 @@ from wattloom.functions.numbers import parse_number, total
 from wattloom.jobs import job
 from wattloom.operators.lookup import attach_in_order
 from wattloom.operators.reshape import computed_once
+from wattloom.operators.task_size import by_key
 from wattloom.plans.catalogue import facility_attributes
 from wattloom.session import pin, small_table
 from wattloom.sources.inputs import CONSOLIDATED, Inputs
@@ -97,10 +98,12 @@ def outcome_counts(observations: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def repeats(observations: DataFrame) -> DataFrame:
     """The unit, measure and instant combinations that were delivered more than once."""
+    unit = ["facility_code", "unit_code"]
+    key = [*unit, "measure", "instant"]
+    figures = named(n_extra=F.count("*") - 1, min_value=F.min("amount"), max_value=F.max("amount"))
     return (
-        usable(observations.dropna(subset=["facility_code", "unit_code"]))
-        .groupBy("facility_code", "unit_code", "measure", F.col("instant").alias("interval_ts"))
-        .agg(*named(n_extra=F.count("*") - 1, min_value=F.min("amount"), max_value=F.max("amount")))
+        by_key(observations.dropna(subset=unit), key, lambda rows: rows.groupBy(*key).agg(*figures), prepare=usable)
+        .withColumnRenamed("instant", "interval_ts")
         .where("n_extra > 0")
         .withColumn("conflicting", F.col("min_value") != F.col("max_value"))
     )
