@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from wattloom.functions.columns import named
-from wattloom.operators.task_size import by_key, in_small_ranges
+from wattloom.operators.task_size import Step, by_key, in_small_ranges
 from wattloom.session import pin
 
 BROADCAST_LIMIT_SETTING = "spark.wattloom.broadcastLimitBytes"
@@ -50,6 +50,18 @@ def attach_in_order(rows: DataFrame, lookup: DataFrame, key: str, order: Sequenc
     return rows.join(lookup.hint("merge"), key, "left").orderBy(*order)
 
 
+def join_in_small_tasks(rows: DataFrame, lookup: DataFrame, key: str, prepare: Step) -> DataFrame:
+    """Join a lookup on ``key`` to ``prepare(rows)``, where ``prepare`` is a step such as ``by_key`` takes.
+
+    A lookup that is too large to broadcast needs a merge join, which sorts all the rows of a task.
+    Those tasks are therefore sized by their rows, however few shuffle partitions the session has.
+    """
+    lookup = pin(lookup)
+    if _fits_broadcast(lookup):
+        return prepare(rows).join(F.broadcast(lookup), key)
+    return by_key(rows, [key], lambda part: part.join(lookup.hint("merge"), key), prepare)
+
+
 def widen(
     rows: DataFrame, lookup: DataFrame, join: Callable[[DataFrame, DataFrame], DataFrame], key: str, order: str
 ) -> DataFrame:

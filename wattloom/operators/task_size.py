@@ -48,7 +48,8 @@ def by_key(rows: DataFrame, keys: Sequence[str], step: Step, prepare: Step = lam
 
     The rows are dealt out by key before ``step`` sees them. A key that would fill a task is not, so Spark still
     reduces its copies where they lie, or splits its join. A sample finds those keys and the number of tasks; it
-    has no bearing on the result. ``prepare`` must work row by row, because the sample is drawn before it.
+    has no bearing on the result. The sample is drawn before ``prepare``, which must therefore work row by row or
+    drop repeats; repeats can only make the tasks smaller than they need be.
     """
     spark, key = rows.sparkSession, F.xxhash64(*keys)
     fraction = min(1.0, _SAMPLED_PER_TASK / _task_rows(spark))

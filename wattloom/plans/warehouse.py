@@ -16,7 +16,7 @@ from wattloom.functions.columns import named
 from wattloom.functions.numbers import energy_mwh, total
 from wattloom.jobs import job
 from wattloom.operators import constraints
-from wattloom.operators.lookup import lookup_side
+from wattloom.operators.lookup import join_in_small_tasks
 from wattloom.operators.ordering import number_rows
 from wattloom.operators.task_size import task_count
 from wattloom.plans.catalogue import Dimensions, dimensions, facility_attributes
@@ -79,8 +79,8 @@ def store_warehouse(store: Store, tables: Mapping[str, DataFrame]) -> dict[str,
 
 def _unnumbered_archive(inputs: Inputs) -> dict[str, DataFrame]:
     dims = dimensions(facility_attributes(inputs.catalogue()))
-    ids = lookup_side(dims.facility.select("facility_code", "facility_id"))
-    facts = first_readings(inputs.readings()).join(ids, "facility_code")
+    ids = dims.facility.select("facility_code", "facility_id")
+    facts = join_in_small_tasks(inputs.readings(), ids, "facility_code", prepare=first_readings)
     return star(dims, facts.select("facility_id", "interval_ts", *MEASURES), inputs.market())
 
 
