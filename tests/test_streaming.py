@@ -6,12 +6,15 @@ import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, delivery, entry, reading, records, run_sql, stopping_before, tuples
 from wattloom import schemas
+from wattloom.operators import ordering
 from wattloom.operators.ordering import number_rows
 from wattloom.plans.catalogue import facility_dimension
 from wattloom.plans.warehouse import FACTS, warehouse_load
@@ -99,6 +102,26 @@ def test_a_reading_that_lands_too_late_is_kept_but_moves_no_state_back(spark, so
     assert "1 readings landed after later ones" in caplog.text
 
 
+def test_the_change_feed_reads_its_first_batch_only_twice(spark, source, target):
+    source.add("facility_readings", [reading(no, f"F{no % 3}", no * 5, float(no)) for no in range(30)])
+    rows_read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: rows_read.add(1) or True, "boolean").asNondeterministic()
+    feed = publisher.ChangeFeed(Store(spark, target))
+    feed.publish(Inputs(spark, source).readings().where(counted()), 0)
+    assert (feed.topic.receipt()["last_seq"], rows_read.value) == (30, 2 * 30)
+    assert feed.last_values.read().columns == ["facility_code", "interval_ts", "line_no", "power_mw", "emissions_tco2e"]
+
+
+def test_the_relay_splits_a_busy_facility_among_null_and_repeated_rows(spark, source, target, as_if_large):
+    busy = [reading(no, "A", no // 2 * 5, float(no // 3)) for no in range(40)]
+    odd = [reading(50, None), reading(51, ""), reading(52, "B", interval_ts=None), reading(53, "B", power=None)]
+    with patch.object(ordering, "_previous_across_ranges", wraps=ordering._previous_across_ranges) as split:
+        for rows in ([], busy[:20] + odd + odd, [*busy[20:], reading(54, "B", 5, float("nan"))]):
+            state = relay.live_relay(spark, source.add("facility_readings", rows), target)
+    assert split.call_count == 2
+    assert tuples(state, "facility_code", "n_received", "power_mw") == [("A", 14, 13.0), ("B", 1, None)]
+
+
 def test_a_lower_arrival_that_lands_later_corrects_its_hour(spark, source, target):
     first = [delivery(5, power=120.0, network_region="SA1"), delivery(6, "B", 55, 24.0), delivery(7, minutes=60)]
     source.add("live_messages", first).add("live_messages", [delivery(3, power=60.0), delivery(8, "C", 65)])

@@ -110,13 +110,16 @@ def publish_after_mark(readings: DataFrame, topic: Topic, marks: Journal, limit:
     return receipt["messages"]
 
 
-def with_changed(readings: DataFrame, decimals: int | None = None) -> DataFrame:
-    """Add ``changed``: whether a reading is its facility's first, or differs from the one before it."""
+def with_changed(readings: DataFrame, decimals: int | None = None, sizes: DataFrame | None = None) -> DataFrame:
+    """Add ``changed``: whether a reading is its facility's first, or differs from the one before it.
+
+    ``sizes``, with each facility's ``count`` of readings, saves a pass over them.
+    """
 
     def compared(name: str) -> Column:
         return F.col(name) if decimals is None else F.round(name, decimals)
 
-    linked = with_previous(readings, ["facility_code"], _SERIES_ORDER, MEASURES)
+    linked = with_previous(readings, ["facility_code"], _SERIES_ORDER, MEASURES, sizes)
     same = all_of(compared(name).eqNullSafe(compared(f"previous.{name}")) for name in MEASURES)
     return linked.select(*readings.columns, (F.isnull("previous") | ~same).alias("changed"))
 
@@ -154,14 +157,16 @@ class ChangeFeed:
             return
         rows = self.last_values.read_with(self._in_time(keyed(readings), batch_id).withColumn("is_new", F.lit(True)))
         sent_before = self.topic.receipt()["last_seq"]
+        # One pass finds both the last values and the facilities that have too many rows for one task.
+        series = rows.select("facility_code", *_SERIES_ORDER, *MEASURES)
+        facilities = pin(last_per_key(series, ["facility_code"], F.struct(*_SERIES_ORDER), count=F.count("*")))
 
         def number_changes() -> Numbered:
-            changes = with_changed(rows, self._decimals).where("changed AND is_new").select(schemas.READING.names)
-            return number_rows(pin(changes), PUBLICATION_ORDER, "seq", after=sent_before)
+            changes = with_changed(rows, self._decimals, sizes=facilities).where("changed AND is_new")
+            return number_rows(pin(changes.select(schemas.READING.names)), PUBLICATION_ORDER, "seq", after=sent_before)
 
         def draft_last_values() -> tuple[Version, str | None]:
-            series = rows.select("facility_code", *_SERIES_ORDER, *MEASURES)
-            draft = self.last_values.draft(last_per_key(series, ["facility_code"], F.struct(*_SERIES_ORDER)))
+            draft = self.last_values.draft(facilities.drop("count"))
             [(latest_time,)] = self.last_values.read(version=draft).agg(times.iso_text(F.max("interval_ts"))).collect()
             return draft, latest_time
 
