@@ -122,6 +122,29 @@ def test_the_relay_splits_a_busy_facility_among_null_and_repeated_rows(spark, so
     assert tuples(state, "facility_code", "n_received", "power_mw") == [("A", 14, 13.0), ("B", 1, None)]
 
 
+def test_further_folds_start_only_when_the_batch_is_decoded(spark, source, target):
+    source.add("live_messages", [delivery(no, minutes=no * 5) for no in range(30)])
+    rows_read, read_at_start = spark.sparkContext.accumulator(0), []
+    counted = F.udf(lambda payload: rows_read.add(1) or payload, "string")
+    deliveries = Inputs(spark, source).delivery_stream().withColumn("payload", counted("payload"))
+    probe = subscriber.State("probe", (), lambda *_: read_at_start.append(rows_read.value))
+    subscriber.subscribe(deliveries, Store(spark, target), [subscriber.LATEST, subscriber.HISTORY, probe])
+    assert (read_at_start, rows_read.value) == ([30], 30)
+
+
+@pytest.mark.parametrize("beside, copies", [([subscriber.COUNTERS], 0), ([], 1)])
+def test_the_history_copies_a_batch_only_if_it_is_not_cached(spark, source, target, beside, copies):
+    usual = [delivery(1), delivery(2, power=99.0), delivery(3, "B", 5, None)]
+    odd = [delivery(4, None), delivery(5, ""), delivery(6, event_time=None), delivery(7) | {"payload": None}]
+    deliveries = Inputs(spark, source.add("live_messages", usual + odd + usual)).delivery_stream()
+    store = Store(spark, target)
+    with patch.object(subscriber, "pin", wraps=subscriber.pin) as pin:
+        subscriber.subscribe(deliveries, store, [subscriber.HISTORY, *beside])
+    history = tuples(store[subscriber.HISTORY.table].read(), "interval_ts", "facility_code", "arrival_no", "power_mw")
+    assert history == [(at(0), "A", 2, 99.0), (at(5), "B", 3, None)]
+    assert pin.call_count == copies
+
+
 def test_a_lower_arrival_that_lands_later_corrects_its_hour(spark, source, target):
     first = [delivery(5, power=120.0, network_region="SA1"), delivery(6, "B", 55, 24.0), delivery(7, minutes=60)]
     source.add("live_messages", first).add("live_messages", [delivery(3, power=60.0), delivery(8, "C", 65)])

@@ -68,7 +68,9 @@ def _fold_history(table: Table, decoded: DataFrame, progress: dict) -> None:
     moves forward, so whatever is dropped could never have come back.
     """
     timed = decoded.where("event_time IS NOT NULL")
-    rows = pin(timed.selectExpr("event_time AS interval_ts", "facility_code", "arrival_no", *_HISTORY_FIELDS))
+    rows = timed.selectExpr("event_time AS interval_ts", "facility_code", "arrival_no", *_HISTORY_FIELDS)
+    if not decoded.is_cached:
+        rows = pin(rows)
     newest = rows.select(F.unix_micros("interval_ts").alias("instant")).distinct().orderBy(F.desc("instant"))
     arrived = {instant for (instant,) in newest.take(HISTORY_INTERVALS)}
     stored = set(table.progress().get("instants", []))
@@ -129,8 +131,11 @@ def subscribe(
         refreshed = True
 
     def step(decoded: DataFrame, batch_id: int) -> None:
-        with cached(decoded) if len(states) > 1 else nullcontext():
-            concurrently(store.spark, *[partial(advance, state, decoded, batch_id) for state in states])
+        first, *others = states
+        with cached(decoded) if others else nullcontext():
+            # The first fold fills the cache. Folds that start together would each decode what it still lacks.
+            advance(first, decoded, batch_id)
+            concurrently(store.spark, *[partial(advance, state, decoded, batch_id) for state in others])
         refresh()
 
     for state in states:
