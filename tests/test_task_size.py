@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, entry, plan_of, reading, run_sql, settings, tuples, unit
+from tests.support import assert_same_rows, at, entry, plan_of, reading, run_sql, settings, tuples, unit
 from wattloom.operators.lookup import BROADCAST_LIMIT_SETTING
 from wattloom.operators.task_size import TASK_ROWS_SETTING, by_key, in_small_ranges
 from wattloom.plans import marts, warehouse
@@ -102,3 +102,28 @@ def test_repeated_observations_are_counted_in_small_tasks(spark, source):
     repeated = repeated_observations(spark, source.add("unit_observations", rows))
     assert_same_rows(repeated, run_sql(source, "repeated_observations"))
     assert largest(repeated, F.spark_partition_id()) < 2 * TASK_ROWS
+
+
+def observation(time, unit_code="U1", value="1"):
+    return {"interval_ts": time, "facility_code": "A", "unit_code": unit_code, "metric": "power", "value": value}
+
+
+def test_neighbouring_observations_share_a_task_but_a_long_series_is_spread(spark, source):
+    rows = [observation(at(no * 5).isoformat()) for no in range(2016)]
+    repeated = repeated_observations(spark, source.add("unit_observations", rows + rows))
+    placed = set(tuples(repeated, "unix_seconds(interval_ts) DIV 3600", "spark_partition_id()"))
+    assert len(placed) == 7 * 24
+    assert largest(repeated, F.spark_partition_id()) < 2 * TASK_ROWS
+
+
+def test_repeats_keep_their_exact_instants_among_null_and_odd_rows(spark, source):
+    assert repeated_observations(spark, source.add("unit_observations", [])).isEmpty()
+    instants = ["1969-12-31T23:59:59.5Z", "1970-01-01T00:00:00", "9999-12-31T23:59:59Z"]
+    instants += ["2026-05-12T02:59:59.999999Z", "2026-05-12T13:00:00+10:00", "2026-05-12T03:00:00.000001Z"]
+    rows = [observation(time, f"U{no}", str(no)) for time in instants for no in range(50)]
+    # These flaws are made up for the test.
+    flaws = [{name: text} for name in rows[0] for text in (None, "", "n/a")]
+    rows += [rows[0] | changed for changed in [*flaws, {"metric": "CO2_Emissions"}, {"value": "-2.5"}]]
+    repeated = repeated_observations(spark, source.add("unit_observations", rows).add("unit_observations", rows))
+    assert repeated.count() == 6 * 50 + 5
+    assert_same_rows(repeated, run_sql(source, "repeated_observations"))

repeated_observations: shuffle each series in three-hour stretches

Symptom: Looking for repeats shuffled about five times the bytes of its input.
Evidence: On the large input one exchange wrote all 220 MB, for 14,512,235 rows. It hashed the instant too, which scattered a unit's neighbouring rows over all tasks, so their codes and times compressed badly.
Fix: Rows are dealt out by unit, measure and three-hour stretch, and carry the measure as a number and the time as an offset. Tasks are still sized by row count, and hot keys are still reduced where they lie.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 795 -> 661 s, shuffle 3.08 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5432 -> 4424 s, shuffle 18.46 -> 9.79 GB, spill 37.55 -> 21.88 GB, read 5.17 -> 5.17 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 1544 -> 1510 MB; with hot keys, at 1 GB of input CPU 789 -> 763 s, shuffle 3.33 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattloom import schemas
 from wattloom.defaults import OBSERVATION_WINDOW
-from wattloom.domain import INTERVAL, MEASURE_METRICS, MEASURES, TimeWindow
+from wattloom.domain import HOUR, INTERVAL, MEASURE_METRICS, MEASURES, TimeWindow
 from wattloom.functions import times
 from wattloom.functions.columns import first_match, look_up, named
 from wattloom.functions.numbers import parse_number, total
@@ -26,6 +26,8 @@ log = logging.getLogger(__name__)
 
 # 2**14 registers give a standard error of 0.8 %.
 SKETCH_PRECISION = 14
+# A stretch of a series is long enough to compress well in a shuffle, and short enough to spread a busy unit.
+_STRETCH = 3 * HOUR
 
 _MEASURE_OF_METRIC = {metric: measure for measure, metrics in MEASURE_METRICS.items() for metric in metrics}
 
@@ -97,15 +99,35 @@ def outcome_counts(observations: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def repeats(observations: DataFrame) -> DataFrame:
-    """The unit, measure and instant combinations that were delivered more than once."""
-    unit = ["facility_code", "unit_code"]
-    key = [*unit, "measure", "instant"]
-    figures = named(n_extra=F.count("*") - 1, min_value=F.min("amount"), max_value=F.max("amount"))
-    return (
-        by_key(observations.dropna(subset=unit), key, lambda rows: rows.groupBy(*key).agg(*figures), prepare=usable)
-        .withColumnRenamed("instant", "interval_ts")
-        .where("n_extra > 0")
-        .withColumn("conflicting", F.col("min_value") != F.col("max_value"))
+    """The unit, measure and instant combinations that were delivered more than once.
+
+    A repeat may lie anywhere, so every row is shuffled. A stretch of one series goes to the same task: its rows
+    differ only in value and offset, and the shuffle's compression saves the rest.
+    """
+    unit, measures = ["facility_code", "unit_code"], F.lit(list(MEASURES))
+    stretch = [*unit, "measure_no", "stretch_no"]
+
+    def in_stretches(rows: DataFrame) -> DataFrame:
+        return usable(rows).select(
+            *unit,
+            F.array_position(measures, F.col("measure")).cast("int").alias("measure_no"),
+            times.period_no("instant", _STRETCH).alias("stretch_no"),
+            "amount",
+            times.into_period("instant", _STRETCH).alias("offset"),
+        )
+
+    def count_repeats(rows: DataFrame) -> DataFrame:
+        figures = named(n_extra=F.count("*") - 1, min_value=F.min("amount"), max_value=F.max("amount"))
+        return rows.groupBy(*stretch, "offset").agg(*figures).where("n_extra > 0")
+
+    return by_key(observations.dropna(subset=unit), stretch, count_repeats, prepare=in_stretches).select(
+        *unit,
+        F.element_at(measures, F.col("measure_no")).alias("measure"),
+        F.timestamp_micros(F.col("stretch_no") * times.micros(_STRETCH) + F.col("offset")).alias("interval_ts"),
+        "n_extra",
+        "min_value",
+        "max_value",
+        (F.col("min_value") != F.col("max_value")).alias("conflicting"),
     )
 
 
