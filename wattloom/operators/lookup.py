marts_incremental_refresh: group facts by day before widening them

Symptom: A refresh shuffled about eleven times the bytes of its input.
Evidence: On the large input, 304 of 411 MB came from grouping finished facts by day. Each row carried its facility's attributes and the derived columns, 19 in all.
Fix: The five reading columns are grouped by day first; attributes and derived columns are added afterwards. A fleet too large to broadcast is still joined first. Writing tasks are sized from the load's rows per day, because narrow shuffled bytes would understate what they sort.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 628 -> 728 s, shuffle 4.58 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.41 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 302 -> 168 MB; at 6 GB of input CPU 2640 -> 2712 s, shuffle 24.76 -> 16.06 GB, spill 0.00 -> 0.00 GB, read 6.71 -> 6.85 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 570 -> 273 MB; with hot keys, at 1 GB of input CPU 647 -> 524 s, shuffle 3.91 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.32 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 294 -> 168 MB.

@@ -50,6 +50,17 @@ def attach_in_order(rows: DataFrame, lookup: DataFrame, key: str, order: Sequenc
     return rows.join(lookup.hint("merge"), key, "left").orderBy(*order)
 
 
+def join_arranged(rows: DataFrame, lookup: DataFrame, key: str, arrange: Step) -> DataFrame:
+    """Join a ``lookup_side`` on ``key``, with the result in the tasks that the shuffle ``arrange`` makes.
+
+    A broadcast join leaves rows where they are, so they are shuffled before they gain the lookup's columns.
+    A merge join moves them, so it has to come first.
+    """
+    if _fits_broadcast(lookup):
+        return arrange(rows).join(F.broadcast(lookup), key)
+    return arrange(rows.join(lookup, key))
+
+
 def join_in_small_tasks(rows: DataFrame, lookup: DataFrame, key: str, prepare: Step) -> DataFrame:
     """Join a lookup on ``key`` to ``prepare(rows)``, where ``prepare`` is a step such as ``by_key`` takes.
 

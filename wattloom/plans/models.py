@@ -9,6 +9,8 @@ from wattloom.domain import MEASURES
 from wattloom.functions import fuels, geo, times
 from wattloom.functions.columns import named
 from wattloom.functions.numbers import energy_mwh, ratio_if_positive, total_if
+from wattloom.operators.lookup import join_arranged
+from wattloom.operators.task_size import Step
 
 FACILITY_COLUMNS = [
     "facility_code",
@@ -77,10 +79,17 @@ def facility_intervals(staged_facts: DataFrame, dimension: DataFrame) -> DataFra
     )
 
 
-def unnumbered_intervals(first_readings: DataFrame, facilities: DataFrame) -> DataFrame:
-    """The fact mart's rows under their natural key, from de-duplicated readings and ``market_facilities``."""
-    facts = stage_facts(first_readings.select("facility_code", "interval_ts", "line_no", *MEASURES))
-    return facts.join(facilities, "facility_code").select("*", _intensity())
+def unnumbered_intervals(
+    first_readings: DataFrame, facilities: DataFrame, arrange: Step = lambda rows: rows
+) -> DataFrame:
+    """The fact mart's rows under their natural key, from de-duplicated readings and ``market_facilities``.
+
+    ``arrange`` may shuffle them for storage, which it does while they are as narrow as they can be.
+    """
+    readings = first_readings.select("facility_code", "interval_ts", "line_no", *MEASURES)
+    facts = stage_facts(join_arranged(readings, facilities, "facility_code", arrange))
+    attributes = facilities.drop("facility_code").columns
+    return facts.select(*facts.drop(*attributes).columns, *attributes, _intensity())
 
 
 def _intensity() -> Column:
