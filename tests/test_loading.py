@@ -2,6 +2,7 @@
 
 import logging
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -226,6 +227,28 @@ def test_a_refresh_rewrites_only_the_days_it_touches(spark, archive, target, sto
     assert untouched and mix.read(["2026-04-03"]).inputFiles() == untouched
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "99999999"])
+def test_a_refresh_looks_up_only_the_readings_of_days_that_it_has_stored(spark, archive, broadcast_limit):
+    new_day = [reading(10 + no, minutes=4 * 1440 + no // 2 * 5, power=float(no)) for no in range(20)]
+    late = [reading(40, "B", 1439.99, None), reading(41, "B", power=99.0)]
+    keyless = [reading(42, None), reading(43, interval_ts=None)]
+    archive.add("facility_readings", new_day + late + late + keyless)
+    with (
+        settings(spark, {BROADCAST_LIMIT_SETTING: broadcast_limit}),
+        patch.object(incremental, "without_stored_keys", wraps=incremental.without_stored_keys) as look_up,
+    ):
+        refreshed = incremental.marts_incremental_refresh(spark, archive)
+    assert_same_rows(refreshed, run_sql(archive, "marts_incremental_refresh"))
+    assert tuples(look_up.call_args.args[0], "line_no") == [(40,), (41,)]
+
+
+def test_a_refresh_goes_on_after_loads_without_facts(spark, source, target):
+    source.add("facility_catalogue", [entry(1, "A", unit("A1"))])
+    for rows in ([], [reading(1, None)], [reading(2, "UNLISTED")], [reading(3)]):
+        refreshed = incremental.marts_incremental_refresh(spark, source.add("facility_readings", rows), target)
+        assert_same_rows(refreshed, run_sql(source, "marts_incremental_refresh"))
+
+
 def export(folder, *readings):
     """An input folder whose archive is one ten-column CSV export, which has no line numbers."""
     lines = [",".join(str(row[name]) for name in schemas.WIDE.names) for row in readings]
