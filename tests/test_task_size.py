@@ -133,6 +133,18 @@ def test_daily_facts_are_written_by_small_tasks_whatever_their_days(spark, one_d
     assert len(facts.read(facts.periods()[:1]).inputFiles()) <= 2
 
 
+def test_a_facility_day_lies_in_one_file_unless_it_floods_the_day(spark, source, target):
+    source.add("facility_catalogue", [entry(no, f"F{no}", unit(f"U{no}")) for no in range(101)])
+    usual = [reading(no, f"F{no % 100}", no // 100 * 5, float(no)) for no in range(100 * 288)]
+    flood = [reading(10**5 + no, "F100", no / 60, float(no)) for no in range(60_000)]
+    with settings(spark, {TASK_ROWS_SETTING: "300000"}):
+        mix = marts_incremental_refresh(spark, source.add("facility_readings", usual + flood), target)
+    assert_same_rows(mix, run_sql(source, "marts_incremental_refresh"))
+    facts = Store(spark, target)[DAILY_FACTS].read()
+    files = dict(facts.groupBy("facility_code").agg(F.count_distinct("_metadata.file_path")).collect())
+    assert files.pop("F100") > 1 and set(files.values()) == {1}
+
+
 def test_repeated_observations_are_counted_in_small_tasks(spark, source):
     usual = {"facility_code": "A", "metric": "power", "value": "1", "interval_ts": "2026-05-12T00:00:00Z"}
     respelled = {**usual, "metric": "POWER_MW", "interval_ts": "2026-05-12T10:00:00+10:00"}

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattloom.functions.columns import look_up
+from wattloom.functions.columns import ColumnLike, look_up
 from wattloom.operators.lookup import key_side
 from wattloom.operators.reshape import union_all
 from wattloom.operators.task_size import task_count
@@ -232,16 +232,19 @@ class Store:
         return {name: self[name].read() for name in names} if all(self[name].exists() for name in names) else None
 
 
-def clustered_by(rows: DataFrame, period: Column, sizes: Mapping[int, int] | None = None) -> DataFrame:
+def clustered_by(
+    rows: DataFrame, period: Column, sizes: Mapping[int, int] | None = None, together: Sequence[ColumnLike] = ()
+) -> DataFrame:
     """Bring each period's rows together so that it gets few files. Spark splits a period that is too large.
 
     Spark goes by shuffled bytes, which says too little about rows that are widened afterwards. Given the
-    periods' ``sizes`` in rows, they are laid end to end and cut into equal tasks instead.
+    periods' ``sizes`` in rows, they are laid end to end and cut into equal tasks instead. A period's rows
+    that agree in ``together``, which must be few, then share a task.
     """
     n_rows = sum(sizes.values()) if sizes else 0
     if n_rows and (tasks := task_count(rows.sparkSession, n_rows)):
         starts = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
-        place = look_up(period, starts) + F.pmod(F.xxhash64(*rows.columns), look_up(period, sizes))
+        place = look_up(period, starts) + F.pmod(F.xxhash64(*(together or rows.columns)), look_up(period, sizes))
         return rows.repartitionById(tasks, (place * tasks / n_rows).cast("int"))
     return rows.withColumn(_PERIOD, period).hint("rebalance", _PERIOD).drop(_PERIOD)
 
